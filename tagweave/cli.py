@@ -12,6 +12,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job and print one line for each report. Bad arguments exit with status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if not (options.input and options.output):
+        parser.error("input and output must not be empty")
     try:
         settings = MiningSettings(options.topics, options.epsilon, options.max_nodes)
     except ValueError as error:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 
 from tagweave.functions.times import utc_day
-from tagweave.operators.graph import ENDS, edge_ends, edges_avoiding
+from tagweave.operators.graph import ENDS
 from tagweave.operators.mining.tag_topics import mine_topics
 from tagweave.operators.mining.topics import (
     DEFAULT_SETTINGS,
-    MIN_GRAPH_VERTICES,
     MiningSettings,
     extract_topic,
+    minable_edges,
 )
 from tagweave.operators.tag_stats import member_tag_stats
 from tagweave.sources.batch_table import BatchTable
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import checkpoint, store
 from tagweave.sources.tables import replace_partitions, write_table
 
 
@@ -25,9 +25,9 @@ def write_topic_tables(
     Members are ``(rank, tag, degree, n_posts, n_users)`` and edges are ``(rank, src, dst)``.
     """
     topics = mine_topics(posts, settings)
-    members = checkpoint(topics.members().withColumnRenamed("id", "tag"))
+    members = topics.members_lookup().withColumnRenamed("id", "tag")
     return (
-        write_table(member_tag_stats(members.lookup, posts), f"{folder}/members"),
+        write_table(member_tag_stats(members, posts), f"{folder}/members"),
         write_table(topics.edges(), f"{folder}/edges"),
     )
 
@@ -60,9 +60,9 @@ def mine_resumably(
         raise ValueError(f"{path} holds topics of another graph or other settings")
 
     for rank in range(len(finished), settings.topics):
-        taken = checkpoint(table.read().select("id"))
-        remaining = store(edges_avoiding(graph.rows, taken.lookup)) if taken.count else graph
-        if not _can_be_mined(graph, taken, remaining):
+        taken = checkpoint(table.read().select("id")).lookup if rank else None
+        remaining = minable_edges(graph, taken)
+        if remaining.count == 0:
             break
         members = extract_topic(remaining, settings).members()
         table.apply(batches[rank], members.selectExpr(f"{rank} AS rank", "id", "degree"))
@@ -73,9 +73,3 @@ def _fingerprint_sql(settings: MiningSettings) -> str:
     """An aggregate that identifies a set of edges and the settings that shape its topics."""
     shaping = f"'{float(settings.epsilon)}', '{settings.max_nodes}'"
     return f"hex(xxhash64(bit_xor(xxhash64(src, dst)), count(1), {shaping}))"
-
-
-def _can_be_mined(graph: Saved, taken: Saved, remaining: Saved) -> bool:
-    if remaining.count == 1:
-        return edge_ends(graph.rows).distinct().count() - taken.count >= MIN_GRAPH_VERTICES
-    return remaining.count > 1

@@ -105,7 +105,8 @@ def _expand(lists: DataFrame, items: Column, carried: Sequence[str]) -> DataFram
 
     The shuffle that merges copies of a row also scatters the blocks of a long one.
     """
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(_BLOCK))
+    last = F.when(F.size("tags") > _BLOCK, F.size(F.array_distinct("tags"))).otherwise(1)
+    starts = F.sequence(F.lit(1), last, F.lit(_BLOCK))
     blocks = lists.withColumn("start", F.explode(starts)).distinct()
     firsts = blocks.select(*carried, "start", items.alias("items")).select(
         "*", F.posexplode(F.slice("items", "start", _BLOCK)).alias("offset", "src")

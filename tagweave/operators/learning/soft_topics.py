@@ -8,8 +8,9 @@ sums live in one table, so neither the vocabulary nor a busy account has to fit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.vectors import element_total, hashed_fraction_sql, vector
+from tagweave.functions.vectors import element_total, vector
 from tagweave.operators.graph import edge_ends, with_end_values
+from tagweave.operators.learning.embeddings import embed_vertices
 from tagweave.operators.usage import describe_vertices, usage_edges
 from tagweave.sources.scratch import Saved, checkpoint, store
 
@@ -17,7 +18,7 @@ from tagweave.sources.scratch import Saved, checkpoint, store
 _SMOOTHING = "0.001D"
 
 
-def soft_topic_model(posts: DataFrame, n_topics: int = 8, passes: int = 20) -> DataFrame:
+def soft_topic_model(posts: DataFrame, n_topics: int = 8, passes: int = 10) -> DataFrame:
     """``(kind, name, topic, weight)`` for every topic and every tag and user.
 
     For kind ``tag``, the weights of a topic sum to 1 and are its mixture of tags. For kind
@@ -25,9 +26,9 @@ def soft_topic_model(posts: DataFrame, n_topics: int = 8, passes: int = 20) -> D
     use of a tag counts logarithmically, so that an automatic account does not make its own topics.
     """
     usage = store(usage_edges(posts).withColumn("weight", F.expr("1 + ln(weight)"))).rows
-    # Uneven starting values let the topics grow apart within a few passes.
-    random = vector(n_topics, lambda k: f"pow({hashed_fraction_sql('id', k)}, 4)")
-    sums = _save(edge_ends(usage).distinct().withColumn("mass", random), n_topics)
+    # Starting from embeddings, in which neighbours already agree, saves many passes over chance.
+    start = vector(n_topics, lambda k: f"exp(embedding[{k}])").alias("mass")
+    sums = _save(embed_vertices(usage, n_topics, passes=5).select("id", start), n_topics)
     for _ in range(passes):
         sums = _save(_reestimate(usage, sums, n_topics), n_topics)
 

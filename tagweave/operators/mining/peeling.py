@@ -26,14 +26,21 @@ RESCAN_EDGES = 200_000
 
 @dataclass(frozen=True)
 class Peeling:
-    """The ``states`` that graphs went through, as ``(*keys, step, id, degree)`` from step 1."""
+    """The states that graphs went through, each as ``save_degrees``."""
 
-    states: DataFrame
+    states: Sequence[Saved]
     keys: Sequence[str] = ()
 
+    def history(self) -> DataFrame:
+        """``(*keys, step, id, degree)`` for the vertices of every state, from step 1."""
+        return union_all(
+            state.rows.selectExpr(*self.keys, f"{step} AS step", "id", "degree")
+            for step, state in enumerate(self.states, start=1)
+        )
+
     def sizes(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated)`` for every state."""
-        return self.states.groupBy(*self.keys, "step").agg(
+        return self.history().groupBy(*self.keys, "step").agg(
             F.expr("count(1) AS n"),
             edge_count().alias("m"),
             F.expr("count_if(degree = 0) AS n_isolated"),
@@ -71,12 +78,21 @@ class Peeling:
             "step = last AS is_last",
         )
 
-    def kept(self) -> DataFrame:
-        """``(*keys, id, degree)`` of the best state, without isolated vertices unless it's last."""
-        best = self.best()
-        # Without keys there is one graph, and so at most one row.
-        chosen = self.states.join(best if self.keys else F.broadcast(best), [*self.keys, "step"])
-        return chosen.where("degree > 0 OR is_last").select(*self.keys, "id", "degree")
+    def kept(self) -> Saved:
+        """The ``save_degrees`` of the best state, without isolated vertices unless it's last."""
+        if self.keys:
+            best = self.states[0].as_lookup(self.best())
+            chosen = self.history().join(best, [*self.keys, "step"]).where("degree > 0 OR is_last")
+            return save_degrees(chosen.select(*self.keys, "id", "degree"))
+        # A single graph was measured on the way, so the same fold needs no further job.
+        best = self.states[0]
+        for state in self.states[1:]:
+            n_connected = best.count - best.measures["n_isolated"]
+            if state.measures["m"] / state.count >= best.measures["m"] / n_connected:
+                best = state
+        if best.measures["n_isolated"] and best is not self.states[-1]:
+            return save_degrees(best.rows.where("degree > 0"))
+        return best
 
 
 def densest_subgraph(edges: DataFrame, epsilon: float = 0.1, weighted: bool = False) -> DataFrame:
@@ -86,7 +102,7 @@ def densest_subgraph(edges: DataFrame, epsilon: float = 0.1, weighted: bool = Fa
     """
     factor = peel_factor(epsilon)
     columns = [*ENDS, "weight"] if weighted else ENDS
-    return peel(store(edges.select(*columns)), factor, weighted=weighted).kept()
+    return peel(store(edges.select(*columns)), factor, weighted=weighted).kept().rows
 
 
 def epsilon_sweep(edges: DataFrame, epsilons: Sequence[float]) -> DataFrame:
@@ -104,11 +120,7 @@ def peel(
     edges: Saved, factor: float | Column, keys: Sequence[str] = (), weighted: bool = False
 ) -> Peeling:
     """Peel each graph to the end. With keys, ``factor`` may be an expression over them."""
-    states = (
-        vertices.rows.selectExpr(*keys, f"{step} AS step", "id", "degree")
-        for step, (vertices, _) in enumerate(peeling_states(edges, factor, keys, weighted), start=1)
-    )
-    return Peeling(union_all(states), keys)
+    return Peeling([state for state, _ in peeling_states(edges, factor, keys, weighted)], keys)
 
 
 def peeling_states(
@@ -128,7 +140,7 @@ def peeling_states(
             return
         alive = edges_among(edges.rows, vertices.as_lookup(survivors), keys)
         if edges.count > RESCAN_EDGES:
-            edges = store(alive)
+            edges = edges.save_part(alive)
             alive = edges.rows
         following = save_degrees(degrees(alive, survivors, keys, weighted))
         if following.count in (0, vertices.count):
@@ -137,10 +149,11 @@ def peeling_states(
 
 
 def save_degrees(vertex_degrees: DataFrame) -> Saved:
-    """Save ``(*keys, id, degree)``, measuring ``m`` edges and the ``lowest`` and ``top`` degree."""
+    """Save ``(*keys, id, degree)``, with the measurements that peeling and trimming steer by."""
     return checkpoint(
         vertex_degrees,
         m="coalesce(sum(degree), 0) DIV 2",
+        n_isolated="count_if(degree = 0)",
         lowest="min(degree)",
         top="max(degree)",
     )

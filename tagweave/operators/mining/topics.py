@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import edge_count, peel_factor
-from tagweave.operators.graph import ENDS, edges_among, edges_avoiding
+from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
 from tagweave.operators.mining.peeling import Peeling, peel, save_degrees
 from tagweave.operators.mining.trimming import Trimming, trim
 from tagweave.operators.relational import attach, union_all
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Saved, lookup_within, store
 
 # A graph with fewer vertices than this, isolated ones included, yields no topic.
 MIN_GRAPH_VERTICES = 3
@@ -63,11 +63,6 @@ class Extraction:
         members = self.peeled.as_lookup(self.members())
         return edges_among(self.graph.rows, members, self.peeling.keys)
 
-    def untouched_edges(self) -> DataFrame:
-        """The graph's edges with neither end in the topic."""
-        members = self.peeled.as_lookup(self.members())
-        return edges_avoiding(self.graph.rows, members, self.peeling.keys)
-
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed, phase)``; each phase counts from 1."""
         steps = self.peeling.trace().withColumn("phase", F.lit("peel"))
@@ -81,16 +76,19 @@ class Topics:
     """The vertex-disjoint topics of one graph, or of one graph for each value of ``keys``."""
 
     extractions: Sequence[Extraction]
-    ranks: Saved
     keys: Sequence[str] = ()
 
     def members(self) -> DataFrame:
         """``(*keys, rank, id, degree)``, where the degree is that inside the topic."""
-        return self._of_ranks(_ranked([found.members() for found in self.extractions]))
+        return _ranked([found.members() for found in self.extractions], self.keys)
 
     def edges(self) -> DataFrame:
         """``(*keys, rank, src, dst)`` for the edges inside each topic."""
-        return self._of_ranks(_ranked([found.edges() for found in self.extractions]))
+        return _ranked([found.edges() for found in self.extractions], self.keys)
+
+    def members_lookup(self) -> DataFrame:
+        """``members`` as the looked-up side of a join: broadcast if measured to be small."""
+        return lookup_within(sum(found.peeled.size for found in self.extractions), self.members())
 
     def trace(self) -> DataFrame:
         """``(*keys, rank, round, phase, n, m, n_isolated, n_removed)`` for every step.
@@ -98,7 +96,7 @@ class Topics:
         ``round`` counts on from ``peel`` into ``cap``. The sizes are those before the step, and a
         refused removal has ``n_removed`` 0.
         """
-        steps = self._of_ranks(_ranked([found.trace() for found in self.extractions]))
+        steps = _ranked([found.trace() for found in self.extractions], self.keys)
         in_order = Window.partitionBy(*self.keys, "rank").orderBy(F.col("phase") == "cap", "step")
         return steps.withColumn("round", F.row_number().over(in_order)).select(
             *self.keys, "rank", "round", "phase", "n", "m", "n_isolated", "n_removed"
@@ -109,43 +107,71 @@ class Topics:
 
         The last three describe the remaining graph, isolated vertices included.
         """
-        effort = self.trace().groupBy(*self.keys, "rank").agg(
+        keys, topic = self.keys, [*self.keys, "rank"]
+        all_vertices = self.extractions[0].peeling.states[0].rows
+        graph_sizes = all_vertices.groupBy(*keys).agg(F.count("*").alias("n_all"))
+        sizes = self.members().groupBy(*topic).agg(F.count("*").alias("n"), edge_count().alias("m"))
+        effort = self.trace().groupBy(*topic).agg(
             F.max("round").alias("rounds"), F.max("m").alias("m_before")
         )
-        return self.ranks.rows.join(effort, [*self.keys, "rank"]).selectExpr(
-            *self.keys,
-            "rank",
-            "n",
-            "m",
-            "m / n AS density",
-            "rounds",
-            "m_before / n_before AS input_density",
-            "n_before",
-            "n_before - n AS n_after",
+        n_taken = F.sum("n").over(Window.partitionBy(*keys).orderBy("rank"))
+        return (
+            attach(sizes.join(effort, topic), graph_sizes, keys)
+            .withColumn("n_after", F.col("n_all") - n_taken)
+            .selectExpr(
+                *topic,
+                "n",
+                "m",
+                "m / n AS density",
+                "rounds",
+                "m_before / (n_after + n) AS input_density",
+                "n_after + n AS n_before",
+                "n_after",
+            )
         )
 
-    def _of_ranks(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.ranks.lookup, [*self.keys, "rank"], "left_semi")
-
 
 def dense_subgraphs(
     edges: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS, keys: Sequence[str] = ()
 ) -> Topics:
     """Extract vertex-disjoint topics for as long as an edge and three vertices remain."""
-    extractions = _extract_in_turn(edges, settings, keys, Extraction.untouched_edges)
-    return Topics(extractions, checkpoint(_valid_ranks(extractions, keys)), keys)
+    graph = store(edges.select(*keys, *ENDS))
+    extractions = [extract_topic(minable_edges(graph, None, keys), settings, keys)]
+    while len(extractions) < settings.topics:
+        remaining = minable_edges(graph, Topics(extractions, keys).members_lookup(), keys)
+        if remaining.count == 0:
+            break
+        extractions.append(extract_topic(remaining, settings, keys))
+    return Topics(extractions, keys)
 
 
 def overlapping_subgraphs(
     edges: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """``(rank, id, degree)`` for topics that share no edge, but may share vertices."""
+    graph = store(edges.select(*ENDS))
+    extractions = [extract_topic(graph, settings)]
+    while len(extractions) < settings.topics:
+        taken = graph.save_part(extractions[-1].edges())
+        if taken.count == graph.count:
+            break
+        graph = graph.save_part(graph.rows.join(taken.lookup, ENDS, "left_anti"))
+        extractions.append(extract_topic(graph, settings))
+    return _ranked([found.members() for found in extractions], ())
 
-    def other_edges(found: Extraction) -> DataFrame:
-        return found.graph.rows.join(checkpoint(found.edges()).lookup, ENDS, "left_anti")
 
-    extractions = _extract_in_turn(edges, settings, (), other_edges)
-    return _ranked([found.members() for found in extractions])
+def minable_edges(graph: Saved, taken: DataFrame | None, keys: Sequence[str] = ()) -> Saved:
+    """The edges left without the ``taken`` vertices, in the graphs that keep enough vertices."""
+    remaining, vertices = graph, edge_ends(graph.rows, keys)
+    if taken is not None:
+        remaining = graph.save_part(edges_avoiding(graph.rows, taken, keys))
+        vertices = vertices.join(taken, [*keys, "id"], "left_anti")
+    # Any two edges have three ends between them, so vertices rarely need to be counted.
+    if not _has_lone_edge(remaining, keys):
+        return remaining
+    sizes = vertices.groupBy(*keys).agg(F.count_distinct("id").alias("n"))
+    large_enough = attach(remaining.rows, sizes, keys).where(f"n >= {MIN_GRAPH_VERTICES}")
+    return remaining.save_part(large_enough.drop("n"))
 
 
 def extract_topic(
@@ -153,7 +179,7 @@ def extract_topic(
 ) -> Extraction:
     """Peel the saved edges of each graph, and trim the result."""
     peeling = peel(graph, peel_factor(settings.epsilon), keys)
-    peeled = save_degrees(peeling.kept())
+    peeled = peeling.kept()
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
         edges = edges_among(graph.rows, peeled.lookup, keys)
@@ -161,31 +187,14 @@ def extract_topic(
     return Extraction(graph, peeling, peeled, trimming)
 
 
-def _extract_in_turn(edges, settings, keys, remainder) -> list[Extraction]:
-    """Extract topics, each from the ``remainder`` that the previous extraction left."""
-    extractions = [extract_topic(store(edges.select(*keys, *ENDS)), settings, keys)]
-    while len(extractions) < settings.topics:
-        graph = store(remainder(extractions[-1]))
-        if graph.count == 0:
-            break
-        extractions.append(extract_topic(graph, settings, keys))
-    return extractions
-
-
-def _valid_ranks(extractions: Sequence[Extraction], keys: Sequence[str]) -> DataFrame:
-    """``(*keys, rank, n, m, n_before)`` for the topics whose graph had enough vertices left.
-
-    A graph with too few is a lone edge, which its topic uses up. So dropping that topic
-    afterwards affects no other, and saves counting the remaining vertices at every rank.
-    """
-    first_state = extractions[0].peeling.states.where("step = 1")
-    graph_sizes = first_state.groupBy(*keys).agg(F.expr("count(1) AS n_all"))
-    members = _ranked([found.members() for found in extractions])
-    sizes = members.groupBy(*keys, "rank").agg(F.expr("count(1) AS n"), edge_count().alias("m"))
-    n_taken = F.sum("n").over(Window.partitionBy(*keys).orderBy("rank")) - F.col("n")
-    ranks = attach(sizes, graph_sizes, keys).withColumn("n_before", F.col("n_all") - n_taken)
-    return ranks.where(f"n_before >= {MIN_GRAPH_VERTICES}").drop("n_all")
+def _has_lone_edge(edges: Saved, keys: Sequence[str]) -> bool:
+    if keys:
+        return not edges.rows.groupBy(*keys).count().where("count = 1").isEmpty()
+    return edges.count == 1
 
 
-def _ranked(frames: Sequence[DataFrame]) -> DataFrame:
-    return union_all(frame.selectExpr(f"{rank} AS rank", "*") for rank, frame in enumerate(frames))
+def _ranked(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    others = [name for name in frames[0].columns if name not in keys]
+    return union_all(
+        frame.selectExpr(*keys, f"{rank} AS rank", *others) for rank, frame in enumerate(frames)
+    )

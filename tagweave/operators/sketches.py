@@ -81,13 +81,13 @@ def approx_heavy_pairs(
     sketches = pairs.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate({item}, {capacity}) AS sketch"), F.expr("count(1) AS n")
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row if there is no sketch, which could not be combined.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.expr("sum(n) AS n")
     )
     top = f"approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - error))})"
     return (
-        merged.where("n > 0")
-        .selectExpr("n", f"inline({top}) AS (item, frequency)")
+        merged.selectExpr("n", f"inline({top}) AS (item, frequency)")
         .where(F.col("frequency") >= F.col("n") * min_share)
         .withColumn("parts", F.split("item", ":", 2))
         .selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.functions.post_json import parse_post_line
-from tagweave.sources.files import Files, base_name
+from tagweave.sources.files import Files, base_name, source_file_name
 
 POST_KINDS = ["untagged", "incomplete", "complete"]
 INVALID_KINDS = ["malformed", "mistyped"]
@@ -41,7 +41,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     if any(name.startswith(_PARTITION_PREFIX) for name in Files(spark).names(folder)):
         lines = spark.read.schema("value string, dataset string").text(folder)
         return lines.selectExpr("dataset", "value AS line")
-    return spark.read.text(folder).selectExpr("_metadata.file_name AS dataset", "value AS line")
+    return spark.read.text(folder).select(source_file_name(), "value").toDF("dataset", "line")
 
 
 def dataset_names(spark: SparkSession, folder: str) -> list[str]:

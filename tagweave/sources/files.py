@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def base_name(path: str) -> str:
@@ -12,6 +13,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def source_file_name() -> Column:
+    """The base name of the file that a row was read from, which Spark gives in URI encoding."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
 class Files:
     """File operations through Hadoop's client, so paths mean the same as they do to Spark."""
 

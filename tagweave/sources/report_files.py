@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagweave.sources.files import Files
+from tagweave.sources.files import Files, source_file_name
 
 # The published report format: its fields, its file ending and the name that stands for rank 0.
 REPORT_FIELDS = {
@@ -61,7 +61,7 @@ def read_reports(spark: SparkSession, output: str) -> DataFrame:
         pathGlobFilter=f"*{REPORT_ENDING}",
     )
     pattern = rf"^(.*)\.([^.]+)\Q{REPORT_ENDING}\E$"
-    dataset, name = (F.regexp_extract("_metadata.file_name", pattern, group) for group in (1, 2))
+    dataset, name = (F.regexp_extract(source_file_name(), pattern, group) for group in (1, 2))
     rank = F.when(name == FIRST_RANK_NAME, 0).otherwise(name.try_cast("int"))
     return reports.select(report_path(dataset, name).alias("path"), rank.alias("rank"), "*")
 

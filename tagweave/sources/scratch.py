@@ -5,7 +5,9 @@ measurements, and a saved table is broadcast only when its measured size allows
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +20,8 @@ from tagweave.sources.files import Files
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -40,7 +44,16 @@ class Saved:
 
     def as_lookup(self, derived: DataFrame) -> DataFrame:
         """Like ``lookup``, for a frame that is at most about as large as these rows."""
-        return F.broadcast(derived) if self.is_small else derived
+        return lookup_within(self.size, derived)
+
+    def save_part(self, part: DataFrame) -> "Saved":
+        """Save a frame that is no larger than these rows, in the way that suits that size."""
+        return checkpoint(part) if self.is_small else store(part)
+
+
+def lookup_within(size: int, rows: DataFrame) -> DataFrame:
+    """The looked-up side of a join, for rows known to take at most ``size`` bytes."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def checkpoint(rows: DataFrame, **measures: str) -> Saved:
@@ -52,10 +65,24 @@ def checkpoint(rows: DataFrame, **measures: str) -> Saved:
 
 
 def store(rows: DataFrame, **measures: str) -> Saved:
-    """Like ``checkpoint``, but as Parquet, which suits large tables that are scanned often."""
+    """Like ``checkpoint``, but as Parquet, which suits large tables that are scanned often.
+
+    The table lasts until the application ends, or the enclosing ``scratch_scope`` does.
+    """
     return _save(rows, measures, _write_parquet)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder for all that is stored within the block, and removed after it."""
+    with Files(spark).staging_folder(f"{shared_folder(spark)}/tagweave/scratch") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _scope_folder.reset(token)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the output of a job that was given none."""
     return f"{shared_folder(spark)}/tagweave/{purpose}-{uuid.uuid4().hex}"
@@ -87,7 +114,10 @@ def _write_checkpoint(rows: DataFrame, folder: str) -> DataFrame:
 
 def _write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    path = Files(spark).folder_until_exit(f"{folder}/tagweave/scratch")
+    if scope := _scope_folder.get():
+        path = f"{scope}/{uuid.uuid4().hex}"
+    else:
+        path = Files(spark).folder_until_exit(f"{folder}/tagweave/scratch")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

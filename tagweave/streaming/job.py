@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagweave.session import set_if_unset, shared_folder
-from tagweave.sources.files import Files
+from tagweave.session import set_if_unset
+from tagweave.sources.scratch import scratch_scope
 
 # Exact counts must remember every id for good, which is too much for the executors' heap.
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -46,6 +46,7 @@ class StreamingJob(ABC):
     def _take(self, changes: DataFrame, batch_id: int) -> None:
         # Staging evaluates the stateful plan exactly once, and lets the rest run in the job's own
         # session. The stream's session has adaptive execution, and so skew handling, turned off.
-        with Files(self.spark).staging_folder(f"{shared_folder(self.spark)}/tagweave") as staging:
-            changes.write.mode("append").parquet(staging)
-            self.apply(str(batch_id), self.spark.read.schema(changes.schema).parquet(staging))
+        with scratch_scope(self.spark) as folder:
+            changes.write.parquet(f"{folder}/batch")
+            staged = self.spark.read.schema(changes.schema).parquet(f"{folder}/batch")
+            self.apply(str(batch_id), staged)
