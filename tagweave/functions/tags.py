@@ -23,6 +23,13 @@ def tag_set(tags: Column) -> Column:
 def tag_counts(tags: Column) -> Column:
     """Like ``tag_set`` for a non-empty list, but as structs of ``tag`` and ``times`` it occurs."""
 
+    def counted(ordered: Column) -> Column:
+        once_each = F.arrays_zip(ordered, F.array_repeat(F.lit(1), F.size(ordered)))
+        return F.when(
+            F.size(F.array_distinct(ordered)) == F.size(ordered),
+            once_each.cast("array<struct<tag: string, times: bigint>>"),
+        ).otherwise(run_lengths(ordered))
+
     def run_lengths(ordered: Column) -> Column:
         positions = F.sequence(F.lit(1), F.size(ordered))
         run_ends = F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(ordered[i - 1]))
@@ -37,4 +44,4 @@ def tag_counts(tags: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(F.transform(tags, F.lower)), run_lengths)
+    return let(F.sort_array(F.transform(tags, F.lower)), counted)

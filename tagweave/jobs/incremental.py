@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.times import DAY, period_number, period_start
 from tagweave.operators.cooccurrence import sum_weights, weighted_tag_edges
-from tagweave.operators.relational import unseen
+from tagweave.operators.joins import unseen
 from tagweave.operators.tag_stats import count_sightings, sum_tag_counts, tag_sightings
 from tagweave.sources.batch_table import BatchTable
 

@@ -60,7 +60,7 @@ def report_watchlists(
 
 def _topic_reports(posts: DataFrame, settings: MiningSettings, keys: list[str]) -> DataFrame:
     topics = mine_topics(posts, settings, keys)
-    members = topics.members_lookup().selectExpr(*keys, "rank", "id AS tag")
+    members = topics.bounded_members().lookup.selectExpr(*keys, "rank", "id AS tag")
     stats = member_tag_stats(members, posts, keys)
     return subgraph_reports(stats, topics.edges(), [*keys, "rank"])
 

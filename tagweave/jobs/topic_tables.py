@@ -25,7 +25,7 @@ def write_topic_tables(
     Members are ``(rank, tag, degree, n_posts, n_users)`` and edges are ``(rank, src, dst)``.
     """
     topics = mine_topics(posts, settings)
-    members = topics.members_lookup().withColumnRenamed("id", "tag")
+    members = topics.bounded_members().lookup.withColumnRenamed("id", "tag")
     return (
         write_table(member_tag_stats(members, posts), f"{folder}/members"),
         write_table(topics.edges(), f"{folder}/edges"),
@@ -60,7 +60,7 @@ def mine_resumably(
         raise ValueError(f"{path} holds topics of another graph or other settings")
 
     for rank in range(len(finished), settings.topics):
-        taken = checkpoint(table.read().select("id")).lookup if rank else None
+        taken = checkpoint(table.read().select("id")) if rank else None
         remaining = minable_edges(graph, taken)
         if remaining.count == 0:
             break

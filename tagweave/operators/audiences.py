@@ -10,8 +10,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.usage import tag_usage
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.sources.scratch import Saved, checkpoint, store
 
 
 def similar_audience_tags(
@@ -22,12 +23,11 @@ def similar_audience_tags(
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     usage = store(tag_usage(posts).select("tag", "user_id")).rows
     sizes = usage.groupBy("tag").agg(F.count("*").alias("size")).where(F.col("size") >= min_users)
-    audiences = store(usage.join(checkpoint(sizes).lookup, "tag")).rows
+    audiences = store(lookup_join(usage, checkpoint(sizes), ["tag"])).rows
 
     candidates = checkpoint(_candidates(_prefixes(audiences, threshold), threshold))
     shared = (
-        audiences.selectExpr("tag AS small", "user_id")
-        .join(candidates.lookup, "small")
+        lookup_join(audiences.selectExpr("tag AS small", "user_id"), candidates, ["small"])
         .join(audiences.selectExpr("tag AS large", "user_id"), ["large", "user_id"], "left_semi")
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("n_shared"))
@@ -39,7 +39,7 @@ def similar_audience_tags(
     ).where(F.col("jaccard") >= threshold)
 
 
-def _prefixes(audiences: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(audiences: DataFrame, threshold: float) -> Saved:
     """The leading users of each audience, with the ``rest``: its users who are as active or more.
 
     A user leads if that rest could alone be the overlap with a similar audience. This is decided
@@ -47,33 +47,35 @@ def _prefixes(audiences: DataFrame, threshold: float) -> DataFrame:
     """
     activity = audiences.groupBy("user_id").agg(F.count("*").alias("activity"))
     # A user of one tag only is in no overlap.
-    rated = audiences.join(checkpoint(activity.where("activity > 1")).lookup, "user_id")
+    rated = store(lookup_join(audiences, checkpoint(activity.where("activity > 1")), ["user_id"]))
     downwards = Window.partitionBy("tag").orderBy(F.desc("activity"))
     leading = (
-        rated.groupBy("tag", "size", "activity")
+        rated.rows.groupBy("tag", "size", "activity")
         .count()
         .withColumn("rest", F.sum("count").over(downwards))
         .where(F.col("rest") / F.col("size") >= threshold)
         .select("tag", "activity", "rest")
     )
-    prefixes = rated.join(checkpoint(leading).lookup, ["tag", "activity"])
-    return checkpoint(prefixes.drop("activity")).rows
+    prefixes = lookup_join(rated.rows, checkpoint(leading), ["tag", "activity"])
+    return rated.save_part(prefixes.drop("activity"))
 
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+def _candidates(prefixes: Saved, threshold: float) -> DataFrame:
     """``(small, large, both_sizes)`` for the tags whose shared leading user leaves them a chance.
 
     Similar audiences have similar sizes, so only tags in the same or the next size class meet.
     """
-    class_width = math.log(1 / threshold) + 0.01
-    classed = prefixes.withColumn("size_class", F.floor(F.log("size") / class_width))
-    small = classed.withColumn("size_class", F.expr("explode(array(size_class, size_class + 1))"))
-    overlap = F.least("s.rest", "l.rest")
+    size_class = f"floor(ln(size) / {math.log(1 / threshold) + 0.01}D)"
+    small = prefixes.rows.selectExpr("*", f"explode(array({size_class}, {size_class} + 1)) AS class")
+    large = prefixes.select(
+        "user_id", f"{size_class} AS class", "struct(tag, size, rest) AS other"
+    )
+    overlap = F.least("rest", "other.rest")
     return (
-        small.alias("s")
-        .join(classed.alias("l"), ["user_id", "size_class"])
-        .where("s.size < l.size OR (s.size = l.size AND s.tag < l.tag)")
-        .where(overlap / (F.col("s.size") + F.col("l.size") - overlap) >= threshold)
-        .selectExpr("s.tag AS small", "l.tag AS large", "s.size + l.size AS both_sizes")
+        lookup_join(small, large, ["user_id", "class"])
+        .where("size < other.size OR (size = other.size AND tag < other.tag)")
+        .withColumn("both_sizes", F.expr("size + other.size"))
+        .where(overlap / (F.col("both_sizes") - overlap) >= threshold)
+        .selectExpr("tag AS small", "other.tag AS large", "both_sizes")
         .distinct()
     )

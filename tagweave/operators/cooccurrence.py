@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.tags import tag_counts
-from tagweave.operators.graph import ENDS, both_directions
+from tagweave.operators.graph import ENDS, both_directions, with_end_values
+from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.posts import explode_tags, merge_versions, with_tag_sets
-from tagweave.operators.relational import attach, top_per_group, top_rows
+from tagweave.operators.relational import top_per_group, top_rows
 from tagweave.operators.tag_stats import reach_counts
 from tagweave.sources.scratch import checkpoint, store
 
@@ -78,25 +79,29 @@ def related_tags(posts: DataFrame, limit: int = 5, min_shared: int = 2) -> DataF
     post_tags = store(explode_tags(identified).distinct()).rows
     totals = post_tags.agg(F.count_distinct("post_id").alias("n_all"))
     # A tag in fewer posts than min_shared cannot share that many, so it need not be paired.
-    sizes = checkpoint(post_tags.groupBy("tag").count().where(F.col("count") >= min_shared)).lookup
-
-    pairs = tag_pairs(merge_versions(post_tags.join(sizes, "tag", "left_semi")), ["post_id"])
-    shared = pairs.groupBy(*ENDS).agg(F.count("*").alias("n_shared"))
-    sized = (
-        both_directions(shared.where(F.col("n_shared") >= min_shared))
-        .join(sizes.toDF("src", "n_src"), "src")
-        .join(sizes.toDF("dst", "n_dst"), "dst")
-        .withColumn("jaccard", F.expr("n_shared / (n_src + n_dst - n_shared)"))
+    sizes = checkpoint(post_tags.groupBy("tag").count().where(F.col("count") >= min_shared))
+    pairable = merge_versions(lookup_join(post_tags, sizes, ["tag"], "left_semi"))
+
+    shared = tag_pairs(pairable, ["post_id"]).groupBy(*ENDS).agg(F.count("*").alias("n_shared"))
+    shared = store(shared.where(F.col("n_shared") >= min_shared)).rows
+    scored = with_end_values(shared, sizes.select("tag AS id", "count"), "count").withColumn(
+        "jaccard", F.expr("n_shared / (src_count + dst_count - n_shared)")
+    )
+    mirrored = scored.selectExpr(
+        "stack(2, src, dst, src_count, dst, src, dst_count) AS (tag, related, n_tag)",
+        "n_shared",
+        "jaccard",
+        "double(src_count) * dst_count AS size_product",
     )
-    closest = top_per_group(sized, ["src"], [F.desc("jaccard"), F.desc("n_shared"), "dst"], limit)
-    return attach(closest, totals).selectExpr(
-        "src AS tag",
+    order = [F.desc("jaccard"), F.desc("n_shared"), "related"]
+    return attach(top_per_group(mirrored, ["tag"], order, limit), totals).selectExpr(
+        "tag",
         "position",
-        "dst AS related",
+        "related",
         "n_shared",
         "jaccard",
-        "n_shared / n_src AS confidence",
-        "double(n_shared) * n_all / (double(n_src) * n_dst) AS lift",
+        "n_shared / n_tag AS confidence",
+        "double(n_shared) * n_all / size_product AS lift",
     )
 
 

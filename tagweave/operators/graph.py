@@ -10,8 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
+from tagweave.sources.scratch import Bounded
+
 ENDS = ["src", "dst"]
 
+# Rows by vertex id. Given with a bound on their size, they are broadcast or else hubs are salted.
+Vertices = Bounded | DataFrame
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -66,34 +72,40 @@ def degrees(
     return ends.groupBy(*keys, "id").agg(F.expr("sum(degree) AS degree"))
 
 
-def edges_among(edges: DataFrame, vertices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def edges_among(edges: DataFrame, vertices: Vertices, keys: Sequence[str] = ()) -> DataFrame:
     """The edges with both ends in ``vertices``."""
-    return _filter_ends(edges, vertices, keys, "left_semi")
+    return _join_ends(edges, vertices, keys, "left_semi").select(*edges.columns)
 
 
-def edges_avoiding(edges: DataFrame, vertices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def edges_avoiding(edges: DataFrame, vertices: Vertices, keys: Sequence[str] = ()) -> DataFrame:
     """The edges with neither end in ``vertices``."""
-    return _filter_ends(edges, vertices, keys, "left_anti")
+    return _join_ends(edges, vertices, keys, "left_anti").select(*edges.columns)
 
 
-def group_edges(edges: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut out of one graph the subgraph of each group of distinct ``(*keys, id)`` members.
+def with_end_values(
+    edges: DataFrame, vertices: Vertices, column: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``edges_among``, with a vertex column added as ``src_COLUMN`` and ``dst_COLUMN``."""
+    return _join_ends(edges, vertices, keys, "inner", column)
 
-    Groups may overlap. Returns the keys followed by the columns of ``edges``.
+
+def to_neighbours(edges: DataFrame, messages: Vertices) -> DataFrame:
+    """Send each row from the vertex ``id`` along all its edges.
+
+    The result has the edge's other columns too, and its ``id`` is the neighbour that receives it.
     """
-    return (
-        edges_among(edges, members)
-        .join(members.selectExpr(*keys, "id AS src"), "src")
-        .join(members.selectExpr(*keys, "id AS dst"), [*keys, "dst"], "left_semi")
-        .select(*keys, *edges.columns)
-    )
+    arcs = both_directions(edges).withColumnRenamed("src", "id")
+    return lookup_join(arcs, messages, ["id"]).drop("id").withColumnRenamed("dst", "id")
 
 
-def with_end_values(edges: DataFrame, vertices: DataFrame, column: str) -> DataFrame:
-    """Add a vertex column to both ends of each edge, as ``src_COLUMN`` and ``dst_COLUMN``."""
-    for end in ENDS:
-        edges = edges.join(vertices.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end)
-    return edges
+def group_edges(edges: DataFrame, members: Vertices, keys: Sequence[str]) -> DataFrame:
+    """Cut out of one graph the subgraph of each group of distinct ``(*keys, id)`` members.
+
+    Groups may overlap. Returns the keys followed by the columns of ``edges``.
+    """
+    sources, targets = (_select(members, *keys, f"id AS {end}") for end in ENDS)
+    leaving = lookup_join(edges, sources, ["src"])
+    return lookup_join(leaving, targets, [*keys, "dst"], "left_semi").select(*keys, *edges.columns)
 
 
 def remove_vertices(graph: Graph, ids: DataFrame) -> Graph:
@@ -107,9 +119,17 @@ def drop_isolated(graph: Graph) -> Graph:
     return Graph(graph.vertices.join(ends, "id", "left_semi"), graph.edges)
 
 
-def _filter_ends(edges: DataFrame, vertices: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    kept, ids = edges.alias("edge"), vertices.select(*keys, "id").alias("vertex")
+def _join_ends(
+    edges: DataFrame, vertices: Vertices, keys: Sequence[str], how: str, *columns: str
+) -> DataFrame:
+    joined = edges
     for end in ENDS:
-        matches = [f"edge.{end} = vertex.id", *(f"edge.`{k}` = vertex.`{k}`" for k in keys)]
-        kept = kept.join(ids, F.expr(" AND ".join(matches)), how)
-    return kept
+        table = _select(vertices, *keys, f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
+        joined = lookup_join(joined, table, [*keys, end], how, keyed_like=edges)
+    return joined
+
+
+def _select(vertices: Vertices, *expressions: str) -> Vertices:
+    if isinstance(vertices, Bounded):
+        return vertices.select(*expressions)
+    return vertices.selectExpr(*expressions)

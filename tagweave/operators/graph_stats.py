@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import density, edge_count, peel_factor
-from tagweave.operators.graph import Graph, degrees, edges_among, with_end_values
-from tagweave.operators.relational import attach
-from tagweave.sources.scratch import checkpoint
+from tagweave.operators.graph import ENDS, Graph, degrees, edges_among, with_end_values
+from tagweave.operators.joins import attach
+from tagweave.sources.scratch import checkpoint, store
 
 
 def graph_density(vertex_degrees: DataFrame) -> DataFrame:
@@ -41,13 +41,14 @@ def min_degree_vertices(vertex_degrees: DataFrame) -> DataFrame:
 
 def peel_step(graph: Graph, epsilon: float = 0.1) -> Graph:
     """Remove all low-degree vertices at once, unless that would leave none."""
-    before = checkpoint(degrees(graph.edges, graph.vertices))
+    edges = store(graph.edges).rows
+    before = checkpoint(degrees(edges, graph.vertices))
     threshold = peel_factor(epsilon) * F.col("density")
     staying = attach(before.rows, graph_density(before.rows)).where(
         (F.col("degree") > threshold) | (F.col("max_degree") <= threshold)
     )
-    ids = checkpoint(staying.select("id")).lookup
-    return Graph(graph.vertices.join(ids, "id", "left_semi"), edges_among(graph.edges, ids))
+    ids = checkpoint(staying.select("id"))
+    return Graph(graph.vertices.join(ids.lookup, "id", "left_semi"), edges_among(edges, ids))
 
 
 def degree_changes(graph: Graph, subgraph: Graph) -> DataFrame:
@@ -60,8 +61,9 @@ def degree_changes(graph: Graph, subgraph: Graph) -> DataFrame:
 
 def degree_distribution(graph: Graph) -> DataFrame:
     """``(degree, n_vertices, share_at_least, mean_neighbour_degree)`` for each degree in use."""
-    saved = checkpoint(degrees(graph.edges, graph.vertices))
-    far_ends = with_end_values(graph.edges, saved.lookup, "degree").selectExpr(
+    edges = store(graph.edges.select(*ENDS)).rows
+    saved = checkpoint(degrees(edges, graph.vertices))
+    far_ends = with_end_values(edges, saved, "degree").selectExpr(
         "stack(2, src_degree, dst_degree, dst_degree, src_degree) AS (degree, far_degree)"
     )
     rows = far_ends.unionByName(saved.rows.select("degree"), allowMissingColumns=True)

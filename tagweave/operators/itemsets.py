@@ -1,75 +1,102 @@
 """Sets of tags that many accounts use together.
 
-Sets grow one tag at a time. A set can be frequent only if its subsets are, so within each distinct
-tag set of a post, a *basket*, a frequent prefix is extended only by tags that were frequent with
-it. A long list of rarely combined tags therefore dies out at once instead of being enumerated.
+All posts with the same tags form one *basket*, so a widely copied list is worked through once. Sets
+grow one tag at a time. A set can be frequent only if its subsets are, so within a basket a frequent
+prefix is extended only by tags that were frequent with it. A long list of rarely combined tags
+therefore dies out at once instead of being enumerated.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import with_tag_sets
-from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.operators.relational import top_per_group, union_all
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 
 def frequent_tag_sets(
     posts: DataFrame, min_users: int = 3, min_size: int = 3, max_size: int = 4
 ) -> DataFrame:
     """``(tags, n_tags, n_users, n_posts)`` for the sets that at least ``min_users`` users post."""
-    if not 1 <= min_size <= max_size:
-        raise ValueError(f"sizes must satisfy 1 <= min <= max, unlike {min_size} and {max_size}")
-    sets = with_tag_sets(posts.select("post_id", "user_id", "tags"))
-    holders = store(sets.where(F.size("tags") >= min_size).distinct()).rows
-
-    # Frequency depends only on users, so a user's copies of a basket are grown just once.
-    baskets = holders.groupBy("tags", "user_id").count()
-    baskets = store(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    if not (1 <= min_size <= max_size and min_users >= 1):
+        raise ValueError("min_users and min_size must be at least 1, and max_size at least min_size")
+    sets = with_tag_sets(posts.where(F.size("tags") >= min_size))
+    holders = sets.selectExpr("tags", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)")
+    holders = store(holders.distinct()).rows
+
+    baskets = _baskets(holders.where("kind = 'user'"), min_users)
     growing = baskets.rows.selectExpr(
-        "basket", "user_id", "CAST(array() AS array<string>) AS prefix", "tags AS extensions"
+        "basket", "witnesses", "CAST(array() AS array<string>) AS prefix", "tags AS extensions"
     )
-    found = []
-    for size in range(1, max_size + 1):
-        held, frequent = _frequent_candidates(growing, min_users)
-        if size >= min_size:
-            found.append((held, frequent))
-        if size < max_size:
-            growing = store(_extend(held)).rows
-
-    post_baskets = holders.where("post_id IS NOT NULL").alias("post").join(
-        baskets.lookup.alias("known"),
-        F.expr("post.tags = known.tags AND post.user_id <=> known.user_id"),
+    levels = []
+    for _ in range(max_size):
+        levels.append(_frequent_extensions(growing, min_users))
+        growing = _next_prefixes(levels[-1].rows)
+    wanted = levels[min_size - 1 :]
+    held = union_all(level.rows.select("basket", "tags") for level in wanted)
+
+    known = holders.where("id IS NOT NULL")
+    basket_holders = lookup_join(known, baskets.select("tags", "basket"), ["tags"]).drop("tags")
+    return _count_holders(store(basket_holders), Bounded(held, sum(level.size for level in wanted)))
+
+
+def _baskets(users: DataFrame, min_users: int) -> Saved:
+    """``(tags, witnesses, basket)``, where the witnesses are the basket's first ``min_users`` users.
+
+    They decide exactly whether a set has that many users: either one of its baskets has enough by
+    itself, or every one of them lists all of its users.
+    """
+    firsts = top_per_group(users, ["tags"], [F.asc_nulls_last("id")], min_users)
+    baskets = firsts.groupBy("tags").agg(F.collect_list("id").alias("witnesses"))
+    return store(baskets.withColumn("basket", F.monotonically_increasing_id()))
+
+
+def _frequent_extensions(growing: DataFrame, min_users: int) -> Saved:
+    """Add each extension to its prefix, and keep the frequent ``(tags, basket, witnesses)``."""
+    candidates = growing.selectExpr("*", "explode(extensions) AS last").selectExpr(
+        "array_append(prefix, last) AS tags", "basket", "witnesses"
     )
-    post_counts = (
-        union_all(held for held, _ in found)
-        .join(post_baskets.select("basket", "post_id"), "basket")
-        .groupBy("tags")
-        .agg(F.count_distinct("post_id").alias("n_posts"))
+    candidates = store(candidates)
+    witnessed = candidates.rows.selectExpr("tags", "explode(witnesses) AS id").groupBy("tags")
+    frequent = witnessed.agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_users)
+    kept = lookup_join(candidates.rows, checkpoint(frequent.select("tags")), ["tags"], "left_semi")
+    return candidates.save_part(kept)
+
+
+def _next_prefixes(held: DataFrame) -> DataFrame:
+    """Make each set a prefix, to be extended by the last tags of its later siblings in a basket."""
+    prefix = F.expr("slice(tags, 1, size(tags) - 1)").alias("prefix")
+    siblings = held.groupBy("basket", "witnesses", prefix).agg(
+        F.expr("sort_array(collect_list(element_at(tags, -1))) AS lasts")
     )
-    return (
-        union_all(frequent.rows for _, frequent in found)
-        .join(post_counts, "tags", "left")
-        .selectExpr("tags", "size(tags) AS n_tags", "n_users", "coalesce(n_posts, 0) AS n_posts")
+    return siblings.selectExpr("*", "posexplode(lasts) AS (offset, last)").selectExpr(
+        "basket",
+        "witnesses",
+        "array_append(prefix, last) AS prefix",
+        "slice(lasts, offset + 2, size(lasts)) AS extensions",
     )
 
 
-def _frequent_candidates(growing: DataFrame, min_users: int) -> tuple[DataFrame, Saved]:
-    """Add each extension to its prefix; return the frequent results by basket, and on their own."""
-    candidates = growing.selectExpr("basket", "user_id", "prefix", "explode(extensions) AS last")
-    candidates = candidates.withColumn("tags", F.array_append("prefix", F.col("last")))
-    counts = candidates.groupBy("tags").agg(F.count_distinct("user_id").alias("n_users"))
-    frequent = checkpoint(counts.where(F.col("n_users") >= min_users))
-    return candidates.join(frequent.lookup, "tags", "left_semi"), frequent
+def _count_holders(holders: Saved, held: Bounded) -> DataFrame:
+    """Count each set's distinct users and posts, from the ``(basket, kind, id)`` of its baskets.
 
-
-def _extend(held: DataFrame) -> DataFrame:
-    """Make each frequent set a prefix, to be extended by the last tags of its later siblings."""
-    siblings = held.groupBy("basket", "user_id", "prefix").agg(
-        F.sort_array(F.collect_list("last")).alias("lasts")
+    An id that has just one basket cannot be counted twice, so those are added up by basket first.
+    """
+    spread = holders.rows.groupBy("kind", "id").count()
+    several = checkpoint(spread.where("count > 1").selectExpr("kind", "id", "id AS shared_id"))
+    groups = (
+        lookup_join(holders.rows, several, ["kind", "id"], "left")
+        .groupBy("basket", "kind", "shared_id")
+        .count()
+    )
+    per_id = (
+        lookup_join(holders.save_part(groups).rows, held, ["basket"])
+        .groupBy("tags", "kind", "shared_id")
+        .agg(F.expr("if(shared_id IS NULL, sum(count), 1) AS n"))
     )
-    return (
-        siblings.selectExpr("*", "posexplode(slice(lasts, 1, size(lasts) - 1)) AS (offset, last)")
-        .withColumn("prefix", F.array_append("prefix", F.col("last")))
-        .withColumn("extensions", F.expr("slice(lasts, offset + 2, size(lasts))"))
-        .select("basket", "user_id", "prefix", "extensions")
+    return per_id.groupBy("tags").agg(
+        F.size("tags").alias("n_tags"),
+        F.expr("sum(if(kind = 'user', n, 0)) AS n_users"),
+        F.expr("sum(if(kind = 'post', n, 0)) AS n_posts"),
     )

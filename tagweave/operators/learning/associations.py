@@ -1,7 +1,7 @@
 """A model of which tags lead to which, and exact top suggestions from it.
 
 The model is one table of ``(via, tag, strength)``. The rows of one ``via`` are a ranked list of the
-tags that go with it. The list whose ``via`` is null ranks all tags by popularity; its strengths are
+tags that go with it. The list of ``ANY_TAG`` ranks all tags by popularity; its strengths are
 negative, so it only fills places that no other list does.
 """
 
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import tag_pairs
 from tagweave.operators.graph import ENDS, both_directions, with_end_values
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import tagged_posts, with_tag_sets
 from tagweave.operators.relational import top_per_group, union_all
 from tagweave.sources.scratch import Saved, checkpoint, store
 
+# Tags are in lower case, so this is not one.
+ANY_TAG = "ANY"
+
 # A tag is treated as if it had also been used this often on its own, which discounts rare ones.
 _PRIOR_USES = 5
 # The power of its own popularity by which a suggested tag is favoured.
 _POPULARITY_POWER = 0.25
 # Lists are first read to this multiple of the number of suggestions, then this much deeper again.
-_FIRST_DEPTH = 4
+_FIRST_DEPTH = 3
 _DEEPENING = 16
 
 
@@ -29,13 +33,13 @@ def learn_associations(posts: DataFrame) -> DataFrame:
     uses = checkpoint(
         habits.selectExpr("explode(tags) AS id").groupBy("id").agg(F.count("*").alias("uses"))
     )
-    together = both_directions(tag_pairs(habits, ["user_id"]).groupBy(*ENDS).count())
-    links = with_end_values(together, uses.lookup, "uses").selectExpr(
+    together = store(tag_pairs(habits, ["user_id"]).groupBy(*ENDS).count()).rows
+    links = with_end_values(both_directions(together), uses, "uses").selectExpr(
         "src AS via",
         "dst AS tag",
         f"count / (src_uses + {_PRIOR_USES}) * pow(dst_uses, {_POPULARITY_POWER}) AS strength",
     )
-    return links.union(uses.rows.selectExpr("string(NULL)", "id", "-1 / uses"))
+    return links.union(uses.rows.selectExpr(f"'{ANY_TAG}'", "id", "-1 / uses"))
 
 
 def suggest(model: DataFrame, known: DataFrame, limit: int) -> DataFrame:
@@ -57,27 +61,30 @@ def suggest(model: DataFrame, known: DataFrame, limit: int) -> DataFrame:
         if not leaders.measures["n_unread"]:
             settled.append(leaders.rows)
             return union_all(settled).select("subject", "position", "tag", "score")
-        undecided = leaders.lookup.where("unread")
-        settled.append(leaders.rows.join(undecided, "subject", "left_anti"))
-        pending = store(pending.rows.join(undecided, "subject", "left_semi"))
+        undecided = checkpoint(leaders.rows.where("unread").select("subject").distinct())
+        settled.append(leaders.rows.join(undecided.lookup, "subject", "left_anti"))
+        pending = store(lookup_join(pending.rows, undecided, ["subject"], "left_semi"))
         depth *= _DEEPENING
 
 
 def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFrame:
-    """Each subject's top from the heads of its lists. An ``unread`` row stands for a list's rest."""
+    """Each subject's top from the heads of its lists. An ``unread`` row stands for the rest."""
     routes = (
         known.rows.where("affinity IS NOT NULL")
-        .selectExpr("subject", "tag AS route", "double(affinity) AS affinity")
-        .union(known.rows.select("subject").distinct().selectExpr("*", "string(NULL)", "1D"))
+        .selectExpr("subject", "tag AS via", "double(affinity) AS affinity")
+        .union(known.rows.select("subject").distinct().selectExpr("*", f"'{ANY_TAG}'", "1D"))
     )
     heads = top_per_group(model, ["via"], [F.desc("strength"), "tag"], depth + 1)
-    offers = routes.join(checkpoint(heads).lookup, F.expr("route <=> via")).selectExpr(
+    offers = lookup_join(routes, checkpoint(heads), ["via"]).selectExpr(
         "subject", "tag", f"position > {depth} AS unread", "affinity * strength AS score"
     )
-    excluded = known.lookup.selectExpr("subject", "tag", "false AS unread")
+    # A known tag takes part without a score, so that one shuffle both merges and rules out.
+    vetoes = known.rows.selectExpr("subject", "tag", "false", "double(NULL)")
     candidates = (
-        offers.groupBy("subject", "tag", "unread")
-        .agg(F.max("score").alias("score"))
-        .join(excluded, ["subject", "tag", "unread"], "left_anti")
+        offers.union(vetoes)
+        .groupBy("subject", "tag", "unread")
+        .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS vetoed"))
+        .where("NOT vetoed")
     )
-    return top_per_group(candidates, ["subject"], [F.desc("score"), "tag", "unread"], limit)
+    order = [F.desc("score"), "tag", "unread"]
+    return top_per_group(candidates.drop("vetoed"), ["subject"], order, limit)

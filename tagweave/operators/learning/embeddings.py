@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.vectors import element_total, hashed_fraction_sql, vector
-from tagweave.operators.graph import ENDS, both_directions, degrees
+from tagweave.operators.graph import ENDS, degrees, to_neighbours
 from tagweave.sources.scratch import checkpoint, store
 
 
 def embed_vertices(edges: DataFrame, width: int = 32, passes: int = 4) -> DataFrame:
     """``(id, degree, embedding)``, where the embedding has ``width`` numbers and length 1."""
     saved = store(edges.select(*ENDS)).rows
-    arcs = both_directions(saved)
     random = vector(width, lambda i: f"{hashed_fraction_sql('id', i)} - 0.5")
     state = checkpoint(_normalised(degrees(saved).withColumn("embedding", random), width))
     for _ in range(passes):
-        heard = arcs.join(state.lookup.withColumnRenamed("id", "src"), "src").selectExpr(
-            "dst AS id", "degree", "embedding"
-        )
         sums = (
-            heard.unionByName(state.rows)
+            to_neighbours(saved, state)
+            .unionByName(state.rows)
             .withColumn("damping", F.expr("1 / sqrt(degree)"))
             .groupBy("id")
             .agg(

@@ -55,7 +55,7 @@ def _reestimate(usage: DataFrame, sums: Saved, n_topics: int) -> DataFrame:
         lambda k: f"(src_mass[{k}] + {_SMOOTHING}) * (dst_mass[{k}] + {_SMOOTHING}) / {totals[k]}D",
     )
     shared = (
-        with_end_values(usage, sums.lookup, "mass")
+        with_end_values(usage, sums, "mass")
         .withColumn("odds", odds)
         .withColumn("scale", F.col("weight") / element_total(n_topics, lambda k: f"odds[{k}]"))
     )

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 from tagweave.functions.tags import tag_set
 from tagweave.operators.cooccurrence import tag_edges
 from tagweave.operators.graph import both_directions
-from tagweave.operators.learning.associations import suggest
+from tagweave.operators.joins import lookup_join
+from tagweave.operators.learning.associations import ANY_TAG, suggest
 from tagweave.operators.usage import tag_usage
 from tagweave.sources.scratch import checkpoint, store
 
 
 def predict_edges(model: DataFrame, limit: int = 10, min_degree: int = 5) -> DataFrame:
     """``(tag, position, candidate, score)``: likely new neighbours of each well-connected tag."""
-    links = model.where("via IS NOT NULL")
+    links = model.where(F.col("via") != ANY_TAG)
     vertices = checkpoint(links.groupBy("via").count().toDF("tag", "degree"))
-    among_vertices = store(model.join(vertices.lookup, "tag", "left_semi")).rows
-    subjects = vertices.rows.where(F.col("degree") >= min_degree).selectExpr("tag AS subject")
-    known = (
-        links.selectExpr("via AS subject", "tag", "strength AS affinity")
-        .join(vertices.as_lookup(subjects), "subject", "left_semi")
-        .union(subjects.selectExpr("subject", "subject", "double(NULL)"))
+    popular = model.where(F.col("via") == ANY_TAG).join(vertices.lookup, "tag", "left_semi")
+    among_vertices = links.unionByName(checkpoint(popular).rows)
+
+    subjects = vertices.where(f"degree >= {min_degree}").select("tag AS subject")
+    neighbours = links.selectExpr("via AS subject", "tag", "strength AS affinity")
+    known = lookup_join(neighbours, subjects, ["subject"], "left_semi").union(
+        subjects.rows.selectExpr("subject", "subject", "double(NULL)")
     )
     return suggest(among_vertices, known, limit).toDF("tag", "position", "candidate", "score")
 
@@ -39,7 +41,7 @@ def recommend_tags(
     """``(user_id, position, tag, score)``: unused tags for users with ``min_tags`` in posts."""
     usage = store(tag_usage(posts).toDF("subject", "tag", "affinity")).rows
     active = checkpoint(usage.groupBy("subject").count().where(F.col("count") >= min_tags))
-    known = usage.join(active.lookup, "subject", "left_semi")
+    known = lookup_join(usage, active, ["subject"], "left_semi")
     return suggest(model, known, limit).withColumnRenamed("subject", "user_id")
 
 
@@ -49,7 +51,7 @@ def mark_user_hits(recommendations: DataFrame, later_posts: DataFrame) -> DataFr
 
 
 def complete_lists(model: DataFrame, drafts: DataFrame, key: str, limit: int = 5) -> DataFrame:
-    """``(KEY, position, suggestion, score)``: further tags for each draft's non-empty ``tags``."""
+    """``(KEY, position, suggestion, score)``: further tags for each draft that has ``tags``."""
     known = drafts.select(
         F.col(key).alias("subject"),
         F.explode(tag_set(F.col("tags"))).alias("tag"),
@@ -64,11 +66,8 @@ def guess_last_tags(model: DataFrame, posts: DataFrame, key: str, limit: int = 5
     Returns ``(KEY, position, hidden_tag, suggestion, score, hit)``.
     """
     hidden = F.lower(F.try_element_at("tags", F.lit(-1)))
-    drafts = posts.select(
-        key,
-        hidden.alias("hidden_tag"),
-        F.array_remove(tag_set(F.col("tags")), hidden).alias("tags"),
-    ).where(F.size("tags") > 0)
+    others = F.array_remove(tag_set(F.col("tags")), hidden)
+    drafts = store(posts.select(key, hidden.alias("hidden_tag"), others.alias("tags"))).rows
     guesses = complete_lists(model, drafts.drop("hidden_tag"), key, limit)
     return guesses.join(drafts, key).selectExpr(
         key, "position", "hidden_tag", "suggestion", "score", "suggestion = hidden_tag AS hit"

@@ -8,8 +8,8 @@ ignores what came from its own fold. Comparing the two theme columns is thus a c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, both_directions, degrees, with_end_values
-from tagweave.operators.relational import attach
+from tagweave.operators.graph import ENDS, degrees, to_neighbours, with_end_values
+from tagweave.operators.joins import attach
 from tagweave.sources.scratch import checkpoint, store
 
 
@@ -23,26 +23,29 @@ def classify_tags(
     saved = store(edges.select(*ENDS)).rows
     given = labels.selectExpr("tag AS id", "theme AS given_theme", "fold AS own_fold")
     vertices = checkpoint(degrees(saved).join(given, "id", "left"))
-    conductances = with_end_values(saved, vertices.lookup, "degree").selectExpr(
+    conductances = with_end_values(saved, vertices, "degree").selectExpr(
         *ENDS, f"{decay}D / sqrt(src_degree) / sqrt(dst_degree) AS conductance"
     )
-    arcs = both_directions(store(conductances).rows)
-    seeds = vertices.rows.where("given_theme IS NOT NULL").selectExpr(
-        "id", "own_fold AS fold", "given_theme AS theme", "1D AS score"
+    conductances = store(conductances).rows
+    labelled = vertices.rows.where("given_theme IS NOT NULL")
+    seeds = checkpoint(
+        labelled.selectExpr("id", "own_fold AS fold", "given_theme AS theme", "1D AS score")
     )
 
-    evidence = checkpoint(seeds)
+    evidence = seeds
     for _ in range(passes):
-        spread = arcs.join(evidence.lookup.withColumnRenamed("id", "src"), "src").selectExpr(
-            "dst AS id", "fold", "theme", "score * conductance AS score"
+        spread = to_neighbours(conductances, evidence).selectExpr(
+            "id", "fold", "theme", "score * conductance AS score"
         )
-        totals = spread.unionByName(seeds).groupBy("id", "fold", "theme")
+        totals = spread.unionByName(seeds.rows).groupBy("id", "fold", "theme")
         evidence = checkpoint(totals.agg(F.sum("score").alias("score")))
 
-    nearby = _best_theme(evidence.rows.join(vertices.lookup, "id"), "id")
+    own_folds = seeds.select("id", "fold AS own_fold")
+    nearby = _best_theme(evidence.rows.join(own_folds.lookup, "id", "left"), "id")
+    fallback = _commonest_themes(vertices.rows, seeds.rows)
     return (
         vertices.rows.join(nearby, "id", "left")
-        .join(_commonest_themes(vertices.rows, seeds), F.expr("own_fold <=> held_out"), "left")
+        .join(fallback, F.expr("own_fold <=> held_out"), "left")
         .selectExpr("id AS tag", "given_theme", "coalesce(theme, commonest) AS predicted_theme")
     )
 

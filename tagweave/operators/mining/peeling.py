@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.density import density, edge_count, peel_factor
 from tagweave.operators.graph import ENDS, degrees, edges_among
-from tagweave.operators.relational import attach, union_all
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.operators.joins import lookup_join
+from tagweave.operators.relational import union_all
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 # Scanning this many edges again takes less time than saving the few of them that are left.
 RESCAN_EDGES = 200_000
@@ -81,8 +82,9 @@ class Peeling:
     def kept(self) -> Saved:
         """The ``save_degrees`` of the best state, without isolated vertices unless it's last."""
         if self.keys:
-            best = self.states[0].as_lookup(self.best())
-            chosen = self.history().join(best, [*self.keys, "step"]).where("degree > 0 OR is_last")
+            best = _per_graph(self.states[0], self.best())
+            chosen = lookup_join(self.history(), best, [*self.keys, "step"])
+            chosen = chosen.where("degree > 0 OR is_last")
             return save_degrees(chosen.select(*self.keys, "id", "degree"))
         # A single graph was measured on the way, so the same fold needs no further job.
         best = self.states[0]
@@ -138,7 +140,7 @@ def peeling_states(
         survivors = _survivors(vertices, factor, keys)
         if survivors is None:
             return
-        alive = edges_among(edges.rows, vertices.as_lookup(survivors), keys)
+        alive = edges_among(edges.rows, vertices.bounding(survivors), keys)
         if edges.count > RESCAN_EDGES:
             edges = edges.save_part(alive)
             alive = edges.rows
@@ -159,6 +161,11 @@ def save_degrees(vertex_degrees: DataFrame) -> Saved:
     )
 
 
+def _per_graph(vertices: Saved, summary: DataFrame) -> Bounded:
+    """Bound a frame with one row per graph, measuring it unless the vertices are small anyway."""
+    return vertices.bounding(summary) if vertices.is_small else checkpoint(summary)
+
+
 def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> DataFrame | None:
     """The vertices above their graph's threshold; None if it's known that none are, or all."""
     if vertices.count == 0:
@@ -166,9 +173,8 @@ def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) ->
     if keys:
         threshold = F.lit(factor) * density(F.count("*"), edge_count())
         thresholds = vertices.rows.groupBy(*keys).agg(threshold.alias("threshold"))
-        return attach(vertices.rows, vertices.as_lookup(thresholds), keys).where(
-            "degree > threshold"
-        )
+        compared = lookup_join(vertices.rows, _per_graph(vertices, thresholds), keys)
+        return compared.where("degree > threshold")
     limit = int(factor * (vertices.measures["m"] / vertices.count))
     if not vertices.measures["lowest"] <= limit < vertices.measures["top"]:
         return None

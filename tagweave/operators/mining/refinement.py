@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, degrees, edges_among, with_end_values
+from tagweave.operators.joins import attach
 from tagweave.operators.mining.peeling import peeling_states
 from tagweave.operators.mining.trimming import fits_in_fringe, trim
-from tagweave.operators.relational import attach
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 # Pruning stops paying once a step keeps more than this share of the vertices.
 _SLOW_PRUNING = 0.7
@@ -26,7 +26,7 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     trimming = trim(vertices, core_edges, max_nodes=1)
     best = trimming.trace().agg(F.expr("max_by(step, struct(m / n, step)) AS best_step"))
     kept = checkpoint(attach(trimming.exits.rows, best).where("step >= best_step").select("id"))
-    return degrees(edges_among(core_edges, kept.lookup))
+    return degrees(edges_among(core_edges, kept))
 
 
 def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
@@ -46,11 +46,10 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
     loads = _save_loads(vertices.rows.selectExpr("id", "0D AS appetite", "degree / 2 AS load"))
     while True:
         # Loads are banded finely enough that banding costs a small part of the allowed gap.
-        bands = loads.rows.selectExpr("id", f"floor(ln(load) / {(1 - ratio) / 8}D) AS band")
-        best = _densest_top_bands(core_edges, bands, loads)
+        bands = loads.select("id", f"floor(ln(load) / {(1 - ratio) / 8}D) AS band")
+        best = _densest_top_bands(core_edges, bands)
         if best["density"] >= ratio * loads.measures["greatest"]:
-            chosen = loads.as_lookup(bands.where(f"band >= {best['band']}"))
-            return degrees(edges_among(core_edges, chosen))
+            return degrees(edges_among(core_edges, bands.where(f"band >= {best['band']}")))
         loads = _rebalance(core_edges, _rebalance(core_edges, loads))
 
 
@@ -70,7 +69,7 @@ def _save_loads(loads: DataFrame) -> Saved:
 
 def _rebalance(edges: DataFrame, loads: Saved) -> Saved:
     """Divide each vertex's appetite, kept as a logarithm, by its load, and share out the edges."""
-    appetites = loads.lookup.selectExpr("id", "appetite - ln(load) AS appetite")
+    appetites = loads.select("id", "appetite - ln(load) AS appetite")
     shares = with_end_values(edges, appetites, "appetite").selectExpr(
         """stack(2,
             src, src_appetite, 1 / (1 + exp(dst_appetite - src_appetite)),
@@ -82,12 +81,12 @@ def _rebalance(edges: DataFrame, loads: Saved) -> Saved:
     )
 
 
-def _densest_top_bands(edges: DataFrame, bands: DataFrame, loads: Saved) -> dict:
+def _densest_top_bands(edges: DataFrame, bands: Bounded) -> dict:
     """The ``band`` from which upwards the vertices are densest, and that ``density``."""
-    edge_bands = with_end_values(edges, loads.as_lookup(bands), "band").selectExpr(
+    edge_bands = with_end_values(edges, bands, "band").selectExpr(
         "least(src_band, dst_band) AS band", "0L AS n", "1L AS m"
     )
-    counts = edge_bands.union(bands.selectExpr("band", "1L", "0L")).groupBy("band").agg(
+    counts = edge_bands.union(bands.rows.selectExpr("band", "1L", "0L")).groupBy("band").agg(
         F.sum("n").alias("n"), F.sum("m").alias("m")
     )
     downwards = Window.orderBy(F.desc("band"))

@@ -42,7 +42,7 @@ def topics_around_top_tags(
     seeds = F.broadcast(most_used.selectExpr("tag AS src"))
     edges = store(tag_edges(posts)).rows
     neighbours = both_directions(edges).join(seeds, "src").selectExpr("src AS seed", "dst AS id")
-    surroundings = store(group_edges(edges, checkpoint(neighbours).lookup, ["seed"]))
+    surroundings = store(group_edges(edges, checkpoint(neighbours), ["seed"]))
     return extract_topic(surroundings, settings, ["seed"]).members().withColumnRenamed("id", "tag")
 
 

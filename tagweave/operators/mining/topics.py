@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.density import edge_count, peel_factor
 from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
+from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.mining.peeling import Peeling, peel, save_degrees
 from tagweave.operators.mining.trimming import Trimming, trim
-from tagweave.operators.relational import attach, union_all
-from tagweave.sources.scratch import Saved, lookup_within, store
+from tagweave.operators.relational import union_all
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 # A graph with fewer vertices than this, isolated ones included, yields no topic.
 MIN_GRAPH_VERTICES = 3
@@ -60,8 +61,7 @@ class Extraction:
 
     def edges(self) -> DataFrame:
         """``(*keys, src, dst)`` inside the topic."""
-        members = self.peeled.as_lookup(self.members())
-        return edges_among(self.graph.rows, members, self.peeling.keys)
+        return edges_among(self.graph.rows, self.peeled.bounding(self.members()), self.peeling.keys)
 
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed, phase)``; each phase counts from 1."""
@@ -86,9 +86,9 @@ class Topics:
         """``(*keys, rank, src, dst)`` for the edges inside each topic."""
         return _ranked([found.edges() for found in self.extractions], self.keys)
 
-    def members_lookup(self) -> DataFrame:
-        """``members`` as the looked-up side of a join: broadcast if measured to be small."""
-        return lookup_within(sum(found.peeled.size for found in self.extractions), self.members())
+    def bounded_members(self) -> Bounded:
+        """``members`` with a bound on their size, for joining them to something large."""
+        return Bounded(self.members(), sum(found.peeled.size for found in self.extractions))
 
     def trace(self) -> DataFrame:
         """``(*keys, rank, round, phase, n, m, n_isolated, n_removed)`` for every step.
@@ -138,7 +138,7 @@ def dense_subgraphs(
     graph = store(edges.select(*keys, *ENDS))
     extractions = [extract_topic(minable_edges(graph, None, keys), settings, keys)]
     while len(extractions) < settings.topics:
-        remaining = minable_edges(graph, Topics(extractions, keys).members_lookup(), keys)
+        remaining = minable_edges(graph, Topics(extractions, keys).bounded_members(), keys)
         if remaining.count == 0:
             break
         extractions.append(extract_topic(remaining, settings, keys))
@@ -160,16 +160,16 @@ def overlapping_subgraphs(
     return _ranked([found.members() for found in extractions], ())
 
 
-def minable_edges(graph: Saved, taken: DataFrame | None, keys: Sequence[str] = ()) -> Saved:
+def minable_edges(graph: Saved, taken: Bounded | None, keys: Sequence[str] = ()) -> Saved:
     """The edges left without the ``taken`` vertices, in the graphs that keep enough vertices."""
-    remaining, vertices = graph, edge_ends(graph.rows, keys)
-    if taken is not None:
-        remaining = graph.save_part(edges_avoiding(graph.rows, taken, keys))
-        vertices = vertices.join(taken, [*keys, "id"], "left_anti")
+    remaining = graph.save_part(edges_avoiding(graph.rows, taken, keys)) if taken else graph
     # Any two edges have three ends between them, so vertices rarely need to be counted.
     if not _has_lone_edge(remaining, keys):
         return remaining
-    sizes = vertices.groupBy(*keys).agg(F.count_distinct("id").alias("n"))
+    vertices = edge_ends(graph.rows, keys).distinct()
+    if taken:
+        vertices = lookup_join(vertices, taken, [*keys, "id"], "left_anti")
+    sizes = checkpoint(vertices.groupBy(*keys).agg(F.count("*").alias("n")))
     large_enough = attach(remaining.rows, sizes, keys).where(f"n >= {MIN_GRAPH_VERTICES}")
     return remaining.save_part(large_enough.drop("n"))
 
@@ -182,7 +182,7 @@ def extract_topic(
     peeled = peeling.kept()
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
-        edges = edges_among(graph.rows, peeled.lookup, keys)
+        edges = edges_among(graph.rows, peeled, keys)
         trimming = trim(peeled, edges, settings.max_nodes, keys)
     return Extraction(graph, peeling, peeled, trimming)
 

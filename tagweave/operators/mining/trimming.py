@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, degrees, edges_among
+from tagweave.operators.graph import ENDS, degrees, edges_among, with_end_values
+from tagweave.operators.joins import attach
 from tagweave.operators.mining.fringe import fringe_stepper
 from tagweave.operators.mining.peeling import save_degrees
-from tagweave.operators.relational import attach, union_all
+from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Saved, checkpoint, store
 
 FRINGE_ROWS = 1_000_000
@@ -44,10 +45,8 @@ class Trimming:
 
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed)`` for every step, a refused one included."""
-        keys, edges = self.keys, self.edges
-        for end in ENDS:
-            end_steps = self.exits.lookup.selectExpr(*keys, f"id AS {end}", f"step AS {end}_step")
-            edges = edges.join(end_steps, [*keys, end])
+        keys = self.keys
+        edges = with_end_values(self.edges, self.exits, "step", keys)
         edge_exits = edges.selectExpr(*keys, "least(src_step, dst_step) AS step")
         leaving = (
             self.exits.rows.unionByName(edge_exits, allowMissingColumns=True)
@@ -88,10 +87,10 @@ def trim(vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str]
         exits = checkpoint(_next_exits(alive, alive_edges, max_nodes, keys))
         passes.append(exits.rows)
         staying = vertices.rows.join(exits.lookup, [*keys, "id"], "left_anti")
-        alive_edges = store(edges_among(alive_edges, vertices.as_lookup(staying), keys)).rows
+        alive_edges = store(edges_among(alive_edges, vertices.bounding(staying), keys)).rows
         vertices = save_degrees(degrees(alive_edges, staying, keys))
         next_steps = exits.rows.groupBy(*keys).agg(F.expr("max(step) + 1 AS step"))
-        alive = attach(vertices.rows, next_steps, keys)
+        alive = attach(vertices.rows, exits.bounding(next_steps), keys)
 
     whole = alive.selectExpr("*", "0L AS n_outside", "bigint(NULL) AS lowest_outside")
     exits = checkpoint(_step_fringes(whole, alive_edges, max_nodes, keys))
@@ -104,7 +103,7 @@ def _next_exits(
     vertices: DataFrame, edges: DataFrame, max_nodes: int, keys: Sequence[str]
 ) -> DataFrame:
     """The exits of at least one more step of every graph."""
-    placed = attach(vertices, checkpoint(_fringe_bounds(vertices, keys)).rows, keys).withColumn(
+    placed = attach(vertices, checkpoint(_fringe_bounds(vertices, keys)), keys).withColumn(
         "kept", F.expr(f"n <= {max_nodes} OR n - n_lowest < {_min_nodes(max_nodes)}")
     )
     needs_no_task = F.expr("kept OR lowest <=> lowest_outside")
@@ -112,7 +111,7 @@ def _next_exits(
     fringe = checkpoint(
         placed.where(~needs_no_task).where("n_outside = 0 OR degree < lowest_outside")
     )
-    stepped = _step_fringes(fringe.rows, edges_among(edges, fringe.lookup, keys), max_nodes, keys)
+    stepped = _step_fringes(fringe.rows, edges_among(edges, fringe, keys), max_nodes, keys)
     return stepped.unionByName(direct.select(*stepped.columns))
 
 

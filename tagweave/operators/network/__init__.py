@@ -1,6 +1,5 @@
 """The structure of a whole graph: components, cores, triangles, paths and communities.
 
-Iterations here join the edges to a saved table of vertices and aggregate. That table is broadcast
-if it was measured to be small. Otherwise both sides are shuffled, which is the form in which Spark
-splits the partition of a hub.
+An iteration here sends a saved table of vertices along the edges and aggregates what arrives. A hub
+is salted where it sends, and what it receives is aggregated before the shuffle.
 """

@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import sum_weights
-from tagweave.operators.graph import ENDS, Graph, both_directions, degrees, with_end_values
+from tagweave.operators.graph import (
+    ENDS,
+    Graph,
+    degrees,
+    edge_ends,
+    to_neighbours,
+    with_end_values,
+)
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.network.components import connected_components
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 
 def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
@@ -28,26 +36,26 @@ def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> Da
     return _merge_where_better(graph, _split_into_connected(graph, found))
 
 
-def _louvain(edges: Saved, vertices: Saved, sweeps: int, min_gain: float) -> Saved:
+def _louvain(edges: Saved, vertices: Saved, sweeps: int, min_gain: float) -> Bounded:
     """``(id, volume, community)`` for the vertices of the original graph."""
     m = edges.count
-    assigned = vertices.rows.selectExpr("id", "volume", "id AS community")
+    assigned = vertices.select("id", "volume", "id AS community")
     modularity, gain = -1.0, 1.0
     while edges.count and gain >= min_gain:
         placed = vertices.rows.selectExpr("id", "volume", "id AS community")
         for sweep in range(sweeps):
             placed = checkpoint(_move(edges.rows, placed, vertices, m, sweep)).rows
         edges, merged = _coarsen(edges.rows, placed, vertices)
-        gain = 1 - edges.measures["cut"] / m - merged.measures["squares"] / (2 * m) ** 2 - modularity
+        by_chance = merged.measures["squares"] / (2 * m) ** 2
+        gain = 1 - edges.measures["cut"] / m - by_chance - modularity
         if gain <= 0:
             break
         modularity += gain
-        moves = vertices.as_lookup(placed.selectExpr("id AS community", "community AS target"))
-        assigned = assigned.join(moves, "community").selectExpr(
-            "id", "volume", "target AS community"
-        )
+        moves = vertices.bounding(placed).select("id AS community", "community AS target")
+        moved = lookup_join(assigned.rows, moves, ["community"])
+        assigned = checkpoint(moved.selectExpr("id", "volume", "target AS community"))
         vertices = merged
-    return checkpoint(assigned)
+    return assigned
 
 
 def _move(edges: DataFrame, placed: DataFrame, vertices: Saved, m: int, sweep: int) -> DataFrame:
@@ -57,19 +65,17 @@ def _move(edges: DataFrame, placed: DataFrame, vertices: Saved, m: int, sweep: i
     a greater vertex, and in later ones a changing quarter of the vertices stays put.
     """
     totals = placed.groupBy("community").agg(F.expr("sum(volume) AS total"))
-    homes = placed.join(vertices.as_lookup(totals), "community")
+    homes = lookup_join(placed, vertices.bounding(totals), ["community"])
     if not vertices.is_small:
         homes = checkpoint(homes).rows
-    offered = vertices.as_lookup(homes.selectExpr("id AS dst", "community AS target", "total"))
-    offers = (
-        both_directions(edges)
-        .join(offered, "dst")
-        .selectExpr("src AS id", "target", "total", "weight")
-        .union(homes.selectExpr("id", "community", "total", "0L"))
+    offered = vertices.bounding(homes).select("id", "community AS target", "total")
+    links = (
+        to_neighbours(edges, offered)
+        .unionByName(offered.rows.selectExpr("*", "0L AS weight"))
         .groupBy("id", "target", "total")
         .agg(F.expr("sum(weight) AS weight"))
-        .join(vertices.as_lookup(placed), "id")
     )
+    offers = lookup_join(links, vertices.bounding(placed), ["id"], keyed_like=edge_ends(edges))
     may_move = (
         f"pmod(xxhash64(id, volume, {sweep}), 4) > 0"
         if sweep
@@ -86,7 +92,7 @@ def _move(edges: DataFrame, placed: DataFrame, vertices: Saved, m: int, sweep: i
 
 def _coarsen(edges: DataFrame, placed: DataFrame, vertices: Saved) -> tuple[Saved, Saved]:
     """The weighted edges between communities, and the communities as ``(id, volume)`` vertices."""
-    between = with_end_values(edges, vertices.as_lookup(placed), "community").selectExpr(
+    between = with_end_values(edges, vertices.bounding(placed), "community").selectExpr(
         "least(src_community, dst_community) AS src",
         "greatest(src_community, dst_community) AS dst",
         "weight",
@@ -98,9 +104,9 @@ def _coarsen(edges: DataFrame, placed: DataFrame, vertices: Saved) -> tuple[Save
     )
 
 
-def _split_into_connected(edges: Saved, placed: Saved) -> Saved:
+def _split_into_connected(edges: Saved, placed: Bounded) -> Saved:
     """Make each connected piece of a community one of its own, which only raises modularity."""
-    labelled = with_end_values(edges.rows, placed.lookup, "community")
+    labelled = with_end_values(edges.rows, placed, "community")
     inner = labelled.where("src_community = dst_community")
     pieces = connected_components(Graph(placed.rows, inner))
     return checkpoint(
@@ -115,16 +121,16 @@ def _merge_where_better(edges: Saved, placed: Saved) -> DataFrame:
     members = checkpoint(
         connected_components(Graph(volumes.rows, between.rows))
         .join(volumes.lookup, "id")
-        .join(volumes.as_lookup(degrees(between.rows, weighted=True)), "id", "left")
+        .join(volumes.bounding(degrees(between.rows, weighted=True)).lookup, "id", "left")
         .selectExpr("id", "component", "CAST(volume AS decimal(18)) AS volume", "degree")
     )
     # Merging gains the edges between the communities, and loses those expected there by chance.
     gained = f"CAST(sum(degree) AS decimal(18)) * {2 * m}"
     lost = "sum(volume) * sum(volume) - sum(volume * volume)"
     verdicts = members.rows.groupBy("component").agg(F.expr(f"{gained} > {lost} AS undivided"))
-    names = members.rows.join(members.as_lookup(verdicts), "component").selectExpr(
+    names = lookup_join(members.rows, members.bounding(verdicts), ["component"]).selectExpr(
         "id AS community", "if(undivided, component, id) AS name"
     )
-    return placed.rows.join(members.as_lookup(names), "community").selectExpr(
+    return lookup_join(placed.rows, members.bounding(names), ["community"]).selectExpr(
         "id", "name AS community"
     )

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import edge_count
-from tagweave.operators.graph import ENDS, Graph, both_directions, degrees, with_end_values
+from tagweave.operators.graph import (
+    ENDS,
+    Graph,
+    degrees,
+    edge_ends,
+    to_neighbours,
+    with_end_values,
+)
+from tagweave.operators.joins import lookup_join
 from tagweave.sources.scratch import Saved, checkpoint, store
 
 
@@ -27,26 +35,24 @@ def connected_components(graph: Graph) -> DataFrame:
     components = rooted.rows.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("n"), edge_count().alias("m")
     )
-    return rooted.rows.join(checkpoint(components).lookup, "root").select(
+    return lookup_join(rooted.rows, checkpoint(components), ["root"]).select(
         "id", "component", "n", "m"
     )
 
 
 def _parents(edges: Saved) -> Saved:
     """``(id, parent)``. ``xxhash64`` maps longs one to one, so strangers never share a parent."""
-    arcs = both_directions(edges.rows)
-    nearest = checkpoint(
-        arcs.groupBy("dst").agg(F.expr("min(least(xxhash64(src), xxhash64(dst))) AS parent"))
-    )
-    offers = arcs.join(nearest.lookup, "dst").withColumnRenamed("src", "id")
-    return checkpoint(offers.groupBy("id").agg(F.expr("min(parent) AS parent")))
+    smallest = F.expr("min(parent) AS parent")
+    hashes = edge_ends(edges.rows, ["least(xxhash64(src), xxhash64(dst)) AS parent"])
+    nearest = checkpoint(hashes.groupBy("id").agg(smallest))
+    return checkpoint(to_neighbours(edges.rows, nearest).groupBy("id").agg(smallest))
 
 
 def _contract(edges: Saved, parents: Saved) -> Saved:
-    between = with_end_values(edges.rows, parents.lookup, "parent").selectExpr(
+    between = with_end_values(edges.rows, parents, "parent").selectExpr(
         "least(src_parent, dst_parent) AS src", "greatest(src_parent, dst_parent) AS dst"
     )
-    return checkpoint(between.where("src <> dst").distinct())
+    return edges.save_part(between.where("src <> dst").distinct())
 
 
 def _roots(levels: list[Saved]) -> DataFrame:
@@ -54,10 +60,9 @@ def _roots(levels: list[Saved]) -> DataFrame:
     *lower, top = levels
     rooted = top.rows.selectExpr("*", f"struct({len(lower)} AS level, parent) AS root")
     for level in reversed(range(len(lower))):
-        above = levels[level + 1].as_lookup(rooted.selectExpr("id AS parent", "root"))
-        rooted = (
-            levels[level]
-            .rows.join(above, "parent", "left")
-            .withColumn("root", F.expr(f"coalesce(root, struct({level} AS level, parent))"))
+        roots, upper = rooted.selectExpr("id AS parent", "root"), levels[level + 1]
+        above = upper.bounding(roots) if upper.is_small else checkpoint(roots)
+        rooted = lookup_join(levels[level].rows, above, ["parent"], "left").withColumn(
+            "root", F.expr(f"coalesce(root, struct({level} AS level, parent))")
         )
     return rooted

@@ -9,23 +9,23 @@ found together, so the number of passes does not grow with the greatest core num
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, Graph, both_directions, degrees
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.operators.graph import ENDS, Graph, degrees, to_neighbours
+from tagweave.sources.scratch import Bounded, checkpoint, store
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, degree, core)`` for every vertex."""
     edges = store(graph.edges.select(*ENDS)).rows
-    arcs = both_directions(edges)
     estimates = checkpoint(degrees(edges, graph.vertices).selectExpr("*", "degree AS core"))
-    # A fall to some value can only drag down estimates above it, so those at or below are final.
+    # A fall drags no other estimate below the value that it fell to. So the estimates at or below
+    # the lowest fall are final, and no longer matter to the others.
     settled_up_to = 1
     while settled_up_to is not None:
-        unsettled = estimates.lookup.where(f"core > {settled_up_to}").selectExpr("id AS src")
-        lowered = _h_index(arcs.join(unsettled, "src", "left_semi"), estimates)
+        backing = _h_index(edges, estimates.where(f"core > {settled_up_to}"))
+        lowered = f"least(core, greatest(h, {settled_up_to}))"
         estimates = checkpoint(
-            estimates.rows.join(estimates.as_lookup(lowered), "id", "left").selectExpr(
-                "id", "degree", "coalesce(h, core) AS core", "h < core AS fell"
+            estimates.rows.join(estimates.bounding(backing).lookup, "id", "left").selectExpr(
+                "id", "degree", f"{lowered} AS core", f"{lowered} < core AS fell"
             ),
             lowest_fall="min(if(fell, core, NULL))",
         )
@@ -33,10 +33,9 @@ def core_numbers(graph: Graph) -> DataFrame:
     return estimates.rows.select("id", "degree", "core")
 
 
-def _h_index(arcs: DataFrame, estimates: Saved) -> DataFrame:
+def _h_index(edges: DataFrame, estimates: Bounded) -> DataFrame:
     """``(id, h)``, from a count of neighbours per estimate, which stays short even for a hub."""
-    heard = arcs.join(estimates.lookup.selectExpr("id AS dst", "core"), "dst")
-    histogram = heard.withColumnRenamed("src", "id").groupBy("id", "core").count()
+    histogram = to_neighbours(edges, estimates.select("id", "core")).groupBy("id", "core").count()
     at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
     backed = histogram.select("id", F.least("core", at_least).alias("h"))
     return backed.groupBy("id").agg(F.max("h").alias("h"))

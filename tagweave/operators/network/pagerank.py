@@ -9,30 +9,30 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, both_directions, degrees
+from tagweave.operators.graph import ENDS, degrees, to_neighbours
 from tagweave.sources.scratch import checkpoint, store
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """``(id, score)``. Scores sum to 1, and each is within ``tolerance`` times its true value.
 
-    That is guaranteed by the stopping rule: no vertex's equation is off by more than ``tolerance``
-    times the score that every vertex gets by default.
+    The stopping rule guarantees that. It allows each vertex's equation to be off by an amount that
+    is the same for all, plus one in proportion to its degree. The first shifts every score by a
+    known share of itself, and the second by a known multiple of its degree.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, not {damping} and {tolerance}")
     saved = store(edges.select(*ENDS, "weight")).rows
-    arcs = both_directions(saved)
     # Scores are kept n times too large until the end, so that they start at 1.
-    state = checkpoint(
-        degrees(saved, weighted=True).selectExpr("*", "1D AS score", "1D AS previous")
-    )
+    start = degrees(saved, weighted=True).selectExpr("*", "1D AS score", "1D AS previous")
+    least_share = "greatest(min(score / degree), 0)"
+    state = checkpoint(start, least_share=least_share)
     gather = [
         F.expr(f"sum({column}) AS {column}") for column in ("inflow", "degree", "score", "previous")
     ]
     for boost in _chebyshev_weights(damping):
-        shares = state.lookup.selectExpr("id AS src", "score / degree AS share")
-        inflows = arcs.join(shares, "src").selectExpr("dst AS id", "share * weight AS inflow")
+        shares = to_neighbours(saved, state.select("id", "score / degree AS share"))
+        inflows = shares.selectExpr("id", "share * weight AS inflow")
         updated = (
             inflows.unionByName(state.rows, allowMissingColumns=True)
             .groupBy("id")
@@ -46,8 +46,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
                 "plain",
             )
         )
-        state = checkpoint(updated, residual="coalesce(max(abs(plain - previous)), 0)")
-        if state.measures["residual"] <= tolerance * (1 - damping):
+        residual = f"abs(plain - previous) / (1 + degree * {state.measures['least_share']}D)"
+        state = checkpoint(updated, least_share=least_share, worst=f"coalesce(max({residual}), 0)")
+        if state.measures["worst"] <= (1 - damping) * tolerance / (2 + tolerance):
             break
     return state.rows.selectExpr("id", f"try_divide(plain, {state.count}) AS score")
 

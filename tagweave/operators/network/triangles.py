@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, both_directions, degrees, with_end_values
+from tagweave.operators.joins import lookup_join
 from tagweave.sources.scratch import Saved, checkpoint, store
 
 
@@ -42,7 +43,7 @@ def truss_edges(edges: DataFrame, min_support: int = 3) -> DataFrame:
         backbone = checkpoint(supported, n_weak=f"count_if({weak})")
         if not backbone.measures["n_weak"]:
             return backbone.rows.select(*ENDS, "support")
-        losses = backbone.as_lookup(_per_edge(_triangles_on(backbone, weak), "lost"))
+        losses = backbone.bounding(_per_edge(_triangles_on(backbone, weak), "lost")).lookup
         supported = (
             backbone.rows.where(f"NOT {weak}")
             .join(losses, ENDS, "left")
@@ -53,7 +54,7 @@ def truss_edges(edges: DataFrame, min_support: int = 3) -> DataFrame:
 
 def _pointed(edges: DataFrame, vertices: Saved, min_degree: int) -> DataFrame:
     """``(src, dst, tail, head)`` for the edges between vertices of at least ``min_degree``."""
-    eligible = vertices.lookup.where(f"degree >= {min_degree}")
+    eligible = vertices.where(f"degree >= {min_degree}")
     return with_end_values(edges, eligible, "degree").selectExpr(
         *ENDS,
         "if(src_degree <= dst_degree, src, dst) AS tail",
@@ -64,9 +65,9 @@ def _pointed(edges: DataFrame, vertices: Saved, min_degree: int) -> DataFrame:
 def _triangles(pointed: DataFrame) -> DataFrame:
     """The three ``corners`` of every triangle, once."""
     successors = checkpoint(pointed.groupBy("tail").agg(F.collect_list("head").alias("heads")))
+    arcs = successors.rows.selectExpr("*", "explode(heads) AS head")
     return (
-        successors.rows.selectExpr("*", "explode(heads) AS head")
-        .join(successors.lookup.toDF("head", "next_heads"), "head")
+        lookup_join(arcs, successors.select("tail AS head", "heads AS next_heads"), ["head"])
         .selectExpr("tail", "head", "explode(array_intersect(heads, next_heads)) AS third")
         .selectExpr("array(tail, head, third) AS corners")
     )
@@ -74,12 +75,12 @@ def _triangles(pointed: DataFrame) -> DataFrame:
 
 def _triangles_on(edges: Saved, condition: str) -> DataFrame:
     """The ``corners`` of each triangle with an edge that meets the condition, once."""
-    closing = edges.lookup.selectExpr("src AS low", "dst AS high")
+    arcs = both_directions(edges.rows.select(*ENDS)).toDF("tail", "third")
+    chosen = checkpoint(edges.rows.where(condition).select("tail", "head"))
     return (
-        both_directions(edges.rows.select(*ENDS))
-        .toDF("tail", "third")
-        .join(edges.lookup.where(condition).select("tail", "head"), "tail")
-        .join(closing, F.expr("low = least(head, third) AND high = greatest(head, third)"), "semi")
+        lookup_join(arcs, chosen, ["tail"])
+        .selectExpr("*", "least(head, third) AS src", "greatest(head, third) AS dst")
+        .join(edges.select(*ENDS).lookup, ENDS, "left_semi")
         .selectExpr("sort_array(array(tail, head, third)) AS corners")
         .distinct()
     )

@@ -1,4 +1,4 @@
-"""General table operations that stay balanced when one key holds much of the data."""
+"""Unions, and rankings that stay balanced when one group holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.sources.scratch import checkpoint
-
 # Up to this many rows per group, Spark cuts each group within every task before it shuffles.
 _MAP_SIDE_TOP_LIMIT = 1000
 _TOP_SALTS = 64
@@ -18,17 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Give each row the columns of its group's one row in ``summary``.
-
-    Without keys, ``summary`` is a single row, and is attached as a scalar subquery.
-    """
-    if keys:
-        return rows.join(summary, list(keys))
-    values = summary.select(F.struct(*summary.columns)).scalar()
-    return rows.select("*", values.alias("_summary")).select(*rows.columns, "_summary.*")
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -50,17 +37,3 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Data
     """The first ``limit`` rows of a whole frame in ``order``, after their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return rows.orderBy(*order).limit(limit).select(position, "*")
-
-
-def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys are not in a much larger ``history``; nulls are equal.
-
-    A batch that is small enough to broadcast filters the history where it lies, which spares the
-    history a shuffle.
-    """
-    saved = checkpoint(batch)
-    same_keys = F.expr(" AND ".join(f"batch.`{key}` <=> history.`{key}`" for key in keys))
-    known = history.select(*keys).alias("history")
-    if saved.is_small:
-        known = known.join(saved.lookup.alias("batch"), same_keys, "left_semi")
-    return saved.rows.alias("batch").join(known, same_keys, "left_anti")

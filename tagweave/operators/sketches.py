@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_day
-from tagweave.operators.graph import ENDS, both_directions, degrees
+from tagweave.operators.graph import ENDS, both_directions, degrees, to_neighbours
 from tagweave.operators.posts import explode_tags, with_tag_sets
 from tagweave.sources.scratch import checkpoint, store
 
@@ -51,14 +51,16 @@ def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     Each vertex sends a sketch of its neighbours along its edges, so a hub costs one sketch per
     edge rather than the square of its degree.
     """
-    arcs = both_directions(store(edges.select(*ENDS)).rows)
+    saved = store(edges.select(*ENDS)).rows
     # Ids are hashed because the sketch would ignore the empty string, which is a valid tag.
-    circles = arcs.select("src", F.explode(F.array(*map(F.xxhash64, ENDS))).alias("member"))
-    sketches = circles.groupBy(F.col("src").alias("dst")).agg(_sketch("member").alias("circle"))
+    circles = both_directions(saved).selectExpr(
+        "src AS id", "explode(array(xxhash64(src), xxhash64(dst))) AS member"
+    )
+    sketches = checkpoint(circles.groupBy("id").agg(_sketch("member").alias("circle")))
     others = F.hll_sketch_estimate(F.hll_union_agg("circle")) - 1
     return (
-        arcs.join(checkpoint(sketches).lookup, "dst")
-        .groupBy(F.col("src").alias("id"))
+        to_neighbours(saved, sketches)
+        .groupBy("id")
         .agg(F.count("*").alias("degree"), F.greatest(others, F.count("*")).alias("reach"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import tag_pairs
 from tagweave.operators.graph import with_end_values
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
 from tagweave.operators.reports import subgraph_totals
 from tagweave.operators.tag_stats import reach_counts
@@ -48,7 +49,7 @@ def assign_posts(members: DataFrame, posts: DataFrame) -> DataFrame:
 def topic_links(members: DataFrame, posts: DataFrame) -> DataFrame:
     """``(rank_a, rank_b, n_edges, n_posts)`` between any two topics, and inside each."""
     ranks = checkpoint(members.selectExpr("tag AS id", "rank"))
-    links = with_end_values(tag_pairs(posts, ["post_id"]), ranks.lookup, "rank").selectExpr(
+    links = with_end_values(tag_pairs(posts, ["post_id"]), ranks, "rank").selectExpr(
         "least(src_rank, dst_rank) AS rank_a",
         "greatest(src_rank, dst_rank) AS rank_b",
         "src",
@@ -85,4 +86,4 @@ def topic_lineage(daily_members: DataFrame) -> DataFrame:
 
 
 def _topic_uses(members: DataFrame, posts: DataFrame) -> DataFrame:
-    return explode_tags(posts).join(checkpoint(members.select("rank", "tag")).lookup, "tag")
+    return lookup_join(explode_tags(posts), checkpoint(members.select("rank", "tag")), ["tag"])

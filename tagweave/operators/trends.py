@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_day
+from tagweave.operators.joins import attach
 from tagweave.operators.posts import explode_tags, tagged_posts
-from tagweave.operators.relational import attach, top_per_group
+from tagweave.operators.relational import top_per_group
 
 
 def trending_tags(posts: DataFrame, limit: int = 10, min_posts: int = 3) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_hour
 from tagweave.operators.cooccurrence import tag_edges
-from tagweave.operators.graph import group_edges
+from tagweave.operators.graph import edges_among, group_edges
 from tagweave.operators.mining.trimming import cap_subgraphs
 from tagweave.operators.posts import explode_tags
 from tagweave.operators.relational import top_per_group
@@ -25,7 +25,9 @@ def watchlist_members(watchlists: DataFrame) -> DataFrame:
 
 def watchlist_edges(members: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges with both ends in a watchlist, after its ``list_id``."""
-    return group_edges(edges, members.withColumnRenamed("tag", "id"), ["list_id"])
+    ids = members.withColumnRenamed("tag", "id")
+    # Spark pushes these semi-joins below the aggregation that makes the edges.
+    return group_edges(edges_among(edges, ids), ids, ["list_id"])
 
 
 def watchlist_reports(members: DataFrame, posts: DataFrame) -> DataFrame:

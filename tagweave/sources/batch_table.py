@@ -85,6 +85,11 @@ class BatchTable:
         """The rows that were given to ``apply`` for one batch."""
         return self._scan([p for p in self._parts() if (p.kind, p.batch) == (_CHANGES, batch)])
 
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced, and that only earlier ``read``s still use."""
+        parts = self._parts()
+        return [f"{self.path}/{part.name}" for part in parts[: len(parts) - len(_live(parts))]]
+
     def _parts(self) -> list[_Part]:
         return [_Part(*name.split("-", 3)) for name in self._files.names(f"{self.path}/_commits")]
 

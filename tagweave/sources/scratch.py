@@ -24,36 +24,45 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
-class Saved:
-    """Saved rows, with their number, their size in bytes and any further measurements."""
+class Bounded:
+    """Rows that are known to take no more than about ``size`` bytes."""
 
     rows: DataFrame
-    count: int
     size: int
-    measures: Mapping[str, Any]
 
     @property
     def is_small(self) -> bool:
-        """Whether the rows were measured to be small enough to broadcast."""
+        """Whether the rows are small enough to broadcast."""
         return self.size <= BROADCAST_BYTES
 
     @property
     def lookup(self) -> DataFrame:
         """The rows as the looked-up side of a join: broadcast if small, shuffled otherwise."""
-        return self.as_lookup(self.rows)
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def bounding(self, rows: DataFrame) -> "Bounded":
+        """Pass the bound on to a frame with no more rows than these, and hardly wider ones."""
+        return Bounded(rows, self.size)
+
+    def where(self, condition: str) -> "Bounded":
+        """The rows that meet a SQL condition."""
+        return self.bounding(self.rows.where(condition))
 
-    def as_lookup(self, derived: DataFrame) -> DataFrame:
-        """Like ``lookup``, for a frame that is at most about as large as these rows."""
-        return lookup_within(self.size, derived)
+    def select(self, *expressions: str) -> "Bounded":
+        """The rows reduced to some SQL expressions."""
+        return self.bounding(self.rows.selectExpr(*expressions))
 
-    def save_part(self, part: DataFrame) -> "Saved":
+    def save_part(self, rows: DataFrame, **measures: str) -> "Saved":
         """Save a frame that is no larger than these rows, in the way that suits that size."""
-        return checkpoint(part) if self.is_small else store(part)
+        return (checkpoint if self.is_small else store)(rows, **measures)
 
 
-def lookup_within(size: int, rows: DataFrame) -> DataFrame:
-    """The looked-up side of a join, for rows known to take at most ``size`` bytes."""
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+@dataclass(frozen=True)
+class Saved(Bounded):
+    """Saved rows, with their measured size, their number and any further measurements."""
+
+    count: int
+    measures: Mapping[str, Any]
 
 
 def checkpoint(rows: DataFrame, **measures: str) -> Saved:
@@ -101,7 +110,7 @@ def _save(
     )
     saved = write(observed, shared_folder(spark))
     values = dict(observation.get)
-    return Saved(saved, values.pop("_count"), values.pop("_size"), values)
+    return Saved(saved, values.pop("_size"), values.pop("_count"), values)
 
 
 def _write_checkpoint(rows: DataFrame, folder: str) -> DataFrame:

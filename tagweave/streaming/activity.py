@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.times import DAY, HOUR, more_than_apart, period_number
 from tagweave.operators.activity import BURST_GAP, tag_bursts, window_pairs
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
 from tagweave.sources.batch_table import BatchTable
 from tagweave.sources.scratch import checkpoint
@@ -100,12 +101,9 @@ class LiveBursts(StreamingJob):
             .withColumn("first_day", period_number("since", DAY)),
             first_day="min(first_day)",
         )
-        uses = (
-            read_table(self.spark, f"{self.folder}/uses", _USE_SCHEMA)
-            .where(F.col("day") >= starts.measures["first_day"])
-            .join(starts.lookup, "tag")
-            .where("created_at >= since")
-        )
+        stored = read_table(self.spark, f"{self.folder}/uses", _USE_SCHEMA)
+        recent = stored.where(F.col("day") >= starts.measures["first_day"])
+        uses = lookup_join(recent, starts, ["tag"]).where("created_at >= since")
         revised = tag_bursts(uses).unionByName(reopened, allowMissingColumns=True)
         self._bursts.apply(batch, revised.withColumn("version", F.lit(batch).cast("bigint")))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tagweave.jobs.incremental import edge_table
 from tagweave.operators.cooccurrence import tag_edges, tag_pairs, weighted_tag_edges
-from tagweave.operators.graph import ENDS
+from tagweave.operators.graph import ENDS, edge_ends, with_end_values
+from tagweave.operators.joins import unseen
 from tagweave.operators.mining.topics import DEFAULT_SETTINGS, MiningSettings, dense_subgraphs
 from tagweave.operators.posts import explode_tags, with_tag_sets
-from tagweave.operators.relational import unseen
 from tagweave.sources.batch_table import BatchTable
 from tagweave.sources.scratch import checkpoint
 from tagweave.streaming.job import StreamingJob
@@ -76,10 +76,10 @@ class NewEdgeAlerts(StreamingJob):
     def apply(self, batch: str, changes: DataFrame) -> None:
         pairs = _earliest(tag_pairs(_earliest(changes), _ARRIVAL))
         new = checkpoint(unseen(pairs, self._known_edges.read(), ENDS)).rows
-        ends = new.withColumn("tag", F.explode(F.array(*ENDS)))
-        strangers = unseen(ends, self._known_tags.read(), ["tag"]).groupBy(*ENDS).count()
-        alerts = new.join(strangers, ENDS, "left").selectExpr(
-            *ENDS, *_ARRIVAL, "int(2 - coalesce(count, 0)) AS n_known_ends"
+        history = self._known_tags.read().selectExpr("tag AS id", "1 AS known")
+        ends = checkpoint(edge_ends(new).distinct().join(history, "id", "left").fillna(0))
+        alerts = with_end_values(new, ends, "known").selectExpr(
+            *ENDS, *_ARRIVAL, "src_known + dst_known AS n_known_ends"
         )
         self.alerts.apply(batch, alerts)
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tagweave.operators import joins
 from tagweave.operators.mining import peeling, trimming
 from tagweave.session import build_session
 from tagweave.sources import scratch
@@ -91,8 +92,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, configure):
-    """Send small inputs down the paths of large ones: no broadcasts and tiny fringes."""
+    """Send small inputs down the paths of large ones: no broadcasts, salts and tiny fringes."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 3)
     monkeypatch.setattr(peeling, "RESCAN_EDGES", 0)
     monkeypatch.setattr(trimming, "FRINGE_ROWS", 60)

@@ -60,13 +60,14 @@ def checks(query, on=("sample", "awkward")):
 
 
 def side_by_side(check, cases):
-    """Run a check for each case, several at a time."""
+    """Run a check for each case, several at a time, and return what each one returns."""
     with ThreadPoolExecutor(THREADS) as pool:
         runs = [(case, pool.submit(check, case)) for case in cases]
     for case, run in runs:
         if error := run.exception():
             error.add_note(f"in case {case!r}")
             raise error
+    return [run.result() for _, run in runs]
 
 
 def frame(spark, rows, schema):

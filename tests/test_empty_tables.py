@@ -1,28 +1,10 @@
 """Queries without a SQL statement also return no rows, and no error, for empty tables."""
 
-import inspect
-
 import pytest
 
-from tagweave.plans import (
-    captures,
-    dense,
-    estimates,
-    learning,
-    network,
-    streams,
-    topics,
-    watchlists,
-)
+from tagweave.plans import catalog
 
-QUERIES = [
-    query
-    for module in (captures, dense, estimates, learning, network, streams, topics, watchlists)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
-    and not name.startswith("_")
-    and not hasattr(module, f"{name.upper()}_SQL")
-]
+QUERIES = [query for query in catalog.queries().values() if not catalog.statement(query)]
 
 
 @pytest.mark.parametrize("tables", ["empty"])

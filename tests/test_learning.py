@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tagweave.operators.learning.associations import suggest
+from tagweave.operators.learning.associations import ANY_TAG, suggest
 from tagweave.operators.learning.soft_topics import soft_topic_model
 from tagweave.operators.learning.themes import classify_tags
 from tagweave.plans import learning
@@ -47,7 +47,7 @@ def tags_by_user(posts):
 def test_suggestions_are_exact_however_much_is_ruled_out(spark):
     rng = random.Random(6)
     tags = [f"t{i:03d}" for i in range(300)]
-    model = [(None, tag, -1 / rng.randint(1, 9)) for tag in tags]
+    model = [(ANY_TAG, tag, -1 / rng.randint(1, 9)) for tag in tags]
     model += [(via, t, rng.randint(1, 9) / 8) for via in tags[:9] for t in rng.sample(tags, 250)]
     known = [
         (size, tag, rng.choice([None, 1.0, 2.0]))
@@ -56,7 +56,7 @@ def test_suggestions_are_exact_however_much_is_ruled_out(spark):
     ]
     expected = []
     for subject in {row[0] for row in known}:
-        affinity = {None: 1.0} | {tag: value for who, tag, value in known if who == subject}
+        affinity = {ANY_TAG: 1.0} | {tag: value for who, tag, value in known if who == subject}
         scores = defaultdict(list)
         for via, tag, strength in model:
             if affinity.get(via) and tag not in affinity:

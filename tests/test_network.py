@@ -137,8 +137,8 @@ def test_estimated_betweenness_finds_the_bridge(spark):
 @checks(network.bridge_tags, on=["awkward"])
 def test_bridge_tags(result, data_dir):
     exact = brute.betweenness(brute.read_stored_graph(data_dir))
-    result = result.select("id", "betweenness")
-    assert dict(rows_of(result)) == pytest.approx(exact, abs=0.05 * max(exact.values()))
+    scores = dict(rows_of(result.select(["id", "betweenness"])))
+    assert scores == pytest.approx(exact, abs=0.05 * max(exact.values()))
 
 
 @checks(network.tag_communities, on=["sample"])

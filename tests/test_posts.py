@@ -93,7 +93,8 @@ def test_frequent_sets_count_users_and_all_posts(spark):
     rows = [(i, i, ["a", "B", "c", "d", f"own{i}"]) for i in (1, 2)]
     rows += [(3, 3, ["c", "b", "a"]), (4, None, ["a", "b", "c"]), (None, 3, ["a", "b", "c"])]
     rows += [(1, 1, ["a", "b", "c", *(f"spam{i}" for i in range(400))])]
-    assert_rows(frequent_tag_sets(post_frame(spark, rows)), [(["a", "b", "c"], 3, 3, 4)])
+    rows += [(5, None, ["a", "b", "c", "only in an anonymous post"])]
+    assert_rows(frequent_tag_sets(post_frame(spark, rows)), [(["a", "b", "c"], 3, 3, 5)])
 
 
 def test_similar_audiences_at_the_threshold(spark):

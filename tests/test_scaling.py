@@ -7,12 +7,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import degrees, edges_among
-from tagweave.operators.relational import top_per_group, unseen
-from tagweave.plans import captures, posts, watchlists
+from tagweave.operators.graph import degrees, edges_among, to_neighbours
+from tagweave.operators.joins import lookup_join, unseen
+from tagweave.operators.relational import top_per_group
+from tagweave.plans import (
+    captures,
+    estimates,
+    graphs,
+    learning,
+    network,
+    posts,
+    streams,
+    watchlists,
+)
 from tagweave.session import shared_folder
 from tagweave.sources import scratch
-from tests.support import assert_rows, final_plan, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of, side_by_side
 
 
 def test_only_the_needed_leaf_fields_are_read(spark, table_folders, configure):
@@ -36,23 +46,58 @@ def test_no_python_and_no_cross_join(spark, table_folders, lazy_query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
-def test_a_hub_is_split_when_vertices_are_too_many_to_broadcast(spark, as_if_large, configure):
-    configure("spark.sql.shuffle.partitions", "32")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 'hub', concat('a', id)) AS src", "concat('z', id) AS dst"
+def test_a_hub_is_spread_when_vertices_are_too_many_to_broadcast(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.enabled", "false")
+    edges = spark.range(60_000).selectExpr(
+        "concat('a', id) AS src", "if(id % 3 = 0, 'hub', concat('z', id)) AS dst"
     )
-    edges = scratch.store(rows).rows
-    among = edges_among(edges, scratch.checkpoint(degrees(edges)).lookup)
-    plan = final_plan(among.groupBy("src").count().where("count > 1"))
-    assert "skew=true" in plan and "Broadcast" not in plan
+    vertices = scratch.checkpoint(degrees(edges))
+    for joined, total in [(edges_among(edges, vertices), 1), (to_neighbours(edges, vertices), 2)]:
+        loads = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        assert sum(loads) == total * 60_000
+        assert max(loads) < 1.3 * sum(loads) / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, as_if_large, how):
+    rows = spark.range(900).selectExpr("if(id < 800, nullif(id % 4, 3), id) AS key", "id DIV 9 AS x")
+    table = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (850, "e")], "key int, y string")
+    joined = lookup_join(rows, scratch.checkpoint(table), ["key"], how)
+    assert "_salt" in final_plan(joined)
+    assert_rows(joined, rows.join(table, "key", how))
+
+
+def test_the_paths_for_large_inputs_give_the_same_rows(spark, table_folders, request):
+    queries = [
+        posts.frequent_tag_sets,
+        posts.related_tags,
+        posts.similar_audience_tags,
+        graphs.degree_distribution,
+        graphs.peel_step,
+        estimates.approx_two_hop_reach,
+        learning.classify_tags,
+        learning.predict_new_edges,
+        learning.recommend_user_tags,
+        network.nearest_watchlist,
+        network.triangle_counts,
+        streams.stream_tag_bursts,
+    ]
+
+    def run(query):
+        return rows_of(query(spark, table_folders["awkward"]))
+
+    usual = side_by_side(run, queries)
+    request.getfixturevalue("as_if_large")
+    for rows, expected in zip(side_by_side(run, queries), usual):
+        assert_rows(rows, expected)
 
 
 def test_only_tables_measured_to_be_small_are_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 10_000)
-    for payload, is_small in [("'x'", True), ("repeat('x', 5000)", False), ("sequence(1, 999)", False)]:
+    payloads = {"'x'": True, "repeat('x', 5000)": False, "sequence(1, 999)": False}
+    for payload, is_small in payloads.items():
         saved = scratch.checkpoint(spark.range(5).selectExpr("id", f"{payload} AS payload"))
         assert ("Broadcast" in final_plan(spark.range(9).join(saved.lookup, "id"))) == is_small
 

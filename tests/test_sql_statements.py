@@ -2,21 +2,13 @@
 
 import pytest
 
-from tagweave.plans import captures, graphs, network, posts, streams, updates, watchlists
+from tagweave.plans import catalog
 from tests.support import assert_rows, run_sql
 
-CASES = [
-    pytest.param(getattr(module, query_name), statement, id=query_name)
-    for module in (captures, posts, watchlists, graphs, network, updates, streams)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-    for query_name in [name.removesuffix("_SQL").lower()]
-]
-
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("query, statement", CASES)
-def test_query_matches_its_statement(result, statement, data_dir):
-    columns, expected = run_sql(statement, data_dir)
+@pytest.mark.parametrize("query", [q for q in catalog.queries().values() if catalog.statement(q)])
+def test_query_matches_its_statement(query, result, data_dir):
+    columns, expected = run_sql(catalog.statement(query), data_dir)
     assert result.column_names == columns
     assert_rows(result, expected)

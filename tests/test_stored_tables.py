@@ -44,7 +44,9 @@ def test_a_batch_table_upserts_and_compacts(spark, tmp_path):
     assert table.batches() == ["b-1", "a", "c", "d"]
     assert_rows(table.read(), [("all", 4), ("a", 1), ("b-1", 1), ("c", 1), ("d", 1)])
     assert_rows(table.applied_in("a"), [("all", 1), ("a", 1)])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+    superseded = {path.split("/")[-1] for path in table.superseded()}
+    assert (len(in_use), len(superseded), in_use & superseded) == (2, 3, set())
     with pytest.raises(ValueError, match="batch name"):
         table.apply("../elsewhere", table.read())
 
