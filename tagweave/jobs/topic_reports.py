@@ -11,7 +11,12 @@ from tagweave.operators.tag_stats import member_tag_stats
 from tagweave.operators.watchlists import watchlist_reports
 from tagweave.sources import captures
 from tagweave.sources.files import Files, base_name
-from tagweave.sources.report_files import ranked_report_path, report_path, write_reports
+from tagweave.sources.report_files import (
+    make_report_folder,
+    ranked_report_path,
+    report_path,
+    write_reports,
+)
 from tagweave.sources.scratch import checkpoint, store
 
 
@@ -32,7 +37,7 @@ def report_topics(
     posts: DataFrame, dataset: str, output: str, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Like ``mine_capture``, for posts that are parsed already."""
-    Files(posts.sparkSession).make_folder(f"{output}/{dataset}")
+    make_report_folder(Files(posts.sparkSession), output, dataset)
     path = ranked_report_path(F.lit(dataset), F.col("rank"))
     return _publish(_topic_reports(posts, settings, []).withColumn("path", path), output)
 
@@ -43,7 +48,7 @@ def mine_each_capture(
     """Do ``mine_capture`` for every capture in a folder, all in the same Spark jobs."""
     files = Files(spark)
     for dataset in captures.dataset_names(spark, folder):
-        files.make_folder(f"{output}/{dataset}")
+        make_report_folder(files, output, dataset)
     parsed = captures.parse_lines(captures.read_captures(spark, folder))
     posts = store(tagged_posts(captures.valid_posts(parsed))).rows
     path = ranked_report_path(F.col("dataset"), F.col("rank"))
@@ -60,7 +65,7 @@ def report_watchlists(
 
 def _topic_reports(posts: DataFrame, settings: MiningSettings, keys: list[str]) -> DataFrame:
     topics = mine_topics(posts, settings, keys)
-    members = topics.bounded_members().lookup.selectExpr(*keys, "rank", "id AS tag")
+    members = topics.members().selectExpr(*keys, "rank", "id AS tag")
     stats = member_tag_stats(members, posts, keys)
     return subgraph_reports(stats, topics.edges(), [*keys, "rank"])
 

@@ -25,7 +25,7 @@ def write_topic_tables(
     Members are ``(rank, tag, degree, n_posts, n_users)`` and edges are ``(rank, src, dst)``.
     """
     topics = mine_topics(posts, settings)
-    members = topics.bounded_members().lookup.withColumnRenamed("id", "tag")
+    members = topics.members().withColumnRenamed("id", "tag")
     return (
         write_table(member_tag_stats(members, posts), f"{folder}/members"),
         write_table(topics.edges(), f"{folder}/edges"),

@@ -64,12 +64,13 @@ def _candidates(prefixes: Saved, threshold: float) -> DataFrame:
     """``(small, large, both_sizes)`` for the tags whose shared leading user leaves them a chance.
 
     Similar audiences have similar sizes, so only tags in the same or the next size class meet.
+    The smaller tag needs a greater share of its users in the overlap, so fewer of them lead.
     """
     size_class = f"floor(ln(size) / {math.log(1 / threshold) + 0.01}D)"
-    small = prefixes.rows.selectExpr("*", f"explode(array({size_class}, {size_class} + 1)) AS class")
-    large = prefixes.select(
-        "user_id", f"{size_class} AS class", "struct(tag, size, rest) AS other"
+    small = prefixes.rows.where(F.expr("rest / (2 * size - rest)") >= threshold).selectExpr(
+        "*", f"explode(array({size_class}, {size_class} + 1)) AS class"
     )
+    large = prefixes.select("user_id", f"{size_class} AS class", "struct(tag, size, rest) AS other")
     overlap = F.least("rest", "other.rest")
     return (
         lookup_join(small, large, ["user_id", "class"])

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.tags import tag_counts
-from tagweave.operators.graph import ENDS, both_directions, with_end_values
-from tagweave.operators.joins import attach, lookup_join
-from tagweave.operators.posts import explode_tags, merge_versions, with_tag_sets
-from tagweave.operators.relational import top_per_group, top_rows
+from tagweave.operators.graph import ENDS, both_directions
+from tagweave.operators.posts import with_tag_sets
+from tagweave.operators.relational import top_rows
 from tagweave.operators.tag_stats import reach_counts
-from tagweave.sources.scratch import checkpoint, store
 
 # One row pairs at most this many of a list's tags with the tags that follow them.
 _BLOCK = 128
@@ -51,13 +49,6 @@ def sum_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
 
 
-def corroborated_edges(posts: DataFrame) -> DataFrame:
-    """The edges ``(src, dst)`` that at least two different known users make."""
-    pairs = tag_pairs(posts.where("user_id IS NOT NULL"), ["user_id"])
-    spread = pairs.groupBy(*ENDS).agg((F.min("user_id") < F.max("user_id")).alias("several"))
-    return spread.where("several").select(*ENDS)
-
-
 def cooccurrence(posts: DataFrame) -> DataFrame:
     """``(src, dst, weight, n_posts, n_users)`` for both orders of every pair."""
     reach = tag_pairs(posts, ["post_id", "user_id"]).groupBy(*ENDS).agg(*reach_counts())
@@ -69,42 +60,6 @@ def top_pairs(edges: DataFrame, limit: int = 30) -> DataFrame:
     return top_rows(both_directions(edges), [F.desc("weight"), *ENDS], limit)
 
 
-def related_tags(posts: DataFrame, limit: int = 5, min_shared: int = 2) -> DataFrame:
-    """Each tag's closest partners by the Jaccard similarity of their posts.
-
-    A post is an id with the tags of all its versions. Returns ``(tag, position, related,
-    n_shared, jaccard, confidence, lift)``.
-    """
-    identified = posts.where("post_id IS NOT NULL").select("post_id", "tags")
-    post_tags = store(explode_tags(identified).distinct()).rows
-    totals = post_tags.agg(F.count_distinct("post_id").alias("n_all"))
-    # A tag in fewer posts than min_shared cannot share that many, so it need not be paired.
-    sizes = checkpoint(post_tags.groupBy("tag").count().where(F.col("count") >= min_shared))
-    pairable = merge_versions(lookup_join(post_tags, sizes, ["tag"], "left_semi"))
-
-    shared = tag_pairs(pairable, ["post_id"]).groupBy(*ENDS).agg(F.count("*").alias("n_shared"))
-    shared = store(shared.where(F.col("n_shared") >= min_shared)).rows
-    scored = with_end_values(shared, sizes.select("tag AS id", "count"), "count").withColumn(
-        "jaccard", F.expr("n_shared / (src_count + dst_count - n_shared)")
-    )
-    mirrored = scored.selectExpr(
-        "stack(2, src, dst, src_count, dst, src, dst_count) AS (tag, related, n_tag)",
-        "n_shared",
-        "jaccard",
-        "double(src_count) * dst_count AS size_product",
-    )
-    order = [F.desc("jaccard"), F.desc("n_shared"), "related"]
-    return attach(top_per_group(mirrored, ["tag"], order, limit), totals).selectExpr(
-        "tag",
-        "position",
-        "related",
-        "n_shared",
-        "jaccard",
-        "n_shared / n_tag AS confidence",
-        "double(n_shared) * n_all / size_product AS lift",
-    )
-
-
 def _expand(lists: DataFrame, items: Column, carried: Sequence[str]) -> DataFrame:
     """Pair each of a distinct row's sorted ``items``, as ``src``, with every later one, as ``dst``.
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.joins import lookup_join
-from tagweave.sources.scratch import Bounded
+from tagweave.sources.scratch import Bounded, bounded
 
 ENDS = ["src", "dst"]
 
-# Rows by vertex id. Given with a bound on their size, they are broadcast or else hubs are salted.
+# Rows by vertex id, to be joined to edges. A plain frame is measured first.
 Vertices = Bounded | DataFrame
 
 
@@ -89,13 +89,13 @@ def with_end_values(
     return _join_ends(edges, vertices, keys, "inner", column)
 
 
-def to_neighbours(edges: DataFrame, messages: Vertices) -> DataFrame:
+def to_neighbours(edges: DataFrame, messages: Vertices, keys: Sequence[str] = ()) -> DataFrame:
     """Send each row from the vertex ``id`` along all its edges.
 
     The result has the edge's other columns too, and its ``id`` is the neighbour that receives it.
     """
     arcs = both_directions(edges).withColumnRenamed("src", "id")
-    return lookup_join(arcs, messages, ["id"]).drop("id").withColumnRenamed("dst", "id")
+    return lookup_join(arcs, messages, [*keys, "id"]).drop("id").withColumnRenamed("dst", "id")
 
 
 def group_edges(edges: DataFrame, members: Vertices, keys: Sequence[str]) -> DataFrame:
@@ -103,14 +103,17 @@ def group_edges(edges: DataFrame, members: Vertices, keys: Sequence[str]) -> Dat
 
     Groups may overlap. Returns the keys followed by the columns of ``edges``.
     """
-    sources, targets = (_select(members, *keys, f"id AS {end}") for end in ENDS)
+    members = bounded(members)
+    sources, targets = (members.select(*keys, f"id AS {end}") for end in ENDS)
     leaving = lookup_join(edges, sources, ["src"])
     return lookup_join(leaving, targets, [*keys, "dst"], "left_semi").select(*keys, *edges.columns)
 
 
-def remove_vertices(graph: Graph, ids: DataFrame) -> Graph:
+def remove_vertices(graph: Graph, ids: Vertices) -> Graph:
     """The graph without some vertices and their edges. Neighbours stay, even if left isolated."""
-    return Graph(graph.vertices.join(ids, "id", "left_anti"), edges_avoiding(graph.edges, ids))
+    removed = bounded(ids)
+    vertices = graph.vertices.join(removed.lookup, "id", "left_anti")
+    return Graph(vertices, edges_avoiding(graph.edges, removed))
 
 
 def drop_isolated(graph: Graph) -> Graph:
@@ -122,14 +125,8 @@ def drop_isolated(graph: Graph) -> Graph:
 def _join_ends(
     edges: DataFrame, vertices: Vertices, keys: Sequence[str], how: str, *columns: str
 ) -> DataFrame:
-    joined = edges
+    joined, vertices = edges, bounded(vertices)
     for end in ENDS:
-        table = _select(vertices, *keys, f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
+        table = vertices.select(*keys, f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
         joined = lookup_join(joined, table, [*keys, end], how, keyed_like=edges)
     return joined
-
-
-def _select(vertices: Vertices, *expressions: str) -> Vertices:
-    if isinstance(vertices, Bounded):
-        return vertices.select(*expressions)
-    return vertices.selectExpr(*expressions)

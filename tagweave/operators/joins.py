@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.sources.scratch import Bounded, checkpoint
+from tagweave.sources.scratch import Bounded, bounded, checkpoint
 
 # Keys are hashed into this many buckets to find out where the rows crowd.
 _BUCKETS = 4096
@@ -22,14 +22,12 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a ``table``.
 
-    A table that is known to be small is broadcast. If it may be large, one pass counts the rows
-    by key bucket. The rows of a crowded bucket are then salted, and only that bucket's part of the
-    table is copied for each salt. The pass reads ``keyed_like`` instead, if that is a cheaper frame
-    with about the same keys. A plain frame as the table leaves all choices to Spark.
+    A table that is measured to be small is broadcast. Otherwise one pass counts the rows by key
+    bucket. The rows of a crowded bucket are then salted, and only that bucket's part of the table
+    is copied for each salt. The pass reads ``keyed_like`` instead, if that is a cheaper frame with
+    about the same keys.
     """
-    on = list(on)
-    if isinstance(table, DataFrame):
-        return rows.join(table, on, how)
+    on, table = list(on), bounded(table)
     pieces = None if table.is_small else _pieces(rows if keyed_like is None else keyed_like, on)
     if pieces is None:
         return rows.join(table.lookup, on, how)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.cooccurrence import corroborated_edges, tag_edges
+from tagweave.operators.backbone import corroborated_edges
+from tagweave.operators.cooccurrence import tag_edges
 from tagweave.operators.graph import both_directions, edges_avoiding, group_edges
 from tagweave.operators.mining.peeling import densest_subgraph
 from tagweave.operators.mining.topics import (

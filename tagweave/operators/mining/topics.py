@@ -7,6 +7,7 @@ to later ranks. A topic need not be connected, and a later one may be denser tha
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tagweave.functions.density import edge_count, peel_factor
 from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
 from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.mining.peeling import Peeling, peel, save_degrees
-from tagweave.operators.mining.trimming import Trimming, trim
+from tagweave.operators.mining.trimming import Trimming, trim, trim_from_core
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
@@ -66,10 +67,40 @@ class Extraction:
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed, phase)``; each phase counts from 1."""
         steps = self.peeling.trace().withColumn("phase", F.lit("peel"))
-        if self.trimming:
-            steps = steps.unionByName(self.trimming.trace().withColumn("phase", F.lit("cap")))
+        if trimming := self.whole_trimming:
+            steps = steps.unionByName(trimming.trace().withColumn("phase", F.lit("cap")))
         return steps
 
+    def exits(self) -> DataFrame:
+        """``(*keys, id, fate, step, degree)``: what became of each vertex of the graph.
+
+        The fate is ``peeled``, ``trimmed`` or ``kept``. The step is the one that removed it within
+        that phase, and the degree is the last that it had.
+        """
+        vertex = [*self.peeling.keys, "id"]
+        peeled_off = (
+            self.peeling.history()
+            .join(self.peeled.lookup, vertex, "left_anti")
+            .groupBy(*vertex)
+            .agg(F.max("step").alias("step"), F.min("degree").alias("degree"))
+        )
+        fates = {"peeled": peeled_off, "kept": self.members().selectExpr("*", "int(NULL) AS step")}
+        if trimming := self.whole_trimming:
+            fates["trimmed"] = trimming.exits.rows.where("NOT kept")
+        return union_all(
+            rows.selectExpr(*vertex, f"'{fate}' AS fate", "step", "degree")
+            for fate, rows in fates.items()
+        )
+
+    @cached_property
+    def whole_trimming(self) -> Trimming | None:
+        """The trimming with all its steps, which is done again if it skipped some."""
+        if self.trimming is None or self.trimming.exits.count == self.peeled.count:
+            return self.trimming
+        keys = self.peeling.keys
+        edges = edges_among(self.graph.rows, self.peeled, keys)
+        return trim(self.peeled, edges, self.trimming.max_nodes, keys)
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -86,10 +117,6 @@ class Topics:
         """``(*keys, rank, src, dst)`` for the edges inside each topic."""
         return _ranked([found.edges() for found in self.extractions], self.keys)
 
-    def bounded_members(self) -> Bounded:
-        """``members`` with a bound on their size, for joining them to something large."""
-        return Bounded(self.members(), sum(found.peeled.size for found in self.extractions))
-
     def trace(self) -> DataFrame:
         """``(*keys, rank, round, phase, n, m, n_isolated, n_removed)`` for every step.
 
@@ -138,7 +165,9 @@ def dense_subgraphs(
     graph = store(edges.select(*keys, *ENDS))
     extractions = [extract_topic(minable_edges(graph, None, keys), settings, keys)]
     while len(extractions) < settings.topics:
-        remaining = minable_edges(graph, Topics(extractions, keys).bounded_members(), keys)
+        taken = Topics(extractions, keys).members()
+        size = sum(found.peeled.size for found in extractions)
+        remaining = minable_edges(graph, Bounded(taken, size), keys)
         if remaining.count == 0:
             break
         extractions.append(extract_topic(remaining, settings, keys))
@@ -183,7 +212,7 @@ def extract_topic(
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
         edges = edges_among(graph.rows, peeled, keys)
-        trimming = trim(peeled, edges, settings.max_nodes, keys)
+        trimming = trim_from_core(peeled, edges, settings.max_nodes, keys)
     return Extraction(graph, peeling, peeled, trimming)
 
 

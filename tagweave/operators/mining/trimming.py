@@ -8,6 +8,10 @@ pass gives a task the *fringe* of a graph: its lowest-degree vertices and the ed
 most ``FRINGE_ROWS`` rows. The task works out as many steps as the fringe alone decides, and Spark
 applies them to the whole graph. When even the vertices tied at the minimum are too many for a
 task, Spark takes that step itself. The result is the same for any fringe size.
+
+Where only the result matters and not the steps, most of them can be skipped. Until the graph is
+down to its c-core, its minimum degree is below c, so no vertex of that core is removed. Trimming
+therefore passes through the deepest core that has ``max_nodes`` vertices, and may start there.
 """
 
 from collections.abc import Sequence
@@ -16,10 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, degrees, edges_among, with_end_values
-from tagweave.operators.joins import attach
+from tagweave.operators.graph import ENDS, Graph, degrees, edges_among, with_end_values
+from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.mining.fringe import fringe_stepper
 from tagweave.operators.mining.peeling import save_degrees
+from tagweave.operators.network.cores import core_numbers
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Saved, checkpoint, store
 
@@ -68,7 +73,8 @@ def cap_subgraphs(
 ) -> DataFrame:
     """``(*keys, id, degree)`` for the best-connected vertices of each graph."""
     saved = store(edges.select(*keys, *ENDS)).rows
-    return trim(save_degrees(degrees(saved, vertices, keys)), saved, max_nodes, keys).kept()
+    start = save_degrees(degrees(saved, vertices, keys))
+    return trim_from_core(start, saved, max_nodes, keys).kept()
 
 
 def fits_in_fringe(vertices: Saved) -> bool:
@@ -76,6 +82,21 @@ def fits_in_fringe(vertices: Saved) -> bool:
     return vertices.count + vertices.measures["m"] <= FRINGE_ROWS
 
 
+def trim_from_core(
+    vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str] = ()
+) -> Trimming:
+    """Like ``trim``, with the same vertices kept, but large graphs skip to their deepest core."""
+    if not fits_in_fringe(vertices):
+        cores = core_numbers(Graph(vertices.rows, edges), keys)
+        n_deeper = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("core")))
+        shells = cores.groupBy(*keys, "core").count().withColumn("n", n_deeper - F.col("count"))
+        needed = shells.where(f"n < {max_nodes}")
+        core = checkpoint(lookup_join(cores, needed, [*keys, "core"], "left_semi"))
+        edges = store(edges_among(edges, core, keys)).rows
+        vertices = save_degrees(degrees(edges, core.rows, keys))
+    return trim(vertices, edges, max_nodes, keys)
+
+
 def trim(vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str] = ()) -> Trimming:
     """Trim graphs, given their ``save_degrees`` and their edges."""
     if max_nodes < 1:

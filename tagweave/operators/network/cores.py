@@ -6,6 +6,8 @@ neighbours have an estimate of at least ``h``. Estimates only fall, and settle a
 found together, so the number of passes does not grow with the greatest core number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,29 +15,31 @@ from tagweave.operators.graph import ENDS, Graph, degrees, to_neighbours
 from tagweave.sources.scratch import Bounded, checkpoint, store
 
 
-def core_numbers(graph: Graph) -> DataFrame:
-    """``(id, degree, core)`` for every vertex."""
-    edges = store(graph.edges.select(*ENDS)).rows
-    estimates = checkpoint(degrees(edges, graph.vertices).selectExpr("*", "degree AS core"))
+def core_numbers(graph: Graph, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, id, degree, core)`` for every vertex."""
+    edges, vertex = store(graph.edges.select(*keys, *ENDS)).rows, [*keys, "id"]
+    estimates = checkpoint(degrees(edges, graph.vertices, keys).selectExpr("*", "degree AS core"))
     # A fall drags no other estimate below the value that it fell to. So the estimates at or below
     # the lowest fall are final, and no longer matter to the others.
     settled_up_to = 1
     while settled_up_to is not None:
-        backing = _h_index(edges, estimates.where(f"core > {settled_up_to}"))
+        backing = _h_index(edges, estimates.where(f"core > {settled_up_to}"), keys)
         lowered = f"least(core, greatest(h, {settled_up_to}))"
         estimates = checkpoint(
-            estimates.rows.join(estimates.bounding(backing).lookup, "id", "left").selectExpr(
-                "id", "degree", f"{lowered} AS core", f"{lowered} < core AS fell"
+            estimates.rows.join(estimates.bounding(backing).lookup, vertex, "left").selectExpr(
+                *vertex, "degree", f"{lowered} AS core", f"{lowered} < core AS fell"
             ),
             lowest_fall="min(if(fell, core, NULL))",
         )
         settled_up_to = estimates.measures["lowest_fall"]
-    return estimates.rows.select("id", "degree", "core")
+    return estimates.rows.select(*vertex, "degree", "core")
 
 
-def _h_index(edges: DataFrame, estimates: Bounded) -> DataFrame:
-    """``(id, h)``, from a count of neighbours per estimate, which stays short even for a hub."""
-    histogram = to_neighbours(edges, estimates.select("id", "core")).groupBy("id", "core").count()
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    backed = histogram.select("id", F.least("core", at_least).alias("h"))
-    return backed.groupBy("id").agg(F.max("h").alias("h"))
+def _h_index(edges: DataFrame, estimates: Bounded, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, id, h)``, from a count of neighbours per estimate, which is short even for a hub."""
+    vertex = [*keys, "id"]
+    heard = to_neighbours(edges, estimates.select(*vertex, "core"), keys)
+    histogram = heard.groupBy(*vertex, "core").count()
+    at_least = F.sum("count").over(Window.partitionBy(*vertex).orderBy(F.desc("core")))
+    backed = histogram.select(*vertex, F.least("core", at_least).alias("h"))
+    return backed.groupBy(*vertex).agg(F.max("h").alias("h"))

@@ -51,11 +51,6 @@ def tag_occurrences(posts: DataFrame) -> DataFrame:
     return elements.selectExpr("post_id", "user_id", "pos + 1 AS position", "lower(col) AS tag")
 
 
-def merge_versions(post_tags: DataFrame) -> DataFrame:
-    """Gather ``(post_id, tag)`` rows into one list per post, across all its edits."""
-    return post_tags.groupBy("post_id").agg(F.collect_set("tag").alias("tags"))
-
-
 def with_tag_sets(posts: DataFrame) -> DataFrame:
     """Posts whose ``tags`` are lower case, different and sorted."""
     return posts.withColumn("tags", tag_set(F.col("tags")))

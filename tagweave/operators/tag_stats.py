@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags, tagged_posts
+from tagweave.sources.scratch import checkpoint
 
 
 def reach_counts() -> list[Column]:
@@ -31,10 +33,10 @@ def member_tag_stats(members: DataFrame, posts: DataFrame, keys: Sequence[str] =
     With ``keys``, which both frames have, a member is counted over the posts of its own key. Other
     tags are dropped before anything is counted.
     """
-    on = [*keys, "tag"]
-    wanted = explode_tags(posts).join(members, on, "left_semi")
+    on, saved = [*keys, "tag"], checkpoint(members)
+    wanted = lookup_join(explode_tags(posts), saved, on, "left_semi")
     counts = wanted.groupBy(*on).agg(*reach_counts())
-    return counts.join(members, on).select(*members.columns, "n_posts", "n_users")
+    return counts.join(saved.lookup, on).select(*members.columns, "n_posts", "n_users")
 
 
 def tag_list_stats(posts: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import tag_pairs
-from tagweave.operators.graph import with_end_values
+from tagweave.operators.graph import to_neighbours, with_end_values
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
+from tagweave.operators.relational import top_per_group
 from tagweave.operators.reports import subgraph_totals
 from tagweave.operators.tag_stats import reach_counts
 from tagweave.sources.scratch import checkpoint
@@ -67,6 +68,21 @@ def topic_links(members: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def topic_outskirts(members: DataFrame, edges: DataFrame, limit: int = 10) -> DataFrame:
+    """``(rank, position, tag, n_links, coverage)`` for the outside tags closest to each topic.
+
+    They are the tags that a larger cap would most likely admit. ``n_links`` counts a tag's edges
+    into the topic, and ``coverage`` is that as a share of the topic's tags.
+    """
+    ranks = checkpoint(members.selectExpr("tag AS id", "rank"))
+    links = to_neighbours(edges, ranks).groupBy("rank", "id").agg(F.count("*").alias("n_links"))
+    outside = links.join(ranks.lookup, ["rank", "id"], "left_anti")
+    closest = top_per_group(outside, ["rank"], [F.desc("n_links"), "id"], limit)
+    return closest.join(ranks.rows.groupBy("rank").count(), "rank").selectExpr(
+        "rank", "position", "id AS tag", "n_links", "n_links / count AS coverage"
+    )
+
+
 def topic_lineage(daily_members: DataFrame) -> DataFrame:
     """``(day, rank, previous_rank, n_shared, jaccard)`` for topics that share tags overnight."""
     members = checkpoint(daily_members.select("day", "rank", "tag")).rows

@@ -1,7 +1,7 @@
 """Watchlists: groups of tags that analysts follow.
 
 ``members`` is always the result of ``watchlist_members``. A post *matches* a watchlist if it has
-one of its tags. Spark broadcasts the watchlists when their files are small enough.
+one of its tags.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagweave.functions.times import utc_hour
 from tagweave.operators.cooccurrence import tag_edges
 from tagweave.operators.graph import edges_among, group_edges
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.mining.trimming import cap_subgraphs
 from tagweave.operators.posts import explode_tags
 from tagweave.operators.relational import top_per_group
@@ -25,7 +26,7 @@ def watchlist_members(watchlists: DataFrame) -> DataFrame:
 
 def watchlist_edges(members: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges with both ends in a watchlist, after its ``list_id``."""
-    ids = members.withColumnRenamed("tag", "id")
+    ids = checkpoint(members.withColumnRenamed("tag", "id"))
     # Spark pushes these semi-joins below the aggregation that makes the edges.
     return group_edges(edges_among(edges, ids), ids, ["list_id"])
 
@@ -83,4 +84,4 @@ def watchlist_timeline(members: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _matches(members: DataFrame, posts: DataFrame) -> DataFrame:
-    return explode_tags(posts).join(members, "tag")
+    return lookup_join(explode_tags(posts), members, ["tag"])

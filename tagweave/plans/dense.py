@@ -52,6 +52,11 @@ def mine_stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_resumably(edges, path)
 
 
+def removal_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vertex dropped out on the way to the first topic, to explain or animate it."""
+    return topics.extract_topic(store(inputs.stored_edges(spark, data_dir).select(*ENDS))).exits()
+
+
 def mining_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every peeling and trimming step of the extraction, to show how it converged."""
     return topics.dense_subgraphs(inputs.stored_edges(spark, data_dir)).trace()

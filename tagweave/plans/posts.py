@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.jobs.graph_tables import write_tag_graph
-from tagweave.operators import audiences, itemsets, posts, trends
+from tagweave.operators import audiences, backbone, itemsets, posts, related, trends
 from tagweave.operators import cooccurrence as pairing
 from tagweave.operators import tag_stats as stats
 from tagweave.operators.graph import both_directions, build_graph, label_edges
@@ -83,6 +83,14 @@ SELECT {sql.lower_sql("text")} AS tag, first(text ORDER BY users DESC, text) AS
 FROM support GROUP BY 1"""
 
 
+def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of different tags that each post id has made, which trace an edge to its posts."""
+    return pairing.tag_edges(inputs.posts(spark, data_dir), ["post_id"])
+
+
+TAG_PAIRS_SQL = f"WITH {sql.POSTS} SELECT DISTINCT post_id, src, dst FROM pairs"
+
+
 def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each ordered pair of tags appears together, by lists, posts and users."""
     return pairing.cooccurrence(inputs.posts(spark, data_dir))
@@ -135,9 +143,37 @@ GRAPH_VERTICES_SQL = f"""
 WITH {sql.POSTS} SELECT DISTINCT tag AS id, tag AS label FROM uses WHERE len(tag_set) > 1"""
 
 
+def significant_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that carry an unusual share of the weight of one of their tags."""
+    return backbone.significant_edges(pairing.weighted_tag_edges(inputs.posts(spark, data_dir)))
+
+
+SIGNIFICANT_EDGES_SQL = f"""
+WITH {sql.POSTS},
+chances AS (
+    SELECT *, pow(1 - weight / sum(weight) OVER vertex, count(*) OVER vertex - 1) AS chance
+    FROM (SELECT *, unnest([src, dst]) AS id FROM tag_edges) WINDOW vertex AS (PARTITION BY id))
+SELECT src, dst, weight, min(chance) AS p_value FROM chances GROUP BY ALL HAVING p_value < 0.05"""
+
+
+def sole_edge_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account, the part of the tag graph that nobody else makes."""
+    return backbone.sole_edge_makers(inputs.posts(spark, data_dir))
+
+
+SOLE_EDGE_MAKERS_SQL = f"""
+WITH {sql.POSTS},
+own AS (
+    SELECT [src, dst] AS ends, max(user_id) AS maker
+    FROM pairs GROUP BY ends HAVING count(DISTINCT user_id) = 1)
+SELECT maker AS user_id, count(*) AS n_edges, list_unique(flatten(list(ends)))::BIGINT AS n_tags,
+       n_edges / n_tags AS density
+FROM own GROUP BY maker"""
+
+
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's five most closely associated tags, corrected for popularity."""
-    return pairing.related_tags(inputs.posts(spark, data_dir))
+    return related.related_tags(inputs.posts(spark, data_dir))
 
 
 RELATED_TAGS_SQL = f"""

@@ -91,6 +91,13 @@ def topic_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_usage.topic_links(_members(posts), posts)
 
 
+def topic_outskirts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tags outside each topic that have the most links into it."""
+    topics = tag_topics.mine_topics(inputs.posts(spark, data_dir))
+    members = topics.members().withColumnRenamed("id", "tag")
+    return topic_usage.topic_outskirts(members, topics.extractions[0].graph.rows)
+
+
 def daily_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's own topics, kept as a history table."""
     path = new_folder(spark, "daily-topics")

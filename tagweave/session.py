@@ -1,20 +1,17 @@
 """Spark settings that the library works best with, and the cluster's shared folder."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A hub tag is a hot join key. Spark splits the partition of a hot key by itself, but without this
-# setting it declines to when the next operator could have reused the join's partitioning.
-SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_HOT_KEYS_SETTING: "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops checkpoint every step; let Spark drop the checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down loops noticeably.
@@ -34,10 +31,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def set_if_unset(spark: SparkSession, name: str, value: str) -> None:
-    """Give a runtime setting a value unless the session's owner has chosen one."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a runtime setting a value within the block, unless the session's owner chose one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

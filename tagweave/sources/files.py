@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,6 @@ class Files:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
-        location = self._hadoop.Path(path)
-        return location.getFileSystem(self._settings), location
-
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
         system, location = self._locate(path)
@@ -56,11 +53,13 @@ class Files:
     def publish(self, source: str, target: str) -> None:
         """Give a finished file its final name, taking the place of any file of that name."""
         system, location = self._locate(target)
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
-        context.rename(self._hadoop.Path(source), location, options)
+        # Locally, skip the checksum files, which would make a report unreadable once it is edited.
+        if system.getUri().getScheme() == "file":
+            system = system.getRawFileSystem()
+        if system.exists(location):
+            self._rename_over(system, self._hadoop.Path(source), location)
+        elif not system.rename(self._hadoop.Path(source), location):
+            raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -80,3 +79,13 @@ class Files:
         system, location = self._locate(folder)
         system.deleteOnExit(location)
         return folder
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._hadoop.Path(path)
+        return location.getFileSystem(self._settings), location
+
+    def _rename_over(self, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+        context.rename(source, target, options)

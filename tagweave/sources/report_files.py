@@ -29,6 +29,13 @@ def ranked_report_path(dataset: Column, rank: Column) -> Column:
     return report_path(dataset, F.when(rank == 0, FIRST_RANK_NAME).otherwise(rank.cast("string")))
 
 
+def make_report_folder(files: Files, output: str, dataset: str) -> None:
+    """Create a dataset's folder, refusing a name that would lead out of ``output``."""
+    if dataset in ("", ".", "..") or "/" in dataset:
+        raise ValueError(f"{dataset!r} cannot name a dataset")
+    files.make_folder(f"{output}/{dataset}")
+
+
 def write_reports(reports: DataFrame, output: str) -> None:
     """Write each row as a JSON document at its ``path`` below ``output``.
 
@@ -44,7 +51,7 @@ def write_reports(reports: DataFrame, output: str) -> None:
     with files.staging_folder(output) as staging:
         documents.write.mode("append").partitionBy("folder", "file").text(staging)
         for staged_folder, folder in _partitions(files, staging):
-            files.make_folder(f"{output}/{folder}")
+            make_report_folder(files, output, folder)
             for staged_file, file in _partitions(files, staged_folder):
                 (part,) = files.names(staged_file)
                 files.publish(f"{staged_file}/{part}", f"{output}/{folder}/{file}")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagweave.session import SPLIT_HOT_KEYS_SETTING, set_if_unset, shared_folder
+from tagweave.session import shared_folder
 from tagweave.sources.files import Files
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -81,6 +81,11 @@ def store(rows: DataFrame, **measures: str) -> Saved:
     return _save(rows, measures, _write_parquet)
 
 
+def bounded(table: Bounded | DataFrame) -> Bounded:
+    """A table with a bound on its size, which takes a checkpoint if it has none yet."""
+    return table if isinstance(table, Bounded) else checkpoint(table)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """A new folder for all that is stored within the block, and removed after it."""
@@ -100,15 +105,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def _save(
     rows: DataFrame, measures: Mapping[str, str], write: Callable[[DataFrame, str], DataFrame]
 ) -> Saved:
-    spark = rows.sparkSession
-    set_if_unset(spark, SPLIT_HOT_KEYS_SETTING, "true")
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     aggregates = {"_count": "count(1)", "_size": f"coalesce(sum(8L + {row_size}), 0)", **measures}
     observation = Observation()
     observed = rows.observe(
         observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     )
-    saved = write(observed, shared_folder(spark))
+    saved = write(observed, shared_folder(rows.sparkSession))
     values = dict(observation.get)
     return Saved(saved, values.pop("_size"), values.pop("_count"), values)
 

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagweave.session import set_if_unset
+from tagweave.session import default_setting
 from tagweave.sources.scratch import scratch_scope
 
 # Exact counts must remember every id for good, which is too much for the executors' heap.
@@ -30,14 +30,14 @@ class StreamingJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. Keywords set the trigger; by default it stops when it has caught up."""
-        set_if_unset(self.spark, _STATE_STORE_SETTING, _ON_DISK_STATE)
-        return (
+        writer = (
             self.changes(feed)
             .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with default_setting(feed.sparkSession, _STATE_STORE_SETTING, _ON_DISK_STATE):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that the feed holds beyond the saved progress, then stop."""

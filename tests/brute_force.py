@@ -193,6 +193,16 @@ def mine(graph, topics=4, epsilon=0.1, max_nodes=15):
     return found
 
 
+def exit_rows(graph):
+    states = batch_states(graph)
+    topic, cap_steps = cap(best_state(states)[1])
+    seen = [("peeled", step, state) for step, state in enumerate(states, 1)]
+    seen += [("trimmed", step, state) for step, (state, _) in enumerate(cap_steps, 1)]
+    seen += [("kept", None, topic)]
+    last = {v: (v, fate, step, n) for fate, step, state in seen for v, n in degrees(state).items()}
+    return list(last.values())
+
+
 def member_rows(topics):
     return [(rank, *row) for rank, t in enumerate(topics) for row in degrees(t.graph).items()]
 

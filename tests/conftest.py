@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tagweave.operators import joins
+from tagweave.operators import joins, related
 from tagweave.operators.mining import peeling, trimming
 from tagweave.session import build_session
 from tagweave.sources import scratch
@@ -96,5 +96,6 @@ def as_if_large(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 3)
+    monkeypatch.setattr(related, "WIDE_POST_TAGS", 4)
     monkeypatch.setattr(peeling, "RESCAN_EDGES", 0)
     monkeypatch.setattr(trimming, "FRINGE_ROWS", 60)

@@ -102,6 +102,11 @@ def test_trace_of_many_graphs(topics, graphs):
     assert_rows(topics.trace(), per_graph(graphs, lambda g: brute.trace_rows(brute.mine(g))))
 
 
+def test_exits_of_many_graphs(topics, graphs):
+    minable = {name: edges for name, edges in graphs.items() if len(edges) > 1}
+    assert_rows(topics.extractions[0].exits(), per_graph(minable, brute.exit_rows))
+
+
 def test_summary_of_many_graphs(topics, graphs):
     assert_rows(topics.summary(), per_graph(graphs, lambda g: brute.summary_rows(brute.mine(g))))
 
@@ -140,8 +145,19 @@ def test_bad_settings_are_rejected(bad):
 def test_large_graphs_give_the_same_steps(spark, as_if_large):
     graphs = {"ties": clique(20), **random_graphs(12, 30, seed=2)}
     topics = dense_subgraphs(keyed_edge_frame(spark, graphs), MiningSettings(1, 0.1, 8), ["graph"])
-    expected = per_graph(graphs, lambda graph: brute.trace_rows(brute.mine(graph, 1, 0.1, 8)))
-    assert_rows(topics.trace(), expected)
+    mine = partial(brute.mine, topics=1, max_nodes=8)
+    assert_rows(topics.members(), per_graph(graphs, lambda graph: brute.member_rows(mine(graph))))
+    assert_rows(topics.trace(), per_graph(graphs, lambda graph: brute.trace_rows(mine(graph))))
+
+
+def test_skipping_to_the_core_keeps_the_same_vertices(spark, graphs, monkeypatch):
+    monkeypatch.setattr(trimming, "FRINGE_ROWS", 1000)
+    edges = keyed_edge_frame(spark, graphs)
+    vertices = save_degrees(degrees_of(edges, keys=["graph"]))
+    outcome = trimming.trim_from_core(vertices, edges, 12, ["graph"])
+    assert outcome.exits.count < 0.7 * vertices.count
+    expected = per_graph(graphs, lambda graph: brute.degrees(brute.cap(graph, 12)[0]).items())
+    assert_rows(outcome.kept(), expected)
 
 
 @pytest.mark.parametrize("fringe_rows", [0, 40])

@@ -16,6 +16,7 @@ from tagweave.operators.graph import (
 )
 from tagweave.operators.itemsets import frequent_tag_sets
 from tagweave.operators.posts import distinct_posts, tag_occurrences, tagged_posts
+from tagweave.operators.related import related_tags
 from tagweave.operators.tag_stats import tag_list_stats, tag_stats
 from tagweave.plans import posts as queries
 from tests.support import SMALL_POSTS, assert_rows, clique, edge_frame, frame, post_frame, star
@@ -89,6 +90,14 @@ def test_a_peeling_step_never_empties_the_graph(spark):
     assert_rows(peeled.edges, clique(4))
 
 
+def test_related_tags_when_one_id_has_a_huge_number_of_tags(spark):
+    posts = spark.range(100_000).selectExpr(
+        "explode(array(id, -1L)) AS post_id", "array(concat('a', id), concat('b', id)) AS tags"
+    )
+    partners = related_tags(posts).groupBy("position", "n_shared", "jaccard").count()
+    assert_rows(partners, [(1, 2, 1.0, 200_000)])
+
+
 def test_frequent_sets_count_users_and_all_posts(spark):
     rows = [(i, i, ["a", "B", "c", "d", f"own{i}"]) for i in (1, 2)]
     rows += [(3, 3, ["c", "b", "a"]), (4, None, ["a", "b", "c"]), (None, 3, ["a", "b", "c"])]

@@ -154,6 +154,17 @@ def test_topic_links(result, data_dir):
     assert_rows(result, expected)
 
 
+@checks(topics.topic_outskirts)
+def test_topic_outskirts(result, data_dir):
+    posts, found = archive_topics(data_dir)
+    graph, expected = brute.tag_graph(posts), []
+    for rank, topic in enumerate(found):
+        links = Counter(tag for member in topic for tag in graph[member] if tag not in topic)
+        closest = sorted(links.items(), key=lambda item: (-item[1], item[0]))[:10]
+        expected += [(rank, i, tag, n, n / len(topic)) for i, (tag, n) in enumerate(closest, 1)]
+    assert_rows(result, expected)
+
+
 @checks(topics.daily_topics)
 def test_daily_topics(result, data_dir):
     days = topics_by_day(data_dir).items()
@@ -231,6 +242,11 @@ def test_mine_stored_graph(result, data_dir):
     assert_rows(result, brute.member_rows(brute.mine(brute.read_stored_graph(data_dir))))
 
 
+@checks(dense.removal_order)
+def test_removal_order(result, data_dir):
+    assert_rows(result, brute.exit_rows(brute.read_stored_graph(data_dir)))
+
+
 @checks(dense.mining_trace)
 def test_mining_trace(result, data_dir):
     assert_rows(result, brute.trace_rows(brute.mine(brute.read_stored_graph(data_dir))))
