@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.times import DAY, period_number, period_start
 from tagweave.operators.cooccurrence import sum_weights, weighted_tag_edges
-from tagweave.operators.joins import unseen
+from tagweave.operators.joins import lookup_join, unseen
 from tagweave.operators.tag_stats import count_sightings, sum_tag_counts, tag_sightings
 from tagweave.sources.batch_table import BatchTable
+from tagweave.sources.scratch import checkpoint
 
 _POST_COLUMNS = ["post_id", "created_at", "user_id", "tags"]
 _POST_SCHEMA = "post_id bigint, created_at timestamp, user_id bigint, tags array<string>"
@@ -22,7 +23,7 @@ _ARRIVAL_SCHEMA = f"received_at timestamp, arrival_id bigint, {_POST_SCHEMA}"
 
 
 def daily_batches(arrivals: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Split arrivals by the UTC day of ``received_at``, yielding each date and its rows in order."""
+    """Yield each UTC date of ``received_at`` in order, with the arrivals of that day."""
     days = arrivals.select(period_number("received_at", DAY)).distinct()
     for (day,) in sorted(days.collect()):
         start, end = (period_start(F.lit(number), DAY) for number in (day, day + 1))
@@ -90,11 +91,14 @@ class PostArchive:
     def read(self) -> DataFrame:
         """``(post_id, created_at, user_id, tags, action)``: kept, inserted or replaced."""
         initial, latest = self._initial.read(), self._latest.read()
-        arrived = latest.select("post_id")
-        kept = initial.join(arrived, "post_id", "left_anti").withColumn("action", F.lit("kept"))
-        replaced = initial.select("post_id").join(arrived, "post_id", "left_semi").distinct()
-        changed = latest.join(replaced.withColumn("action", F.lit("replaced")), "post_id", "left")
-        return kept.unionByName(changed.fillna({"action": "inserted"}).select(*kept.columns))
+        arrived = checkpoint(latest.select("post_id"))
+        kept = lookup_join(initial, arrived, ["post_id"], "left_anti")
+        replaced = lookup_join(initial, arrived, ["post_id"], "left_semi")
+        actions = replaced.selectExpr("post_id", "'replaced' AS action").distinct()
+        changed = latest.join(actions, "post_id", "left").fillna({"action": "inserted"})
+        return changed.select(*_POST_COLUMNS, "action").unionByName(
+            kept.withColumn("action", F.lit("kept"))
+        )
 
 
 def edge_table(spark: SparkSession, path: str) -> BatchTable:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
 from tagweave.operators.tag_stats import reach_counts
 from tagweave.sources import captures
@@ -38,9 +39,9 @@ class PostStore:
         self._replace("notices", captures.delete_notices(saved), saved)
 
     def apply_delete_notices(self) -> None:
-        """Delete every post that a notice of any dataset names, rewriting only datasets with one."""
-        named = checkpoint(self._read("notices").select("post_id").distinct()).lookup
-        doomed = checkpoint(self.posts().join(named, "post_id", "left_semi"))
+        """Delete the posts that any dataset's notices name, rewriting only datasets with one."""
+        named = checkpoint(self._read("notices").select("post_id").distinct())
+        doomed = checkpoint(lookup_join(self.posts(), named, ["post_id"], "left_semi"))
         if doomed.count == 0:
             return
         # Written first: if the job stops here, the next run only repeats rows of this table.
@@ -48,7 +49,8 @@ class PostStore:
         deletions.write.mode("append").parquet(f"{self._folder}/deletions")
 
         affected = checkpoint(doomed.rows.select("dataset").distinct())
-        survivors = self.posts().join(affected.lookup, "dataset").join(named, "post_id", "left_anti")
+        rewritten = self.posts().join(affected.lookup, "dataset")
+        survivors = lookup_join(rewritten, named, ["post_id"], "left_anti")
         self._replace("posts", store(survivors).rows, affected.rows)
 
     def posts(self) -> DataFrame:
@@ -60,7 +62,7 @@ class PostStore:
         return self._read("quarantine")
 
     def deletion_effects(self) -> DataFrame:
-        """``(tag, n_posts, n_users, n_deleted)``: what is left of each tag, and what was deleted."""
+        """``(tag, n_posts, n_users, n_deleted)``: what each tag has kept and lost."""
         deleted = self._read("deletions").withColumnRenamed("post_id", "deleted_id")
         uses = explode_tags(self.posts()).unionByName(deleted, allowMissingColumns=True)
         return uses.groupBy("tag").agg(

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_per_group, union_all
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+from tagweave.sources.scratch import Saved, store
+
+# An aggregate that identifies a collection of baskets by 128 bits.
+_FINGERPRINT = "array(bit_xor(xxhash64(basket)), bit_xor(xxhash64(basket, 1)))"
 
 
 def frequent_tag_sets(
@@ -20,7 +23,7 @@ def frequent_tag_sets(
 ) -> DataFrame:
     """``(tags, n_tags, n_users, n_posts)`` for the sets that at least ``min_users`` users post."""
     if not (1 <= min_size <= max_size and min_users >= 1):
-        raise ValueError("min_users and min_size must be at least 1, and max_size at least min_size")
+        raise ValueError("need min_users >= 1 and 1 <= min_size <= max_size")
     sets = with_tag_sets(posts.where(F.size("tags") >= min_size))
     holders = sets.selectExpr("tags", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)")
     holders = store(holders.distinct()).rows
@@ -33,16 +36,22 @@ def frequent_tag_sets(
     for _ in range(max_size):
         levels.append(_frequent_extensions(growing, min_users))
         growing = _next_prefixes(levels[-1].rows)
-    wanted = levels[min_size - 1 :]
-    held = union_all(level.rows.select("basket", "tags") for level in wanted)
+    held = union_all(level.rows.select("basket", "tags") for level in levels[min_size - 1 :])
 
+    # The many subsets of a long list mostly have the same baskets, and so are counted together.
+    families = store(held.groupBy("tags").agg(F.expr(f"{_FINGERPRINT} AS family"))).rows
+    examples = families.groupBy("family").agg(F.min("tags").alias("tags"))
+    family_baskets = lookup_join(held, examples, ["tags"]).drop("tags")
     known = holders.where("id IS NOT NULL")
     basket_holders = lookup_join(known, baskets.select("tags", "basket"), ["tags"]).drop("tags")
-    return _count_holders(store(basket_holders), Bounded(held, sum(level.size for level in wanted)))
+    counts = _count_holders(store(basket_holders), store(family_baskets))
+    return lookup_join(families, counts, ["family"]).selectExpr(
+        "tags", "size(tags) AS n_tags", "n_users", "n_posts"
+    )
 
 
 def _baskets(users: DataFrame, min_users: int) -> Saved:
-    """``(tags, witnesses, basket)``, where the witnesses are the basket's first ``min_users`` users.
+    """``(tags, witnesses, basket)``; the witnesses are a basket's first ``min_users`` users.
 
     They decide exactly whether a set has that many users: either one of its baskets has enough by
     itself, or every one of them lists all of its users.
@@ -60,7 +69,7 @@ def _frequent_extensions(growing: DataFrame, min_users: int) -> Saved:
     candidates = store(candidates)
     witnessed = candidates.rows.selectExpr("tags", "explode(witnesses) AS id").groupBy("tags")
     frequent = witnessed.agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_users)
-    kept = lookup_join(candidates.rows, checkpoint(frequent.select("tags")), ["tags"], "left_semi")
+    kept = lookup_join(candidates.rows, frequent.select("tags"), ["tags"], "left_semi")
     return candidates.save_part(kept)
 
 
@@ -78,25 +87,24 @@ def _next_prefixes(held: DataFrame) -> DataFrame:
     )
 
 
-def _count_holders(holders: Saved, held: Bounded) -> DataFrame:
-    """Count each set's distinct users and posts, from the ``(basket, kind, id)`` of its baskets.
+def _count_holders(holders: Saved, family_baskets: Saved) -> DataFrame:
+    """``(family, n_users, n_posts)``, from the ``(basket, kind, id)`` of each family's baskets.
 
     An id that has just one basket cannot be counted twice, so those are added up by basket first.
     """
     spread = holders.rows.groupBy("kind", "id").count()
-    several = checkpoint(spread.where("count > 1").selectExpr("kind", "id", "id AS shared_id"))
+    several = spread.where("count > 1").selectExpr("kind", "id", "id AS shared_id")
     groups = (
         lookup_join(holders.rows, several, ["kind", "id"], "left")
         .groupBy("basket", "kind", "shared_id")
         .count()
     )
     per_id = (
-        lookup_join(holders.save_part(groups).rows, held, ["basket"])
-        .groupBy("tags", "kind", "shared_id")
+        lookup_join(holders.save_part(groups).rows, family_baskets, ["basket"])
+        .groupBy("family", "kind", "shared_id")
         .agg(F.expr("if(shared_id IS NULL, sum(count), 1) AS n"))
     )
-    return per_id.groupBy("tags").agg(
-        F.size("tags").alias("n_tags"),
+    return per_id.groupBy("family").agg(
         F.expr("sum(if(kind = 'user', n, 0)) AS n_users"),
         F.expr("sum(if(kind = 'post', n, 0)) AS n_posts"),
     )

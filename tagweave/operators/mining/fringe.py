@@ -1,71 +1,66 @@
-"""The part of trimming that runs inside a task, on one fringe of bounded size."""
+"""The part of trimming that runs inside a task, on one fringe of bounded size.
+
+A fringe's vertices are numbered from 0 by ``position``. Its links are rows ``(position, word,
+bits)``, in which bit ``i`` says that the vertex is joined to number ``WORD_BITS * word + i``.
+"""
 
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WORD_BITS = 64
+
 
 def fringe_stepper(
     keys: list[str], max_nodes: int, min_nodes: int
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function from the vertices and edges of one fringe to the exits that they decide."""
+    """A function from the vertices and links of one fringe to the exits that they decide."""
 
-    def step_fringe(vertices: pa.Table, edges: pa.Table) -> pa.Table:
-        neighbours = [[] for _ in range(len(vertices))]
-        ends = (pc.index_in(edges[end], vertices["id"]).to_pylist() for end in ("src", "dst"))
-        for src, dst in zip(*ends):
-            neighbours[src].append(dst)
-            neighbours[dst].append(src)
+    def step_fringe(vertices: pa.Table, links: pa.Table) -> pa.Table:
+        vertices = vertices.sort_by("position")
         (graph,) = vertices.slice(0, 1).to_pylist()
-        exits = _exits(vertices["degree"].to_pylist(), neighbours, graph, max_nodes, min_nodes)
-        rows, steps, degrees, kept = zip(*exits)
-        return (
-            vertices.select([*keys, "id"])
-            .take(list(rows))
-            .append_column("step", pa.array(steps, pa.int32()))
-            .append_column("degree", pa.array(degrees, pa.int64()))
-            .append_column("kept", pa.array(kept, pa.bool_()))
-        )
+        neighbours = _neighbour_finder(links, len(vertices))
+        degree = vertices["degree"].to_numpy().copy()
+        step = vertices["step"].to_numpy().copy()
+        alive = np.ones(len(vertices), dtype=bool)
+
+        while n_alive := np.count_nonzero(alive):
+            lowest = degree[alive].min()
+            leaving = np.flatnonzero(alive & (degree == lowest))
+            n = n_alive + graph["n_outside"]
+            if n <= max_nodes or n - len(leaving) < min_nodes:
+                break
+            # Each removal may have cost an outside vertex an edge, and brought it to the minimum.
+            if graph["n_outside"] and graph["lowest_outside"] - (len(alive) - n_alive) <= lowest:
+                break
+            alive[leaving] = False
+            step += alive
+            for others in map(neighbours, leaving):
+                degree[others] -= alive[others]
+
+        named = vertices.select([*keys, "id"])
+        exits = pa.table([*named, step, degree, alive], [*keys, "id", "step", "degree", "kept"])
+        return exits.filter(~alive) if graph["n_outside"] else exits
 
     return step_fringe
 
 
-def _exits(
-    degrees: list[int], neighbours: list[list[int]], graph: dict, max_nodes: int, min_nodes: int
-) -> Iterator[tuple[int, int, int, bool]]:
-    """Yield ``(vertex, step, degree, kept)`` for as long as the fringe decides the next step."""
-    degree = dict(enumerate(degrees))
-    by_degree = defaultdict(set)
-    for vertex, value in degree.items():
-        by_degree[value].add(vertex)
+def _neighbour_finder(links: pa.Table, n_vertices: int) -> Callable[[int], np.ndarray]:
+    """A function from a vertex's position to those of its neighbours."""
+    links = links.sort_by("position")
+    starts = np.searchsorted(links["position"].to_numpy(), np.arange(n_vertices + 1))
+    words, bits = links["word"].to_numpy(), links["bits"].to_numpy().astype("<i8")
 
-    step = graph["step"]
-    while by_degree:
-        lowest = min(by_degree)
-        n = len(degree) + graph["n_outside"]
-        if n <= max_nodes or n - len(by_degree[lowest]) < min_nodes:
-            break
-        # Each removal may have cost an outside vertex one edge, and brought it down to the minimum.
-        n_removed = len(degrees) - len(degree)
-        if graph["n_outside"] and graph["lowest_outside"] - n_removed <= lowest:
-            break
-        leaving = by_degree.pop(lowest)
-        for vertex in leaving:
-            yield vertex, step, degree.pop(vertex), False
-        for other in (v for vertex in leaving for v in neighbours[vertex] if v in degree):
-            by_degree[degree[other]].remove(other)
-            if not by_degree[degree[other]]:
-                del by_degree[degree[other]]
-            degree[other] -= 1
-            by_degree[degree[other]].add(other)
-        step += 1
+    def neighbours(position: int) -> np.ndarray:
+        own = slice(starts[position], starts[position + 1])
+        flags = np.unpackbits(bits[own].view(np.uint8), bitorder="little")
+        row, bit = np.divmod(np.flatnonzero(flags), WORD_BITS)
+        return words[own][row] * WORD_BITS + bit
 
-    if not graph["n_outside"]:
-        yield from ((vertex, step, value, True) for vertex, value in degree.items())
+    return neighbours

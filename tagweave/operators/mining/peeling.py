@@ -60,6 +60,7 @@ class Peeling:
         reaches that of the best one without them. So this is a fold and not a maximum. ``n``
         counts isolated vertices only if the state is the last.
         """
+        # A graph has logarithmically many states, so their sizes fit in one row.
         steps = self.sizes().groupBy(*self.keys).agg(
             F.expr("sort_array(collect_list(struct(step, n, m, n_isolated))) AS steps")
         )

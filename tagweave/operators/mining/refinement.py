@@ -89,6 +89,7 @@ def _densest_top_bands(edges: DataFrame, bands: Bounded) -> dict:
     counts = edge_bands.union(bands.rows.selectExpr("band", "1L", "0L")).groupBy("band").agg(
         F.sum("n").alias("n"), F.sum("m").alias("m")
     )
+    # Bands grow geometrically, so there are at most a few thousand of them.
     downwards = Window.orderBy(F.desc("band"))
     density = F.sum("m").over(downwards) / F.sum("n").over(downwards)
     ranked = counts.select("band", density.alias("density")).orderBy(F.desc("density"), "band")

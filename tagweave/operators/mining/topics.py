@@ -7,7 +7,6 @@ to later ranks. A topic need not be connected, and a later one may be denser tha
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from tagweave.functions.density import edge_count, peel_factor
 from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
 from tagweave.operators.joins import attach, lookup_join
-from tagweave.operators.mining.peeling import Peeling, peel, save_degrees
-from tagweave.operators.mining.trimming import Trimming, trim, trim_from_core
+from tagweave.operators.mining.peeling import Peeling, peel
+from tagweave.operators.mining.trimming import Trimming, trim
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
@@ -67,8 +66,8 @@ class Extraction:
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed, phase)``; each phase counts from 1."""
         steps = self.peeling.trace().withColumn("phase", F.lit("peel"))
-        if trimming := self.whole_trimming:
-            steps = steps.unionByName(trimming.trace().withColumn("phase", F.lit("cap")))
+        if self.trimming:
+            steps = steps.unionByName(self.trimming.trace().withColumn("phase", F.lit("cap")))
         return steps
 
     def exits(self) -> DataFrame:
@@ -85,22 +84,13 @@ class Extraction:
             .agg(F.max("step").alias("step"), F.min("degree").alias("degree"))
         )
         fates = {"peeled": peeled_off, "kept": self.members().selectExpr("*", "int(NULL) AS step")}
-        if trimming := self.whole_trimming:
-            fates["trimmed"] = trimming.exits.rows.where("NOT kept")
+        if self.trimming:
+            fates["trimmed"] = self.trimming.exits.rows.where("NOT kept")
         return union_all(
             rows.selectExpr(*vertex, f"'{fate}' AS fate", "step", "degree")
             for fate, rows in fates.items()
         )
 
-    @cached_property
-    def whole_trimming(self) -> Trimming | None:
-        """The trimming with all its steps, which is done again if it skipped some."""
-        if self.trimming is None or self.trimming.exits.count == self.peeled.count:
-            return self.trimming
-        keys = self.peeling.keys
-        edges = edges_among(self.graph.rows, self.peeled, keys)
-        return trim(self.peeled, edges, self.trimming.max_nodes, keys)
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -211,8 +201,7 @@ def extract_topic(
     peeled = peeling.kept()
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
-        edges = edges_among(graph.rows, peeled, keys)
-        trimming = trim_from_core(peeled, edges, settings.max_nodes, keys)
+        trimming = trim(peeled, graph.rows, settings.max_nodes, keys)
     return Extraction(graph, peeling, peeled, trimming)
 
 

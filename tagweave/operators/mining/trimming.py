@@ -4,31 +4,29 @@ The cap is soft. Trimming goes on while there are more than ``max_nodes`` vertic
 step that would leave fewer than ``max_nodes - 1``, so ties can leave a graph of any size.
 
 A step may remove a single vertex, so one Spark job per step would be far too slow. Instead, each
-pass gives a task the *fringe* of a graph: its lowest-degree vertices and the edges among them, at
-most ``FRINGE_ROWS`` rows. The task works out as many steps as the fringe alone decides, and Spark
-applies them to the whole graph. When even the vertices tied at the minimum are too many for a
-task, Spark takes that step itself. The result is the same for any fringe size.
-
-Where only the result matters and not the steps, most of them can be skipped. Until the graph is
-down to its c-core, its minimum degree is below c, so no vertex of that core is removed. Trimming
-therefore passes through the deepest core that has ``max_nodes`` vertices, and may start there.
+pass picks the *fringe* of a graph, which is as many of its lowest-degree vertices as fit in
+``FRINGE_ROWS`` rows together with the edges among them. Spark packs those edges into bits, so a
+fringe holds about 16,000 vertices however dense it is. A task works out as many steps as the fringe
+alone decides, and Spark applies them to the whole graph. When even the vertices tied at the minimum
+are too many for a task, Spark takes that step itself. The result is the same for any fringe size.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, Graph, degrees, edges_among, with_end_values
-from tagweave.operators.joins import attach, lookup_join
-from tagweave.operators.mining.fringe import fringe_stepper
+from tagweave.operators.graph import ENDS, both_directions, degrees, edges_among, with_end_values
+from tagweave.operators.joins import attach
+from tagweave.operators.mining.fringe import WORD_BITS, fringe_stepper
 from tagweave.operators.mining.peeling import save_degrees
-from tagweave.operators.network.cores import core_numbers
 from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
-FRINGE_ROWS = 1_000_000
+# A row of packed edges takes 16 bytes, so a task receives some 64 MB at most.
+FRINGE_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -73,32 +71,17 @@ def cap_subgraphs(
 ) -> DataFrame:
     """``(*keys, id, degree)`` for the best-connected vertices of each graph."""
     saved = store(edges.select(*keys, *ENDS)).rows
-    start = save_degrees(degrees(saved, vertices, keys))
-    return trim_from_core(start, saved, max_nodes, keys).kept()
+    return trim(save_degrees(degrees(saved, vertices, keys)), saved, max_nodes, keys).kept()
 
 
 def fits_in_fringe(vertices: Saved) -> bool:
     """Whether graphs with these ``save_degrees`` are trimmed in a single pass."""
-    return vertices.count + vertices.measures["m"] <= FRINGE_ROWS
-
-
-def trim_from_core(
-    vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str] = ()
-) -> Trimming:
-    """Like ``trim``, with the same vertices kept, but large graphs skip to their deepest core."""
-    if not fits_in_fringe(vertices):
-        cores = core_numbers(Graph(vertices.rows, edges), keys)
-        n_deeper = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("core")))
-        shells = cores.groupBy(*keys, "core").count().withColumn("n", n_deeper - F.col("count"))
-        needed = shells.where(f"n < {max_nodes}")
-        core = checkpoint(lookup_join(cores, needed, [*keys, "core"], "left_semi"))
-        edges = store(edges_among(edges, core, keys)).rows
-        vertices = save_degrees(degrees(edges, core.rows, keys))
-    return trim(vertices, edges, max_nodes, keys)
+    n, m = vertices.count, vertices.measures["m"]
+    return n + min(2 * m, n * math.ceil(n / WORD_BITS)) <= FRINGE_ROWS
 
 
 def trim(vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str] = ()) -> Trimming:
-    """Trim graphs, given their ``save_degrees`` and their edges."""
+    """Trim graphs, given their ``save_degrees``. Edges to other vertices are ignored."""
     if max_nodes < 1:
         raise ValueError(f"max_nodes must be at least 1, not {max_nodes}")
     passes = []
@@ -114,7 +97,7 @@ def trim(vertices: Saved, edges: DataFrame, max_nodes: int, keys: Sequence[str]
         alive = attach(vertices.rows, exits.bounding(next_steps), keys)
 
     whole = alive.selectExpr("*", "0L AS n_outside", "bigint(NULL) AS lowest_outside")
-    exits = checkpoint(_step_fringes(whole, alive_edges, max_nodes, keys))
+    exits = checkpoint(_step_fringes(vertices.bounding(whole), alive_edges, max_nodes, keys))
     if passes:
         exits = checkpoint(union_all([*passes, exits.rows]))
     return Trimming(exits, edges, max_nodes, keys)
@@ -132,7 +115,7 @@ def _next_exits(
     fringe = checkpoint(
         placed.where(~needs_no_task).where("n_outside = 0 OR degree < lowest_outside")
     )
-    stepped = _step_fringes(fringe.rows, edges_among(edges, fringe, keys), max_nodes, keys)
+    stepped = _step_fringes(fringe, edges, max_nodes, keys)
     return stepped.unionByName(direct.select(*stepped.columns))
 
 
@@ -144,9 +127,10 @@ def _fringe_bounds(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     histogram = vertices.groupBy(*keys, "degree").agg(F.expr("count(1) AS size"))
     so_far = Window.partitionBy(*keys).orderBy("degree")
     n = F.sum("size").over(so_far)
-    most_edges = F.least(F.sum(F.expr("size * degree")).over(so_far), F.pow(n, 2)) / 2
+    all_words = n.cast("double") * F.ceil(n / WORD_BITS)
+    most_words = F.least(F.sum(F.expr("size * degree")).over(so_far), all_words)
     return (
-        histogram.withColumn("outside", n + most_edges > FRINGE_ROWS)
+        histogram.withColumn("outside", n + most_words > FRINGE_ROWS)
         .groupBy(*keys)
         .agg(
             F.expr("sum(size) AS n"),
@@ -159,15 +143,25 @@ def _fringe_bounds(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _step_fringes(
-    fringe: DataFrame, edges: DataFrame, max_nodes: int, keys: Sequence[str]
+    fringe: Bounded, edges: DataFrame, max_nodes: int, keys: Sequence[str]
 ) -> DataFrame:
     """The exits that each graph's fringe decides."""
-    schema = fringe.selectExpr(*keys, "id", "step", "degree", "true AS kept").schema.toNullable()
-    edge_keys = [f"edge_{key}" for key in keys]
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("id")) - 1
+    numbered = fringe.rows.withColumn("position", position)
+    # The two sides of a cogroup come from the same frame, so their key columns need other names.
+    link_keys = [f"link_{key}" for key in keys]
+    between = with_end_values(edges, fringe.bounding(numbered), "position", keys)
+    between = between.select(*keys, "src_position", "dst_position").toDF(*link_keys, *ENDS)
+    links = (
+        both_directions(between)
+        .selectExpr(*link_keys, "src AS position", f"int(dst DIV {WORD_BITS}) AS word", "dst")
+        .groupBy(*link_keys, "position", "word")
+        .agg(F.expr(f"bit_or(shiftleft(1L, dst % {WORD_BITS})) AS bits"))
+    )
+    schema = numbered.selectExpr(*keys, "id", "step", "degree", "true AS kept").schema.toNullable()
     return (
-        fringe.select(*keys, "id", "step", "degree", "n_outside", "lowest_outside")
-        .groupBy(*keys)
-        .cogroup(edges.select(*keys, *ENDS).toDF(*edge_keys, *ENDS).groupBy(*edge_keys))
+        numbered.groupBy(*keys)
+        .cogroup(links.groupBy(*link_keys))
         .applyInArrow(fringe_stepper(list(keys), max_nodes, _min_nodes(max_nodes)), schema)
     )
 

@@ -6,40 +6,47 @@ neighbours have an estimate of at least ``h``. Estimates only fall, and settle a
 found together, so the number of passes does not grow with the greatest core number.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, Graph, degrees, to_neighbours
+from tagweave.operators.graph import ENDS, Graph, degrees, with_end_values
 from tagweave.sources.scratch import Bounded, checkpoint, store
 
 
-def core_numbers(graph: Graph, keys: Sequence[str] = ()) -> DataFrame:
-    """``(*keys, id, degree, core)`` for every vertex."""
-    edges, vertex = store(graph.edges.select(*keys, *ENDS)).rows, [*keys, "id"]
-    estimates = checkpoint(degrees(edges, graph.vertices, keys).selectExpr("*", "degree AS core"))
-    # A fall drags no other estimate below the value that it fell to. So the estimates at or below
-    # the lowest fall are final, and no longer matter to the others.
-    settled_up_to = 1
-    while settled_up_to is not None:
-        backing = _h_index(edges, estimates.where(f"core > {settled_up_to}"), keys)
-        lowered = f"least(core, greatest(h, {settled_up_to}))"
-        estimates = checkpoint(
-            estimates.rows.join(estimates.bounding(backing).lookup, vertex, "left").selectExpr(
-                *vertex, "degree", f"{lowered} AS core", f"{lowered} < core AS fell"
-            ),
-            lowest_fall="min(if(fell, core, NULL))",
+def core_numbers(graph: Graph) -> DataFrame:
+    """``(id, degree, core)`` for every vertex."""
+    edges = store(graph.edges.select(*ENDS)).rows
+    estimates = checkpoint(degrees(edges, graph.vertices).selectExpr("*", "degree AS core"))
+    # A fall drags no other estimate below the value that it falls to. So the estimates at or below
+    # the deepest possible fall are final, and no longer matter to the others.
+    settled = 1
+    while settled is not None:
+        bounds = estimates.bounding(_h_index_bounds(edges, estimates.where(f"core > {settled}")))
+        lowered = f"least(core, greatest(at_most, {settled}))"
+        may_reach = f"if({lowered} < core, greatest(at_least, {settled}), NULL)"
+        updated = estimates.rows.join(bounds.lookup, "id", "left").selectExpr(
+            "id", "degree", f"{lowered} AS core", f"{may_reach} AS may_reach"
         )
-        settled_up_to = estimates.measures["lowest_fall"]
-    return estimates.rows.select(*vertex, "degree", "core")
-
-
-def _h_index(edges: DataFrame, estimates: Bounded, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, id, h)``, from a count of neighbours per estimate, which is short even for a hub."""
-    vertex = [*keys, "id"]
-    heard = to_neighbours(edges, estimates.select(*vertex, "core"), keys)
-    histogram = heard.groupBy(*vertex, "core").count()
-    at_least = F.sum("count").over(Window.partitionBy(*vertex).orderBy(F.desc("core")))
-    backed = histogram.select(*vertex, F.least("core", at_least).alias("h"))
-    return backed.groupBy(*vertex).agg(F.max("h").alias("h"))
+        estimates = checkpoint(updated, deepest_fall="min(may_reach)")
+        settled = estimates.measures["deepest_fall"]
+    return estimates.rows.select("id", "degree", "core")
+
+
+def _h_index_bounds(edges: DataFrame, estimates: Bounded) -> DataFrame:
+    """``(id, at_least, at_most)`` around each vertex's ``h``.
+
+    Neighbours are counted in bands that widen with their distance below the vertex's own estimate.
+    That leaves even a hub with a short histogram, and is exact once estimates move only a little.
+    """
+    heard = with_end_values(edges, estimates, "core").selectExpr(
+        "stack(2, src, src_core, dst, dst_core) AS (id, own)", "least(src_core, dst_core) AS core"
+    )
+    bands = heard.groupBy("id", F.expr("floor(4 * ln(1 + own - core))")).agg(
+        F.expr("count(1) AS n"), F.expr("min(core) AS low"), F.expr("max(core) AS high")
+    )
+    n_as_high = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("high")))
+    return (
+        bands.withColumn("n", n_as_high)
+        .groupBy("id")
+        .agg(F.expr("max(least(low, n)) AS at_least"), F.expr("max(least(high, n)) AS at_most"))
+    )

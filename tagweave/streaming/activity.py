@@ -1,8 +1,8 @@
 """Live tag activity over posting time.
 
-Both jobs take posts with a ``created_at`` and a ``received_at``. A post is *late* if it was received
-more than an hour after it was written. That depends on the post alone, whereas a watermark would
-let one post that is dated in the future push out all that follow it.
+Both jobs take posts with a ``created_at`` and a ``received_at``. A post is *late* if it was
+received more than an hour after it was written. That depends on the post alone, whereas a watermark
+would let one post that is dated in the future push out all that follow it.
 
 Timely posts are appended to a table that is partitioned by time, and a batch recomputes only the
 results that it can affect. Those count distinct ids, so appending a batch twice does no harm.

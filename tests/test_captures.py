@@ -89,7 +89,8 @@ def test_a_dataset_is_named_after_its_file(spark, tmp_path):
     assert captures.dataset_names(spark, str(tmp_path)) == names
     assert_rows(captures.read_captures(spark, str(tmp_path)).select("dataset"), zip(names))
     assert_rows(captures.read_posts(spark, str(tmp_path / names[1])), [(names[1], 1, 2, ["a"])])
-    assert_rows(captures.read_nested_posts(spark, str(tmp_path / "plain")).select("user.id"), [(2,)])
+    nested = captures.read_nested_posts(spark, str(tmp_path / "plain"))
+    assert_rows(nested.select("user.id"), [(2,)])
 
 
 def test_loading_a_dataset_again_replaces_it_and_no_other(spark, tmp_path):

@@ -6,8 +6,7 @@ from itertools import product
 
 import pytest
 
-from tagweave.operators.graph import edge_ends
-from tagweave.operators.graph import degrees as degrees_of
+from tagweave.operators.graph import degrees, edge_ends
 from tagweave.operators.mining import trimming
 from tagweave.operators.mining.peeling import densest_subgraph, epsilon_sweep, save_degrees
 from tagweave.operators.mining.refinement import densest_by_min_degree, near_optimal_densest
@@ -129,7 +128,8 @@ def test_other_settings(spark, graphs):
     def check(settings):
         edges = keyed_edge_frame(spark, graphs)
         members = dense_subgraphs(edges, MiningSettings(*settings), ["graph"]).members()
-        assert_rows(members, per_graph(graphs, lambda g: brute.member_rows(brute.mine(g, *settings))))
+        expected = per_graph(graphs, lambda graph: brute.member_rows(brute.mine(graph, *settings)))
+        assert_rows(members, expected)
 
     side_by_side(check, [(2, 0.0, 1), (2, 0.7, None)])
 
@@ -150,12 +150,12 @@ def test_large_graphs_give_the_same_steps(spark, as_if_large):
     assert_rows(topics.trace(), per_graph(graphs, lambda graph: brute.trace_rows(mine(graph))))
 
 
-def test_skipping_to_the_core_keeps_the_same_vertices(spark, graphs, monkeypatch):
-    monkeypatch.setattr(trimming, "FRINGE_ROWS", 1000)
+def test_trimming_graphs_that_span_several_words(spark, monkeypatch):
+    monkeypatch.setattr(trimming, "FRINGE_ROWS", 1400)
+    rng = random.Random(9)
+    graphs = {f"g{n}": random_edges(rng, n, n * n) for n in (63, 64, 65, 130, 280)}
     edges = keyed_edge_frame(spark, graphs)
-    vertices = save_degrees(degrees_of(edges, keys=["graph"]))
-    outcome = trimming.trim_from_core(vertices, edges, 12, ["graph"])
-    assert outcome.exits.count < 0.7 * vertices.count
+    outcome = trimming.trim(save_degrees(degrees(edges, keys=["graph"])), edges, 12, ["graph"])
     expected = per_graph(graphs, lambda graph: brute.degrees(brute.cap(graph, 12)[0]).items())
     assert_rows(outcome.kept(), expected)
 
@@ -165,7 +165,7 @@ def test_trimming_does_not_depend_on_the_fringe_size(spark, monkeypatch, fringe_
     monkeypatch.setattr(trimming, "FRINGE_ROWS", fringe_rows)
     edges = random_edges(random.Random(3), 14, 50) + star(45)
     edge_rows = edge_frame(spark, edges)
-    outcome = trimming.trim(save_degrees(degrees_of(edge_rows)), edge_rows, max_nodes=7)
+    outcome = trimming.trim(save_degrees(degrees(edge_rows)), edge_rows, max_nodes=7)
     kept, steps = brute.cap(brute.graph_of(edges), 7)
     assert_rows(outcome.kept(), brute.degrees(kept).items())
     assert_rows(outcome.trace(), [(i, *brute.step_sizes(*s)) for i, s in enumerate(steps, 1)])

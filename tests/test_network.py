@@ -15,7 +15,17 @@ from tagweave.operators.network.paths import betweenness, nearest_group
 from tagweave.operators.network.triangles import truss_edges
 from tagweave.plans import network
 from tests import brute_force as brute
-from tests.support import assert_rows, chain, checks, clique, edge_frame, frame, random_edges, rows_of, star
+from tests.support import (
+    assert_rows,
+    chain,
+    checks,
+    clique,
+    edge_frame,
+    frame,
+    random_edges,
+    rows_of,
+    star,
+)
 
 TANGLE = random_edges(random.Random(5), 40, 260) + star(30) + chain(6) + [("c1", "v9")]
 
@@ -78,6 +88,12 @@ def test_core_numbers_without_broadcasts(spark, as_if_large):
     assert_rows(result, core_rows(brute.graph_of(TANGLE)))
 
 
+def test_core_numbers_where_degrees_are_far_above_them(spark):
+    edges = random_edges(random.Random(2), 300, 9000)
+    result = core_numbers(build_graph(edge_frame(spark, edges)))
+    assert_rows(result, core_rows(brute.graph_of(edges)))
+
+
 @checks(network.truss_edges)
 def test_truss_edges(result, data_dir):
     expected = brute.truss(brute.read_stored_graph(data_dir), 3)

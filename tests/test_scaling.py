@@ -61,8 +61,8 @@ def test_a_hub_is_spread_when_vertices_are_too_many_to_broadcast(spark, as_if_la
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
-    rows = spark.range(900).selectExpr("if(id < 800, nullif(id % 4, 3), id) AS key", "id DIV 9 AS x")
-    table = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (850, "e")], "key int, y string")
+    rows = spark.range(900).selectExpr("if(id < 800, nullif(id % 4, 3), id) AS key", "id DIV 9")
+    table = frame(spark, [(0, 1), (0, 2), (1, 3), (None, 4), (850, 5)], "key int, value int")
     joined = lookup_join(rows, scratch.checkpoint(table), ["key"], how)
     assert "_salt" in final_plan(joined)
     assert_rows(joined, rows.join(table, "key", how))

@@ -71,7 +71,8 @@ def test_rejected_edge_rows_are_quarantined(spark, tmp_path):
 def test_merging_a_graph_again_changes_no_weight(spark, tmp_path):
     graph = MergedGraph(spark, str(tmp_path))
     listed = frame(spark, [("a", "Alpha"), ("alone", None)], "id string, label string")
-    graph.merge("old", frame(spark, [("a", "b", 9), ("a", "c", 9), ("b", "c", 9)], WEIGHTED), listed)
+    stored = frame(spark, [("a", "b", 9), ("a", "c", 9), ("b", "c", 9)], WEIGHTED)
+    graph.merge("old", stored, listed)
     fresh = frame(spark, [("a", "b", 1), ("a", "c", None), ("c", "d", None)], WEIGHTED)
     for batch in ("new", "new", "new-again"):
         graph.merge(batch, fresh)

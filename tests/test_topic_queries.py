@@ -176,10 +176,10 @@ def test_daily_topics(result, data_dir):
 def test_topic_lineage(result, data_dir):
     days = {day: [set(t.graph) for t in found] for day, found in topics_by_day(data_dir).items()}
     expected = [
-        (day, rank, previous_rank, len(tags & previous), len(tags & previous) / len(tags | previous))
+        (day, rank, old_rank, len(tags & previous), len(tags & previous) / len(tags | previous))
         for day, found in days.items()
         for rank, tags in enumerate(found)
-        for previous_rank, previous in enumerate(days.get(day - timedelta(days=1), []))
+        for old_rank, previous in enumerate(days.get(day - timedelta(days=1), []))
         if tags & previous
     ]
     assert_rows(result, expected)
