@@ -10,7 +10,6 @@ from tagweave.operators.cooccurrence import tag_pairs
 from tagweave.operators.graph import ENDS
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.tag_stats import reach_counts
-from tagweave.sources.scratch import checkpoint
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -42,7 +41,7 @@ def tag_bursts(uses: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         "tag", "slot", F.count_if("paused").over(in_order).alias("burst")
     )
     return (
-        lookup_join(slotted, checkpoint(bursts), ["tag", "slot"])
+        lookup_join(slotted, bursts, ["tag", "slot"])
         .groupBy("tag", "burst")
         .agg(
             F.min("created_at").alias("started_at"),

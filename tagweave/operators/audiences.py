@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.usage import tag_usage
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Saved, store
 
 
 def similar_audience_tags(
@@ -23,9 +23,9 @@ def similar_audience_tags(
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     usage = store(tag_usage(posts).select("tag", "user_id")).rows
     sizes = usage.groupBy("tag").agg(F.count("*").alias("size")).where(F.col("size") >= min_users)
-    audiences = store(lookup_join(usage, checkpoint(sizes), ["tag"])).rows
+    audiences = store(lookup_join(usage, sizes, ["tag"])).rows
 
-    candidates = checkpoint(_candidates(_prefixes(audiences, threshold), threshold))
+    candidates = _candidates(_prefixes(audiences, threshold), threshold)
     shared = (
         lookup_join(audiences.selectExpr("tag AS small", "user_id"), candidates, ["small"])
         .join(audiences.selectExpr("tag AS large", "user_id"), ["large", "user_id"], "left_semi")
@@ -47,7 +47,7 @@ def _prefixes(audiences: DataFrame, threshold: float) -> Saved:
     """
     activity = audiences.groupBy("user_id").agg(F.count("*").alias("activity"))
     # A user of one tag only is in no overlap.
-    rated = store(lookup_join(audiences, checkpoint(activity.where("activity > 1")), ["user_id"]))
+    rated = store(lookup_join(audiences, activity.where("activity > 1"), ["user_id"]))
     downwards = Window.partitionBy("tag").orderBy(F.desc("activity"))
     leading = (
         rated.rows.groupBy("tag", "size", "activity")
@@ -56,7 +56,7 @@ def _prefixes(audiences: DataFrame, threshold: float) -> Saved:
         .where(F.col("rest") / F.col("size") >= threshold)
         .select("tag", "activity", "rest")
     )
-    prefixes = lookup_join(rated.rows, checkpoint(leading), ["tag", "activity"])
+    prefixes = lookup_join(rated.rows, leading, ["tag", "activity"])
     return rated.save_part(prefixes.drop("activity"))
 
 

@@ -74,8 +74,10 @@ def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFram
         .selectExpr("subject", "tag AS via", "double(affinity) AS affinity")
         .union(known.rows.select("subject").distinct().selectExpr("*", f"'{ANY_TAG}'", "1D"))
     )
-    heads = top_per_group(model, ["via"], [F.desc("strength"), "tag"], depth + 1)
-    offers = lookup_join(routes, checkpoint(heads), ["via"]).selectExpr(
+    in_use = known.bounding(routes.select("via").distinct())
+    lists = lookup_join(model, in_use, ["via"], "left_semi")
+    heads = top_per_group(lists, ["via"], [F.desc("strength"), "tag"], depth + 1)
+    offers = lookup_join(routes, heads, ["via"]).selectExpr(
         "subject", "tag", f"position > {depth} AS unread", "affinity * strength AS score"
     )
     # A known tag takes part without a score, so that one shuffle both merges and rules out.

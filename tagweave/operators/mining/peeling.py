@@ -19,7 +19,7 @@ from tagweave.functions.density import density, edge_count, peel_factor
 from tagweave.operators.graph import ENDS, degrees, edges_among
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+from tagweave.sources.scratch import Saved, checkpoint, store
 
 # Scanning this many edges again takes less time than saving the few of them that are left.
 RESCAN_EDGES = 200_000
@@ -83,7 +83,7 @@ class Peeling:
     def kept(self) -> Saved:
         """The ``save_degrees`` of the best state, without isolated vertices unless it's last."""
         if self.keys:
-            best = _per_graph(self.states[0], self.best())
+            best = self.states[0].bounding(self.best())
             chosen = lookup_join(self.history(), best, [*self.keys, "step"])
             chosen = chosen.where("degree > 0 OR is_last")
             return save_degrees(chosen.select(*self.keys, "id", "degree"))
@@ -162,11 +162,6 @@ def save_degrees(vertex_degrees: DataFrame) -> Saved:
     )
 
 
-def _per_graph(vertices: Saved, summary: DataFrame) -> Bounded:
-    """Bound a frame with one row per graph, measuring it unless the vertices are small anyway."""
-    return vertices.bounding(summary) if vertices.is_small else checkpoint(summary)
-
-
 def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> DataFrame | None:
     """The vertices above their graph's threshold; None if it's known that none are, or all."""
     if vertices.count == 0:
@@ -174,9 +169,9 @@ def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) ->
     if keys:
         threshold = F.lit(factor) * density(F.count("*"), edge_count())
         thresholds = vertices.rows.groupBy(*keys).agg(threshold.alias("threshold"))
-        compared = lookup_join(vertices.rows, _per_graph(vertices, thresholds), keys)
-        return compared.where("degree > threshold")
+        compared = lookup_join(vertices.rows, vertices.bounding(thresholds), keys)
+        return compared.where("degree > threshold").selectExpr(*keys, "id")
     limit = int(factor * (vertices.measures["m"] / vertices.count))
     if not vertices.measures["lowest"] <= limit < vertices.measures["top"]:
         return None
-    return vertices.rows.where(f"degree > {limit}")
+    return vertices.rows.where(f"degree > {limit}").selectExpr("id")

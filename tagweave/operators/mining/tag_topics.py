@@ -18,7 +18,7 @@ from tagweave.operators.mining.topics import (
 )
 from tagweave.operators.tag_stats import tag_stats
 from tagweave.operators.usage import describe_vertices, usage_edges
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.sources.scratch import store
 
 
 def mine_topics(
@@ -43,7 +43,7 @@ def topics_around_top_tags(
     seeds = F.broadcast(most_used.selectExpr("tag AS src"))
     edges = store(tag_edges(posts)).rows
     neighbours = both_directions(edges).join(seeds, "src").selectExpr("src AS seed", "dst AS id")
-    surroundings = store(group_edges(edges, checkpoint(neighbours), ["seed"]))
+    surroundings = store(group_edges(edges, neighbours, ["seed"]))
     return extract_topic(surroundings, settings, ["seed"]).members().withColumnRenamed("id", "tag")
 
 

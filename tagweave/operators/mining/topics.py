@@ -107,6 +107,10 @@ class Topics:
         """``(*keys, rank, src, dst)`` for the edges inside each topic."""
         return _ranked([found.edges() for found in self.extractions], self.keys)
 
+    def graph_edges(self) -> DataFrame:
+        """``(*keys, src, dst)`` for the whole of each graph that yielded a topic."""
+        return self.extractions[0].graph.rows
+
     def trace(self) -> DataFrame:
         """``(*keys, rank, round, phase, n, m, n_isolated, n_removed)`` for every step.
 
@@ -157,7 +161,7 @@ def dense_subgraphs(
     while len(extractions) < settings.topics:
         taken = Topics(extractions, keys).members()
         size = sum(found.peeled.size for found in extractions)
-        remaining = minable_edges(graph, Bounded(taken, size), keys)
+        remaining = minable_edges(graph, Bounded(taken, size, loose=True), keys)
         if remaining.count == 0:
             break
         extractions.append(extract_topic(remaining, settings, keys))

@@ -19,7 +19,7 @@ from tagweave.operators.graph import (
 )
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.network.components import connected_components
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, bounded, checkpoint, store
 
 
 def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
@@ -42,40 +42,37 @@ def _louvain(edges: Saved, vertices: Saved, sweeps: int, min_gain: float) -> Bou
     assigned = vertices.select("id", "volume", "id AS community")
     modularity, gain = -1.0, 1.0
     while edges.count and gain >= min_gain:
-        placed = vertices.rows.selectExpr("id", "volume", "id AS community")
+        placed = vertices.select("id", "volume", "id AS community")
         for sweep in range(sweeps):
-            placed = checkpoint(_move(edges.rows, placed, vertices, m, sweep)).rows
-        edges, merged = _coarsen(edges.rows, placed, vertices)
-        by_chance = merged.measures["squares"] / (2 * m) ** 2
+            placed = checkpoint(_move(edges.rows, placed, m, sweep))
+        edges, vertices = _coarsen(edges, placed)
+        by_chance = vertices.measures["squares"] / (2 * m) ** 2
         gain = 1 - edges.measures["cut"] / m - by_chance - modularity
         if gain <= 0:
             break
         modularity += gain
-        moves = vertices.bounding(placed).select("id AS community", "community AS target")
+        moves = placed.select("id AS community", "community AS target")
         moved = lookup_join(assigned.rows, moves, ["community"])
         assigned = checkpoint(moved.selectExpr("id", "volume", "target AS community"))
-        vertices = merged
     return assigned
 
 
-def _move(edges: DataFrame, placed: DataFrame, vertices: Saved, m: int, sweep: int) -> DataFrame:
+def _move(edges: DataFrame, placed: Bounded, m: int, sweep: int) -> DataFrame:
     """Let vertices choose among their own and their neighbours' communities, all at once.
 
     Neighbours that both move could just swap places. So the first sweep only allows moves towards
     a greater vertex, and in later ones a changing quarter of the vertices stays put.
     """
-    totals = placed.groupBy("community").agg(F.expr("sum(volume) AS total"))
-    homes = lookup_join(placed, vertices.bounding(totals), ["community"])
-    if not vertices.is_small:
-        homes = checkpoint(homes).rows
-    offered = vertices.bounding(homes).select("id", "community AS target", "total")
+    totals = placed.rows.groupBy("community").agg(F.expr("sum(volume) AS total"))
+    homes = lookup_join(placed.rows, placed.bounding(totals), ["community"])
+    offered = bounded(placed.bounding(homes).select("id", "community AS target", "total"))
     links = (
         to_neighbours(edges, offered)
         .unionByName(offered.rows.selectExpr("*", "0L AS weight"))
         .groupBy("id", "target", "total")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    offers = lookup_join(links, vertices.bounding(placed), ["id"], keyed_like=edge_ends(edges))
+    offers = lookup_join(links, placed, ["id"], keyed_like=edge_ends(edges))
     may_move = (
         f"pmod(xxhash64(id, volume, {sweep}), 4) > 0"
         if sweep
@@ -90,16 +87,16 @@ def _move(edges: DataFrame, placed: DataFrame, vertices: Saved, m: int, sweep: i
     )
 
 
-def _coarsen(edges: DataFrame, placed: DataFrame, vertices: Saved) -> tuple[Saved, Saved]:
+def _coarsen(edges: Saved, placed: Bounded) -> tuple[Saved, Saved]:
     """The weighted edges between communities, and the communities as ``(id, volume)`` vertices."""
-    between = with_end_values(edges, vertices.bounding(placed), "community").selectExpr(
+    between = with_end_values(edges.rows, placed, "community").selectExpr(
         "least(src_community, dst_community) AS src",
         "greatest(src_community, dst_community) AS dst",
         "weight",
     )
-    volumes = placed.groupBy("community").agg(F.sum("volume")).toDF("id", "volume")
+    volumes = placed.rows.groupBy("community").agg(F.sum("volume")).toDF("id", "volume")
     return (
-        checkpoint(sum_weights(between.where("src <> dst")), cut="coalesce(sum(weight), 0)"),
+        edges.save_part(sum_weights(between.where("src <> dst")), cut="coalesce(sum(weight), 0)"),
         checkpoint(volumes, squares="double(sum(CAST(volume AS decimal(18)) * volume))"),
     )
 
@@ -117,7 +114,7 @@ def _split_into_connected(edges: Saved, placed: Bounded) -> Saved:
 def _merge_where_better(edges: Saved, placed: Saved) -> DataFrame:
     """Leave whole each connected component whose modularity is greater undivided."""
     m = edges.count
-    between, volumes = _coarsen(edges.rows, placed.rows, placed)
+    between, volumes = _coarsen(edges, placed)
     members = checkpoint(
         connected_components(Graph(volumes.rows, between.rows))
         .join(volumes.lookup, "id")

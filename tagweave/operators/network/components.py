@@ -60,8 +60,7 @@ def _roots(levels: list[Saved]) -> DataFrame:
     *lower, top = levels
     rooted = top.rows.selectExpr("*", f"struct({len(lower)} AS level, parent) AS root")
     for level in reversed(range(len(lower))):
-        roots, upper = rooted.selectExpr("id AS parent", "root"), levels[level + 1]
-        above = upper.bounding(roots) if upper.is_small else checkpoint(roots)
+        above = levels[level + 1].bounding(rooted).select("id AS parent", "root")
         rooted = lookup_join(levels[level].rows, above, ["parent"], "left").withColumn(
             "root", F.expr(f"coalesce(root, struct({level} AS level, parent))")
         )

@@ -102,4 +102,4 @@ def topic_lineage(daily_members: DataFrame) -> DataFrame:
 
 
 def _topic_uses(members: DataFrame, posts: DataFrame) -> DataFrame:
-    return lookup_join(explode_tags(posts), checkpoint(members.select("rank", "tag")), ["tag"])
+    return lookup_join(explode_tags(posts), members.select("rank", "tag"), ["tag"])

@@ -1,19 +1,24 @@
 """Common table expressions for the DuckDB statements that stand beside the queries."""
 
-# DuckDB lower-cases one character at a time. Unicode also has rules for a final sigma and for the
-# dotted capital I, which Spark follows.
-_LOWER = r"""lower(replace(
-    regexp_replace(text, '([\p{Lu}\p{Ll}]\pM*)Σ(\pM*(?:[^\p{Lu}\p{Ll}\pM]|$))', '\1ς\2', 'g'),
-    'İ', 'i' || chr(775)))"""
-
 _LIST = "coalesce([h.text FOR h IN entities.hashtags IF h.text IS NOT NULL], [])"
 
 
+def lower_sql(column: str) -> str:
+    """An expression for a column in Unicode lower case.
+
+    DuckDB maps one character at a time. Unicode also has rules for a final sigma and for the
+    dotted capital I, which Spark follows.
+    """
+    final_sigma = r"([\p{Lu}\p{Ll}]\pM*)Σ(\pM*(?:[^\p{Lu}\p{Ll}\pM]|$))"
+    with_sigmas = rf"regexp_replace({column}, '{final_sigma}', '\1ς\2', 'g')"
+    return f"lower(replace({with_sigmas}, 'İ', 'i' || chr(775)))"
+
+
 def flat_posts_sql(nested: str) -> str:
     """Over nested posts, define ``flat`` posts, their tag ``uses``, ``pairs`` and ``tag_edges``."""
     return f"""
 flat AS (
-    SELECT *, list_sort(list_distinct([{_LOWER} FOR text IN tags])) AS tag_set
+    SELECT *, list_sort(list_distinct([{lower_sql("text")} FOR text IN tags])) AS tag_set
     FROM (
         SELECT * EXCLUDE (id, "user", entities, text),
                id AS post_id, "user".id AS user_id, {_LIST} AS tags,
@@ -26,7 +31,7 @@ tag_counts AS (
     SELECT tag, count(DISTINCT post_id) AS n_posts, count(DISTINCT user_id) AS n_users
     FROM uses GROUP BY tag),
 list_elements AS (
-    SELECT tags, {_LOWER} AS tag
+    SELECT tags, {lower_sql("text")} AS tag
     FROM (SELECT tags, unnest(tags) AS text FROM (SELECT DISTINCT tags FROM flat))),
 tag_edges AS (
     SELECT a.tag AS src, b.tag AS dst, count(*) AS weight
@@ -41,11 +46,6 @@ def clean_edges_sql(table: str) -> str:
     FROM {table} WHERE src <> dst GROUP BY 1, 2"""
 
 
-def lower_sql(column: str) -> str:
-    """An expression for a column in Unicode lower case."""
-    return _LOWER.replace("text", column)
-
-
 POSTS = flat_posts_sql("posts")
 ARRIVALS = flat_posts_sql("post_arrivals")
 

@@ -95,7 +95,7 @@ def topic_outskirts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags outside each topic that have the most links into it."""
     topics = tag_topics.mine_topics(inputs.posts(spark, data_dir))
     members = topics.members().withColumnRenamed("id", "tag")
-    return topic_usage.topic_outskirts(members, topics.extractions[0].graph.rows)
+    return topic_usage.topic_outskirts(members, topics.graph_edges())
 
 
 def daily_topics(spark: SparkSession, data_dir: str) -> DataFrame:

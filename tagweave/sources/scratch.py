@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,10 +25,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 @dataclass(frozen=True)
 class Bounded:
-    """Rows that are known to take no more than about ``size`` bytes."""
+    """Rows that are known to take no more than about ``size`` bytes.
+
+    The bound is ``loose`` if it was only inherited from a table that may be much larger.
+    """
 
     rows: DataFrame
     size: int
+    loose: bool = field(default=False, kw_only=True)
 
     @property
     def is_small(self) -> bool:
@@ -42,7 +46,7 @@ class Bounded:
 
     def bounding(self, rows: DataFrame) -> "Bounded":
         """Pass the bound on to a frame with no more rows than these, and hardly wider ones."""
-        return Bounded(rows, self.size)
+        return Bounded(rows, self.size, loose=True)
 
     def where(self, condition: str) -> "Bounded":
         """The rows that meet a SQL condition."""
@@ -50,7 +54,7 @@ class Bounded:
 
     def select(self, *expressions: str) -> "Bounded":
         """The rows reduced to some SQL expressions."""
-        return self.bounding(self.rows.selectExpr(*expressions))
+        return Bounded(self.rows.selectExpr(*expressions), self.size, loose=self.loose)
 
     def save_part(self, rows: DataFrame, **measures: str) -> "Saved":
         """Save a frame that is no larger than these rows, in the way that suits that size."""
@@ -82,8 +86,10 @@ def store(rows: DataFrame, **measures: str) -> Saved:
 
 
 def bounded(table: Bounded | DataFrame) -> Bounded:
-    """A table with a bound on its size, which takes a checkpoint if it has none yet."""
-    return table if isinstance(table, Bounded) else checkpoint(table)
+    """A table of which it is known whether it is small. Finding that out takes a checkpoint."""
+    if isinstance(table, DataFrame):
+        return checkpoint(table)
+    return checkpoint(table.rows) if table.loose and not table.is_small else table
 
 
 @contextmanager
@@ -105,7 +111,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def _save(
     rows: DataFrame, measures: Mapping[str, str], write: Callable[[DataFrame, str], DataFrame]
 ) -> Saved:
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    row_size = " + ".join(_size_sql(f"`{f.name}`", f.dataType) for f in rows.schema)
     aggregates = {"_count": "count(1)", "_size": f"coalesce(sum(8L + {row_size}), 0)", **measures}
     observation = Observation()
     observed = rows.observe(

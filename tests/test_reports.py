@@ -1,12 +1,15 @@
-"""Report files, and the command line that writes them."""
+"""Report files, and the command lines."""
 
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tagweave import cli
 from tagweave.jobs.topic_reports import mine_capture, report_watchlists
 from tagweave.operators import reports
+from tagweave.plans import __main__ as query_runner
+from tagweave.plans.posts import top_pairs
 from tagweave.sources.report_files import read_reports
 from tests.support import SMALL_POSTS, assert_rows, frame, post_frame, post_line
 
@@ -83,6 +86,15 @@ def test_usage_errors(run, arguments):
     assert stop.value.code == 2
 
 
+def test_running_a_query_by_name_never_overwrites(spark, table_folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(query_runner, "build_session", lambda: spark)
+    arguments = ["top_pairs", table_folders["awkward"], str(tmp_path / "out")]
+    query_runner.main(arguments)
+    assert_rows(spark.read.parquet(arguments[2]), top_pairs(spark, arguments[1]))
+    with pytest.raises(AnalysisException, match="already exists"):
+        query_runner.main(arguments)
+
+
 def test_the_job_needs_both_paths(spark):
     with pytest.raises(ValueError, match="required"):
         mine_capture(spark, "posts.json", "")

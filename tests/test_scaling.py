@@ -102,6 +102,15 @@ def test_only_tables_measured_to_be_small_are_broadcast(spark, configure, monkey
         assert ("Broadcast" in final_plan(spark.range(9).join(saved.lookup, "id"))) == is_small
 
 
+def test_a_small_part_of_a_large_table_is_measured_and_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 10_000)
+    large = scratch.checkpoint(spark.range(5000))
+    for condition, is_small in [("id < 5", True), ("id > 5", False)]:
+        plan = final_plan(lookup_join(spark.range(9), large.where(condition), ["id"]))
+        assert ("Broadcast" in plan) == is_small
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_a_large_group_is_cut_before_it_is_ranked(spark, limit):
     rows = spark.range(9000).selectExpr("if(id < 2, id, 2) AS key", "id")
