@@ -33,8 +33,8 @@ SCHEMAS = {
 
 # Empty and padded text, two encodings of one accent, special lower-casing, pairs that run together
 # alike, digits, separators, and characters that sort differently in UTF-16.
-ODD_TAGS = ["", " ", "a", "A", "a ", "ab", "bc", "c", "é", "é", "ΟΔΟΣ", "οδος", "İz"]
-ODD_TAGS += ["7", "1:2", "u7", 'q"\\', "～", "\U00020000"]
+ODD_TAGS = ["", " ", "a", "A", "a ", "ab", "bc", "c", "é", "e\u0301", "ΟΔΟΣ", "οδος", "İz"]
+ODD_TAGS += ["7", "1:2", "u7", 'q"\\', "\uff5e", "\U00020000"]
 DATASETS = ["007", "week 1 [50%]+.jsonl", "_a=b.json", "12:00 é"]
 START = datetime(2024, 3, 1, 22, tzinfo=UTC)
 

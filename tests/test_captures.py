@@ -28,7 +28,7 @@ KINDS = {
         '{"other":NaN}',
         '{"other":"\\q"}',
         '{"other":"raw\ttab"}',
-        " ",
+        "\N{NO-BREAK SPACE}",
     ],
     "mistyped": [
         '{"id":"1"}',
@@ -69,7 +69,7 @@ def test_each_line_gets_its_kind(spark):
 
 
 def test_tags_are_decoded_and_otherwise_kept(spark):
-    line = r'{"entities":{"hashtags":[{"text":"É "},null,{"text":"𠀀"},'
+    line = r'{"entities":{"hashtags":[{"text":"\u00c9 "},null,{"text":"\ud840\udc00"},'
     line += r'{"text":"null"},{"text":"É "}]},"id":1,"id":1152921504606846977}'
     posts = captures.valid_posts(captures.parse_lines(lines_of(spark, d=[line])))
     assert_rows(posts, [("d", 2**60 + 1, None, ["É ", "\U00020000", "null", "É "])])
