@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tagweave.sources.scratch import Bounded, bounded, checkpoint
 
@@ -31,7 +32,7 @@ def lookup_join(
     pieces = None if table.is_small else _pieces(rows if keyed_like is None else keyed_like, on)
     if pieces is None:
         return rows.join(table.lookup, on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(_scatter(rows), pieces))
     copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
@@ -62,6 +63,12 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
     return saved.rows.alias("batch").join(known, same_keys, "left_anti")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that is the same when a task is retried, but parts the equal rows of different tasks."""
+    simple = [rows[f.name] for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *simple)
+
+
 def _pieces(rows: DataFrame, on: list[str]) -> Column | None:
     """An expression for the number of pieces of a key's bucket; None if no bucket is crowded."""
     # Equal values of different types hash differently, so both sides hash the types of this one.

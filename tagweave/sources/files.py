@@ -19,6 +19,21 @@ def source_file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
 
 
+class OwnedFolder:
+    """A new, uniquely named folder, which lasts until it is removed or the application ends."""
+
+    def __init__(self, files: "Files", parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        files.make_folder(self.path)
+        self._system, self._location = files._locate(self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 class Files:
     """File operations through Hadoop's client, so paths mean the same as they do to Spark."""
 
@@ -72,13 +87,9 @@ class Files:
             system, location = self._locate(folder)
             system.delete(location, True)
 
-    def folder_until_exit(self, parent: str) -> str:
-        """A new, uniquely named folder inside ``parent`` that lasts as long as the application."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        system, location = self._locate(folder)
-        system.deleteOnExit(location)
-        return folder
+    def owned_folder(self, parent: str) -> OwnedFolder:
+        """A new folder inside ``parent`` that lasts no longer than the application."""
+        return OwnedFolder(self, parent)
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._hadoop.Path(path)

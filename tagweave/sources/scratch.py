@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagweave.session import shared_folder
-from tagweave.sources.files import Files
+from tagweave.sources.files import Files, OwnedFolder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -67,6 +67,12 @@ class Saved(Bounded):
 
     count: int
     measures: Mapping[str, Any]
+    folder: OwnedFolder | None = None
+
+    def release(self) -> None:
+        """Give back the table's disk space. Nothing may read its rows afterwards."""
+        if self.folder:
+            self.folder.remove()
 
 
 def checkpoint(rows: DataFrame, **measures: str) -> Saved:
@@ -80,7 +86,7 @@ def checkpoint(rows: DataFrame, **measures: str) -> Saved:
 def store(rows: DataFrame, **measures: str) -> Saved:
     """Like ``checkpoint``, but as Parquet, which suits large tables that are scanned often.
 
-    The table lasts until the application ends, or the enclosing ``scratch_scope`` does.
+    The table lasts until it is released, or the application or enclosing ``scratch_scope`` ends.
     """
     return _save(rows, measures, _write_parquet)
 
@@ -109,7 +115,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _save(
-    rows: DataFrame, measures: Mapping[str, str], write: Callable[[DataFrame, str], DataFrame]
+    rows: DataFrame,
+    measures: Mapping[str, str],
+    write: Callable[[DataFrame, str], tuple[DataFrame, OwnedFolder | None]],
 ) -> Saved:
     row_size = " + ".join(_size_sql(f"`{f.name}`", f.dataType) for f in rows.schema)
     aggregates = {"_count": "count(1)", "_size": f"coalesce(sum(8L + {row_size}), 0)", **measures}
@@ -117,27 +125,24 @@ def _save(
     observed = rows.observe(
         observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     )
-    saved = write(observed, shared_folder(rows.sparkSession))
+    saved, folder = write(observed, shared_folder(rows.sparkSession))
     values = dict(observation.get)
-    return Saved(saved, values.pop("_size"), values.pop("_count"), values)
+    return Saved(saved, values.pop("_size"), values.pop("_count"), values, folder)
 
 
-def _write_checkpoint(rows: DataFrame, folder: str) -> DataFrame:
+def _write_checkpoint(rows: DataFrame, shared: str) -> tuple[DataFrame, OwnedFolder | None]:
     # A checkpoint inherits the size estimate of its plan, and each join multiplies estimates. In a
     # loop the number grows until planning stalls, so restart it from a real table now and then.
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > 1e200:
-        return _write_parquet(rows, folder)
-    return rows.checkpoint()
+        return _write_parquet(rows, shared)
+    return rows.checkpoint(), None
 
 
-def _write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def _write_parquet(rows: DataFrame, shared: str) -> tuple[DataFrame, OwnedFolder]:
     spark = rows.sparkSession
-    if scope := _scope_folder.get():
-        path = f"{scope}/{uuid.uuid4().hex}"
-    else:
-        path = Files(spark).folder_until_exit(f"{folder}/tagweave/scratch")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Files(spark).owned_folder(_scope_folder.get() or f"{shared}/tagweave/scratch")
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
 def _size_sql(value: str, data_type: T.DataType) -> str:
@@ -146,8 +151,18 @@ def _size_sql(value: str, data_type: T.DataType) -> str:
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, T.StructType):
         return " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
-    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
-        return f"16 + 8 * greatest(size({value}), 0)"
+    if isinstance(data_type, T.ArrayType) and (each := _fixed_size(data_type.elementType)):
+        return f"16 + {each}L * greatest(size({value}), 0)"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
         return f"16 + 4L * coalesce(octet_length(CAST({value} AS STRING)), 0)"
     return "8"
+
+
+def _fixed_size(data_type: T.DataType) -> int | None:
+    """The bytes that a number or a struct of numbers takes in an array; None for other types."""
+    if isinstance(data_type, T.NumericType):
+        return 8
+    if isinstance(data_type, T.StructType):
+        sizes = [_fixed_size(f.dataType) for f in data_type]
+        return 16 + sum(sizes) if all(sizes) else None
+    return None
