@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import ROWS_PER_KEY, lookup_join
 from tagweave.sources.scratch import Bounded, bounded
 
 ENDS = ["src", "dst"]
@@ -128,5 +128,9 @@ def _join_ends(
     joined, vertices = edges, bounded(vertices)
     for end in ENDS:
         table = vertices.select(*keys, f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
-        joined = lookup_join(joined, table, [*keys, end], how, keyed_like=edges)
+        loads = edges
+        # Known degrees name the hubs, which spares a scan of the edges.
+        if not vertices.is_small and "degree" in vertices.rows.columns:
+            loads = vertices.rows.selectExpr(*keys, f"id AS {end}", f"degree AS {ROWS_PER_KEY}")
+        joined = lookup_join(joined, table, [*keys, end], how, keyed_like=loads)
     return joined

@@ -1,17 +1,22 @@
 """Joins that stay balanced when one key, such as a hub tag, holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tagweave.sources.scratch import Bounded, bounded, checkpoint
+from tagweave.sources.scratch import Bounded, Saved, bounded, checkpoint
 
 # Keys are hashed into this many buckets to find out where the rows crowd.
 _BUCKETS = 4096
 # A crowded bucket is split into pieces of a few average buckets, but of no fewer rows than this.
 MIN_PIECE_ROWS = 5_000
+# A Bloom filter has at most this many words of 64 bits, which is within the size of a broadcast.
+_FILTER_WORDS = 1 << 20
+
+ROWS_PER_KEY = "_rows_per_key"
 
 
 def lookup_join(
@@ -26,17 +31,47 @@ def lookup_join(
     A table that is measured to be small is broadcast. Otherwise one pass counts the rows by key
     bucket. The rows of a crowded bucket are then salted, and only that bucket's part of the table
     is copied for each salt. The pass reads ``keyed_like`` instead, if that is a cheaper frame with
-    about the same keys.
+    about the same keys, or with their numbers of rows in a column ``ROWS_PER_KEY``.
     """
     on, table = list(on), bounded(table)
-    pieces = None if table.is_small else _pieces(rows if keyed_like is None else keyed_like, on)
-    if pieces is None:
+    if table.is_small:
         return rows.join(table.lookup, on, how)
+    return salted_join(rows, table.rows, on, how, keyed_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` for a table that grows with the rows, and so is always shuffled."""
+    on = list(on)
+    pieces = _pieces(rows if keyed_like is None else keyed_like, on)
+    if pieces is None:
+        return rows.join(table, on, how)
     salted = rows.withColumn("_salt", F.pmod(_scatter(rows), pieces))
-    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def likely_in(rows: DataFrame, table: Saved, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in a ``table`` of any size, and few others, without a shuffle.
+
+    Only a Bloom filter of bounded size is broadcast. It lets through under 1% of the other rows for
+    up to four million keys, and more beyond that. Key types must match, and nulls are equal.
+    """
+    key = F.xxhash64(*on)
+    word = F.pmod(key, F.lit(min(table.count // 4 + 1, _FILTER_WORDS)))
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    bloom = table.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def attach(rows: DataFrame, summary: Bounded | DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each row the columns of its group's one row in ``summary``.
 
@@ -52,14 +87,11 @@ def attach(rows: DataFrame, summary: Bounded | DataFrame, keys: Sequence[str] =
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose keys are not in a much larger ``history``; nulls are equal.
 
-    A batch that is small enough to broadcast filters the history where it lies, which spares the
-    history a shuffle.
+    The history is filtered where it lies, so only about as much of it is shuffled as the batch has.
     """
     saved = checkpoint(batch)
     same_keys = F.expr(" AND ".join(f"batch.`{key}` <=> history.`{key}`" for key in keys))
-    known = history.select(*keys).alias("history")
-    if saved.is_small:
-        known = known.join(saved.lookup.alias("batch"), same_keys, "left_semi")
+    known = likely_in(history.select(*keys), saved, keys).alias("history")
     return saved.rows.alias("batch").join(known, same_keys, "left_anti")
 
 
@@ -74,7 +106,8 @@ def _pieces(rows: DataFrame, on: list[str]) -> Column | None:
     # Equal values of different types hash differently, so both sides hash the types of this one.
     keys = [F.col(name).cast(rows.schema[name].dataType) for name in on]
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
-    counts = dict(rows.groupBy(bucket).count().collect())
+    load = F.col(ROWS_PER_KEY) if ROWS_PER_KEY in rows.columns else F.lit(1)
+    counts = dict(rows.groupBy(bucket).agg(F.sum(load).cast("long")).collect())
     piece_rows = max(4 * sum(counts.values()) // _BUCKETS, MIN_PIECE_ROWS)
     pieces = [1 + counts.get(number, 0) // piece_rows for number in range(_BUCKETS)]
     if max(pieces) == 1:
