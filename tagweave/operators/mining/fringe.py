@@ -1,66 +1,61 @@
-"""The part of trimming that runs inside a task, on one fringe of bounded size.
-
-A fringe's vertices are numbered from 0 by ``position``. Its links are rows ``(position, word,
-bits)``, in which bit ``i`` says that the vertex is joined to number ``WORD_BITS * word + i``.
-"""
+"""The part of trimming that runs inside a task: guessing the next steps from one small fringe."""
 
 import sys
 from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WORD_BITS = 64
 
+def step_guesser(keys: list[str], max_nodes: int, min_nodes: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a fringe to the exits that it has if no other vertex interferes.
 
-def fringe_stepper(
-    keys: list[str], max_nodes: int, min_nodes: int
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function from the vertices and links of one fringe to the exits that they decide."""
+    The fringe comes as one table, whose rows are its vertices and the edges among them.
+    """
 
-    def step_fringe(vertices: pa.Table, links: pa.Table) -> pa.Table:
-        vertices = vertices.sort_by("position")
+    def guess_steps(fringe: pa.Table) -> pa.Table:
+        is_vertex = fringe["id"].is_valid()
+        vertices = fringe.filter(is_vertex)
+        neighbours = _neighbours(vertices["id"], fringe.filter(pc.invert(is_vertex)))
         (graph,) = vertices.slice(0, 1).to_pylist()
-        neighbours = _neighbour_finder(links, len(vertices))
-        degree = vertices["degree"].to_numpy().copy()
-        step = vertices["step"].to_numpy().copy()
-        alive = np.ones(len(vertices), dtype=bool)
-
-        while n_alive := np.count_nonzero(alive):
-            lowest = degree[alive].min()
-            leaving = np.flatnonzero(alive & (degree == lowest))
-            n = n_alive + graph["n_outside"]
+        n, step, degree = graph["n"], graph["step"], vertices["degree"].to_pylist()
+        queue = [(own, vertex) for vertex, own in enumerate(degree)]
+        heapify(queue)
+        exit_step, kept = np.zeros(len(degree), np.int32), np.zeros(len(degree), bool)
+
+        while queue:
+            lowest, leaving = queue[0][0], []
+            while queue and queue[0][0] == lowest:
+                _, vertex = heappop(queue)
+                if degree[vertex] == lowest:
+                    leaving.append(vertex)
             if n <= max_nodes or n - len(leaving) < min_nodes:
+                kept = exit_step == 0
+                exit_step[kept] = step
                 break
-            # Each removal may have cost an outside vertex an edge, and brought it to the minimum.
-            if graph["n_outside"] and graph["lowest_outside"] - (len(alive) - n_alive) <= lowest:
-                break
-            alive[leaving] = False
-            step += alive
-            for others in map(neighbours, leaving):
-                degree[others] -= alive[others]
+            exit_step[leaving] = step
+            for others in (neighbours[vertex] for vertex in leaving):
+                for other in others[exit_step[others] == 0].tolist():
+                    degree[other] -= 1
+                    heappush(queue, (degree[other], other))
+            n, step = n - len(leaving), step + bool(leaving)
 
         named = vertices.select([*keys, "id"])
-        exits = pa.table([*named, step, degree, alive], [*keys, "id", "step", "degree", "kept"])
-        return exits.filter(~alive) if graph["n_outside"] else exits
-
-    return step_fringe
-
+        exits = pa.table([*named, exit_step, degree, kept], [*keys, "id", "step", "degree", "kept"])
+        return exits.filter(exit_step > 0)
 
-def _neighbour_finder(links: pa.Table, n_vertices: int) -> Callable[[int], np.ndarray]:
-    """A function from a vertex's position to those of its neighbours."""
-    links = links.sort_by("position")
-    starts = np.searchsorted(links["position"].to_numpy(), np.arange(n_vertices + 1))
-    words, bits = links["word"].to_numpy(), links["bits"].to_numpy().astype("<i8")
+    return guess_steps
 
-    def neighbours(position: int) -> np.ndarray:
-        own = slice(starts[position], starts[position + 1])
-        flags = np.unpackbits(bits[own].view(np.uint8), bitorder="little")
-        row, bit = np.divmod(np.flatnonzero(flags), WORD_BITS)
-        return words[own][row] * WORD_BITS + bit
 
-    return neighbours
+def _neighbours(ids: pa.ChunkedArray, edges: pa.Table) -> list[np.ndarray]:
+    """For each of the ids, the places of its neighbours among them."""
+    src, dst = (pc.index_in(edges[end], ids).to_numpy() for end in ("src", "dst"))
+    ours, theirs = np.concatenate([src, dst]), np.concatenate([dst, src])
+    ends = np.cumsum(np.bincount(ours, minlength=len(ids)))
+    return np.split(theirs[np.argsort(ours)], ends[:-1])

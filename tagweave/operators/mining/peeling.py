@@ -19,12 +19,40 @@ from tagweave.functions.density import density, edge_count, peel_factor
 from tagweave.operators.graph import ENDS, degrees, edges_among
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 # Scanning this many edges again takes less time than saving the few of them that are left.
 RESCAN_EDGES = 200_000
 
 
+class ShrinkingEdges:
+    """The edges that a loop scans, which are saved again as their vertices dwindle.
+
+    ``saved`` may still have edges of removed vertices. A copy is released when the next one has
+    been written, and the last one at the end of the ``with`` block.
+    """
+
+    def __init__(self, edges: Saved, keys: Sequence[str] = ()):
+        self.saved = self._given = edges
+        self._keys = keys
+
+    def __enter__(self) -> "ShrinkingEdges":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._replace(self._given)
+
+    def shrink_to(self, vertices: Bounded, m: int = 0) -> None:
+        """Keep only the edges among ``vertices``, if they, known to be ``m``, are worth saving."""
+        if self.saved.count > max(RESCAN_EDGES, 2 * m):
+            self._replace(self.saved.save_part(edges_among(self.saved.rows, vertices, self._keys)))
+
+    def _replace(self, edges: Saved) -> None:
+        if self.saved is not self._given:
+            self.saved.release()
+        self.saved = edges
+
+
 @dataclass(frozen=True)
 class Peeling:
     """The states that graphs went through, each as ``save_degrees``."""
@@ -123,32 +151,33 @@ def peel(
     edges: Saved, factor: float | Column, keys: Sequence[str] = (), weighted: bool = False
 ) -> Peeling:
     """Peel each graph to the end. With keys, ``factor`` may be an expression over them."""
-    return Peeling([state for state, _ in peeling_states(edges, factor, keys, weighted)], keys)
+    return Peeling(list(peeling_states(edges, factor, keys, weighted)), keys)
 
 
 def peeling_states(
     edges: Saved, factor: float | Column, keys: Sequence[str] = (), weighted: bool = False
-) -> Iterator[tuple[Saved, DataFrame]]:
-    """Yield the ``save_degrees`` and the edges of each state, starting with the whole graph.
+) -> Iterator[Saved]:
+    """Yield the ``save_degrees`` of each state, starting with the whole graph.
 
     Only vertices whose degree exceeds ``factor`` times the density go on to the next state. It
     ends when none would, or all.
     """
-    alive = edges.rows
-    vertices = save_degrees(degrees(alive, None, keys, weighted))
-    while True:
-        yield vertices, alive
-        survivors = _survivors(vertices, factor, keys)
-        if survivors is None:
-            return
-        alive = edges_among(edges.rows, vertices.bounding(survivors), keys)
-        if edges.count > RESCAN_EDGES:
-            edges = edges.save_part(alive)
-            alive = edges.rows
-        following = save_degrees(degrees(alive, survivors, keys, weighted))
-        if following.count in (0, vertices.count):
-            return
-        vertices = following
+    vertices = save_degrees(degrees(edges.rows, None, keys, weighted))
+    with ShrinkingEdges(edges, keys) as remaining:
+        while True:
+            yield vertices
+            survivors = _survivors(vertices, factor, keys)
+            if survivors is None:
+                return
+            before, staying = remaining.saved, vertices.bounding(survivors)
+            remaining.shrink_to(staying)
+            alive = remaining.saved.rows
+            if remaining.saved is before:
+                alive = edges_among(alive, staying, keys)
+            following = save_degrees(degrees(alive, survivors, keys, weighted))
+            if following.count in (0, vertices.count):
+                return
+            vertices = following
 
 
 def save_degrees(vertex_degrees: DataFrame) -> Saved:
@@ -170,8 +199,8 @@ def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) ->
         threshold = F.lit(factor) * density(F.count("*"), edge_count())
         thresholds = vertices.rows.groupBy(*keys).agg(threshold.alias("threshold"))
         compared = lookup_join(vertices.rows, vertices.bounding(thresholds), keys)
-        return compared.where("degree > threshold").selectExpr(*keys, "id")
+        return compared.where("degree > threshold").drop("threshold")
     limit = int(factor * (vertices.measures["m"] / vertices.count))
     if not vertices.measures["lowest"] <= limit < vertices.measures["top"]:
         return None
-    return vertices.rows.where(f"degree > {limit}").selectExpr("id")
+    return vertices.rows.where(f"degree > {limit}")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tagweave.operators.graph import ENDS, degrees, edges_among, with_end_values
 from tagweave.operators.joins import attach
 from tagweave.operators.mining.peeling import peeling_states
-from tagweave.operators.mining.trimming import fits_in_fringe, trim
+from tagweave.operators.mining.trimming import Trimming
 from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 # Pruning stops paying once a step keeps more than this share of the vertices.
-_SLOW_PRUNING = 0.7
+_SLOW_PRUNING = 0.95
 
 
 def densest_by_min_degree(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,12 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     Of equally dense states, the later one wins. Its density is at least half the optimum.
     """
     vertices, core_edges = _prune(edges)
-    trimming = trim(vertices, core_edges, max_nodes=1)
+    # A state with no more vertices than the average degree is sparser than the first one.
+    average_degree = 2 * vertices.measures["m"] // max(vertices.count, 1)
+    trimming = Trimming(vertices, core_edges, max_nodes=max(average_degree, 1))
     best = trimming.trace().agg(F.expr("max_by(step, struct(m / n, step)) AS best_step"))
     kept = checkpoint(attach(trimming.exits.rows, best).where("step >= best_step").select("id"))
-    return degrees(edges_among(core_edges, kept))
+    return degrees(edges_among(core_edges.rows, kept))
 
 
 def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
@@ -39,10 +41,10 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
     """
     if not 0 < ratio < 1:
         raise ValueError(f"ratio must lie between 0 and 1, not {ratio}")
-    vertices, core_edges = _prune(edges)
+    vertices, core = _prune(edges)
     if vertices.count == 0:
         return vertices.rows
-    core_edges = store(core_edges).rows
+    core_edges = core.rows
     loads = _save_loads(vertices.rows.selectExpr("id", "0D AS appetite", "degree / 2 AS load"))
     while True:
         # Loads are banded finely enough that banding costs a small part of the allowed gap.
@@ -53,14 +55,16 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
         loads = _rebalance(core_edges, _rebalance(core_edges, loads))
 
 
-def _prune(edges: DataFrame) -> tuple[Saved, DataFrame]:
+def _prune(edges: DataFrame) -> tuple[Saved, Saved]:
     """The degrees and edges of a subgraph that holds everything dense."""
-    previous = None
-    for vertices, alive in peeling_states(store(edges.select(*ENDS)), factor=1.0):
-        if previous and vertices.count > _SLOW_PRUNING * previous and fits_in_fringe(vertices):
+    whole, previous = store(edges.select(*ENDS)), None
+    for vertices in peeling_states(whole, factor=1.0):
+        if previous and vertices.count > _SLOW_PRUNING * previous:
             break
         previous = vertices.count
-    return vertices, alive
+    core = whole.save_part(edges_among(whole.rows, vertices))
+    whole.release()
+    return vertices, core
 
 
 def _save_loads(loads: DataFrame) -> Saved:

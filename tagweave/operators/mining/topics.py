@@ -15,7 +15,7 @@ from tagweave.functions.density import edge_count, peel_factor
 from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
 from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.mining.peeling import Peeling, peel
-from tagweave.operators.mining.trimming import Trimming, trim
+from tagweave.operators.mining.trimming import Trimming
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
@@ -205,7 +205,7 @@ def extract_topic(
     peeled = peeling.kept()
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
-        trimming = trim(peeled, graph.rows, settings.max_nodes, keys)
+        trimming = Trimming(peeled, graph, settings.max_nodes, keys)
     return Extraction(graph, peeling, peeled, trimming)
 
 

@@ -13,6 +13,11 @@ from tests import made_up_tables
 from tests.support import THREADS
 
 
+class TableFolders(dict):
+    def __missing__(self, name):
+        pytest.skip(f"set TEST_DATA_DIR to run this test on the {name} tables")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -36,11 +41,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def table_folders(tmp_path_factory):
     """Realistic tables; small ones full of nulls, repeats and unusual text; and empty ones."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": made_up_tables.write(made_up_tables.awkward(), tmp_path_factory.mktemp("odd")),
-        "empty": made_up_tables.write({}, tmp_path_factory.mktemp("empty")),
-    }
+    folders = TableFolders(
+        awkward=made_up_tables.write(made_up_tables.awkward(), tmp_path_factory.mktemp("odd")),
+        empty=made_up_tables.write({}, tmp_path_factory.mktemp("empty")),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return folders
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +59,7 @@ def query_runs(request, spark, table_folders):
     wanted = [
         (item.callspec.params["query"], item.callspec.params["tables"])
         for item in request.session.items
-        if "result" in item.fixturenames
+        if "result" in item.fixturenames and item.callspec.params["tables"] in table_folders
     ]
 
     def run(query, tables):
@@ -63,7 +70,7 @@ def query_runs(request, spark, table_folders):
 
 
 @pytest.fixture
-def result(query_runs, query, tables):
+def result(data_dir, query_runs, query, tables):
     """What the test's ``query`` returned for its ``tables``, as an Arrow table."""
     return query_runs[query, tables].result()
 
@@ -98,4 +105,4 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 3)
     monkeypatch.setattr(related, "WIDE_POST_TAGS", 4)
     monkeypatch.setattr(peeling, "RESCAN_EDGES", 0)
-    monkeypatch.setattr(trimming, "FRINGE_ROWS", 60)
+    monkeypatch.setattr(trimming, "FRINGE_VERTICES", 20)
