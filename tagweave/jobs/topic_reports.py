@@ -1,14 +1,14 @@
 """From capture files to one JSON report for each topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.operators.mining.tag_topics import mine_topics
 from tagweave.operators.mining.topics import DEFAULT_SETTINGS, MiningSettings
 from tagweave.operators.posts import tagged_posts
-from tagweave.operators.reports import subgraph_reports
+from tagweave.operators.reports import report_entries, subgraph_reports
 from tagweave.operators.tag_stats import member_tag_stats
-from tagweave.operators.watchlists import watchlist_reports
+from tagweave.operators.watchlists import watchlist_report_entries
 from tagweave.sources import captures
 from tagweave.sources.files import Files, base_name
 from tagweave.sources.report_files import (
@@ -39,7 +39,7 @@ def report_topics(
     """Like ``mine_capture``, for posts that are parsed already."""
     make_report_folder(Files(posts.sparkSession), output, dataset)
     path = ranked_report_path(F.lit(dataset), F.col("rank"))
-    return _publish(_topic_reports(posts, settings, []).withColumn("path", path), output)
+    return _publish(_topic_entries(posts, settings, []), ["rank"], path, output)
 
 
 def mine_each_capture(
@@ -52,7 +52,7 @@ def mine_each_capture(
     parsed = captures.parse_lines(captures.read_captures(spark, folder))
     posts = store(tagged_posts(captures.valid_posts(parsed))).rows
     path = ranked_report_path(F.col("dataset"), F.col("rank"))
-    return _publish(_topic_reports(posts, settings, ["dataset"]).withColumn("path", path), output)
+    return _publish(_topic_entries(posts, settings, ["dataset"]), ["dataset", "rank"], path, output)
 
 
 def report_watchlists(
@@ -60,17 +60,18 @@ def report_watchlists(
 ) -> DataFrame:
     """Write ``OUTPUT/NAME/NAME.LIST_ID.subgr.json`` for each watchlist in use, and return them."""
     path = report_path(F.lit(name), F.col("list_id"))
-    return _publish(watchlist_reports(members, posts).withColumn("path", path), output)
+    return _publish(watchlist_report_entries(members, posts), ["list_id"], path, output)
 
 
-def _topic_reports(posts: DataFrame, settings: MiningSettings, keys: list[str]) -> DataFrame:
+def _topic_entries(posts: DataFrame, settings: MiningSettings, keys: list[str]) -> DataFrame:
     topics = mine_topics(posts, settings, keys)
     members = topics.members().selectExpr(*keys, "rank", "id AS tag")
     stats = member_tag_stats(members, posts, keys)
-    return subgraph_reports(stats, topics.edges(), [*keys, "rank"])
+    return report_entries(stats, topics.edges(), [*keys, "rank"])
 
 
-def _publish(reports: DataFrame, output: str) -> DataFrame:
-    saved = checkpoint(reports).rows
-    write_reports(saved, output)
-    return saved
+def _publish(entries: DataFrame, keys: list[str], path: Column, output: str) -> DataFrame:
+    """Write the reports, and return them as nested rows, which are built only if they are read."""
+    saved = checkpoint(entries).rows
+    write_reports(saved.withColumn("path", path), output)
+    return subgraph_reports(saved, keys).withColumn("path", path)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.tags import tag_counts
-from tagweave.operators.graph import ENDS, both_directions
+from tagweave.operators.graph import ENDS, Vertices, both_directions
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_rows
 from tagweave.operators.tag_stats import reach_counts
@@ -37,11 +38,34 @@ def weighted_tag_edges(posts: DataFrame) -> DataFrame:
     Each distinct list as typed adds ``i * j`` to a pair whose tags it holds ``i`` and ``j`` times.
     So a list copied by many posts counts once, while another order or case counts again.
     """
-    lists = posts.where(F.size("tags") > 1).select("tags")
-    pairs = _expand(lists, tag_counts(F.col("tags")), ()).selectExpr(
-        "src.tag AS src", "dst.tag AS dst", "src.times * dst.times AS weight"
-    )
-    return sum_weights(pairs)
+    return _weigh(posts.where(F.size("tags") > 1).select("tags"))
+
+
+def member_lists(posts: DataFrame, members: Vertices, carried: Sequence[str] = ()) -> DataFrame:
+    """``(*carried, typed, tags)``: each distinct list as typed, and the members among its tags.
+
+    All other tags, and the lists without a member, are dropped before anything is shuffled.
+    """
+    lists = posts.where(F.size("tags") > 1)
+    uses = lists.selectExpr(*carried, "tags AS typed", "posexplode(tags) AS (place, id)")
+    wanted = lookup_join(uses.withColumn("id", F.lower("id")), members, ["id"], "left_semi")
+    tags = F.collect_set(F.struct("place", "id"))["id"].alias("tags")
+    return wanted.groupBy(*carried, "typed").agg(tags).where(F.size("tags") > 1)
+
+
+def weighted_member_edges(posts: DataFrame, members: Vertices) -> DataFrame:
+    """Those of the ``weighted_tag_edges`` that join two members. No other pair is generated."""
+    return _weigh(member_lists(posts, members))
+
+
+def pairs_of_every_row(posts: DataFrame) -> DataFrame:
+    """``(src, dst)`` for each row, copies included. Only long lists are shuffled."""
+    sets = with_tag_sets(posts.where(F.size("tags") > 1).select("tags"))
+    is_long = F.size("tags") > _BLOCK
+    long = sets.where(is_long).withColumn("start", F.explode(_block_starts()))
+    scattered = long.repartition(F.xxhash64("tags", "start", F.spark_partition_id()))
+    blocks = sets.where(~is_long).withColumn("start", F.lit(1)).union(scattered)
+    return _pairs_of_blocks(blocks, F.col("tags"), ())
 
 
 def sum_weights(edges: DataFrame) -> DataFrame:
@@ -60,14 +84,28 @@ def top_pairs(edges: DataFrame, limit: int = 30) -> DataFrame:
     return top_rows(both_directions(edges), [F.desc("weight"), *ENDS], limit)
 
 
+def _weigh(lists: DataFrame) -> DataFrame:
+    pairs = _expand(lists, tag_counts(F.col("tags")), ()).selectExpr(
+        "src.tag AS src", "dst.tag AS dst", "src.times * dst.times AS weight"
+    )
+    return sum_weights(pairs)
+
+
 def _expand(lists: DataFrame, items: Column, carried: Sequence[str]) -> DataFrame:
     """Pair each of a distinct row's sorted ``items``, as ``src``, with every later one, as ``dst``.
 
     The shuffle that merges copies of a row also scatters the blocks of a long one.
     """
+    blocks = lists.withColumn("start", F.explode(_block_starts())).distinct()
+    return _pairs_of_blocks(blocks, items, carried)
+
+
+def _block_starts() -> Column:
     last = F.when(F.size("tags") > _BLOCK, F.size(F.array_distinct("tags"))).otherwise(1)
-    starts = F.sequence(F.lit(1), last, F.lit(_BLOCK))
-    blocks = lists.withColumn("start", F.explode(starts)).distinct()
+    return F.sequence(F.lit(1), last, F.lit(_BLOCK))
+
+
+def _pairs_of_blocks(blocks: DataFrame, items: Column, carried: Sequence[str]) -> DataFrame:
     firsts = blocks.select(*carried, "start", items.alias("items")).select(
         "*", F.posexplode(F.slice("items", "start", _BLOCK)).alias("offset", "src")
     )

@@ -2,18 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import density
-from tagweave.sources.scratch import checkpoint
-
-# A report is one row and one JSON document, so it has to fit in the memory of whoever reads it.
-MAX_REPORT_ENTRIES = 5_000_000
-
-
-class ReportTooLarge(ValueError):
-    """A group has more nodes and edges than one report can hold."""
 
 
 def subgraph_totals(member_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,29 +17,32 @@ def subgraph_totals(member_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return member_stats.groupBy(*keys).agg(*_totals())
 
 
-def subgraph_reports(member_stats: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, density, nb_unique_users, nb_unique_tweets, nodes, edges)`` for each group.
-
-    The totals are those of ``subgraph_totals``, and both arrays are sorted. Sizes are checked
-    before any group is gathered, and a group that is too large raises ``ReportTooLarge``.
-    """
+def report_entries(member_stats: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reports as flat rows: ``(*keys, tag, n_posts, n_users, link)`` for every node and edge."""
     nodes = member_stats.select(*keys, "tag", "n_posts", "n_users")
     links = edges.selectExpr(
         *keys, "struct(concat(src, dst) AS edge, src AS source, dst AS destination) AS link"
     )
-    entries = checkpoint(nodes.unionByName(links, allowMissingColumns=True))
-    groups = entries.rows.groupBy(*keys)
-    if entries.count > MAX_REPORT_ENTRIES:
-        oversized = groups.count().where(F.col("count") > MAX_REPORT_ENTRIES).first()
-        if oversized:
-            raise ReportTooLarge(f"{oversized.asDict()} is too large; write flat tables instead")
-    return groups.agg(
-        density(F.count("tag"), F.count("link")).alias("density"),
-        *_totals(),
+    return nodes.unionByName(links, allowMissingColumns=True)
+
+
+def report_figures() -> list[Column]:
+    """The aggregates ``density, nb_unique_users, nb_unique_tweets`` of a group's entries."""
+    return [density(F.count("tag"), F.count("link")).alias("density"), *_totals()]
+
+
+def subgraph_reports(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, density, nb_unique_users, nb_unique_tweets, nodes, edges)`` from the entries.
+
+    The totals are those of ``subgraph_totals``, and both arrays are sorted. A row holds a whole
+    group, so for very large ones select only the figures, or use the entries or the report files.
+    """
+    return entries.groupBy(*keys).agg(
+        *report_figures(),
         F.sort_array(F.collect_list("tag")).alias("nodes"),
         F.sort_array(F.collect_list("link")).alias("edges"),
     )
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [F.sum("n_users").alias("nb_unique_users"), F.sum("n_posts").alias("nb_unique_tweets")]

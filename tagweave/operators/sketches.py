@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_day
+from tagweave.operators.cooccurrence import pairs_of_every_row
 from tagweave.operators.graph import ENDS, both_directions, degrees, to_neighbours
-from tagweave.operators.posts import explode_tags, with_tag_sets
+from tagweave.operators.posts import explode_tags
 from tagweave.sources.scratch import checkpoint, store
 
 # A HyperLogLog sketch of 2 ** 13 registers takes at most 4 KB, has a standard error of 1.2%, and
@@ -73,10 +74,7 @@ def approx_heavy_pairs(
     A pair's frequency is the number of rows that hold it. Estimates are within ``error`` times
     the sum of all frequencies. No pair is shuffled, only one frequent-items sketch per task.
     """
-    sets = with_tag_sets(posts.where(F.size("tags") > 1))
-    pairs = sets.selectExpr("tags", "posexplode(tags) AS (offset, src)").selectExpr(
-        "src", "explode(slice(tags, offset + 2, size(tags))) AS dst"
-    )
+    pairs = pairs_of_every_row(posts)
     # The sketch holds strings, and errs by at most 3.5 times the total over its capacity.
     item = "concat(length(src), ':', src, dst)"
     capacity = math.ceil(4 / error)

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.cooccurrence import tag_pairs
+from tagweave.operators.cooccurrence import member_lists, tag_pairs
 from tagweave.operators.graph import to_neighbours, with_end_values
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
@@ -50,7 +50,8 @@ def assign_posts(members: DataFrame, posts: DataFrame) -> DataFrame:
 def topic_links(members: DataFrame, posts: DataFrame) -> DataFrame:
     """``(rank_a, rank_b, n_edges, n_posts)`` between any two topics, and inside each."""
     ranks = checkpoint(members.selectExpr("tag AS id", "rank"))
-    links = with_end_values(tag_pairs(posts, ["post_id"]), ranks, "rank").selectExpr(
+    pairs = tag_pairs(member_lists(posts, ranks, ["post_id"]), ["post_id"])
+    links = with_end_values(pairs, ranks, "rank").selectExpr(
         "least(src_rank, dst_rank) AS rank_a",
         "greatest(src_rank, dst_rank) AS rank_b",
         "src",

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_hour
-from tagweave.operators.cooccurrence import tag_edges
-from tagweave.operators.graph import edges_among, group_edges
+from tagweave.operators.cooccurrence import weighted_member_edges
+from tagweave.operators.graph import group_edges
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.mining.trimming import cap_subgraphs
 from tagweave.operators.posts import explode_tags
 from tagweave.operators.relational import top_per_group
-from tagweave.operators.reports import subgraph_reports
+from tagweave.operators.reports import report_entries
 from tagweave.operators.tag_stats import member_tag_stats, reach_counts
 from tagweave.sources.scratch import checkpoint
 
@@ -24,23 +24,22 @@ def watchlist_members(watchlists: DataFrame) -> DataFrame:
     return watchlists.where("tag IS NOT NULL").selectExpr("list_id", "lower(tag) AS tag").distinct()
 
 
-def watchlist_edges(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges with both ends in a watchlist, after its ``list_id``."""
+def watchlist_edges(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """``(list_id, src, dst, weight)`` for the tag graph's edges inside each watchlist."""
     ids = checkpoint(members.withColumnRenamed("tag", "id"))
-    # Spark pushes these semi-joins below the aggregation that makes the edges.
-    return group_edges(edges_among(edges, ids), ids, ["list_id"])
+    return group_edges(weighted_member_edges(posts, ids), ids, ["list_id"])
 
 
-def watchlist_reports(members: DataFrame, posts: DataFrame) -> DataFrame:
-    """The topic report of each watchlist, over those of its tags that occur in posts."""
-    edges = watchlist_edges(members, tag_edges(posts))
-    return subgraph_reports(member_tag_stats(members, posts), edges, ["list_id"])
+def watchlist_report_entries(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """The ``report_entries`` of each watchlist, over those of its tags that occur in posts."""
+    edges = watchlist_edges(members, posts)
+    return report_entries(member_tag_stats(members, posts), edges, ["list_id"])
 
 
 def cap_watchlists(members: DataFrame, posts: DataFrame, max_nodes: int = 15) -> DataFrame:
     """``(list_id, tag, degree)`` for the best-connected tags of each watchlist."""
     in_use = member_tag_stats(members, posts).selectExpr("list_id", "tag AS id")
-    edges = watchlist_edges(members, tag_edges(posts))
+    edges = watchlist_edges(members, posts)
     return cap_subgraphs(in_use, edges, max_nodes, ["list_id"]).withColumnRenamed("id", "tag")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.jobs.topic_reports import report_watchlists
 from tagweave.operators import reports, tag_stats, watchlists
-from tagweave.operators.cooccurrence import weighted_tag_edges
 from tagweave.plans import inputs, sql
 from tagweave.sources.scratch import new_folder
 
@@ -37,8 +36,7 @@ FROM ({MEMBER_TAG_STATS_SQL}) GROUP BY list_id"""
 
 def subgraph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted part of the tag graph that lies inside each watchlist."""
-    members, posts = _members_and_posts(spark, data_dir)
-    return watchlists.watchlist_edges(members, weighted_tag_edges(posts))
+    return watchlists.watchlist_edges(*_members_and_posts(spark, data_dir))
 
 
 SUBGRAPH_EDGES_SQL = f"WITH {_MEMBERS} SELECT * FROM member_edges"

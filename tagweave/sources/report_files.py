@@ -5,7 +5,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.operators.joins import lookup_join
+from tagweave.operators.reports import report_figures
 from tagweave.sources.files import Files, source_file_name
+from tagweave.sources.scratch import checkpoint
 
 # The published report format: its fields, its file ending and the name that stands for rank 0.
 REPORT_FIELDS = {
@@ -36,20 +39,23 @@ def make_report_folder(files: Files, output: str, dataset: str) -> None:
     files.make_folder(f"{output}/{dataset}")
 
 
-def write_reports(reports: DataFrame, output: str) -> None:
-    """Write each row as a JSON document at its ``path`` below ``output``.
+def write_reports(entries: DataFrame, output: str) -> None:
+    """Write ``report_entries`` as one JSON document for each ``path``, below ``output``.
 
-    Executors write the documents, which are then renamed into place. So a report appears whole or
-    not at all, takes the place of a file with the same name, and leaves all other files alone.
+    Executors stream each document from sorted lines, so it may have any size, and it is then
+    renamed into place. So a report appears whole or not at all, takes the place of a file with the
+    same name, and leaves all other files alone.
     """
-    files = Files(reports.sparkSession)
-    documents = reports.select(
-        F.substring_index("path", "/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file"),
-        F.to_json(F.struct(*REPORT_FIELDS), {"ignoreNullFields": "false", "pretty": "true"}),
+    files = Files(entries.sparkSession)
+    lines = _document_lines(entries).withColumns(
+        {"folder": F.substring_index("path", "/", 1), "file": F.substring_index("path", "/", -1)}
     )
+    order = ["folder", "file", "part", "tag", "link"]
+    ordered = lines.repartition("path").sortWithinPartitions(*order)
+    documents = ordered.select("folder", "file", "line")
     with files.staging_folder(output) as staging:
-        documents.write.mode("append").partitionBy("folder", "file").text(staging)
+        writer = documents.write.mode("append").option("maxRecordsPerFile", 0)
+        writer.partitionBy("folder", "file").text(staging)
         for staged_folder, folder in _partitions(files, staging):
             make_report_folder(files, output, folder)
             for staged_file, file in _partitions(files, staged_folder):
@@ -73,6 +79,31 @@ def read_reports(spark: SparkSession, output: str) -> DataFrame:
     return reports.select(report_path(dataset, name).alias("path"), rank.alias("rank"), "*")
 
 
+def _document_lines(entries: DataFrame) -> DataFrame:
+    """``(path, part, tag, link, line)``: each document's lines, which the middle three sort."""
+    summaries = checkpoint(
+        entries.groupBy("path").agg(
+            F.to_json(F.struct(*report_figures()), {"ignoreNullFields": "false"}).alias("figures"),
+            F.max("tag").alias("last_tag"),
+            F.max("link").alias("last_link"),
+        )
+    )
+    opening = F.regexp_replace("figures", "}$", ',\n"nodes":[')
+    brackets = F.array(opening, F.lit('],\n"edges":['), F.lit("]}"))
+    frames = summaries.rows.select("path", F.posexplode(brackets).alias("part", "line"))
+    items = lookup_join(entries, summaries, ["path"]).selectExpr(
+        "*", "if(link IS NULL, to_json(array(tag)), to_json(array(link))) AS listed"
+    )
+    comma = "if(tag = last_tag OR link = last_link, '', ',')"
+    return items.selectExpr(
+        "path",
+        "if(link IS NULL, 0.5, 1.5) AS part",
+        "tag",
+        "link",
+        f"concat('  ', substring(listed, 2, length(listed) - 2), {comma}) AS line",
+    ).unionByName(frames, allowMissingColumns=True)
+
+
 def _partitions(files: Files, parent: str) -> list[tuple[str, str]]:
     """The path and the value of each ``column=value`` folder in ``parent``."""
     names = [name for name in files.names(parent) if "=" in name]

@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 
 from tagweave import cli
 from tagweave.jobs.topic_reports import mine_capture, report_watchlists
-from tagweave.operators import reports
+from tagweave.operators.reports import report_entries
 from tagweave.plans import __main__ as query_runner
 from tagweave.plans.posts import top_pairs
-from tagweave.sources.report_files import read_reports
+from tagweave.sources.report_files import read_reports, write_reports
 from tests.support import SMALL_POSTS, assert_rows, frame, post_frame, post_line
 
 SMALL_REPORT = {
@@ -115,7 +115,17 @@ def test_watchlist_reports_on_disk(spark, tmp_path):
     }
 
 
-def test_a_group_too_large_for_one_document_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "MAX_REPORT_ENTRIES", 5)
-    with pytest.raises(reports.ReportTooLarge, match="'list_id': 7"):
-        report_watchlists(watchlists(spark), post_frame(spark, SMALL_POSTS), str(tmp_path))
+def test_a_very_large_topic_is_written_beside_a_small_one(spark, tmp_path):
+    size, odd_tag = 300_000, 'a "b",\n\\'
+    paths = "if(id < 0, 'd/d.1.subgr.json', 'd/d.DENSEST.subgr.json') AS path"
+    tags = spark.range(-1, size + 1).selectExpr(paths, "string(id) AS tag")
+    nodes = tags.replace("-1", odd_tag, "tag").selectExpr("*", "1L AS n_posts", "2L AS n_users")
+    edges = spark.range(size).selectExpr(paths, "'0' AS src", "string(id + 1) AS dst")
+    write_reports(report_entries(nodes, edges, ["path"]), str(tmp_path))
+
+    small, large = (json.loads(path.read_text()) for path in sorted(tmp_path.glob("d/d.*")))
+    assert (small["nodes"], small["edges"], small["nb_unique_users"]) == ([odd_tag], [], 2)
+    assert large["nodes"] == sorted(map(str, range(size + 1)))
+    assert [edge["destination"] for edge in large["edges"]] == large["nodes"][1:]
+    sizes = read_reports(spark, str(tmp_path)).selectExpr("rank", "size(edges)")
+    assert_rows(sizes, [(0, size), (1, 0)])
