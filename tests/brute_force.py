@@ -285,6 +285,19 @@ def betweenness(graph):
     return scores
 
 
+def accumulated_betweenness(graph):
+    """The same as ``betweenness`` by Brandes's method, which is quick enough for larger graphs."""
+    scores = dict.fromkeys(graph, 0.0)
+    for origin in graph:
+        hops, paths = shortest_paths(graph, [origin])
+        dependency = {}
+        for v in sorted(hops, key=hops.get, reverse=True)[:-1]:
+            further = [w for w in graph[v] if hops[w] > hops[v]]
+            dependency[v] = sum(paths[v] / paths[w] * (1 + dependency[w]) for w in further)
+            scores[v] += dependency[v] / 2
+    return scores
+
+
 def modularity(graph, groups):
     m, degree = size(graph), degrees(graph)
     return sum(

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tagweave.operators.graph import build_graph
+from tagweave.operators.network.betweenness import betweenness
 from tagweave.operators.network.communities import communities
 from tagweave.operators.network.components import connected_components
 from tagweave.operators.network.cores import core_numbers
 from tagweave.operators.network.pagerank import pagerank
-from tagweave.operators.network.paths import betweenness, nearest_group
+from tagweave.operators.network.paths import nearest_group
 from tagweave.operators.network.triangles import truss_edges
 from tagweave.plans import network
 from tests import brute_force as brute
@@ -139,22 +140,30 @@ def test_nearest_group_along_a_chain(spark):
 
 
 def test_exact_betweenness(spark):
-    result = betweenness(edge_frame(spark, TANGLE), pivots=None).drop("degree")
-    assert dict(rows_of(result)) == pytest.approx(brute.betweenness(brute.graph_of(TANGLE)))
+    edges = TANGLE + chain(4, "p") + chain(5, "q") + chain(2, "r") + [("c3", "twig")]
+    result = betweenness(edge_frame(spark, edges), tolerance=0).where("standard_error = 0")
+    scores = dict(rows_of(result.select("id", "betweenness")))
+    assert scores == pytest.approx(brute.betweenness(brute.graph_of(edges)))
 
 
-def test_estimated_betweenness_finds_the_bridge(spark):
+def test_estimated_betweenness_meets_its_bound_and_finds_the_bridge_of_each_island(spark):
     edges = [e for p in "abcd" for e in [*clique(20, p), *(("bridge", f"{p}{i}") for i in (1, 2))]]
-    scores = dict(rows_of(betweenness(edge_frame(spark, edges), pivots=16).drop("degree")))
+    edges += [("knot", end) for end in "wxyz"] + [("w", "x"), ("y", "z")]
+    result = betweenness(edge_frame(spark, edges), tolerance=0.15, floor=0.6)
+    scores = {vertex: (score, error) for vertex, _, score, error in rows_of(result)}
+    assert all(error <= 0.15 * max(score, 0.6 * 81 * 40) for score, error in scores.values())
     assert max(scores, key=scores.get) == "bridge"
-    assert scores["bridge"] == pytest.approx(6 * 20 * 20, rel=0.1)
+    assert 0 < abs(scores["bridge"][0] - 6 * 20 * 20) <= 3 * scores["bridge"][1]
+    assert scores["knot"] == (4, 0)
 
 
-@checks(network.bridge_tags, on=["awkward"])
+@checks(network.bridge_tags)
 def test_bridge_tags(result, data_dir):
-    exact = brute.betweenness(brute.read_stored_graph(data_dir))
+    exact = brute.accumulated_betweenness(brute.read_stored_graph(data_dir))
     scores = dict(rows_of(result.select(["id", "betweenness"])))
     assert scores == pytest.approx(exact, abs=0.05 * max(exact.values()))
+    twentieth = sorted(exact.values())[-20] * (1 - 1e-9)
+    assert sum(exact[vertex] >= twentieth for vertex in sorted(scores, key=scores.get)[-20:]) >= 18
 
 
 @checks(network.tag_communities, on=["sample"])
