@@ -1,82 +1,78 @@
 """Pairs of tags that nearly the same accounts use.
 
-This is an exact similarity join by prefix filtering. If users are ordered from the least active to
-the most, two audiences can be similar only if their leading parts share a user. Busy accounts come
-last, so they do not pair up the many tags they use. No audience is ever gathered in one place.
+Tags with equal audiences are first merged into one class. Classes are candidates if they agree on
+a whole band of MinHash values (Broder, 1997), which busy accounts that are shared by chance almost
+never bring about. Candidates are then counted exactly. No audience is ever gathered in one place.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.usage import tag_usage
-from tagweave.sources.scratch import Saved, store
+from tagweave.sources.scratch import store
+
+_HASHES_PER_BAND = 4
 
 
 def similar_audience_tags(
-    posts: DataFrame, threshold: float = 0.5, min_users: int = 5
+    posts: DataFrame, threshold: float = 0.5, min_users: int = 5, recall: float = 0.995
 ) -> DataFrame:
-    """``(src, dst, jaccard)`` for all pairs whose audiences are at least ``threshold`` alike."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    """``(src, dst, jaccard)`` for pairs whose audiences are at least ``threshold`` alike.
+
+    Similarities are exact. A pair just at the threshold is found with the chance ``recall``, a more
+    similar one with a higher chance, and one with equal audiences always.
+    """
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     usage = store(tag_usage(posts).select("tag", "user_id")).rows
-    sizes = usage.groupBy("tag").agg(F.count("*").alias("size")).where(F.col("size") >= min_users)
-    audiences = store(lookup_join(usage, sizes, ["tag"])).rows
+    digest = F.struct(*(F.bit_xor(F.xxhash64("user_id", F.lit(seed))) for seed in (1, 2)))
+    audiences = usage.groupBy("tag").agg(F.count("*").alias("size"), digest.alias("digest"))
+    audiences = store(audiences.where(F.col("size") >= min_users)).rows
+    leaders = audiences.groupBy("digest").agg(F.min("tag").alias("leader"))
+    classes = store(lookup_join(audiences, leaders, ["digest"]).drop("digest"))
+    distinct = classes.where("tag = leader").select("tag", "size")
+    users = store(lookup_join(usage, distinct, ["tag"])).rows
 
-    candidates = _candidates(_prefixes(audiences, threshold), threshold)
-    shared = (
-        lookup_join(audiences.selectExpr("tag AS small", "user_id"), candidates, ["small"])
-        .join(audiences.selectExpr("tag AS large", "user_id"), ["large", "user_id"], "left_semi")
-        .groupBy("small", "large", "both_sizes")
-        .agg(F.count("*").alias("n_shared"))
+    similar = _similarities(users, audience_candidates(users, threshold, recall))
+    pairs = similar.where(F.col("jaccard") >= threshold).union(
+        distinct.rows.selectExpr("tag", "tag", "1D")
+    )
+    for side, end in (("one", "src"), ("other", "dst")):
+        pairs = lookup_join(pairs, classes.select(f"leader AS {side}", f"tag AS {end}"), [side])
+    return pairs.where("one <> other OR src < dst").selectExpr(
+        "least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard"
     )
-    return shared.selectExpr(
-        "least(small, large) AS src",
-        "greatest(small, large) AS dst",
-        "n_shared / (both_sizes - n_shared) AS jaccard",
-    ).where(F.col("jaccard") >= threshold)
-
 
-def _prefixes(audiences: DataFrame, threshold: float) -> Saved:
-    """The leading users of each audience, with the ``rest``: its users who are as active or more.
 
-    A user leads if that rest could alone be the overlap with a similar audience. This is decided
-    on a tag's histogram of user activity, which is far smaller than a popular tag's audience.
-    """
-    activity = audiences.groupBy("user_id").agg(F.count("*").alias("activity"))
-    # A user of one tag only is in no overlap.
-    rated = store(lookup_join(audiences, activity.where("activity > 1"), ["user_id"]))
-    downwards = Window.partitionBy("tag").orderBy(F.desc("activity"))
-    leading = (
-        rated.rows.groupBy("tag", "size", "activity")
-        .count()
-        .withColumn("rest", F.sum("count").over(downwards))
-        .where(F.col("rest") / F.col("size") >= threshold)
-        .select("tag", "activity", "rest")
+def audience_candidates(users: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``(one, other, both_sizes)`` for the tags of ``(tag, user_id, size)`` that share a band."""
+    miss = 1 - threshold**_HASHES_PER_BAND
+    bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
+    minima = [F.min(F.xxhash64("user_id", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
+    banded = users.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    buckets = store(banded.groupBy("tag", "size", "band").agg(F.xxhash64(*minima).alias("bucket")))
+    crowded = buckets.rows.groupBy("bucket").count().where("count > 1")
+    met = buckets.save_part(lookup_join(buckets.rows, crowded, ["bucket"], "left_semi"))
+    buckets.release()
+    others = met.select("bucket", "tag AS other", "size AS other_size")
+    return (
+        lookup_join(met.rows, others, ["bucket"])
+        .where("tag < other")
+        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
+        .selectExpr("tag AS one", "other", "size + other_size AS both_sizes")
+        .distinct()
     )
-    prefixes = lookup_join(rated.rows, leading, ["tag", "activity"])
-    return rated.save_part(prefixes.drop("activity"))
 
 
-def _candidates(prefixes: Saved, threshold: float) -> DataFrame:
-    """``(small, large, both_sizes)`` for the tags whose shared leading user leaves them a chance.
-
-    Similar audiences have similar sizes, so only tags in the same or the next size class meet.
-    The smaller tag needs a greater share of its users in the overlap, so fewer of them lead.
-    """
-    size_class = f"floor(ln(size) / {math.log(1 / threshold) + 0.01}D)"
-    small = prefixes.rows.where(F.expr("rest / (2 * size - rest)") >= threshold).selectExpr(
-        "*", f"explode(array({size_class}, {size_class} + 1)) AS class"
-    )
-    large = prefixes.select("user_id", f"{size_class} AS class", "struct(tag, size, rest) AS other")
-    overlap = F.least("rest", "other.rest")
+def _similarities(users: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(one, other, jaccard)``."""
     return (
-        lookup_join(small, large, ["user_id", "class"])
-        .where("size < other.size OR (size = other.size AND tag < other.tag)")
-        .withColumn("both_sizes", F.expr("size + other.size"))
-        .where(overlap / (F.col("both_sizes") - overlap) >= threshold)
-        .selectExpr("tag AS small", "other.tag AS large", "both_sizes")
-        .distinct()
+        lookup_join(users.selectExpr("tag AS one", "user_id"), candidates, ["one"])
+        .join(users.selectExpr("tag AS other", "user_id"), ["other", "user_id"], "left_semi")
+        .groupBy("one", "other", "both_sizes")
+        .count()
+        .selectExpr("one", "other", "count / (both_sizes - count) AS jaccard")
     )

@@ -238,7 +238,7 @@ def similar_audience_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.similar_audience_tags(inputs.posts(spark, data_dir))
 
 
-SIMILAR_AUDIENCE_TAGS_SQL = f"""
+ALL_SIMILAR_AUDIENCES_SQL = f"""
 WITH {sql.POSTS},
 audiences AS (
     SELECT *, count(*) OVER (PARTITION BY tag) AS n

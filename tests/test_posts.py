@@ -19,7 +19,18 @@ from tagweave.operators.posts import distinct_posts, tag_occurrences, tagged_pos
 from tagweave.operators.related import related_tags
 from tagweave.operators.tag_stats import tag_list_stats, tag_stats
 from tagweave.plans import posts as queries
-from tests.support import SMALL_POSTS, assert_rows, clique, edge_frame, frame, post_frame, star
+from tests.support import (
+    SMALL_POSTS,
+    assert_rows,
+    checks,
+    clique,
+    edge_frame,
+    frame,
+    post_frame,
+    rows_of,
+    run_sql,
+    star,
+)
 
 
 @pytest.fixture
@@ -112,3 +123,11 @@ def test_similar_audiences_at_the_threshold(spark):
     rows += [(None, user, ["few", "few too"]) for user in (0, 1, 2, 3, None)]
     expected = [("a", "twin", 1.0), ("a", "double", 0.5), ("double", "twin", 0.5)]
     assert_rows(similar_audience_tags(post_frame(spark, rows)), expected)
+
+
+@checks(queries.similar_audience_tags)
+def test_similar_audiences_against_all_pairs(result, data_dir):
+    _, all_pairs = run_sql(queries.ALL_SIMILAR_AUDIENCES_SQL, data_dir)
+    found, exact = set(rows_of(result)), set(all_pairs)
+    assert {pair for pair in exact if pair[2] == 1} <= found <= exact
+    assert len(result) == len(found) >= 0.97 * len(exact)

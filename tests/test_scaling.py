@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tagweave.operators.audiences import audience_candidates
 from tagweave.operators.graph import degrees, edges_among, to_neighbours
-from tagweave.operators.joins import lookup_join, unseen
+from tagweave.operators.joins import likely_in, lookup_join, unseen
+from tagweave.operators.mining.peeling import peeling_states
 from tagweave.operators.relational import top_per_group
 from tagweave.plans import (
     captures,
@@ -22,7 +24,7 @@ from tagweave.plans import (
 )
 from tagweave.session import shared_folder
 from tagweave.sources import scratch
-from tests.support import assert_rows, final_plan, frame, rows_of, side_by_side
+from tests.support import assert_rows, chain, edge_frame, final_plan, frame, rows_of, side_by_side
 
 
 def test_only_the_needed_leaf_fields_are_read(spark, table_folders, configure):
@@ -119,7 +121,43 @@ def test_a_large_group_is_cut_before_it_is_ranked(spark, limit):
     assert re.search(r"WindowGroupLimit .* Partial|pmod\(xxhash64", final_plan(top))
 
 
-def test_a_large_batch_is_compared_with_history_by_shuffle(spark, as_if_large):
+def test_tags_are_filtered_to_members_before_any_shuffle_or_pairing(spark, table_folders):
+    plan = final_plan(watchlists.subgraph_edges(spark, table_folders["awkward"]))
+    up_from_the_scan = reversed(plan[: plan.index("FileScan parquet")].splitlines())
+    steps = re.findall(r"Generate|LeftSemi|Exchange hashpartitioning", "\n".join(up_from_the_scan))
+    assert steps[:3] == ["Generate", "LeftSemi", "Exchange hashpartitioning"]
+
+
+def test_equal_rows_of_a_hot_key_are_spread(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 8000, numPartitions=16).selectExpr("id DIV 8000 AS key")
+    joined = lookup_join(rows, frame(spark, [(0,)], "key bigint"), ["key"])
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) <= 4000
+
+
+def test_mining_releases_the_edges_of_finished_rounds(spark, as_if_large):
+    with scratch.scratch_scope(spark) as folder:
+        edges = scratch.store(edge_frame(spark, chain(12)))
+        live = [len(os.listdir(folder.removeprefix("file:"))) for _ in peeling_states(edges, 2.0)]
+        assert len(live) == 6 and max(live) == 2
+        assert len(os.listdir(folder.removeprefix("file:"))) == 1
+
+
+def test_busy_accounts_do_not_pair_up_their_tags(spark):
+    users = spark.range(160_000).selectExpr(
+        "string(id DIV 8) AS tag", "pmod(xxhash64(id), 500) AS user_id", "8L AS size"
+    )
+    assert audience_candidates(users, threshold=0.5, recall=0.995).count() < 150_000
+
+
+def test_a_history_is_filtered_where_it_lies_for_a_batch_of_any_size(spark, as_if_large):
+    batch = scratch.checkpoint(spark.range(0, 200_000, 100))
+    likely = likely_in(spark.range(200_000), batch, ["id"])
+    assert likely.where("id % 100 = 0").count() == 2000 and likely.count() < 4500
+    assert "Exchange" not in final_plan(likely).split("Range")[0]
+
+
+def test_only_rows_that_a_history_lacks_are_unseen(spark, as_if_large):
     schema = "tag string, id int"
     history = frame(spark, [("a", None), ("a", 1)], schema)
     new = unseen(frame(spark, [("a", None), ("b", None), ("a", 2)], schema), history, ["tag", "id"])
