@@ -1,13 +1,19 @@
 """Graphs stored as a folder with the tables ``vertices`` and ``edges``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import weighted_tag_edges
-from tagweave.operators.edge_lists import collapse_rows, edge_union, rejected_rows
-from tagweave.operators.graph import Graph, build_graph, label_edges
+from tagweave.operators.edge_lists import collapse_rows, rejected_rows
+from tagweave.operators.graph import ENDS, Graph, build_graph, label_edges
 from tagweave.sources.batch_table import BatchTable
 from tagweave.sources.tables import write_table
 
+# The numbers of the merges that first had an edge, that last had it, and that gave it its weight.
+_MERGE_NUMBERS = ("first", "last", "weighed")
+_EDGE_SCHEMA = "src string, dst string, weight bigint, first int, last int, weighed int"
+_VERTEX_SCHEMA = "id string, label string, first int"
+
 
 def read_graph(spark: SparkSession, folder: str) -> Graph:
     """The graph in a folder."""
@@ -41,24 +47,46 @@ def _write_edges_and_ends(edges: DataFrame, folder: str) -> Graph:
 class MergedGraph:
     """A stored graph into which newer graphs are merged, with the newer weights winning.
 
-    Each merge commits a new version of both tables, so a stopped merge loses nothing. An edge's
-    ``origin`` says which side of the latest merge had it.
+    A merge writes only its own edges and vertices, and reads nothing that was stored before. One
+    that was stopped is completed by repeating it. An edge's ``origin`` says which side of the
+    latest merge had it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._vertices = BatchTable(spark, f"{folder}/vertices", "id string, label string")
-        self._edges = BatchTable(
-            spark, f"{folder}/edges", "src string, dst string, weight bigint, origin string"
-        )
+        self._vertices = BatchTable(spark, f"{folder}/vertices", _VERTEX_SCHEMA, _oldest_labels)
+        self._edges = BatchTable(spark, f"{folder}/edges", _EDGE_SCHEMA, _newest_weights)
 
     def merge(self, batch: str, edges: DataFrame, listed: DataFrame | None = None) -> None:
         """Upsert edges, and add their ends and any ``listed`` vertices that are new."""
-        known = self._vertices.read()
-        if listed is not None:
-            known = known.unionByName(listed.select("id", "label").join(known, "id", "left_anti"))
-        self._edges.replace(batch, edge_union(self._edges.read(), edges))
-        self._vertices.replace(batch, build_graph(self._edges.read(), known).vertices)
+        number = _next_number(self._edges)
+        numbered = edges.select(*ENDS, "weight").withColumns(dict.fromkeys(_MERGE_NUMBERS, number))
+        self._edges.apply(batch, numbered)
+        vertices = build_graph(self._edges.applied_in(batch), listed).vertices
+        self._vertices.apply(batch, vertices.withColumn("first", _next_number(self._vertices)))
 
     def read(self) -> Graph:
         """The graph after the latest merge."""
-        return Graph(self._vertices.read(), self._edges.read())
+        latest = len(self._edges.batches()) - 1
+        origin = f"CASE {latest} WHEN first THEN 'fresh' WHEN last THEN 'both' ELSE 'stored' END"
+        edges = self._edges.read().selectExpr(*ENDS, "weight", f"{origin} AS origin")
+        return Graph(self._vertices.read().drop("first"), edges)
+
+
+def _next_number(table: BatchTable) -> Column:
+    return F.lit(len(table.batches()))
+
+
+def _oldest_labels(vertices: DataFrame) -> DataFrame:
+    return vertices.groupBy("id").agg(
+        F.expr("min_by(label, first) AS label"), F.expr("min(first) AS first")
+    )
+
+
+def _newest_weights(edges: DataFrame) -> DataFrame:
+    weighed = "if(weight IS NULL, NULL, weighed)"
+    return edges.groupBy(*ENDS).agg(
+        F.expr(f"max_by(weight, {weighed}) AS weight"),
+        F.expr("min(first) AS first"),
+        F.expr("max(last) AS last"),
+        F.expr(f"max({weighed}) AS weighed"),
+    )

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tagweave.jobs import topic_tables
 from tagweave.jobs.graph_tables import MergedGraph, import_edge_list, read_graph, write_tag_graph
 from tagweave.jobs.incremental import PostArchive, TagCounts, TagGraph, daily_batches
 from tagweave.operators.cooccurrence import weighted_tag_edges
+from tagweave.operators.edge_lists import edge_union
 from tagweave.operators.mining.topics import MiningSettings
 from tagweave.operators.tag_stats import tag_stats
 from tagweave.sources.batch_table import BatchTable
@@ -81,6 +83,17 @@ def test_merging_a_graph_again_changes_no_weight(spark, tmp_path):
     assert_rows(graph.read().vertices, [("a", "Alpha"), *((v, v) for v in ("alone", *"bcd"))])
 
 
+def test_a_small_merge_writes_only_its_own_keys(spark, tmp_path):
+    graph = MergedGraph(spark, str(tmp_path))
+    stored = frame(spark, [(*sorted(edge), 1) for edge in clique(30)], WEIGHTED)
+    fresh = frame(spark, [("a1", "a2", 5), ("a1", "new", 2)], WEIGHTED)
+    graph.merge("old", stored)
+    graph.merge("small", fresh)
+    written = [pq.read_table(*tmp_path.glob(f"{name}/*-small")) for name in ("edges", "vertices")]
+    assert [len(table) for table in written] == [2, 3]
+    assert_rows(graph.read().edges, edge_union(stored, fresh))
+
+
 def test_a_rerun_replaces_both_topic_tables(spark, tmp_path):
     topic_tables.write_topic_tables(post_frame(spark, [(1, 1, list("wxyz"))]), str(tmp_path))
     members, edges = topic_tables.write_topic_tables(post_frame(spark, SMALL_POSTS), str(tmp_path))
