@@ -51,6 +51,11 @@ def parse_post_line(line: Column) -> Column:
     )
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object."""
+    return _sole_object(line, _ANY_OBJECT_SCHEMA).isNotNull()
+
+
 def _sole_object(line: Column, schema: str) -> Column:
     """The line's object, or null unless the line is just one object that fits the schema."""
     end_mark = F.xxhash64(line).cast("string")
@@ -94,7 +99,7 @@ def _valid_fields(line: Column, post: Column) -> Column:
 def _kind_of_damage(line: Column) -> Column:
     return (
         F.when(line.rlike(r"\A[ \t\r\n]*\z"), "blank")
-        .when(_sole_object(line, _ANY_OBJECT_SCHEMA).isNull(), "malformed")
+        .when(~is_one_object(line), "malformed")
         .otherwise("mistyped")
     )
 

@@ -8,20 +8,25 @@ from tagweave.operators.posts import explode_tags
 from tagweave.operators.tag_stats import reach_counts
 from tagweave.sources import captures
 from tagweave.sources.scratch import checkpoint, store
-from tagweave.sources.tables import read_table, replace_partitions
+from tagweave.sources.tables import (
+    append_to_partitions,
+    empty_table,
+    read_table,
+    replace_partitions,
+)
 
 _SCHEMAS = {
     "posts": "dataset string, post_id bigint, user_id bigint, tags array<string>",
     "quarantine": "dataset string, line string, kind string",
     "notices": "dataset string, post_id bigint",
-    "deletions": "post_id bigint, tag string",
+    "deletions": "dataset string, post_id bigint, tag string",
 }
 
 
 class PostStore:
     """A folder with the tables ``posts``, ``quarantine`` and ``notices``, each by dataset.
 
-    A fourth table, ``deletions``, remembers which tags the deleted posts had.
+    A fourth such table, ``deletions``, remembers which tags the deleted posts had.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,6 +42,7 @@ class PostStore:
         self._replace("posts", captures.valid_posts(saved), saved)
         self._replace("quarantine", captures.invalid_lines(saved), saved)
         self._replace("notices", captures.delete_notices(saved), saved)
+        self._replace("deletions", empty_table(self._spark, _SCHEMAS["deletions"]), saved)
 
     def apply_delete_notices(self) -> None:
         """Delete the posts that any dataset's notices name, rewriting only datasets with one."""
@@ -45,8 +51,8 @@ class PostStore:
         if doomed.count == 0:
             return
         # Written first: if the job stops here, the next run only repeats rows of this table.
-        deletions = explode_tags(doomed.rows).select("post_id", "tag").distinct()
-        deletions.write.mode("append").parquet(f"{self._folder}/deletions")
+        deletions = explode_tags(doomed.rows).select("dataset", "post_id", "tag").distinct()
+        append_to_partitions(deletions, f"{self._folder}/deletions", "dataset")
 
         affected = checkpoint(doomed.rows.select("dataset").distinct())
         rewritten = self.posts().join(affected.lookup, "dataset")

@@ -122,6 +122,21 @@ def test_notices_delete_across_datasets_once(spark, tmp_path):
     assert sorted((tmp_path / "posts/dataset=early").iterdir()) == untouched
 
 
+def test_loading_a_dataset_again_forgets_its_deletions(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    other = [post_line(2, 6, ["b"]), delete_notice(2)]
+    store.load(lines_of(spark, reloaded=[post_line(1, 5, ["a"]), delete_notice(1)], other=other))
+    store.apply_delete_notices()
+    store.load(lines_of(spark, reloaded=[post_line(3, 5, ["c"])]))
+    assert_rows(store.deletion_effects(), [("b", 0, 0, 1), ("c", 1, 1, 0)])
+
+
+def test_schema_of_any_depth(spark):
+    paths = infer_schema(lines_of(spark, x=['{"a":' + "[" * 14 + "1" + "]" * 14 + "}"]))
+    kinds = ["array"] * 14 + ["number"]
+    assert_rows(paths, [("a" + "[]" * depth, kind, 1, 1) for depth, kind in enumerate(kinds)])
+
+
 def test_schema_of_unusual_objects(spark):
     objects = ['{"a":1,"a":[[true],[]],"B":{}}', '{"a":[null,null,1e999]}']
     paths = infer_schema(lines_of(spark, x=[*objects, *KINDS["malformed"]], y=objects[:1]))
