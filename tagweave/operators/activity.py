@@ -31,17 +31,9 @@ def tag_bursts(uses: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     length always share a burst. So only the slots of a tag are put in order, never its uses, and a
     popular tag costs the window function no more than a rare one that is always around.
     """
-    slotted = uses.withColumn("slot", period_number("created_at", gap))
-    spans = slotted.groupBy("tag", "slot").agg(
-        F.min("created_at").alias("first"), F.max("created_at").alias("last")
-    )
-    in_order = Window.partitionBy("tag").orderBy("slot")
-    paused = more_than_apart(F.lag("last").over(in_order), "first", gap)
-    bursts = spans.withColumn("paused", paused).select(
-        "tag", "slot", F.count_if("paused").over(in_order).alias("burst")
-    )
+    bursts = number_bursts(slot_spans(uses, gap), gap).select("tag", "slot", "burst")
     return (
-        lookup_join(slotted, bursts, ["tag", "slot"])
+        lookup_join(with_slots(uses, gap), bursts, ["tag", "slot"])
         .groupBy("tag", "burst")
         .agg(
             F.min("created_at").alias("started_at"),
@@ -50,3 +42,23 @@ def tag_bursts(uses: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         )
         .drop("burst")
     )
+
+
+def with_slots(uses: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Add the number of the time ``slot`` of each use."""
+    return uses.withColumn("slot", period_number("created_at", gap))
+
+
+def slot_spans(uses: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """``(tag, slot, started_at, ended_at)``: each tag's first and last use in each time slot."""
+    return with_slots(uses, gap).groupBy("tag", "slot").agg(
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at")
+    )
+
+
+def number_bursts(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Add to spans of activity, which may overlap, the number of their tag's ``burst``."""
+    in_order = Window.partitionBy("tag").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = spans.withColumn("paused", more_than_apart(active_until, "started_at", gap))
+    return paused.withColumn("burst", F.count_if("paused").over(in_order)).drop("paused")

@@ -3,20 +3,23 @@
 Both jobs take posts with a ``created_at`` and a ``received_at``. A post is *late* if it was
 received more than an hour after it was written. That depends on the post alone, whereas a watermark
 would let one post that is dated in the future push out all that follow it.
-
-Timely posts are appended to a table that is partitioned by time, and a batch recomputes only the
-results that it can affect. Those count distinct ids, so appending a batch twice does no harm.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagweave.functions.times import DAY, HOUR, more_than_apart, period_number
-from tagweave.operators.activity import BURST_GAP, tag_bursts, window_pairs
-from tagweave.operators.joins import lookup_join
+from tagweave.functions.times import HOUR, more_than_apart, period_number
+from tagweave.operators.activity import (
+    BURST_GAP,
+    number_bursts,
+    slot_spans,
+    window_pairs,
+    with_slots,
+)
+from tagweave.operators.joins import lookup_join, unseen
 from tagweave.operators.posts import explode_tags
 from tagweave.sources.batch_table import BatchTable
-from tagweave.sources.scratch import checkpoint
+from tagweave.sources.scratch import Saved, checkpoint
 from tagweave.sources.tables import append_to_partitions, read_table, replace_partitions
 from tagweave.streaming.job import StreamingJob
 
@@ -26,13 +29,18 @@ _LATE_SCHEMA = """received_at timestamp, created_at timestamp,
     post_id bigint, user_id bigint, tags array<string>"""
 _TIMELY_SCHEMA = "post_id bigint, created_at timestamp, tags array<string>, hour bigint"
 _COUNT_SCHEMA = "window_start timestamp, src string, dst string, n_posts bigint"
-_USE_SCHEMA = "tag string, created_at timestamp, post_id bigint, user_id bigint, day bigint"
-_BURST_SCHEMA = """tag string, started_at timestamp, ended_at timestamp,
-    n_posts bigint, n_users bigint, version bigint"""
+_BURST = ["tag", "opened_at"]
+_SIGHTING_SCHEMA = "tag string, opened_at timestamp, kind string, id bigint"
+_BURST_SCHEMA = """tag string, opened_at timestamp, started_at timestamp, ended_at timestamp,
+    n_posts bigint, n_users bigint, absorbed boolean"""
 
 
 class LiveWindowPairs(StreamingJob):
-    """Keeps the ``window_pairs`` of timely posts, and sets ``late`` posts aside."""
+    """Keeps the ``window_pairs`` of timely posts, and sets ``late`` posts aside.
+
+    Timely posts are appended to a table that is partitioned by time, and a batch recomputes only
+    the windows that it can affect. Those count distinct ids, so appending twice does no harm.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, window_hours: int = 2):
         super().__init__(spark, folder)
@@ -67,45 +75,68 @@ class LiveWindowPairs(StreamingJob):
 
 
 class LiveBursts(StreamingJob):
-    """Keeps the ``tag_bursts`` of timely posts. A delayed post can join two bursts into one."""
+    """Keeps the ``tag_bursts`` of timely posts, at a cost that follows each batch's size.
+
+    A burst is known by its tag and the time at which it was ``opened_at``. ``counted`` has the
+    posts and users of every burst, so a batch adds only those that are new to it. When a delayed
+    post joins bursts, the largest absorbs the others, and only theirs are counted again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bursts = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _current_bursts)
+        self.counted = BatchTable(spark, f"{folder}/counted", _SIGHTING_SCHEMA)
+        self._bursts = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _sum_bursts)
 
     def bursts(self, min_posts: int = 3) -> DataFrame:
         """``(tag, started_at, ended_at, n_posts, n_users)``, including bursts that still go on."""
-        return self._bursts.read().where(F.col("n_posts") >= min_posts).drop("version")
+        current = self._bursts.read().drop("opened_at", "absorbed")
+        return current.where(F.col("n_posts") >= min_posts)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return explode_tags(_timely(feed)).select(
-            "tag", "created_at", "post_id", "user_id", period_number("created_at", DAY).alias("day")
-        )
+        return explode_tags(_timely(feed)).select("tag", "created_at", "post_id", "user_id")
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        earliest = checkpoint(changes.groupBy("tag").agg(F.min("created_at").alias("since")))
-        if earliest.count == 0 or self._bursts.holds(batch):
+        if self._bursts.holds(batch):
             return
-        append_to_partitions(changes, f"{self.folder}/uses", "day")
-
-        reopened = checkpoint(
-            self._bursts.read()
-            .join(earliest.lookup, "tag")
-            .where(~more_than_apart("ended_at", "since", BURST_GAP))
-            .select("tag", "started_at")
-        ).rows
-        starts = checkpoint(
-            earliest.rows.union(reopened)
-            .groupBy("tag")
-            .agg(F.min("since").alias("since"))
-            .withColumn("first_day", period_number("since", DAY)),
-            first_day="min(first_day)",
+        spans = self._place_spans(changes)
+        fresh, absorbed = spans.where("opened_at IS NULL"), spans.where("opened_at <> target")
+        if not self.counted.holds(batch):
+            slots = fresh.select("tag", "slot", "target")
+            sightings = lookup_join(with_slots(changes), slots, ["tag", "slot"]).selectExpr(
+                "tag", "target", "stack(2, 'post', post_id, 'user', user_id) AS (kind, id)"
+            )
+            if spans.measures["absorbed"]:
+                moved = lookup_join(self.counted.read(), absorbed.select(*_BURST, "target"), _BURST)
+                sightings = sightings.unionByName(moved.drop("opened_at"))
+            sightings = sightings.where("id IS NOT NULL").withColumnRenamed("target", "opened_at")
+            new = unseen(sightings.distinct(), self.counted.read(), sightings.columns)
+            self.counted.apply(batch, new)
+
+        gains = self.counted.applied_in(batch).selectExpr(
+            *_BURST, "bigint(kind = 'post') AS n_posts", "bigint(kind = 'user') AS n_users"
+        )
+        times = fresh.rows.union(absorbed.rows).selectExpr(
+            "tag", "target AS opened_at", "started_at", "ended_at", "false AS absorbed"
+        )
+        grown = _sum_bursts(times.unionByName(gains, allowMissingColumns=True))
+        gone = absorbed.rows.selectExpr(*_BURST, "true AS absorbed")
+        self._bursts.apply(batch, grown.unionByName(gone, allowMissingColumns=True))
+
+    def _place_spans(self, changes: DataFrame) -> Saved:
+        """The batch's spans and the bursts near them, each with the ``target`` that it joins."""
+        fresh = checkpoint(slot_spans(changes))
+        earliest = fresh.bounding(fresh.rows.groupBy("tag").agg(F.min("started_at").alias("since")))
+        near = lookup_join(self._bursts.read(), earliest, ["tag"]).where(
+            ~more_than_apart("ended_at", "since", BURST_GAP)
+        )
+        spans = number_bursts(fresh.rows.unionByName(near, allowMissingColumns=True))
+        joined = Window.partitionBy("tag", "burst")
+        largest = F.max(F.struct("n_posts", "opened_at")).over(joined)["opened_at"]
+        target = F.coalesce(largest, F.min("started_at").over(joined)).alias("target")
+        return checkpoint(
+            spans.select(*_BURST, "slot", "started_at", "ended_at", target),
+            absorbed="count_if(opened_at <> target)",
         )
-        stored = read_table(self.spark, f"{self.folder}/uses", _USE_SCHEMA)
-        recent = stored.where(F.col("day") >= starts.measures["first_day"])
-        uses = lookup_join(recent, starts, ["tag"]).where("created_at >= since")
-        revised = tag_bursts(uses).unionByName(reopened, allowMissingColumns=True)
-        self._bursts.apply(batch, revised.withColumn("version", F.lit(batch).cast("bigint")))
 
 
 def _is_late() -> Column:
@@ -116,8 +147,13 @@ def _timely(posts: DataFrame) -> DataFrame:
     return posts.where("post_id IS NOT NULL AND created_at IS NOT NULL").where(~_is_late())
 
 
-def _current_bursts(versions: DataFrame) -> DataFrame:
-    """Each burst's latest version. A row without an end withdraws one that was not found again."""
-    latest = F.max(F.struct("version", "ended_at", "n_posts", "n_users")).alias("latest")
-    current = versions.groupBy("tag", "started_at").agg(latest).select("*", "latest.*")
-    return current.where("ended_at IS NOT NULL").select(*versions.columns)
+def _sum_bursts(changes: DataFrame) -> DataFrame:
+    """Each burst with all its changes, unless another has absorbed it."""
+    summed = changes.groupBy(*_BURST).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_posts").alias("n_posts"),
+        F.sum("n_users").alias("n_users"),
+        F.bool_or("absorbed").alias("absorbed"),
+    )
+    return summed.where("NOT absorbed")
