@@ -5,14 +5,14 @@ tags that go with it. The list of ``ANY_TAG`` ranks all tags by popularity; its
 negative, so it only fills places that no other list does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import tag_pairs
 from tagweave.operators.graph import ENDS, both_directions, with_end_values
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import tagged_posts, with_tag_sets
-from tagweave.operators.relational import top_per_group, union_all
+from tagweave.operators.relational import MAP_SIDE_TOP_LIMIT, top_per_group, union_all
 from tagweave.sources.scratch import Saved, checkpoint, store
 
 # Tags are in lower case, so this is not one.
@@ -76,9 +76,8 @@ def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFram
     )
     in_use = known.bounding(routes.select("via").distinct())
     lists = lookup_join(model, in_use, ["via"], "left_semi")
-    heads = top_per_group(lists, ["via"], [F.desc("strength"), "tag"], depth + 1)
-    offers = lookup_join(routes, heads, ["via"]).selectExpr(
-        "subject", "tag", f"position > {depth} AS unread", "affinity * strength AS score"
+    offers = lookup_join(routes, _heads(lists, depth), ["via"]).selectExpr(
+        "subject", "tag", "unread", "affinity * strength AS score"
     )
     # A known tag takes part without a score, so that one shuffle both merges and rules out.
     vetoes = known.rows.selectExpr("subject", "tag", "false", "double(NULL)")
@@ -90,3 +89,23 @@ def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFram
     )
     order = [F.desc("score"), "tag", "unread"]
     return top_per_group(candidates.drop("vetoed"), ["subject"], order, limit)
+
+
+def _heads(lists: DataFrame, depth: int) -> DataFrame:
+    """At least the first ``depth`` rows of each list, and the row after those, which is ``unread``.
+
+    A deep head is not ranked, as that would gather it in one task. It is cut where a histogram of
+    the list's strengths says that it is long enough.
+    """
+    order = [F.desc("strength"), "tag"]
+    if depth + 1 < MAP_SIDE_TOP_LIMIT:
+        ranked = top_per_group(lists, ["via"], order, depth + 1)
+        return ranked.selectExpr(*lists.columns, f"position > {depth} AS unread")
+    band = "sign(strength) * pow(2, floor(log2(abs(strength) + 1e-300)))"
+    banded = lists.withColumn("band", F.expr(band))
+    downwards = Window.partitionBy("via").orderBy(F.desc("band"))
+    stronger = F.sum("count").over(downwards) - F.col("count")
+    cuts = banded.groupBy("via", "band").count().withColumn("unread", stronger >= depth)
+    marked = lookup_join(banded, cuts, ["via", "band"]).select(*lists.columns, "unread")
+    following = top_per_group(marked.where("unread"), ["via"], order, 1)
+    return marked.where("NOT unread").union(following.drop("position"))

@@ -18,19 +18,26 @@ from tagweave.sources.scratch import Saved, checkpoint, store
 _SMOOTHING = "0.001D"
 
 
-def soft_topic_model(posts: DataFrame, n_topics: int = 8, passes: int = 10) -> DataFrame:
+def soft_topic_model(posts: DataFrame, n_topics: int = 8, tolerance: float = 0.002) -> DataFrame:
     """``(kind, name, topic, weight)`` for every topic and every tag and user.
 
     For kind ``tag``, the weights of a topic sum to 1 and are its mixture of tags. For kind
     ``user``, the weights of a user sum to 1 and are their shares in the topics. A user's repeated
     use of a tag counts logarithmically, so that an automatic account does not make its own topics.
+    Training ends when a pass adds less than ``tolerance`` to the mean log-likelihood of a use.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     usage = store(usage_edges(posts).withColumn("weight", F.expr("1 + ln(weight)"))).rows
     # Starting from embeddings, in which neighbours already agree, saves many passes over chance.
     start = vector(n_topics, lambda k: f"exp(embedding[{k}])").alias("mass")
-    sums = _save(embed_vertices(usage, n_topics, passes=5).select("id", start), n_topics)
-    for _ in range(passes):
+    embedded = embed_vertices(usage, n_topics, passes=5)
+    sums = _save(embedded.select("id", start, F.lit(0.0).alias("fit")), n_topics)
+    # The first pass measures the starting values, whose scale is arbitrary.
+    fits = []
+    while len(fits) < 3 or fits[-1] - fits[-2] >= tolerance:
         sums = _save(_reestimate(usage, sums, n_topics), n_topics)
+        fits.append(sums.measures["fit"] / sum(sums.measures["totals"]))
 
     user_total = element_total(n_topics, lambda k: f"mass[{k}]")
     topic_total = F.lit(sums.measures["totals"])[F.col("topic")]
@@ -43,9 +50,9 @@ def soft_topic_model(posts: DataFrame, n_topics: int = 8, passes: int = 10) -> D
 
 
 def _save(sums: DataFrame, n_topics: int) -> Saved:
-    """Save ``(id, mass)``. Every share was added to both a tag and a user, hence the halving."""
+    """Save ``(id, mass, fit)``. Every use was added to both a tag and a user, hence the halving."""
     totals = ", ".join(f"coalesce(sum(mass[{k}]) / 2, 1)" for k in range(n_topics))
-    return checkpoint(sums, totals=f"array({totals})")
+    return checkpoint(sums, totals=f"array({totals})", fit="coalesce(sum(fit) / 2, 0)")
 
 
 def _reestimate(usage: DataFrame, sums: Saved, n_topics: int) -> DataFrame:
@@ -60,4 +67,6 @@ def _reestimate(usage: DataFrame, sums: Saved, n_topics: int) -> DataFrame:
         .withColumn("scale", F.col("weight") / element_total(n_topics, lambda k: f"odds[{k}]"))
     )
     mass = vector(n_topics, lambda k: f"sum(odds[{k}] * scale)").alias("mass")
-    return edge_ends(shared, ["odds", "scale"]).groupBy("id").agg(mass)
+    # The log-likelihood under the old sums, but for a constant.
+    fit = F.expr("sum(weight * ln(weight / scale)) AS fit")
+    return edge_ends(shared, ["odds", "scale", "weight"]).groupBy("id").agg(mass, fit)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, degrees, to_neighbours, with_end_values
-from tagweave.operators.joins import attach
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.operators.joins import attach, lookup_join
+from tagweave.operators.relational import union_all
+from tagweave.sources.scratch import Saved, checkpoint, store
 
 
 def classify_tags(
@@ -18,7 +19,9 @@ def classify_tags(
 ) -> DataFrame:
     """``(tag, given_theme, predicted_theme)`` for every vertex, from ``(tag, theme, fold)`` labels.
 
-    A tag that no usable label reaches within ``passes`` edges gets the commonest usable theme.
+    For ``passes`` steps, evidence travels along all edges and so weighs every short path. From then
+    on it only moves outwards, until it has reached all that it can. A tag gets the commonest usable
+    theme only if no path leads to it from a usable label.
     """
     saved = store(edges.select(*ENDS)).rows
     given = labels.selectExpr("tag AS id", "theme AS given_theme", "fold AS own_fold")
@@ -34,14 +37,17 @@ def classify_tags(
 
     evidence = seeds
     for _ in range(passes):
-        spread = to_neighbours(conductances, evidence).selectExpr(
-            "id", "fold", "theme", "score * conductance AS score"
-        )
-        totals = spread.unionByName(seeds.rows).groupBy("id", "fold", "theme")
-        evidence = checkpoint(totals.agg(F.sum("score").alias("score")))
+        evidence = checkpoint(_totals(_spread(conductances, evidence).unionByName(seeds.rows)))
+    layers = [evidence]
+    while layers[-1].count:
+        beyond = _spread(conductances, layers[-1])
+        for reached in layers[-2:]:
+            beyond = lookup_join(beyond, reached, ["id", "fold"], "left_anti")
+        layers.append(checkpoint(_totals(beyond)))
 
+    everywhere = union_all(layer.rows for layer in layers)
     own_folds = seeds.select("id", "fold AS own_fold")
-    nearby = _best_theme(evidence.rows.join(own_folds.lookup, "id", "left"), "id")
+    nearby = _best_theme(everywhere.join(own_folds.lookup, "id", "left"), "id")
     fallback = _commonest_themes(vertices.rows, seeds.rows)
     return (
         vertices.rows.join(nearby, "id", "left")
@@ -50,10 +56,21 @@ def classify_tags(
     )
 
 
+def _spread(conductances: DataFrame, evidence: Saved) -> DataFrame:
+    return to_neighbours(conductances, evidence).selectExpr(
+        "id", "fold", "theme", "score * conductance AS score"
+    )
+
+
+def _totals(evidence: DataFrame) -> DataFrame:
+    return evidence.groupBy("id", "fold", "theme").agg(F.sum("score").alias("score"))
+
+
 def _best_theme(evidence: DataFrame, key: str) -> DataFrame:
     """``(KEY, theme)`` with the greatest score over all folds but the key's ``own_fold``."""
     usable = evidence.where("NOT fold <=> own_fold")
-    scores = usable.groupBy(key, "theme").agg(F.expr("float(sum(score)) AS score"))
+    # Rounding hides the order of a sum, and the logarithm keeps faint evidence from rounding to 0.
+    scores = usable.groupBy(key, "theme").agg(F.expr("float(ln(sum(score) + 1e-300)) AS score"))
     return scores.groupBy(key).agg(F.expr("min_by(theme, struct(-score, theme)) AS theme"))
 
 

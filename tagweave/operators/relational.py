@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Up to this many rows per group, Spark cuts each group within every task before it shuffles.
-_MAP_SIDE_TOP_LIMIT = 1000
+MAP_SIDE_TOP_LIMIT = 1000
 _TOP_SALTS = 64
 
 
@@ -28,7 +28,7 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("position", position).where(F.col("position") <= limit)
 
-    if limit > _MAP_SIDE_TOP_LIMIT:
+    if limit > MAP_SIDE_TOP_LIMIT:
         rows = leaders(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SALTS)))
     return leaders(rows, *keys)
 

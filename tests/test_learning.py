@@ -7,12 +7,22 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from tagweave.operators.learning import associations
 from tagweave.operators.learning.associations import ANY_TAG, suggest
 from tagweave.operators.learning.soft_topics import soft_topic_model
 from tagweave.operators.learning.themes import classify_tags
 from tagweave.plans import learning
 from tests import brute_force as brute
-from tests.support import assert_rows, checks, clique, edge_frame, frame, post_frame, rows_of
+from tests.support import (
+    assert_rows,
+    chain,
+    checks,
+    clique,
+    edge_frame,
+    frame,
+    post_frame,
+    rows_of,
+)
 
 LABEL_SCHEMA = "tag string, theme string, fold int"
 
@@ -148,6 +158,14 @@ def test_a_fold_never_sees_its_own_labels(spark):
     assert_rows(result, [(tag, "blue") for tag in blue] + [(tag, "red") for tag in red])
 
 
+def test_a_theme_travels_any_distance(spark):
+    labels = frame(spark, [("c1", "rare", 0), ("a1", "usual", 1), ("a2", "usual", 2)], LABEL_SCHEMA)
+    result = classify_tags(edge_frame(spark, chain(21) + clique(3) + clique(2, "b")), labels)
+    predicted = dict(rows_of(result.drop("given_theme")))
+    assert {predicted[f"c{i}"] for i in range(2, 22)} == {"rare"}
+    assert predicted["c1"] == predicted["b1"] == "usual"
+
+
 def test_no_usable_label_gives_no_theme(spark):
     labels = frame(spark, [("a1", "red", 0)], LABEL_SCHEMA)
     result = classify_tags(edge_frame(spark, clique(2)), labels)
@@ -162,7 +180,7 @@ def test_soft_topics_separate_two_audiences(spark):
     ]
     rows += [(None, 99, ["A1", "a2", "b1", "b2"]), (500, None, ["nobody"]), (501, 98, [])]
     weights = defaultdict(dict)
-    for kind, name, topic, weight in rows_of(soft_topic_model(post_frame(spark, rows), 2, 12)):
+    for kind, name, topic, weight in rows_of(soft_topic_model(post_frame(spark, rows), 2)):
         weights[kind, topic][name] = weight
     for topic in (0, 1):
         mixture, shares = weights["tag", topic], weights["user", topic]
@@ -171,3 +189,33 @@ def test_soft_topics_separate_two_audiences(spark):
         assert max(mass_of_a, 1 - mass_of_a) > 0.95
         assert shares["0"] == pytest.approx(mass_of_a, abs=0.05)
         assert shares["99"] == pytest.approx(0.5, abs=0.1)
+
+
+@checks(learning.soft_topic_model, on=["sample"])
+def test_soft_topics_predict_later_posts_better_than_popularity(result, data_dir):
+    vectors = defaultdict(lambda: np.zeros(8))
+    for kind, name, topic, weight in rows_of(result):
+        vectors[kind, name][topic] = weight
+    audiences = brute.holders(brute.read_posts(data_dir), "user_id")
+    n_uses = sum(map(len, audiences.values()))
+    later = brute.holders(brute.read_posts(data_dir, "post_arrivals"), "user_id")
+    odds = [
+        vectors["tag", tag] @ vectors["user", str(user)] / (len(audiences[tag]) / n_uses)
+        for tag, users in later.items()
+        for user in users
+        if ("tag", tag) in vectors and ("user", str(user)) in vectors
+    ]
+    # Half of each prediction is left to popularity, for the uses that the topics rule out.
+    assert len(odds) > 500 and np.mean(np.log((1 + np.array(odds)) / 2)) > 0.1
+
+
+def test_deep_heads_give_the_same_suggestions(spark, monkeypatch):
+    rng = random.Random(10)
+    rows = [(via, f"t{i}", rng.randint(1, 30) / 4) for via in ("t0", "t1") for i in range(2, 60)]
+    rows += [(ANY_TAG, f"t{i}", -1 / rng.randint(1, 9)) for i in range(70)]
+    model = frame(spark, rows, "via string, tag string, strength double")
+    uses = [(size, f"t{i}", 1.0 + i) for size in (1, 30, 59) for i in range(size)]
+    known = frame(spark, uses, "subject int, tag string, affinity double")
+    ranked = rows_of(suggest(model, known, 2))
+    monkeypatch.setattr(associations, "MAP_SIDE_TOP_LIMIT", 0)
+    assert_rows(suggest(model, known, 2), ranked)
