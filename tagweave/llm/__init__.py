@@ -10,3 +10,10 @@ texts. Unless a docstring says otherwise, these rules hold for all of them:
 * Results do not depend on how the input is ordered or partitioned.
 * Intermediate tables go to ``spark.checkpoint.dir``, so they outlive any executor.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Send this package's code along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

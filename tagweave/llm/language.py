@@ -88,10 +88,8 @@ class LanguageModel:
 
     def _convolve(self, patches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedded patches and every filter's response to them, in one matrix product."""
-        filters = self.weights["filters"]
-        inputs = self.weights["embedding"].take(patches, axis=0).reshape(-1, len(filters))
-        shape = (*patches.shape[:2], -1)
-        return inputs.reshape(shape), (inputs @ filters).reshape(shape)
+        inputs = self.weights["embedding"].take(patches, axis=0).reshape(*patches.shape[:2], -1)
+        return inputs, inputs @ self.weights["filters"]
 
     def _classify(self, pooled: np.ndarray) -> np.ndarray:
         return softmax(pooled.astype(np.float64) @ self.weights["output"] + self.weights["bias"])

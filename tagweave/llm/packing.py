@@ -12,13 +12,11 @@ wastes about one sequence per shard, and it mixes the sources.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,22 +66,24 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    # An empty text still takes a token and a row, so every text weighs a little more than its bytes.
+    # Even an empty text takes a token and a row, so each weighs a little more than its bytes.
     weight = (F.coalesce(F.octet_length("text"), F.lit(0)) + 32).alias("weight")
     keys = store(keyed(docs, weight), weight="coalesce(sum(weight), 0)")
     shards = keys.measures["weight"] // shard_bytes + 1
     single, repeated = split_repeated(docs, keys.rows)
     keys.release()
     rows = single.drop("copies").withColumn("copy", F.lit(0)).unionByName(expand_copies(repeated))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = docs.sparkSession.sparkContext.broadcast(vocabulary.encoder())
     end_id = vocabulary.end_id
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("copy", *ROW_KEY)])
-        tokens = [_tokenize(text or "", shared, end_id) for text in shard["text"].to_pylist()]
+        texts = shard["text"].fill_null("").to_pylist()
+        tokens = [_tokenize(text, encoder.value, end_id) for text in texts]
         return _pack_shard(shard, tokens, length, end_id)
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(*ROW_KEY, "copy"), F.lit(shards)))
+    shard_number = F.pmod(F.xxhash64(*ROW_KEY, "copy"), F.lit(shards))
+    dealt = rows.withColumns({"shard": shard_number, "doc_id": F.col("doc_id").cast("long")})
     return dealt.groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
@@ -194,18 +194,11 @@ def _pack_shard(shard: pa.Table, tokens: list[np.ndarray], length: int, end_id:
     )
 
 
-def _tokenize(text: str, vocabulary: Broadcast, end_id: int) -> np.ndarray:
-    encoder = _encoder(vocabulary)
+def _tokenize(text: str, encoder: tiktoken.Encoding, end_id: int) -> np.ndarray:
     parts = [encoder.encode_to_numpy(part, disallowed_special=()) for part in _stretches(text)]
     return np.concatenate([*parts, [end_id]], dtype=_unsigned(end_id), casting="unsafe")
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Broadcast) -> tiktoken.Encoding:
-    ids, pattern = vocabulary.value.ids, vocabulary.value.pattern
-    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ids, special_tokens={})
-
-
 def _stretches(text: str) -> Iterator[str]:
     """A text in parts, cut at the end of a word unless a whole stretch has none."""
     start = 0

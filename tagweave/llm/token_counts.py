@@ -104,13 +104,14 @@ def count_tokens(docs: DataFrame, pieces: Collection[bytes]) -> DataFrame:
     may have any length. One that the pieces cannot spell is a single unknown token. All counts of
     a null or empty text are 0. Nothing is shuffled.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(PieceAutomaton.of(set(pieces)))
+    tables = docs.sparkSession.sparkContext.broadcast(vars(PieceAutomaton.of(set(pieces))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = PieceAutomaton(**tables.value)
         for rows, texts in text_slices(batches, _SLICE_BYTES):
             words, n_words = texts.words()
             distinct = words.to_arrow().dictionary_encode()
-            counts = automaton.value.count(Texts.of(distinct.dictionary))
+            counts = automaton.count(Texts.of(distinct.dictionary))
             counts = counts[distinct.indices.to_numpy()]
             yield pa.record_batch(
                 {

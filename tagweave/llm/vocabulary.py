@@ -8,6 +8,9 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+import tiktoken
+from sentencepiece import SentencePieceProcessor
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE splits a text into the stretches within which it merges.
@@ -26,6 +29,12 @@ class ByteVocabulary:
         """The first free id, which marks the end of a document."""
         return max(self.ids.values()) + 1
 
+    def encoder(self) -> tiktoken.Encoding:
+        """The tokenizer. It has no special tokens, so no text can spell the end of a document."""
+        return tiktoken.Encoding(
+            "byte-bpe", pat_str=self.pattern, mergeable_ranks=self.ids, special_tokens={}
+        )
+
 
 def read_byte_vocabulary(path: str | None = None) -> ByteVocabulary:
     """Read a ``.tiktoken`` file; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
@@ -49,8 +58,6 @@ def read_word_pieces(path: str | None = None) -> set[bytes]:
 
 
 def _sentence_pieces(path: str) -> set[bytes]:
-    from sentencepiece import SentencePieceProcessor
-
     model = SentencePieceProcessor(model_file=path)
     pieces = set()
     for number in range(len(model)):
