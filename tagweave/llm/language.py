@@ -37,7 +37,7 @@ class LanguageSettings:
     embedding: int = 8
     widths: tuple[int, ...] = (2, 3, 4)
     filters_per_width: int = 16
-    steps: int = 400
+    steps: int = 800
     seed: int = 0
 
 
