@@ -1,5 +1,7 @@
 """Spark settings that the library works best with, and the cluster's shared folder."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -48,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it out, and
-    then gets a temporary folder.
+    then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -57,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tagweave-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from tagweave.operators import backbone, edge_lists, graph_stats, watchlists
 from tagweave.operators.graph import build_graph, degrees
+from tagweave.operators.network.triangles import triangle_counts
 from tagweave.operators.tag_stats import tag_spellings
 from tagweave.operators.trends import trending_tags
 from tests.support import assert_rows, clique, edge_frame, frame, post_frame
@@ -42,6 +43,12 @@ def test_degree_distribution(spark):
     assert_rows(graph_stats.degree_distribution(kite(spark)), expected)
 
 
+def test_triangles_and_clustering(spark):
+    corners = [(f"a{i}", 3, 3, 1.0) for i in (2, 3, 4)]
+    expected = [("a1", 4, 3, 0.5), *corners, ("tail", 1, 0, None)]
+    assert_rows(triangle_counts(kite(spark).edges), expected)
+
+
 def test_difference_and_intersection(spark):
     stored = [("b", "a", 2), ("a", "b", 7), ("a", "c", None), ("c", "d", 1), ("e", "e", 1)]
     fresh = [("a", "b", 3), ("c", "a", 4), ("C", "d", 1), ("e", "e", 1), (None, "d", 1)]
