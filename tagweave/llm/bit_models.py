@@ -14,7 +14,7 @@ from tagweave.llm.batches import Texts, eight_bytes, low_bytes, scramble
 from tagweave.llm.neural import sigmoid
 
 # How many preceding bytes each predictor sees.
-ORDERS = (1, 2, 3, 5)
+ORDERS = (1, 2, 4)
 
 # No UTF-8 text has this byte, so it ends every text and fills the context at its start.
 BOUNDARY = 0xFF
@@ -34,6 +34,20 @@ def grams_of(texts: Texts) -> np.ndarray:
     return grams[gap:][np.repeat(np.arange(len(counts)) % 2 == 0, counts)]
 
 
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, and each gram's place among them."""
+    spare_bits = 64 - 8 * (max(ORDERS) + 1)
+    if len(grams) >> spare_bits:
+        return np.unique(grams, return_inverse=True)
+    # Sorting numbers that carry their own position is several times quicker than an argsort.
+    tagged = np.sort(grams << spare_bits | np.arange(len(grams), dtype=np.uint64))
+    ordered = tagged >> spare_bits
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(grams), np.int32)
+    places[tagged.view(np.int64) & (1 << spare_bits) - 1] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 def bits_of(grams: np.ndarray) -> np.ndarray:
     """The eight bits of each gram's byte, highest first."""
     return np.unpackbits(grams.astype(np.uint8)[:, None], axis=1)
@@ -107,22 +121,24 @@ class OnlineMixer:
     bytes of the same text only, and the result remains a probability.
     """
 
-    _RATE = np.float32(0.002)
+    _RATE = np.float32(0.0005)
+    # No bit is ever quite certain, so none can cost more than about 20 bits.
+    _SUREST = np.float32(1 - 2**-19)
 
     def __init__(self, texts: int):
-        self._own_bit = np.repeat(np.eye(8, dtype=np.float32), len(ORDERS) + 1, axis=0)
-        self._weights = np.tile(self._own_bit, (texts, 1, 1))
+        own_bit = np.repeat(np.eye(8, dtype=np.float32), len(ORDERS) + 1, axis=0)
+        self._rates = self._RATE * own_bit
+        self._half_weights = np.tile(own_bit / 2, (texts, 1, 1))
 
     def read(self, votes: np.ndarray) -> np.ndarray:
-        """The cost in nats of the next block of each of the first texts, by text and byte.
+        """Twice the chance of each bit in the next block of each of the first texts.
 
         ``votes`` is by text, byte and the votes of all eight bits, signed to favour the true bit.
         """
-        weights = self._weights[: len(votes)]
-        against = np.exp(np.minimum(-(votes @ weights), 30))
-        surprise = against + 1
-        weights += self._RATE * self._own_bit * (votes.transpose(0, 2, 1) @ (against / surprise))
-        return np.log(surprise) @ np.ones(8, np.float32)
+        weights = self._half_weights[: len(votes)]
+        leaning = np.tanh(votes @ weights)
+        weights += self._rates * (votes.transpose(0, 2, 1) @ (1 - leaning))
+        return leaning * self._SUREST + 1
 
 
 def _predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

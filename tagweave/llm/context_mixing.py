@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.llm.batches import Texts, enumerate_parts, offsets_of, scramble, text_slices
-from tagweave.llm.bit_models import ORDERS, Mixer, OnlineMixer, bits_of, counter_slots, grams_of
+from tagweave.llm.bit_models import (
+    ORDERS,
+    Mixer,
+    OnlineMixer,
+    bits_of,
+    counter_slots,
+    distinct_grams,
+    grams_of,
+)
 from tagweave.llm.counters import sum_counters
 from tagweave.sources.scratch import Saved, store
 
@@ -43,24 +51,23 @@ class MixingModel:
 
         All texts are read in step, a block at a time, with the longest first.
         """
-        grams, sizes = grams_of(texts), texts.lengths + 1
+        sizes = texts.lengths + 1
         order = np.argsort(-sizes, kind="stable")
         firsts, sizes = offsets_of(sizes)[order], sizes[order]
+        padded = np.pad(grams_of(texts), (0, BLOCK_BYTES))
+        every_block = np.lib.stride_tricks.sliding_window_view(padded, BLOCK_BYTES)
         unfinished = np.searchsorted(-sizes, -np.arange(0, sizes[0], BLOCK_BYTES))
-        online, nats = OnlineMixer(len(texts)), np.zeros(len(texts))
-        rounds = offsets_of(unfinished)[:-1] * BLOCK_BYTES // (2 * _SCORING_BYTES)
+        online, saved = OnlineMixer(len(texts)), np.zeros(len(texts))
+        rounds = offsets_of(unfinished)[:-1] * BLOCK_BYTES // (3 * _SCORING_BYTES // 2)
         for steps in np.split(np.arange(len(rounds)), np.flatnonzero(np.diff(rounds)) + 1):
             step_of, lanes = enumerate_parts(unfinished[steps])
-            places = steps[step_of, None] * BLOCK_BYTES + np.arange(BLOCK_BYTES)
-            inside = places < sizes[lanes, None]
-            blocks = grams.take(firsts[lanes, None] + places, mode="clip")
-            distinct = pa.array(blocks.ravel()).dictionary_encode()
-            votes = self._votes(distinct.dictionary.to_numpy())
-            rows = np.where(inside, distinct.indices.to_numpy().reshape(inside.shape), -1)
+            starts = steps[step_of] * BLOCK_BYTES
+            distinct, rows = distinct_grams(every_block[firsts[lanes] + starts].ravel())
+            votes, rows = self._votes(distinct), rows.reshape(-1, BLOCK_BYTES)
+            rows[np.arange(BLOCK_BYTES) >= (sizes[lanes] - starts)[:, None]] = -1
             for block in np.split(rows, offsets_of(unfinished[steps])[1:-1]):
-                costs = online.read(votes.take(block, axis=0)) * (block >= 0)
-                nats[order[: len(block)]] += costs.sum(axis=1, dtype=np.float64)
-        return nats / np.log(2)
+                saved[order[: len(block)]] += _log2_products(online.read(votes.take(block, axis=0)))
+        return 8 * (texts.lengths + 1) - saved
 
     def _votes(self, grams: np.ndarray) -> np.ndarray:
         """One row of votes for the true bits of each gram, and a last row of zeros."""
@@ -112,10 +119,18 @@ def score_texts(docs: DataFrame, model: MixingModel, keep: tuple[str, ...] = ())
     return rows.mapInArrow(score, schema).withColumn("bits_per_byte", F.expr("bits / (n_bytes + 1)"))
 
 
+def _log2_products(factors: np.ndarray) -> np.ndarray:
+    """The binary logarithm of the product of each row, with one logarithm for every four factors."""
+    first, second, third, fourth = factors.reshape(len(factors), 4, -1).transpose(1, 0, 2)
+    return np.log2(first * second * third * fourth).sum(axis=1)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches, _COUNTING_BYTES):
-        counted = pa.array(grams_of(texts).view(np.int64)).value_counts()
-        yield pa.record_batch(counted.flatten(), ["gram", "count"])
+        grams = grams_of(texts).view(np.int64)
+        grams.sort()
+        lasts = np.flatnonzero(np.append(grams[1:] != grams[:-1], True))
+        yield pa.record_batch({"gram": grams[lasts], "count": np.diff(lasts, prepend=-1)})
 
 
 def _tally_bits(

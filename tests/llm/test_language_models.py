@@ -32,9 +32,9 @@ def model(spark):
 
 
 def test_a_gram_is_a_byte_after_those_before_it():
-    grams = [gram.to_bytes(6) for gram in grams_of(texts_of("ab", None, "1234567")).tolist()]
+    grams = [gram.to_bytes(5) for gram in grams_of(texts_of("ab", None, "1234567")).tolist()]
     assert [gram.lstrip(b"\xff") for gram in grams[:5]] == [b"a", b"ab", b"ab\xff", b"", b"1"]
-    assert grams[-3:] == [b"123456", b"234567", b"34567\xff"] and len(grams) == 12
+    assert grams[-3:] == [b"23456", b"34567", b"4567\xff"] and len(grams) == 12
 
 
 def test_new_text_costs_little_more_than_its_entropy(model):
@@ -50,10 +50,11 @@ def test_new_text_costs_little_more_than_its_entropy(model):
 def test_the_chances_of_the_next_byte_sum_to_one_also_after_adapting(model):
     online = OnlineMixer(1)
     history = model._votes(grams_of(texts_of("skvor dal " * 12)))[None]
-    first, second = online.read(history).sum(), online.read(history).sum()
-    assert second < first
-    every_next = np.uint64(int.from_bytes(b"la mi\0")) + np.arange(256, dtype=np.uint64)
-    assert np.exp(-online.read(model._votes(every_next)[None, :-1])).sum() == pytest.approx(1, 1e-4)
+    first, second = np.log(online.read(history)).sum(), np.log(online.read(history)).sum()
+    assert second > first
+    every_next = np.uint64(int.from_bytes(b"a mi\0")) + np.arange(256, dtype=np.uint64)
+    chances = online.read(model._votes(every_next)[None, :-1]) / 2
+    assert chances.prod(axis=2).sum() == pytest.approx(1, rel=1e-4)
 
 
 def test_a_score_depends_on_nothing_but_the_text_and_the_training_rows(spark, model):
