@@ -63,6 +63,13 @@ class Texts:
         offsets = np.append(np.flatnonzero(begins[:-1][solid]), len(data))
         return Texts(data, offsets), np.diff(np.flatnonzero(begins).searchsorted(self.offsets))
 
+    def plain_words(self) -> "Texts":
+        """The texts as their ``words`` with A to Z lower-cased, each followed by one space."""
+        words, counts = self.lower_ascii().words()
+        firsts = offsets_of(counts)
+        data = np.insert(words.data, words.offsets[1:], ord(" "))
+        return Texts(data, words.offsets[firsts] + firsts)
+
     def windows(self, width: int, at_once: int) -> Iterator["Windows"]:
         """Cover every text with windows of ``width`` bytes, and yield ``at_once`` at a time.
 

@@ -108,7 +108,8 @@ class Mixer:
         cells = _map_cells(mixed)
         errors = (sigmoid(mixed + self.corrections.take(cells)) - bits) * importance[:, None]
         places = gates[:, :, None] * len(ORDERS) + np.arange(len(ORDERS))
-        weights = np.bincount(places.ravel(), (odds * errors[:, :, None]).ravel(), self.weights.size)
+        slopes = odds * errors[:, :, None]
+        weights = np.bincount(places.ravel(), slopes.ravel(), self.weights.size)
         corrections = np.bincount(cells.ravel(), errors.ravel(), self.corrections.size)
         return np.concatenate([weights, corrections])
 
@@ -121,7 +122,7 @@ class OnlineMixer:
     bytes of the same text only, and the result remains a probability.
     """
 
-    _RATE = np.float32(0.0005)
+    _RATE = np.float32(0.0015)
     # No bit is ever quite certain, so none can cost more than about 20 bits.
     _SUREST = np.float32(1 - 2**-19)
 

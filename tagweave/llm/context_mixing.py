@@ -41,10 +41,11 @@ _MIXER_RATE = 0.1
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The broadcast counts of 0 and 1 in each hashed context, and the mixer of their predictions."""
+    """The broadcast counts of 0 and 1 in each hashed context, and their mixer."""
 
     counters: Broadcast
     mixer: Mixer
+    plain_words: bool = False
 
     def bits(self, texts: Texts) -> np.ndarray:
         """The number of bits in which the model would code each text, its end included.
@@ -81,16 +82,22 @@ class MixingModel:
         return votes.reshape(len(votes), -1)
 
 
-def fit_mixing_model(docs: DataFrame, max_slots: int = 1 << 22) -> MixingModel:
+def fit_mixing_model(
+    docs: DataFrame, plain_words: bool = False, max_slots: int = 1 << 22
+) -> MixingModel:
     """Train on every byte of every text of ``docs``; a repeated row counts as often as it occurs.
 
     The counters grow with the corpus's different n-grams until there are ``max_slots``, a power of
     two, which bounds the broadcast at eight bytes each. Contexts whose hashes agree share a slot.
     A model of an empty table spends eight bits on every byte.
+
+    With ``plain_words``, the model reads every text as ``Texts.plain_words`` gives it. It is then
+    blind to case and spacing, and its scores can be compared with those of ``unigram_scores``.
     """
     if max_slots < 16 or max_slots.bit_count() != 1:
         raise ValueError("max_slots must be a power of two, and at least 16")
-    counted = docs.select("text").mapInArrow(_count_grams, "gram long, count long")
+    count = partial(_count_grams, plain_words)
+    counted = docs.select("text").mapInArrow(count, "gram long, count long")
     grams = store(
         counted.groupBy("gram").agg(F.sum("count").alias("count")), total="coalesce(sum(count), 0)"
     )
@@ -99,34 +106,41 @@ def fit_mixing_model(docs: DataFrame, max_slots: int = 1 << 22) -> MixingModel:
     counters = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32).reshape(slots, 2))
     mixer = _fit_mixer(grams, counters) if grams.count else Mixer.untrained()
     grams.release()
-    return MixingModel(counters, mixer)
+    return MixingModel(counters, mixer, plain_words)
 
 
 def score_texts(docs: DataFrame, model: MixingModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(doc_id, *keep, n_bytes, bits, bits_per_byte)`` for the UTF-8 bytes of every text.
+    """``(doc_id, *keep, n_bytes, bits, bits_per_byte)`` for the UTF-8 bytes that the model reads.
 
     ``bits`` is minus the binary logarithm of the text's probability. The text's end is coded too,
     and counts as a byte in ``bits_per_byte``, so a null or empty text has finite scores.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, _SCORING_BYTES):
+        for rows, texts in _read(batches, _SCORING_BYTES, model.plain_words):
             measured = rows.drop_columns("text").append_column("n_bytes", pa.array(texts.lengths))
             yield measured.append_column("bits", pa.array(model.bits(texts)))
 
     rows = docs.select("doc_id", *keep, "text")
     schema = f"{rows.drop('text').schema.toDDL()}, n_bytes long, bits double"
-    return rows.mapInArrow(score, schema).withColumn("bits_per_byte", F.expr("bits / (n_bytes + 1)"))
+    return rows.mapInArrow(score, schema).selectExpr("*", "bits / (n_bytes + 1) AS bits_per_byte")
 
 
 def _log2_products(factors: np.ndarray) -> np.ndarray:
-    """The binary logarithm of the product of each row, with one logarithm for every four factors."""
+    """The binary logarithm of each row's product, taken four factors at a time."""
     first, second, third, fourth = factors.reshape(len(factors), 4, -1).transpose(1, 0, 2)
     return np.log2(first * second * third * fourth).sum(axis=1)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, _COUNTING_BYTES):
+def _read(
+    batches: Iterator[pa.RecordBatch], size: int, plain_words: bool
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    for rows, texts in text_slices(batches, size):
+        yield rows, texts.plain_words() if plain_words else texts
+
+
+def _count_grams(plain_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _read(batches, _COUNTING_BYTES, plain_words):
         grams = grams_of(texts).view(np.int64)
         grams.sort()
         lasts = np.flatnonzero(np.append(grams[1:] != grams[:-1], True))
@@ -159,8 +173,10 @@ def _fit_mixer(grams: Saved, counters: Broadcast) -> Mixer:
     return Mixer.untrained().with_values(means["value"].to_numpy())
 
 
-def _train_online(grams: np.ndarray, counts: np.ndarray, average: int, counters: np.ndarray) -> Mixer:
-    """One pass of AdaGrad over grams in scrambled order, in which a frequent gram comes by often."""
+def _train_online(
+    grams: np.ndarray, counts: np.ndarray, average: int, counters: np.ndarray
+) -> Mixer:
+    """One pass of AdaGrad over grams in scrambled order, in which a frequent one recurs."""
     visits = np.minimum(-(-counts // average), _SHARD_GRAMS // _STEP_GRAMS)
     owners, numbers = enumerate_parts(visits)
     stream = owners[np.argsort(scramble(scramble(grams[owners]) + numbers.view(np.uint64)))]

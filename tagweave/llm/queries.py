@@ -84,10 +84,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under context mixing, and under a unigram baseline."""
+    """The log10 probability of each document's words, by context mixing and by a unigram model."""
     docs, held_out = load_documents(spark, data_dir), in_fold(7, 2)
     baseline = unigram_scores(docs, docs.where(~held_out))
-    model = fit_mixing_model(docs.where(~held_out))
+    model = fit_mixing_model(docs.where(~held_out), plain_words=True)
     scores = store(score_texts(keyed(docs, "doc_id", "text"), model, keep=ROW_KEY))
     return lookup_join(scores.rows, baseline, ROW_KEY).select(
         "doc_id",

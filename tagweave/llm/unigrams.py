@@ -1,4 +1,4 @@
-"""An add-one unigram model of words: the baseline that a language model's scores are held against."""
+"""An add-one unigram model of words: the baseline for a language model's scores."""
 
 from collections.abc import Iterator
 from functools import partial

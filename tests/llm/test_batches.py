@@ -17,6 +17,8 @@ def test_words_are_those_of_a_plain_split(texts):
     expected = [(text or "").encode().lower().split() for text in texts]
     assert words.to_arrow().to_pylist() == [word for own in expected for word in own]
     assert counts.tolist() == [len(own) for own in expected]
+    plain = Texts.of(pa.array(texts, pa.string())).plain_words().to_arrow().to_pylist()
+    assert plain == [b"".join(word + b" " for word in own) for own in expected]
 
 
 @given(columns)
