@@ -26,7 +26,7 @@ from tagweave.llm.expressions import covered_length, merged_spans
 from tagweave.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed
 from tagweave.llm.suffix_runs import front_code, front_decode, merge_runs, repeated_stretches
 from tagweave.llm.suffix_samples import Anchors, Sampling
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import ROWS_PER_KEY, likely_in, lookup_join, salted_join
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Saved, store
 
@@ -106,7 +106,9 @@ def _sort_suffixes(
     share = F.pmod(F.xxhash64(*ROW_KEY, "anchor"), shares)
     buckets = cores.measures["suffixes"] // BUCKET_SUFFIXES + 1
     bucket = F.pmod(F.xxhash64("core", share), F.lit(buckets)).alias("bucket")
-    dealt = lookup_join(suffixes, cores.where(f"NOT ({is_crowded})"), ["core"])
+    loads = cores.rows.withColumnRenamed("count", ROWS_PER_KEY)
+    counted = salted_join(likely_in(suffixes, cores, ["core"]), cores.rows, ["core"], "inner", loads)
+    dealt = counted.where(f"NOT ({is_crowded})")
     runs = _with_anchors(texts, dealt.select(*ROW_KEY, "anchor", bucket))
     runs = runs.mapInArrow(partial(_sorted_runs, sampling), _RUN_SCHEMA)
 
@@ -116,8 +118,7 @@ def _sort_suffixes(
     spans = store(runs.groupBy("bucket").applyInArrow(merge, _SPAN_SCHEMA).union(seen_locally))
     crowded = None
     if cores.measures["crowded"]:
-        left_over = lookup_join(suffixes, cores.where(is_crowded), ["core"], "left_semi")
-        crowded = _with_anchors(texts, left_over.select(*ROW_KEY, "anchor"))
+        crowded = _with_anchors(texts, counted.where(is_crowded).select(*ROW_KEY, "anchor"))
     samples.release()
     cores.release()
     return spans, crowded
@@ -127,7 +128,7 @@ def _with_anchors(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The texts that have some of the ``suffixes``, with those in a sorted array."""
     own = F.collect_set(F.struct(*suffixes.drop(*ROW_KEY).columns))
     lists = store(suffixes.groupBy(*ROW_KEY).agg(F.sort_array(own).alias("suffixes")))
-    return lookup_join(texts, lists, ROW_KEY)
+    return salted_join(likely_in(texts, lists, ROW_KEY), lists.rows, ROW_KEY)
 
 
 def _listed_anchors(rows: pa.RecordBatch, texts: Texts) -> Anchors:
