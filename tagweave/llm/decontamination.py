@@ -11,9 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.llm.expressions import covered_length, lower_ascii, merged_spans, or_empty, word_count
+from tagweave.llm.expressions import (
+    covered_length,
+    lower_ascii,
+    merged_spans,
+    or_empty,
+    sorted_edges,
+    word_count,
+)
 from tagweave.llm.rows import ROW_KEY, keyed, without_rows
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import likely_in, lookup_join
 from tagweave.sources.scratch import Saved, checkpoint, store
 
 # A word is made of ASCII letters and digits, and of any characters beyond ASCII.
@@ -51,12 +58,8 @@ def find_contamination(
     """
     windows = _windows(benchmark, overlap)
     occurrences = store(_occurrences(docs, windows, overlap)).rows
-    ends = occurrences.select(*ROW_KEY, "start", F.expr("start + length AS end"))
-    spans = ends.groupBy(*ROW_KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list("end")).alias("ends"),
-    )
-    spans = spans.select(*ROW_KEY, merged_spans(F.col("starts"), F.col("ends")).alias("spans"))
+    edges = occurrences.groupBy(*ROW_KEY).agg(*sorted_edges("start", F.expr("start + length")))
+    spans = edges.select(*ROW_KEY, merged_spans().alias("spans"))
     seen = occurrences.select(*ROW_KEY, "window").distinct()
     items = lookup_join(seen, windows, ["window"]).groupBy(*ROW_KEY)
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -154,6 +157,8 @@ def _postings(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> Saved:
         *ROW_KEY, F.size(words).alias("n_words"), position, tokens.alias("token")
     )
     wanted = checkpoint(shingles.select("token").distinct())
+    if not wanted.is_small:
+        everywhere = likely_in(everywhere, wanted, ["token"])
     return store(lookup_join(everywhere, wanted, ["token"], "left_semi"))
 
 

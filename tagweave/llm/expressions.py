@@ -41,12 +41,19 @@ def spread_excerpts(text: Column | str, width: int, most: int) -> Column:
     return let(or_empty(text).cast("binary"), excerpts)
 
 
-def merged_spans(starts: Column, ends: Column) -> Column:
+def sorted_edges(start: Column | str, end: Column | str) -> list[Column]:
+    """The aggregates ``starts`` and ``ends`` of a group of spans, each sorted on its own."""
+    edges = {"starts": start, "ends": end}
+    return [F.sort_array(F.collect_list(edge)).alias(name) for name, edge in edges.items()]
+
+
+def merged_spans() -> Column:
     """The maximal runs that half-open spans cover, as a sorted array of ``(start, end)``.
 
-    ``starts`` and ``ends`` are two arrays that are each sorted on their own. A run then begins
-    wherever a start lies beyond the end before it.
+    It reads the columns of ``sorted_edges``. A run begins wherever a start lies beyond the end
+    before it.
     """
+    starts, ends = F.col("starts"), F.col("ends")
     firsts = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
     lasts = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
     return F.zip_with(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.llm.batches import Texts, list_column, offsets_of, sum_runs, text_slices
-from tagweave.llm.expressions import covered_length, merged_spans
+from tagweave.llm.expressions import covered_length, merged_spans, sorted_edges
 from tagweave.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed
 from tagweave.llm.suffix_runs import front_code, front_decode, merge_runs, repeated_stretches
 from tagweave.llm.suffix_samples import Anchors, Sampling
@@ -79,8 +79,8 @@ def _repeated_spans(docs: DataFrame, length: int) -> Saved:
         found.append(spans)
         sampling = sampling.denser()
     edges = union_all(spans.rows for spans in found).distinct().groupBy(*ROW_KEY)
-    edges = edges.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
-    merged = store(edges.select(*ROW_KEY, merged_spans(F.col("start"), F.col("end")).alias("spans")))
+    edges = edges.agg(*sorted_edges("start", "end"))
+    merged = store(edges.select(*ROW_KEY, merged_spans().alias("spans")))
     for spans in found:
         spans.release()
     return merged
@@ -97,8 +97,9 @@ def _sort_suffixes(
 
     # Suffixes that agree on a whole window are all repeats, in whichever bucket they meet.
     is_crowded = f"count > {BUCKET_SUFFIXES} AND {sampling.reach > 1}"
+    counts = samples.rows.select(F.explode("cores").alias("core")).groupBy("core").count()
     cores = store(
-        samples.rows.select(F.explode("cores").alias("core")).groupBy("core").count().where("count > 1"),
+        counts.where("count > 1"),
         crowded=f"count_if({is_crowded})",
         suffixes=f"coalesce(sum(if({is_crowded}, 0, count)), 0)",
     )
@@ -107,7 +108,8 @@ def _sort_suffixes(
     buckets = cores.measures["suffixes"] // BUCKET_SUFFIXES + 1
     bucket = F.pmod(F.xxhash64("core", share), F.lit(buckets)).alias("bucket")
     loads = cores.rows.withColumnRenamed("count", ROWS_PER_KEY)
-    counted = salted_join(likely_in(suffixes, cores, ["core"]), cores.rows, ["core"], "inner", loads)
+    suspects = likely_in(suffixes, cores, ["core"])
+    counted = salted_join(suspects, cores.rows, ["core"], keyed_like=loads)
     dealt = counted.where(f"NOT ({is_crowded})")
     runs = _with_anchors(texts, dealt.select(*ROW_KEY, "anchor", bucket))
     runs = runs.mapInArrow(partial(_sorted_runs, sampling), _RUN_SCHEMA)
@@ -183,7 +185,7 @@ def _local_repeats(
 
 
 def _sorted_runs(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One front-coded run per bucket. A suffix ends with its last window, and starts with its first."""
+    """One front-coded run per bucket. Only the bytes of an anchor's own windows are sent."""
     for rows, texts in text_slices(batches, _RUN_BYTES):
         anchors, data = _listed_anchors(rows, texts), texts.data.tobytes()
         owners = texts.offsets.searchsorted(anchors.at, "right") - 1
@@ -238,7 +240,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = (edge.to_numpy() + bases for edge in rows["spans"].flatten().flatten())
         bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(texts.data)]])
         is_kept = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
-        kept = Texts(texts.data[is_kept], offsets_of(texts.lengths - sum_runs(ends - starts, counts)))
+        n_kept = texts.lengths - sum_runs(ends - starts, counts)
+        kept = Texts(texts.data[is_kept], offsets_of(n_kept))
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
