@@ -8,6 +8,7 @@ texts. Unless a docstring says otherwise, these rules hold for all of them:
 * A null text is treated as an empty one, and an empty table gives an empty result.
 * Other columns are ignored, whatever their names. Filters hand them on unchanged.
 * Results do not depend on how the input is ordered or partitioned.
+* The input may be scanned several times, so it should be a stored table or cheap to compute.
 * Intermediate tables go to ``spark.checkpoint.dir``, so they outlive any executor.
 """
 

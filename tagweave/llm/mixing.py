@@ -47,7 +47,7 @@ class Mixture:
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(weights) < 0 or self.total < 0 or self.max_copies < 1:
-            raise ValueError("a mixture needs weights and a total of 0 or more, and 1 or more copies")
+            raise ValueError("weights and total must be at least 0, and max_copies at least 1")
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -71,7 +71,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as many times as ``plan_mixture`` takes them."""
+    """The rows of ``docs``, with all their columns, as often as ``plan_mixture`` takes them."""
     measured = store(_measured(docs, mixture))
     cutoffs = _cutoffs(measured.rows, mixture)
     measured.release()
@@ -152,7 +152,7 @@ def _ranked(measured: DataFrame, sources: Saved) -> DataFrame:
 
 
 def _cutoffs(measured: DataFrame, mixture: Mixture) -> Saved:
-    """The targets, with the ``last_bucket`` that each sample reaches and its ``last_rank`` there."""
+    """The targets, with each sample's ``last_bucket`` and its ``last_rank`` there."""
     targets = checkpoint(_targets(measured, mixture))
     ranked = _ranked(measured, targets).where("wanted > 0")
     words, wanted, missing = F.col("words"), F.col("wanted"), F.col("missing")

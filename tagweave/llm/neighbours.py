@@ -17,7 +17,7 @@ class Ring:
     Texts that share an id follow each other in the order of their hashes. The circle is cut into
     stretches, and each stretch also gets the row that follows it. ``rows`` has ``doc_id`` and
     ``text``. Add columns to it, use ``following`` for the next row's value of any of them, and
-    end with ``finish``. The texts are shuffled once.
+    end with ``finish``. Texts are shuffled once, or twice if the ids are too many to broadcast.
     """
 
     def __init__(self, docs: DataFrame):
@@ -50,14 +50,15 @@ def _seats(numbered: DataFrame) -> DataFrame:
     part = F.shiftright(place, 33).alias("part")
     ends = numbered.groupBy(part).agg(F.max(place).alias("end"))
     circle = Window.orderBy("part")
-    last = F.max("end").over(circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_circle = circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.max("end").over(whole_circle)
     before_part = ends.select("part", F.coalesce(F.lag("end").over(circle), last).alias("before"))
 
     firsts = numbered.where(place % STRETCH_ROWS == 0).select("*", part)
     opens_part = place == F.shiftleft("part", 33)
     before = F.when(opens_part, F.col("before")).otherwise(place - 1)
     guests = lookup_join(firsts, before_part, ["part"]).select(
-        *ROW_KEY, (before - before % STRETCH_ROWS).alias("stretch"), F.lit(STRETCH_ROWS).alias("seat")
+        *ROW_KEY, before - before % STRETCH_ROWS, F.lit(STRETCH_ROWS)
     )
-    seat = place % STRETCH_ROWS
-    return numbered.select(*ROW_KEY, (place - seat).alias("stretch"), seat.alias("seat")).union(guests)
+    hosts = numbered.select(*ROW_KEY, place - place % STRETCH_ROWS, place % STRETCH_ROWS)
+    return hosts.union(guests).toDF(*ROW_KEY, "stretch", "seat")

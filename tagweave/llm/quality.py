@@ -23,7 +23,7 @@ from tagweave.sources.scratch import store
 _PASSAGES_AT_ONCE = 512
 _BAGS_AT_ONCE = 64
 
-# Kinds of ASCII bytes. All other ASCII bytes form one more kind, and the bytes beyond ASCII another.
+# Kinds of ASCII bytes. The rest of ASCII is one more kind, and all bytes beyond it another.
 _KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:?'\"()-")
 _KIND_COUNT = len(_KINDS) + 2
 _KIND_OF = np.array(
@@ -166,7 +166,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``(doc_id, score)``: the probability that a text is good. An empty text is one blank passage."""
+    """``(doc_id, score)``: the chance that a text is good. An empty text is a blank passage."""
     return _keyed_scores(docs, model).select("doc_id", "score")
 
 

@@ -29,7 +29,9 @@ def front_code(strings: Sequence[bytes]) -> tuple[list[int], list[bytes]]:
     return shared, [string[length:] for length, string in zip(shared, strings)]
 
 
-def front_decode(shared: Iterable[int], tails: Iterable[bytes], carried: Iterable) -> Iterator[Entry]:
+def front_decode(
+    shared: Iterable[int], tails: Iterable[bytes], carried: Iterable
+) -> Iterator[Entry]:
     """The entries of a front-coded run."""
     string = b""
     for length, tail, value in zip(shared, tails, carried):

@@ -108,7 +108,8 @@ class Sampling:
         hashes = [np.zeros(0, np.uint64)]
         for part in _in_parts(anchors):
             start, end = part.at.min(), part.at.max() + self.core
-            hashes.append(hash_ranges(data[start:end], part.at - start, np.full(len(part), self.core)))
+            lengths = np.full(len(part), self.core)
+            hashes.append(hash_ranges(data[start:end], part.at - start, lengths))
         return np.concatenate(hashes).view(np.int64)
 
     def _choices(self, data: np.ndarray) -> np.ndarray:

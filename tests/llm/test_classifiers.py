@@ -1,6 +1,7 @@
 """The language and quality classifiers on texts that they were not trained on."""
 
 import random
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ def test_odd_rows_are_scored_and_filtered_alike(spark, quality_model):
     assert_rows(score_quality(docs, quality_model), zip((i for i, _ in rows), scores))
     kept = drop_low_quality(docs, quality_model, 0.7)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text"), [r for r, score in zip(rows, scores) if score >= 0.7])
+    assert_rows(kept.select("doc_id", "text"), compress(rows, scores >= 0.7))
 
 
 @pytest.mark.parametrize("labels, passes", [([], True), ([(1, 1)], True), ([(1, 0)], False)])

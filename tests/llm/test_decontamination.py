@@ -3,7 +3,6 @@
 import random
 import re
 from fractions import Fraction
-from itertools import groupby
 
 from tagweave.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from tests.llm.corpus import doc_frame, edited, odd_rows, prose
@@ -22,7 +21,8 @@ def runs(words, width):
 
 def occurs(window, passage, overlap):
     ours, theirs = runs(window, overlap.shingle), runs(passage, overlap.shingle)
-    return sum(a == b for a, b in zip(ours, theirs)) >= Fraction(str(overlap.containment)) * len(ours)
+    contained = sum(a == b for a, b in zip(ours, theirs))
+    return contained >= Fraction(str(overlap.containment)) * len(ours)
 
 
 def every_place(rows, items, overlap):
@@ -34,8 +34,9 @@ def every_place(rows, items, overlap):
                 if occurs(window, words[start : start + len(window)], overlap):
                     hit.update(range(start, start + len(window)))
                     found.add(item)
-        spans = [list(run) for is_hit, run in groupby(range(len(words)), hit.__contains__) if is_hit]
-        yield doc_id, len(words), len(hit), [(s[0], s[-1] + 1) for s in spans], sorted(found - {None})
+        starts = sorted(place for place in hit if place - 1 not in hit)
+        ends = sorted(place + 1 for place in hit if place + 1 not in hit)
+        yield doc_id, len(words), len(hit), list(zip(starts, ends)), sorted(found - {None})
 
 
 def leaky_corpus():

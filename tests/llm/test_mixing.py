@@ -18,7 +18,7 @@ def reshared(sizes, weights, total, most):
         open_weight = sum(weights[source] for source in sizes if source not in full)
         level = (total - sum(full.values())) / open_weight if open_weight else 0
         targets = {source: full.get(source, level * weights[source]) for source in sizes}
-        over = {source: most * size for source, size in sizes.items() if targets[source] > most * size}
+        over = {name: most * size for name, size in sizes.items() if targets[name] > most * size}
         if not over:
             return targets
         full |= over
@@ -44,7 +44,8 @@ def test_every_source_comes_near_its_target(spark, any_size):
         total = mixture.total * sum(sizes.values())
         targets = reshared(sizes, dict(zip(shares, weights)), total, mixture.max_copies)
         for source, own in by_source.items():
-            assert len(own) == shares[source] and {row.source_size for row in own} == {sizes[source]}
+            assert len(own) == shares[source]
+            assert {row.source_size for row in own} == {sizes[source]}
             assert [row.target for row in own] == pytest.approx([targets[source]] * len(own))
             miss = sum(row.taken for row in own) - targets[source]
             assert abs(miss) <= max(row.size for row in own) / 2 + 1e-6

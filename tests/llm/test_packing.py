@@ -35,7 +35,8 @@ def test_every_token_is_packed_once_and_in_order(spark, any_size, vocabulary, tm
     for row, ids, positions in zip(table.to_pylist(), matrices.input_ids, matrices.position_ids):
         assert row["cu_seqlens"][-1] == row["n_tokens"]
         assert (ids[row["n_tokens"] :] == vocabulary.end_id).all()
-        for span, doc_id, offset in zip(pairwise(row["cu_seqlens"]), row["doc_ids"], row["doc_offsets"]):
+        spans = pairwise(row["cu_seqlens"])
+        for span, doc_id, offset in zip(spans, row["doc_ids"], row["doc_offsets"]):
             assert positions[slice(*span)].tolist() == list(range(span[1] - span[0]))
             segments[doc_id, offset, tuple(ids[slice(*span)].tolist())] += 1
 
@@ -43,7 +44,7 @@ def test_every_token_is_packed_once_and_in_order(spark, any_size, vocabulary, tm
         "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ids, special_tokens={}
     )
     whole = [(i, (*encoder.encode_ordinary(text or ""), vocabulary.end_id)) for i, text in rows]
-    cut = [(i, start, ids[start : start + 64]) for i, ids in whole for start in range(0, len(ids), 64)]
+    cut = [(i, at, ids[at : at + 64]) for i, ids in whole for at in range(0, len(ids), 64)]
     assert segments == Counter(cut)
     assert not matrices.position_ids.ravel()[matrices.cu_seqlens[:-1]].any()
     assert matrices.cu_seqlens[-1] == matrices.input_ids.size
@@ -67,7 +68,7 @@ def test_repeated_rows_are_spread_and_can_be_put_together_again(spark):
         owners = zip(row["doc_ids"], row["doc_copies"])
         for span, owner, offset in zip(pairwise(row["cu_seqlens"]), owners, row["doc_offsets"]):
             parts[owner][offset] = ids[slice(*span)]
-    joined = {owner: np.concatenate([own[at] for at in sorted(own)]) for owner, own in parts.items()}
+    joined = {key: np.concatenate([own[at] for at in sorted(own)]) for key, own in parts.items()}
     texts = [(doc_id, bytes(ids[:-1].tolist()).decode()) for (doc_id, _), ids in joined.items()]
     assert Counter(texts) == Counter(rows)
 
