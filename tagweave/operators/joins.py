@@ -96,7 +96,7 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _scatter(rows: DataFrame) -> Column:
-    """A hash that is the same when a task is retried, but parts the equal rows of different tasks."""
+    """A hash that is the same when a task is retried, but parts equal rows of different tasks."""
     simple = [rows[f.name] for f in rows.schema if isinstance(f.dataType, AtomicType)]
     return F.hash(F.spark_partition_id(), *simple)
 
