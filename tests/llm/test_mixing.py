@@ -26,7 +26,7 @@ def reshared(sizes, weights, total, most):
 
 def test_every_source_comes_near_its_target(spark, any_size):
     rng = random.Random(11)
-    shares = {"": 9, "Z": 2, "big": 400, "blank": 3, "￿": 30, "\N{SNAKE}": 20, None: 40}
+    shares = {"": 9, "Z": 2, "big": 400, "blank": 3, "\uFFFF": 30, "\N{SNAKE}": 20, None: 40}
     sources = [source for source, count in shares.items() for _ in range(count)]
     rows = [
         (i, None if source == "blank" else prose(rng, rng.randrange(80)), source)
