@@ -36,7 +36,7 @@ from tagweave.llm.shingles import (
     stack_bitmaps,
 )
 from tagweave.operators.graph import Graph, edge_ends
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import lookup_join, salted_join
 from tagweave.operators.network.components import connected_components
 from tagweave.sources.scratch import Saved, checkpoint, store
 
@@ -45,8 +45,12 @@ BLOCK_NODES = 200
 
 # Shingles are counted in this many hashed counters, only to keep common ones from making tiles.
 _COUNTERS = 1 << 22
+# Most tiles hold a few strangers, which narrow bitmaps tell apart. Only tiles with more nodes than
+# this are sent wide ones, which also rule out the many near misses within a crowd.
+_FEW_NODES = 32
+_WIDE_BITS_PER_SHINGLE = 4
 _SKETCH_SCHEMA = (
-    f"{ROW_KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, bitmap binary, "
+    f"{ROW_KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, narrow binary, wide binary, "
     "tiles array<long>"
 )
 
@@ -213,7 +217,7 @@ class JaccardJoin:
         both = pairs.rows.select("src", "dst")
         for end in ("src", "dst"):
             side = sets.select(f"node AS {end}", f"shingles AS {end}_shingles")
-            both = lookup_join(both, side, [end], keyed_like=pairs.rows)
+            both = salted_join(both, side.rows, [end], keyed_like=pairs.rows)
         intersect = partial(_intersect, self._similarity.fraction)
         links = checkpoint(both.mapInArrow(intersect, "src long, dst long, jaccard double"))
         sets.release()
@@ -240,6 +244,8 @@ def _sketch(
     similarity: Similarity, commonness: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     threshold = similarity.fraction
+    # Four bits for each shingle in which two linked sets may differ.
+    narrow = float(8 * (1 - threshold) / (1 + threshold))
     for rows, texts in text_slices(batches):
         sets = shingle_sets(texts, similarity.shingle)
         tiles = [_tiles(shingles, commonness.value, threshold) for shingles in sets]
@@ -248,7 +254,8 @@ def _sketch(
                 **{name: rows[name] for name in (*ROW_KEY, "doc_id")},
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                "bitmap": [bitmap(shingles) for shingles in sets],
+                "narrow": [bitmap(shingles, narrow) for shingles in sets],
+                "wide": [bitmap(shingles, _WIDE_BITS_PER_SHINGLE) for shingles in sets],
                 "tiles": list_column(np.concatenate(tiles), np.array([len(own) for own in tiles])),
             }
         )
@@ -276,9 +283,12 @@ def _tile_members(sets: DataFrame) -> DataFrame:
     members = store(lookup_join(entries, distinct.drop("roll"), ["tile"]))
     by_node = members.rows.groupBy("node").agg(F.collect_list(F.struct("tile", "tile_size")).alias("in"))
     signed = sets.join(members.bounding(by_node).lookup, "node")
-    described = store(signed.select("node", "n_shingles", "bitmap", "in"))
+    wide = F.when(F.array_max("in.tile_size") > _FEW_NODES, F.col("wide")).alias("wide")
+    described = store(signed.select("node", "n_shingles", "narrow", wide, "in"))
     members.release()
-    return described.rows.select("node", F.inline("in"), "n_shingles", "bitmap")
+    return described.rows.select("*", F.inline("in")).selectExpr(
+        "node", "tile", "tile_size", "n_shingles", f"if(tile_size > {_FEW_NODES}, wide, narrow) AS bitmap"
+    )
 
 
 def _screen_cells(

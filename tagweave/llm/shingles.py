@@ -1,6 +1,7 @@
 """Sets of word shingles as sorted arrays, and bitmap signatures that bound their overlap."""
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 
@@ -13,7 +14,6 @@ from tagweave.llm.batches import (
     scramble,
 )
 
-_BITS_PER_SHINGLE = 4
 # A narrower bitmap gives a looser bound, but still a true one.
 _WIDEST_BITMAP = 1 << 17
 
@@ -47,10 +47,11 @@ def size_band(size: int) -> int:
     return max(size - 1, 0).bit_length()
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """A signature in which each shingle flips one bit. Its width doubles with each size band."""
-    width = min(max(_BITS_PER_SHINGLE << size_band(len(shingles)), 64), _WIDEST_BITMAP)
-    flips = np.bincount((shingles % width).astype(np.int64), minlength=width)
+def bitmap(shingles: np.ndarray, bits_per_shingle: float) -> bytes:
+    """A signature in which each shingle flips one bit. Its width is a power of two."""
+    wanted = ceil(bits_per_shingle * 2 ** size_band(len(shingles)))
+    width = min(max(1 << size_band(wanted), 64), _WIDEST_BITMAP)
+    flips = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits(flips.astype(np.uint8) & 1).tobytes()
 
 

@@ -114,6 +114,6 @@ def test_a_corpus_without_words(spark, rows):
 @settings(deadline=None)
 def test_bit_counts_never_underestimate_an_overlap(ours, theirs):
     arrays = [np.array(sorted(own), np.uint64) for own in (ours, theirs)]
-    signatures = stack_bitmaps([bitmap(own) for own in arrays])
+    signatures = stack_bitmaps([bitmap(own, 1) for own in arrays])
     (bound,) = overlap_bounds(signatures[0], len(ours), signatures[1:], np.array([len(theirs)]))
     assert bound >= overlap(*arrays) == len(ours & theirs)
