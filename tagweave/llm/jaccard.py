@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.llm.batches import GOLDEN_RATIO, list_column, text_slices
@@ -87,7 +87,7 @@ class JaccardJoin:
         self._sketches = store(sketches.withColumn("row", F.monotonically_increasing_id())).rows
 
         equal_sets = self._sketches.where("n_shingles > 0").groupBy("digest")
-        self._nodes = store(equal_sets.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
+        self._nodes = store(equal_sets.agg(F.min("row").alias("node")))
         self._sets = self._sketches.withColumnRenamed("row", "node").join(
             self._nodes.select("node").lookup, "node", "left_semi"
         )
@@ -123,7 +123,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """``(doc_id, n_shingles, class_id)``: the smallest id among the rows with an equal set."""
         named = lookup_join(self._rows(), self._class_ids(), ["node"], "left")
-        return named.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+        return named.selectExpr("doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id")
 
     def links(self) -> DataFrame:
         """``(class_id, other_class_id, jaccard)``: every link between two ``classes``, once.
@@ -133,7 +133,8 @@ class JaccardJoin:
         links = self._verified(self._across(self._members.withColumn("group", F.col("node")))).rows
         names = self._class_ids()
         for end in ("src", "dst"):
-            links = lookup_join(links, names.select(f"node AS {end}", f"class_id AS {end}_id"), [end])
+            side = names.select(f"node AS {end}", f"class_id AS {end}_id")
+            links = lookup_join(links, side, [end])
         ends = F.array_sort(F.array("src_id", "dst_id"))
         return links.select(ends[0].alias("class_id"), ends[1].alias("other_class_id"), "jaccard")
 
@@ -156,7 +157,8 @@ class JaccardJoin:
             between = _regroup(_regroup(bridges.rows, "src", crowds), "dst", crowds)
             rows = _regroup(rows, "node", _components(checkpoint(_ordered_pairs(between))))
         rows = store(rows.select(*ROW_KEY, "doc_id", "n_shingles", "node")).rows
-        order = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.struct(*ROW_KEY).alias("key"))
+        key = F.struct(*ROW_KEY).alias("key")
+        order = F.struct(F.isnull("doc_id").alias("last"), "doc_id", key)
         return lookup_join(rows, rows.groupBy("node").agg(F.min(order).alias("keeper")), ["node"])
 
     def _likeliest(self) -> DataFrame:
@@ -177,8 +179,8 @@ class JaccardJoin:
         The blocks of a tile's largest group are not compared with each other.
         """
         shares = members.groupBy("tile", "tile_size", "group").agg(F.count("*").alias("settled"))
-        largest = shares.groupBy("tile", "tile_size").agg(F.max(F.struct("settled", "group")).alias("top"))
-        mixed = largest.where("top.settled < tile_size").select("tile", "top")
+        top = F.max(F.struct("settled", "group")).alias("top")
+        mixed = shares.groupBy("tile", "tile_size").agg(top).where("top.settled < tile_size")
         open_blocks = F.ceil((F.col("tile_size") - F.col("top.settled")) / BLOCK_NODES)
         settled_blocks = F.ceil(F.col("top.settled") / BLOCK_NODES)
         is_whole, is_open = F.col("tile_size") <= BLOCK_NODES, F.col("group") != F.col("top.group")
@@ -188,9 +190,11 @@ class JaccardJoin:
             .when(is_open, F.pmod(scatter, open_blocks))
             .otherwise(open_blocks + F.pmod(scatter, settled_blocks))
         )
-        partners = F.when(is_whole, 1).when(is_open, open_blocks + settled_blocks).otherwise(open_blocks)
+        partners = (
+            F.when(is_whole, 1).when(is_open, open_blocks + settled_blocks).otherwise(open_blocks)
+        )
         placed = (
-            lookup_join(members, mixed, ["tile"])
+            lookup_join(members, mixed.select("tile", "top"), ["tile"])
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumn("cell", F.sort_array(F.array("block", "partner")))
@@ -205,7 +209,7 @@ class JaccardJoin:
         return _ordered_pairs(cells.select("nodes").mapInArrow(screen, "src long, dst long"))
 
     def _verified(self, candidates: DataFrame) -> Saved:
-        """``(src, dst, jaccard)`` for the candidates that link. Only their texts are shingled again."""
+        """``(src, dst, jaccard)`` for the candidates that link, whose texts are read again."""
         pairs = checkpoint(candidates.withColumn("jaccard", F.lit(None).cast("double")))
         if not pairs.count:
             return pairs
@@ -277,18 +281,20 @@ def _tile_members(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("node", F.explode("tiles").alias("tile"))
     tiles = entries.groupBy("tile").agg(
-        F.count("*").alias("tile_size"), F.bit_xor(F.xxhash64("node")).alias("roll")
+        F.count("*").alias("tile_size"), F.bit_xor(F.xxhash64("node")).alias("nodes_hash")
     )
-    distinct = tiles.where("tile_size > 1").groupBy("tile_size", "roll").agg(F.min("tile").alias("tile"))
-    members = store(lookup_join(entries, distinct.drop("roll"), ["tile"]))
-    by_node = members.rows.groupBy("node").agg(F.collect_list(F.struct("tile", "tile_size")).alias("in"))
+    alike = tiles.where("tile_size > 1").groupBy("tile_size", "nodes_hash")
+    distinct = alike.agg(F.min("tile").alias("tile")).drop("nodes_hash")
+    members = store(lookup_join(entries, distinct, ["tile"]))
+    shared = F.collect_list(F.struct("tile", "tile_size")).alias("shared")
+    by_node = members.rows.groupBy("node").agg(shared)
     signed = sets.join(members.bounding(by_node).lookup, "node")
-    wide = F.when(F.array_max("in.tile_size") > _FEW_NODES, F.col("wide")).alias("wide")
-    described = store(signed.select("node", "n_shingles", "narrow", wide, "in"))
+    wide = F.when(F.array_max("shared.tile_size") > _FEW_NODES, F.col("wide")).alias("wide")
+    described = store(signed.select("node", "n_shingles", "narrow", wide, "shared"))
     members.release()
-    return described.rows.select("*", F.inline("in")).selectExpr(
-        "node", "tile", "tile_size", "n_shingles", f"if(tile_size > {_FEW_NODES}, wide, narrow) AS bitmap"
-    )
+    fitting = f"if(tile_size > {_FEW_NODES}, wide, narrow) AS bitmap"
+    spread = described.rows.select("*", F.inline("shared"))
+    return spread.selectExpr("node", "tile", "tile_size", "n_shingles", fitting)
 
 
 def _screen_cells(
@@ -317,7 +323,7 @@ def _screen_cell(
     threshold: Fraction,
     likeliest_only: bool,
 ) -> Iterator[tuple[int, list[int]]]:
-    """Each node's possible partners: among the earlier nodes of a lone block, or in the other one."""
+    """Each node's possible partners: earlier nodes of a lone block, or those of the other one."""
     order = np.lexsort((nodes, blocks))
     blocks, nodes, groups, sizes = blocks[order], nodes[order], groups[order], sizes[order]
     signatures = stack_bitmaps(bitmaps[order])
@@ -370,5 +376,6 @@ def _regroup(rows: DataFrame, column: str, components: Saved | None) -> DataFram
     """Replace each node in ``column`` by its component, if it has one."""
     if components is None:
         return rows
-    joined = lookup_join(rows, components.select(f"id AS `{column}`", "component"), [column], "left")
+    table = components.select(f"id AS `{column}`", "component")
+    joined = lookup_join(rows, table, [column], "left")
     return joined.withColumn(column, F.coalesce("component", column)).drop("component")

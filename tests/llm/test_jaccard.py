@@ -41,7 +41,8 @@ def all_pairs(rows, similarity):
 def expected_groups(rows, similarity):
     sets, _, groups = all_pairs(rows, similarity)
     ids = [[rows[i][0] for i in group if rows[i][0] is not None] for group in groups]
-    return [(row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)]
+    names = [min(known, default=None) for known in ids]
+    return [(doc_id, len(own), name) for (doc_id, _), own, name in zip(rows, sets, names)]
 
 
 def families():
