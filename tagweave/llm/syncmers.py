@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers. Uses built-in functions only.
 
-A k-mer is ``k`` consecutive UTF-8 bytes. It is a closed syncmer if, of all its substrings of ``s``
-bytes, the first or the last has the smallest hash (Edgar, 2021). That depends on the k-mer alone,
-so a passage has the same anchors wherever it occurs. About two in ``k - s + 1`` k-mers are anchors,
-and any ``k - s`` consecutive k-mers include one.
+A text is read as a string of symbols, and a k-mer is ``k`` consecutive ones. It is a closed syncmer
+if, of all its substrings of ``s`` symbols, the first or the last has the smallest hash (Edgar,
+2021). That depends on the k-mer alone, so a passage has the same anchors wherever it occurs. About
+two in ``k - s + 1`` k-mers are anchors, and any ``k - s`` consecutive k-mers include one.
 """
 
 from collections.abc import Callable
@@ -15,54 +15,56 @@ from pyspark.sql import functions as F
 from tagweave.functions.binding import let
 from tagweave.llm.expressions import or_empty
 
+# A word between white space, or one character of a script that is written without spaces.
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
+WORDS = rf"[^\s{_UNSPACED}]+|\S"
+CHARACTERS = r"(?s)."
+
 
 @dataclass(frozen=True)
 class Syncmers:
-    """A way to choose anchors: the lengths of a k-mer and of its inner substrings, in bytes."""
+    """The lengths of a k-mer and of its inner substrings, and the pattern of one symbol.
+
+    ``Syncmers(36, 6, CHARACTERS)`` also suits text without words, and takes three times as long.
+    """
 
-    k: int = 36
-    s: int = 6
+    k: int = 7
+    s: int = 2
+    symbol: str = WORDS
 
     def __post_init__(self) -> None:
         if not 0 < self.s < self.k:
             raise ValueError("s must be positive and less than k")
 
     def anchors(self, text: Column | str) -> Column:
-        """The ``position``, in bytes from 0, and 32-bit ``hash`` of a text's syncmers, in order.
+        """The ``position``, in symbols from 0, and 32-bit ``hash`` of a text's syncmers, in order.
 
         A text without any, which is a short, empty or null one, is itself its only anchor.
         """
 
-        def anchor(position: Column, data: Column) -> Column:
-            digest = F.shiftrightunsigned(F.xxhash64(data), 32)
-            return F.struct(position.alias("position"), digest.alias("hash"))
+        def of_symbols(symbols: Column) -> Column:
+            def at(starts: Column) -> Column:
+                found = F.transform(starts, lambda i: _anchor(i, F.slice(symbols, i + 1, self.k)))
+                whole = F.array(_anchor(F.lit(0), symbols))
+                return F.when(F.size(starts) > 0, found).otherwise(whole)
 
-        def of_bytes(data: Column) -> Column:
-            def at(positions: Column) -> Column:
-                found = F.transform(positions, lambda p: anchor(p, F.substring(data, p + 1, self.k)))
-                whole = F.array(anchor(F.lit(0), data))
-                return F.when(F.size(positions) > 0, found).otherwise(whole)
+            ranks = F.transform(
+                F.sequence(F.lit(0), F.size(symbols) - self.s),
+                lambda i: F.hash(symbols[i], *(symbols[i + step] for step in range(1, self.s))),
+            )
+            return let(F.when(F.size(symbols) >= self.k, let(ranks, self._starts)), at)
 
-            starts = F.sequence(F.lit(1), F.length(data) - (self.s - 1))
-            ranks = F.transform(starts, lambda start: F.hash(F.substring(data, start, self.s)))
-            return let(F.when(F.length(data) >= self.k, let(ranks, self._positions)), at)
+        return let(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), of_symbols)
 
-        return let(or_empty(text).cast("binary"), of_bytes)
-
-    def _positions(self, ranks: Column) -> Column:
+    def _starts(self, ranks: Column) -> Column:
         """Where syncmers start, given the hash of every inner substring."""
         reach = self.k - self.s
 
-        def is_least(edge: Column, start: Column) -> Column:
-            fits = start.between(0, F.size(ranks) - reach - 1)
-            return fits & (ranks[edge] == F.array_min(F.slice(ranks, start + 1, reach + 1)))
-
-        def starts(edges: Column) -> Column:
-            opening = F.filter(edges, lambda edge: is_least(edge, edge))
-            closing = F.filter(edges, lambda edge: is_least(edge, edge - reach))
-            return F.array_union(opening, F.transform(closing, lambda edge: edge - reach))
+        def is_closed(start: Column) -> Column:
+            least = F.array_min(F.slice(ranks, start + 1, reach + 1))
+            return F.least(ranks[start], ranks[start + reach]) == least
 
-        return F.sort_array(let(_possible_edges(ranks, (reach + 1) // 2), starts))
+        return F.filter(F.sequence(F.lit(0), F.size(ranks) - (reach + 1)), is_closed)
 
 
 def fingerprint(anchors: Column | str) -> Column:
@@ -120,21 +122,6 @@ def _matches_of_run(both: Column, bounds: Column) -> Callable[[Column, Column],
     return matches
 
 
-def _possible_edges(ranks: Column, block: int) -> Column:
-    """The few substrings that can be the least of a k-mer that they open or close.
-
-    Such a k-mer covers the whole block after or before that of the substring, so the substring
-    cannot exceed the minima of both. That spares nine in ten of them the full test.
-    """
-    firsts = F.sequence(F.lit(0), F.size(ranks) - 1, F.lit(block))
-    minima = F.transform(firsts, lambda first: F.array_min(F.slice(ranks, first + 1, block)))
-
-    def survivors(least: Column) -> Column:
-        def of_block(first: Column, number: Column) -> Column:
-            places = F.sequence(first, F.least(first + block, F.size(ranks)) - 1)
-            bound = F.greatest(F.get(least, number - 1), F.get(least, number + 1))
-            return let(bound, lambda most: F.filter(places, lambda place: ranks[place] <= most))
-
-        return F.flatten(F.transform(firsts, of_block))
-
-    return let(minima, survivors)
+def _anchor(position: Column, symbols: Column) -> Column:
+    digest = F.shiftrightunsigned(F.xxhash64(symbols), 32)
+    return F.struct(position.alias("position"), digest.alias("hash"))

@@ -1,6 +1,7 @@
 """Closed syncmers against their definition, and the ring that pairs documents up."""
 
 import random
+import re
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -9,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.llm.neighbours import Ring
-from tagweave.llm.syncmers import Syncmers, fingerprint_documents, likeness, matching_positions
+from tagweave.llm.syncmers import (
+    CHARACTERS,
+    Syncmers,
+    fingerprint_documents,
+    likeness,
+    matching_positions,
+)
 from tests.llm.corpus import doc_frame, odd_rows, prose
 from tests.support import assert_rows, frame, rows_of
 
@@ -17,15 +24,17 @@ from tests.support import assert_rows, frame, rows_of
 @cache
 def corpus():
     rng = random.Random(9)
-    return [(size, prose(rng, 80)[:size]) for size in range(120)] + odd_rows(long_words=1000)
+    unspaced = (-1, "".join(chr(0x4E00 + rng.randrange(50)) for _ in range(90)))
+    cut = [(size, prose(rng, 80)[:size]) for size in range(120)]
+    return [*cut, unspaced, *odd_rows(long_words=1000)]
 
 
-@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(8, 3), Syncmers(2, 1)], ids=str)
+@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(36, 6, CHARACTERS), Syncmers(2, 1)])
 def test_anchors_are_the_kmers_whose_least_substring_is_at_an_edge(spark, syncmers):
     k, s = syncmers.k, syncmers.s
-    texts = [(text or "").encode() for _, text in corpus()]
+    texts = [tuple(re.findall(syncmers.symbol, text or "", re.ASCII)) for _, text in corpus()]
     inner = {(text[i : i + s],) for text in texts for i in range(len(text) - s + 1)}
-    rank = dict(rows_of(frame(spark, inner, "bytes binary").select("bytes", F.hash("bytes"))))
+    rank = dict(rows_of(frame(spark, inner, "run array<string>").select("run", F.hash("run"))))
     expected = []
     for (doc_id, _), text in zip(corpus(), texts):
         ranks = [rank[text[i : i + s]] for i in range(len(text) - s + 1)]
@@ -40,7 +49,7 @@ def test_anchors_are_the_kmers_whose_least_substring_is_at_an_edge(spark, syncme
 def test_a_shared_passage_has_the_same_anchors_wherever_it_lies(spark):
     rng = random.Random(10)
     passage, before, other = prose(rng, 200), prose(rng, 100), prose(rng, 200)
-    rows = [(passage, passage), (passage, before + passage), (passage, other), (None, "")]
+    rows = [(passage, passage), (passage, f"{before} {passage}"), (passage, other), (None, "")]
     ours, theirs = F.col("ours"), F.col("theirs")
     anchored = frame(spark, rows, "ours string, theirs string").withColumns(
         {name: Syncmers().anchors(name) for name in ("ours", "theirs")}
@@ -49,7 +58,7 @@ def test_a_shared_passage_has_the_same_anchors_wherever_it_lies(spark):
         anchored.select(likeness(ours, theirs), matching_positions(ours, theirs))
     )
     assert same[0] == blank[0] == 1 and 0.5 < moved[0] < 0.8 and unrelated == (0, ())
-    assert moved[1] == tuple((place, place + len(before)) for place, _ in same[1])
+    assert moved[1] == tuple((place, place + 100) for place, _ in same[1])
 
 
 def test_each_row_meets_the_next_in_the_ring(spark, any_size, configure):
