@@ -62,6 +62,11 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
 
     ``labels`` is ``(text_hash, label)``. The choice depends on nothing but the texts.
     """
-    chosen = top_per_group(labels.distinct(), ["label"], ["text_hash"], per_label).drop("position")
+    distinct = checkpoint(labels.distinct())
+    counts = distinct.bounding(distinct.rows.groupBy("label").count())
+    # Hashes are uniform, so only the few that are likely to be among the smallest are ranked.
+    likely_rank = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count")
+    leading = lookup_join(distinct.rows, counts, ["label"]).where(likely_rank <= 2 * per_label + 20)
+    chosen = top_per_group(leading, ["label"], ["text_hash"], per_label).drop("count", "position")
     texts = keyed(docs, "text").drop("id_hash")
     return lookup_join(texts, chosen, ["text_hash"]).select("text_hash", "label", "text").distinct()
