@@ -1,21 +1,28 @@
 """What raw ``(dataset, line)`` captures hold, to be checked before they are mined."""
 
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.post_json import is_one_object
-from tagweave.operators.relational import union_all
-from tagweave.session import default_setting
 from tagweave.sources.captures import parse_lines
-from tagweave.sources.scratch import checkpoint
 
-# With this setting, the last value of a repeated key counts. Without it, the line is refused.
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
-# One pass unfolds this many levels. Whatever lies deeper is saved for a further pass.
-_LEVELS_PER_PASS = 6
+# Send this module's code along with the tasks, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_JSON_TYPE = """CASE left(schema_of_variant(value), 3)
-    WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null' ELSE 'number' END"""
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -33,46 +40,49 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """``(path, json_type, n_lines, n_datasets)`` for the values in lines that are JSON objects.
 
     A path looks like ``entities.hashtags[].text``. A field whose type varies has several rows,
-    where Spark's own inference would widen it to one type.
+    where Spark's own inference would widen it to one type. No built-in function walks JSON of any
+    depth, so a Python helper does, and returns only counts.
     """
-    passes = []
-    with default_setting(lines.sparkSession, _REPEATED_KEYS_SETTING, "true"):
-        while not passes or passes[-1].measures["unfinished"]:
-            values = passes[-1].rows.where("value IS NOT NULL") if passes else _roots(lines)
-            for _ in range(_LEVELS_PER_PASS):
-                values = _unfold(values)
-            passes.append(checkpoint(values, unfinished="count(value)"))
-    found = union_all(saved.rows.drop("value") for saved in passes)
-    typed = found.dropna(subset=["path", "json_type"])
-    counts = typed.groupBy("path", "json_type", "dataset").agg(F.count_distinct("line").alias("n"))
+    counts = lines.select("dataset", "line").mapInArrow(
+        _count_paths, "dataset string, path string, json_type string, n_lines bigint"
+    )
     return counts.groupBy("path", "json_type").agg(
-        F.sum("n").alias("n_lines"), F.count("dataset").alias("n_datasets")
+        F.sum("n_lines").alias("n_lines"), F.count_distinct("dataset").alias("n_datasets")
     )
 
 
-def _roots(lines: DataFrame) -> DataFrame:
-    return lines.where(is_one_object(F.col("line"))).selectExpr(
-        "dataset",
-        "monotonically_increasing_id() AS line",
-        "string(NULL) AS path",
-        "string(NULL) AS json_type",
-        "try_parse_json(line) AS value",
-    )
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+    for batch in batches:
+        lines = zip(batch["dataset"].to_pylist(), batch["line"].to_pylist())
+        shapes = Counter((dataset, _typed_paths(decoder, line)) for dataset, line in lines)
+        rows = [
+            {"dataset": dataset, "path": _valid_text(path), "json_type": kind, "n_lines": n_lines}
+            for (dataset, shape), n_lines in shapes.items()
+            for path, kind in shape
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
-def _unfold(values: DataFrame) -> DataFrame:
-    """Replace each ``value`` by its ``json_type``, and add a row for every value directly in it."""
-    own_type = f"""CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
-        WHEN elements IS NOT NULL THEN 'array' ELSE {_JSON_TYPE} END"""
-    row = "named_struct('path', {}, 'json_type', string({}), 'value', {})".format
-    member = row("concat_ws('.', path, m.key)", "NULL", "m.value")
-    element = row("path || '[]'", "NULL", "e")
-    inner = f"""coalesce(transform(map_entries(members), m -> {member}),
-        transform(elements, e -> {element}), array())"""
-    opened = values.selectExpr(
-        "*",
-        "try_cast(value AS map<string, variant>) AS members",
-        "try_cast(value AS array<variant>) AS elements",
-    )
-    own = row("path", own_type, "CAST(NULL AS variant)")
-    return opened.selectExpr("dataset", "line", f"inline(array({own}) || {inner})")
+def _typed_paths(decoder: json.JSONDecoder, line: str) -> frozenset[tuple[str, str]]:
+    try:
+        root = decoder.decode(line)
+    except (ValueError, RecursionError):
+        return frozenset()
+    values = list(root.items()) if isinstance(root, dict) else []
+    for path, value in values:
+        if isinstance(value, dict):
+            values.extend([(f"{path}.{key}", inner) for key, inner in value.items()])
+        elif isinstance(value, list):
+            values.extend([(f"{path}[]", inner) for inner in value])
+    return frozenset([(path, _JSON_TYPES[type(value)]) for path, value in values])
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _valid_text(text: str) -> str:
+    """Text without the lone surrogates that JSON escapes can spell but UTF-8 cannot."""
+    return text.encode(errors="replace").decode()
