@@ -11,6 +11,7 @@ from tagweave.operators.mining.topics import (
     extract_topic,
     minable_edges,
 )
+from tagweave.operators.network.hierarchy import Hierarchy, core_hierarchy
 from tagweave.operators.tag_stats import member_tag_stats
 from tagweave.sources.batch_table import BatchTable
 from tagweave.sources.scratch import checkpoint, store
@@ -32,6 +33,15 @@ def write_topic_tables(
     )
 
 
+def write_hierarchy(edges: DataFrame, folder: str) -> Hierarchy:
+    """Replace the tables ``groups`` and ``members`` in a folder by a graph's ``core_hierarchy``."""
+    found = core_hierarchy(edges)
+    return Hierarchy(
+        write_table(found.groups, f"{folder}/groups"),
+        write_table(found.members, f"{folder}/members"),
+    )
+
+
 def write_daily_topics(
     posts: DataFrame, path: str, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, Graph, degrees, with_end_values
-from tagweave.sources.scratch import Bounded, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, degree, core)`` for every vertex."""
-    edges = store(graph.edges.select(*ENDS)).rows
-    estimates = checkpoint(degrees(edges, graph.vertices).selectExpr("*", "degree AS core"))
+    edges = store(graph.edges.select(*ENDS))
+    cores = save_core_numbers(edges.rows, graph.vertices)
+    edges.release()
+    return cores.rows.select("id", "degree", "core")
+
+
+def save_core_numbers(edges: DataFrame, vertices: DataFrame | None = None) -> Saved:
+    """Save ``id``, ``degree`` and ``core`` for the ends of saved edges, and any other vertices."""
+    estimates = checkpoint(degrees(edges, vertices).selectExpr("*", "degree AS core"))
     # A fall drags no other estimate below the value that it falls to. So the estimates at or below
     # the deepest possible fall are final, and no longer matter to the others.
     settled = 1
@@ -29,7 +36,7 @@ def core_numbers(graph: Graph) -> DataFrame:
         )
         estimates = checkpoint(updated, deepest_fall="min(may_reach)")
         settled = estimates.measures["deepest_fall"]
-    return estimates.rows.select("id", "degree", "core")
+    return estimates
 
 
 def _h_index_bounds(edges: DataFrame, estimates: Bounded) -> DataFrame:

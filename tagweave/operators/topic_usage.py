@@ -21,7 +21,7 @@ def topic_reach(members: DataFrame, posts: DataFrame) -> DataFrame:
 
     ``n_posts`` and ``n_users`` are truly distinct, unlike the totals that a report gives.
     """
-    uses = _topic_uses(members, posts)
+    uses = topic_uses(members, posts)
     per_tag = uses.groupBy("rank", "tag").agg(*reach_counts())
     sizes = members.groupBy("rank").agg(F.count("*").alias("n_tags"))
     return (
@@ -38,7 +38,7 @@ def assign_posts(members: DataFrame, posts: DataFrame) -> DataFrame:
 
     A post is an id with the tags of all its versions. The lower rank wins a tie.
     """
-    uses = _topic_uses(members, posts.where("post_id IS NOT NULL"))
+    uses = topic_uses(members, posts.where("post_id IS NOT NULL"))
     matches = uses.groupBy("post_id", "rank").agg(F.count_distinct("tag").alias("n_tags"))
     return matches.groupBy("post_id").agg(
         F.min_by("rank", F.struct(-F.col("n_tags"), "rank")).alias("rank"),
@@ -102,5 +102,6 @@ def topic_lineage(daily_members: DataFrame) -> DataFrame:
     )
 
 
-def _topic_uses(members: DataFrame, posts: DataFrame) -> DataFrame:
+def topic_uses(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts with ``tag`` and ``rank`` in place of ``tags``, once for each use of a member."""
     return lookup_join(explode_tags(posts), members.select("rank", "tag"), ["tag"])

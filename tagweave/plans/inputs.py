@@ -11,9 +11,9 @@ from tagweave.sources.scratch import new_folder
 from tagweave.sources.tables import load_table
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of nested ``posts``, flattened, with their ``created_at``."""
-    return project_posts(load_table(spark, data_dir, "posts"), "created_at")
+def posts(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """The archive of nested ``posts``, flattened, with ``created_at`` and ``carried`` columns."""
+    return project_posts(load_table(spark, data_dir, "posts"), "created_at", *carried)
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.jobs.graph_tables import write_tag_graph
-from tagweave.operators import audiences, backbone, itemsets, posts, related, trends
+from tagweave.operators import audiences, backbone, coordination, itemsets, posts, related, trends
 from tagweave.operators import cooccurrence as pairing
 from tagweave.operators import tag_stats as stats
 from tagweave.operators.graph import both_directions, build_graph, label_edges
@@ -246,3 +246,28 @@ audiences AS (
 SELECT a.tag AS src, b.tag AS dst, count(*) / (a.n + b.n - count(*)) AS jaccard
 FROM audiences a JOIN audiences b USING (user_id) WHERE a.tag < b.tag
 GROUP BY a.tag, b.tag, a.n, b.n HAVING jaccard >= 0.5"""
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that keep posting the same tag sets within an hour of each other."""
+    return coordination.coordinated_accounts(inputs.posts(spark, data_dir))
+
+
+COORDINATED_ACCOUNTS_SQL = f"""
+WITH RECURSIVE {sql.POSTS},
+timed AS (SELECT DISTINCT user_id, tag_set, created_utc FROM flat WHERE len(tag_set) >= 3),
+matches AS (
+    SELECT DISTINCT a.user_id, b.user_id AS other, tag_set
+    FROM timed a JOIN timed b USING (tag_set)
+    WHERE a.user_id <> b.user_id
+      AND abs(epoch_us(a.created_utc) - epoch_us(b.created_utc)) <= 3600000000),
+links AS (SELECT user_id, other FROM matches GROUP BY ALL HAVING count(*) >= 2),
+accounts AS (SELECT user_id, count(DISTINCT tag_set) AS n_sets FROM matches GROUP BY user_id),
+reach(user_id, origin) AS (
+    SELECT user_id, user_id FROM accounts
+    UNION SELECT other, origin FROM reach JOIN links USING (user_id) WHERE origin < other),
+grouped AS (SELECT user_id, min(origin) AS group_id FROM reach GROUP BY user_id)
+SELECT user_id, n_sets,
+       (SELECT count(*) FROM links WHERE links.user_id = accounts.user_id) AS n_partners,
+       group_id, count(*) OVER (PARTITION BY group_id) AS n_accounts
+FROM accounts JOIN grouped USING (user_id)"""

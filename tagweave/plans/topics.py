@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.jobs import topic_reports, topic_tables
-from tagweave.operators import topic_usage
+from tagweave.operators import digest, topic_usage
 from tagweave.operators.cooccurrence import tag_edges, weighted_tag_edges
 from tagweave.operators.mining import tag_topics
 from tagweave.operators.mining.peeling import densest_subgraph
@@ -85,6 +85,12 @@ def assign_posts_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_usage.assign_posts(_members(posts), posts)
 
 
+def topic_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few posts for each topic that together show all its tags, to see what it is about."""
+    members = _members(inputs.posts(spark, data_dir))
+    return digest.topic_digest(members, inputs.posts(spark, data_dir, "text"))
+
+
 def topic_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the topics connect to each other, compared with their insides."""
     posts = inputs.posts(spark, data_dir)
