@@ -14,7 +14,7 @@ could still join two different groups, so no link is lost.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
@@ -35,7 +35,7 @@ from tagweave.llm.shingles import (
     size_band,
     stack_bitmaps,
 )
-from tagweave.operators.graph import Graph, edge_ends
+from tagweave.operators.graph import Graph, edge_ends, to_neighbours
 from tagweave.operators.joins import lookup_join, salted_join
 from tagweave.operators.network.components import connected_components
 from tagweave.sources.scratch import Saved, checkpoint, store
@@ -130,14 +130,28 @@ class JaccardJoin:
 
         Unlike the groups, this grows with the square of a crowd of near copies.
         """
-        links = self._verified(self._across(self._members.withColumn("group", F.col("node")))).rows
-        names = self._class_ids()
+        links, names = self._links.rows, self._class_ids()
         for end in ("src", "dst"):
             side = names.select(f"node AS {end}", f"class_id AS {end}_id")
             links = lookup_join(links, side, [end])
         ends = F.array_sort(F.array("src_id", "dst_id"))
         return links.select(ends[0].alias("class_id"), ends[1].alias("other_class_id"), "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """``(doc_id, n_links)``: how many other rows each row links with, its copies included.
+
+        It costs what ``links`` does. Copies are counted and never paired.
+        """
+        rows = self._rows().select("doc_id", F.col("node").alias("id"))
+        sizes = store(rows.groupBy("id").count())
+        reached = to_neighbours(self._links.rows.drop("jaccard"), sizes).unionByName(sizes.rows)
+        totals = reached.groupBy("id").agg((F.sum("count") - 1).alias("n_links"))
+        return lookup_join(rows, sizes.bounding(totals), ["id"]).select("doc_id", "n_links")
+
+    @cached_property
+    def _links(self) -> Saved:
+        return self._verified(self._across(self._members.withColumn("group", F.col("node"))))
+
     def _rows(self) -> DataFrame:
         """Every row with its ``node``. A row without words is a node of its own."""
         rows = self._sketches.select(*ROW_KEY, "doc_id", "n_shingles", "digest", "row")

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -79,6 +80,13 @@ def test_links_between_classes_are_complete(spark):
     assert_rows(join.links(), [(*pair, value) for pair, value in zip(between, jaccard)])
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    rows, similarity = families() + odd_rows(long_words=3000), Similarity(3, 0.8)
+    ends = Counter(end for link in all_pairs(rows, similarity)[1] for end in link)
+    counts = JaccardJoin(doc_frame(spark, rows), similarity).link_counts()
+    assert_rows(counts, [(doc_id, ends[i]) for i, (doc_id, _) in enumerate(rows)])
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     ten = "a b c d e f g h i j"
     rows = [(7, ten), (3, ten[:-2]), (3, ten[:-2]), (None, ten), (8, "k " + ten[2:-2])]
