@@ -84,6 +84,18 @@ def attach(rows: DataFrame, summary: Bounded | DataFrame, keys: Sequence[str] =
     return rows.select("*", values.alias("_summary")).select(*rows.columns, "_summary.*")
 
 
+def attach_now(rows: DataFrame, summary: Bounded, keys: Sequence[str] = ()) -> DataFrame:
+    """Like ``attach``, but a single row is computed at once and attached as constants.
+
+    Spark plans a subquery anew for every mention, so this suits columns that are used many times.
+    """
+    if keys:
+        return lookup_join(rows, summary, keys)
+    (values,) = summary.rows.collect()
+    fields = summary.rows.schema
+    return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in fields})
+
+
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose keys are not in a much larger ``history``; nulls are equal.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, degrees, edges_among, to_neighbours, with_end_values
-from tagweave.operators.joins import attach
+from tagweave.operators.joins import attach, attach_now
 from tagweave.operators.mining.fringe import step_guesser
 from tagweave.operators.mining.peeling import ShrinkingEdges, save_degrees
 from tagweave.operators.relational import union_all
@@ -118,7 +118,7 @@ class Trimming:
     def _guess(self, alive: Bounded, edges: DataFrame, may_sweep: bool) -> DataFrame:
         """Exits for the next steps of every graph, of which at least the first step is right."""
         keys = self.keys
-        placed = attach(alive.rows, alive.bounding(self._bounds(alive.rows, may_sweep)), keys)
+        placed = attach_now(alive.rows, alive.bounding(self._bounds(alive.rows, may_sweep)), keys)
         is_direct = "stops OR lowest = outside OR sweep > outside"
         fringe = placed.where(f"NOT ({is_direct}) AND degree < outside")
         direct = placed.where(f"({is_direct}) AND (degree = lowest OR degree < sweep)").selectExpr(
