@@ -9,8 +9,9 @@ confidence selects, and an adaptive map corrects the mix (Mahoney, "Data Compres
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from tagweave.llm.batches import Texts, eight_bytes, low_bytes, scramble
+from tagweave.llm.batches import Texts, eight_bytes, low_bytes
 from tagweave.llm.neural import sigmoid
 
 # How many preceding bytes each predictor sees.
@@ -35,17 +36,9 @@ def grams_of(texts: Texts) -> np.ndarray:
 
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different grams, and each gram's place among them."""
-    spare_bits = 64 - 8 * (max(ORDERS) + 1)
-    if len(grams) >> spare_bits:
-        return np.unique(grams, return_inverse=True)
-    # Sorting numbers that carry their own position is several times quicker than an argsort.
-    tagged = np.sort(grams << spare_bits | np.arange(len(grams), dtype=np.uint64))
-    ordered = tagged >> spare_bits
-    is_new = np.append(True, ordered[1:] != ordered[:-1])
-    places = np.empty(len(grams), np.int32)
-    places[tagged.view(np.int64) & (1 << spare_bits) - 1] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ordered[is_new], places
+    """The different grams in the order in which they first occur, and each gram's place there."""
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().copy()
 
 
 def bits_of(grams: np.ndarray) -> np.ndarray:
@@ -53,20 +46,13 @@ def bits_of(grams: np.ndarray) -> np.ndarray:
     return np.unpackbits(grams.astype(np.uint8)[:, None], axis=1)
 
 
-def counter_slots(grams: np.ndarray, slots: int) -> np.ndarray:
-    """By gram, bit and order, the hashed context's place among ``slots``, a power of two.
+def counter_keys(grams: np.ndarray) -> np.ndarray:
+    """By gram and order, the gram cut to that order, with the order in its highest byte.
 
-    The contexts of one half of a byte lie together, which spares most cache misses.
+    Without its lowest byte, a key stands for the context.
     """
-    bytes_ = (grams & 255).astype(np.int32)[:, None]
-    halves = np.where(_BITS < 4, bytes_ >> 4, bytes_ & 15)
-    earlier_bits = (halves | 16) >> (4 - _BITS % 4).astype(np.int32)
-    places = np.empty((len(grams), 2, 1, len(ORDERS)), np.int32)
-    for predictor, order in enumerate(ORDERS):
-        context = low_bytes(grams >> 8, order) << 16 | np.uint64(order + 1 << 8)
-        places[:, 0, 0, predictor] = scramble(context) & np.uint64(slots - 1)
-        places[:, 1, 0, predictor] = scramble(context | grams & 0xF0 | 1) & np.uint64(slots - 1)
-    return (places ^ earlier_bits.reshape(-1, 2, 4, 1)).reshape(len(grams), 8, len(ORDERS))
+    keys = [low_bytes(grams, order + 1) | np.uint64(order << 56) for order in ORDERS]
+    return np.column_stack(keys).view(np.int64)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,12 @@
 """Scoring texts in bits per byte, with a context-mixing model that is trained on the cluster.
 
-Training counts all byte n-grams of the corpus. Those counts fill the predictors' hashed counters.
+Training counts all byte n-grams of the corpus. Those counts fill the predictors' counters.
 Then the n-grams are dealt into shards, each of which trains a mixer online, and the mixers are
-averaged. Scoring needs no shuffle: the model is broadcast, and adapts to each text as it reads it.
+averaged. The model adapts to each text as it reads it. Scoring needs no shuffle while all counters
+fit in a broadcast; beyond that, each text is joined to the counters of its rare contexts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,16 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.llm.batches import Texts, enumerate_parts, offsets_of, scramble, text_slices
-from tagweave.llm.bit_models import (
-    ORDERS,
-    Mixer,
-    OnlineMixer,
-    bits_of,
-    counter_slots,
-    distinct_grams,
-    grams_of,
+from tagweave.llm.bit_models import ORDERS, Mixer, OnlineMixer, bits_of, distinct_grams, grams_of
+from tagweave.llm.context_counts import (
+    WANTED_SCHEMA,
+    ContextCounts,
+    Counts,
+    count_contexts,
+    wanted_contexts,
 )
-from tagweave.llm.counters import sum_counters
+from tagweave.operators.joins import lookup_join
 from tagweave.sources.scratch import Saved, store
 
 # A text's own weights are updated after every so many bytes.
@@ -34,6 +34,7 @@ BLOCK_BYTES = 128
 _COUNTING_BYTES = 8 << 20
 _SCORING_BYTES = 2 << 20
 _GRAMS_AT_ONCE = 4096
+_REMEMBERED_GRAMS = 1 << 19
 _SHARD_GRAMS = 1 << 16
 _STEP_GRAMS = 128
 _MIXER_RATE = 0.1
@@ -41,21 +42,38 @@ _MIXER_RATE = 0.1
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The broadcast counts of 0 and 1 in each hashed context, and their mixer."""
+    """The counts of what followed each context, and their mixer."""
 
-    counters: Broadcast
+    counters: ContextCounts
     mixer: Mixer
     plain_words: bool = False
 
     def bits(self, texts: Texts) -> np.ndarray:
         """The number of bits in which the model would code each text, its end included.
 
-        All texts are read in step, a block at a time, with the longest first.
+        This works in memory, so a model that is too large to broadcast needs ``score_texts``.
         """
+        return _Reader().bits(texts, self._votes)
+
+    def _votes(self, grams: np.ndarray) -> np.ndarray:
+        if self.counters.rare:
+            raise ValueError("not all of this model's counters are in memory; use score_texts")
+        return _votes(self.mixer, [self.counters.common.value], grams)
+
+
+class _Reader:
+    """Reads texts under one model, and remembers the votes of the first grams that it meets."""
+
+    def __init__(self) -> None:
+        self._grams = np.zeros(0, np.uint64)
+        self._votes = np.zeros((0, 8 * (len(ORDERS) + 1)), np.float32)
+
+    def bits(self, texts: Texts, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The bits of each text. All are read in step, a block at a time, the longest first."""
         sizes = texts.lengths + 1
         order = np.argsort(-sizes, kind="stable")
         firsts, sizes = offsets_of(sizes)[order], sizes[order]
-        padded = np.pad(grams_of(texts), (0, BLOCK_BYTES))
+        padded = np.pad(grams_of(texts), (0, BLOCK_BYTES), "edge")
         every_block = np.lib.stride_tricks.sliding_window_view(padded, BLOCK_BYTES)
         unfinished = np.searchsorted(-sizes, -np.arange(0, sizes[0], BLOCK_BYTES))
         online, saved = OnlineMixer(len(texts)), np.zeros(len(texts))
@@ -63,47 +81,39 @@ class MixingModel:
         for steps in np.split(np.arange(len(rounds)), np.flatnonzero(np.diff(rounds)) + 1):
             step_of, lanes = enumerate_parts(unfinished[steps])
             starts = steps[step_of] * BLOCK_BYTES
-            distinct, rows = distinct_grams(every_block[firsts[lanes] + starts].ravel())
-            votes, rows = self._votes(distinct), rows.reshape(-1, BLOCK_BYTES)
+            rows = self._rows_of(every_block[firsts[lanes] + starts], vote)
             rows[np.arange(BLOCK_BYTES) >= (sizes[lanes] - starts)[:, None]] = -1
             for block in np.split(rows, offsets_of(unfinished[steps])[1:-1]):
-                saved[order[: len(block)]] += _log2_products(online.read(votes.take(block, axis=0)))
+                chances = online.read(self._votes.take(block, axis=0))
+                saved[order[: len(block)]] += _log2_products(chances)
         return 8 * (texts.lengths + 1) - saved
 
-    def _votes(self, grams: np.ndarray) -> np.ndarray:
-        """One row of votes for the true bits of each gram, and a last row of zeros."""
-        counters = self.counters.value
-        votes = np.zeros((len(grams) + 1, 8, len(ORDERS) + 1), np.float32)
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            part = grams[first : first + _GRAMS_AT_ONCE]
-            counts = counters.take(counter_slots(part, len(counters)), axis=0)
-            signs = bits_of(part) * np.float32(2) - 1
-            votes[first : first + len(part)] = self.mixer.votes(counts) * signs[:, :, None]
-        return votes.reshape(len(votes), -1)
-
-
-def fit_mixing_model(
-    docs: DataFrame, plain_words: bool = False, max_slots: int = 1 << 22
-) -> MixingModel:
+    def _rows_of(self, grams: np.ndarray, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each gram's row of votes, after adding the rows of those that are not remembered."""
+        known = len(self._grams)
+        distinct, rows = distinct_grams(np.append(self._grams, grams))
+        # No view of the votes is ever kept, so they can grow in place.
+        self._votes.resize((len(distinct) + 1, self._votes.shape[1]), refcheck=False)
+        self._votes[known:] = vote(distinct[known:])
+        self._grams = distinct[:_REMEMBERED_GRAMS]
+        return rows[known:].reshape(grams.shape)
+
+
+def fit_mixing_model(docs: DataFrame, plain_words: bool = False) -> MixingModel:
     """Train on every byte of every text of ``docs``; a repeated row counts as often as it occurs.
 
-    The counters grow with the corpus's different n-grams until there are ``max_slots``, a power of
-    two, which bounds the broadcast at eight bytes each. Contexts whose hashes agree share a slot.
+    Every context keeps counts of its own, however large the corpus, and an unseen one has none.
     A model of an empty table spends eight bits on every byte.
 
     With ``plain_words``, the model reads every text as ``Texts.plain_words`` gives it. It is then
     blind to case and spacing, and its scores can be compared with those of ``unigram_scores``.
     """
-    if max_slots < 16 or max_slots.bit_count() != 1:
-        raise ValueError("max_slots must be a power of two, and at least 16")
     count = partial(_count_grams, plain_words)
     counted = docs.select("text").mapInArrow(count, "gram long, count long")
     grams = store(
         counted.groupBy("gram").agg(F.sum("count").alias("count")), total="coalesce(sum(count), 0)"
     )
-    slots = min(32 << grams.count.bit_length(), max_slots)
-    counts = sum_counters(grams.rows, partial(_tally_bits, slots), 2 * slots)
-    counters = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32).reshape(slots, 2))
+    counters = count_contexts(grams.rows)
     mixer = _fit_mixer(grams, counters) if grams.count else Mixer.untrained()
     grams.release()
     return MixingModel(counters, mixer, plain_words)
@@ -115,17 +125,55 @@ def score_texts(docs: DataFrame, model: MixingModel, keep: tuple[str, ...] = ())
     ``bits`` is minus the binary logarithm of the text's probability. The text's end is coded too,
     and counts as a byte in ``bits_per_byte``, so a null or empty text has finite scores.
     """
+    common, mixer, plain_words = model.counters.common, model.mixer, model.plain_words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in _read(batches, _SCORING_BYTES, model.plain_words):
+        reader = _Reader()
+        for rows, texts in _read(batches, _SCORING_BYTES, plain_words):
+            tables = [common.value]
+            if "_rare" in rows.column_names:
+                tables.append(Counts.of(pa.RecordBatch.from_struct_array(rows["_rare"].flatten())))
+                rows = rows.drop_columns("_rare")
+            bits = reader.bits(texts, partial(_votes, mixer, tables))
             measured = rows.drop_columns("text").append_column("n_bytes", pa.array(texts.lengths))
-            yield measured.append_column("bits", pa.array(model.bits(texts)))
+            yield measured.append_column("bits", pa.array(bits))
 
     rows = docs.select("doc_id", *keep, "text")
     schema = f"{rows.drop('text').schema.toDDL()}, n_bytes long, bits double"
+    if model.counters.rare:
+        rows = _with_rare_counters(rows, model.counters, plain_words)
     return rows.mapInArrow(score, schema).selectExpr("*", "bits / (n_bytes + 1) AS bits_per_byte")
 
 
+def _with_rare_counters(rows: DataFrame, counters: ContextCounts, plain_words: bool) -> DataFrame:
+    """Add ``_rare``: the ``(key, count)`` that a row's text needs and the broadcast lacks."""
+    common = counters.common
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _read(batches, _SCORING_BYTES, plain_words):
+            owners = np.repeat(part["_owner"].to_numpy(), texts.lengths + 1)
+            yield from wanted_contexts(common.value, owners, grams_of(texts))
+
+    # Texts whose hashes agree only get each other's counters as well, which changes no score.
+    owned = rows.withColumn("_owner", F.xxhash64("text"))
+    wanted = store(owned.select("_owner", "text").mapInArrow(ask, WANTED_SCHEMA).distinct())
+    by_text = counters.fetch(wanted.rows).groupBy(F.col("owner").alias("_owner"))
+    found = store(by_text.agg(F.collect_list(F.struct("key", "count")).alias("_rare")))
+    wanted.release()
+    return lookup_join(owned, found, ["_owner"], "left").drop("_owner")
+
+
+def _votes(mixer: Mixer, tables: list[Counts], grams: np.ndarray) -> np.ndarray:
+    """One row of votes for the true bits of each gram, and a last row of zeros."""
+    votes = np.zeros((len(grams) + 1, 8, len(ORDERS) + 1), np.float32)
+    for first in range(0, len(grams), _GRAMS_AT_ONCE):
+        part = grams[first : first + _GRAMS_AT_ONCE]
+        counts = sum(table.of_bits(part) for table in tables)
+        signs = bits_of(part) * np.float32(2) - 1
+        votes[first : first + len(part)] = mixer.votes(counts) * signs[:, :, None]
+    return votes.reshape(len(votes), -1)
+
+
 def _log2_products(factors: np.ndarray) -> np.ndarray:
     """The binary logarithm of each row's product, taken four factors at a time."""
     first, second, third, fourth = factors.reshape(len(factors), 4, -1).transpose(1, 0, 2)
@@ -147,36 +195,40 @@ def _count_grams(plain_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"gram": grams[lasts], "count": np.diff(lasts, prepend=-1)})
 
 
-def _tally_bits(
-    slots: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        grams = batch["gram"].to_numpy().view(np.uint64)
-        counters = 2 * counter_slots(grams, slots).astype(np.int64) + bits_of(grams)[:, :, None]
-        yield counters.ravel(), np.repeat(batch["count"].to_numpy(), 8 * len(ORDERS))
-
+def _fit_mixer(grams: Saved, counters: ContextCounts) -> Mixer:
+    average, common = -(-grams.measures["total"] // grams.count), counters.common
 
-def _fit_mixer(grams: Saved, counters: Broadcast) -> Mixer:
-    average = -(-grams.measures["total"] // grams.count)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["gram"].to_numpy().view(np.uint64)
+            yield from wanted_contexts(common.value, batch["owner"].to_numpy(), values)
 
     def train(shard: pa.Table) -> pa.Table:
-        values, counts = shard["gram"].to_numpy().view(np.uint64), shard["count"].to_numpy()
-        trained = _train_online(values, counts, average, counters.value).flat()
+        own = shard.select(["gram", "count"]).drop_null()
+        values, counts = own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy()
+        seen = common.value.of_bits(values)
+        if "key" in shard.column_names:
+            seen += Counts.of(shard.select(["key", "count"]).drop_null()).of_bits(values)
+        trained = _train_online(values, counts, average, seen).flat()
         return pa.table({"parameter": np.arange(len(trained)), "value": trained})
 
     shard = F.pmod(F.xxhash64("gram"), F.lit(grams.count // _SHARD_GRAMS + 1))
-    shards = grams.rows.withColumn("shard", shard).groupBy("shard")
-    mixers = shards.applyInArrow(train, "parameter long, value float")
+    shards = grams.rows.withColumn("owner", shard)
+    if counters.rare:
+        rare = counters.fetch(shards.mapInArrow(ask, WANTED_SCHEMA))
+        shards = shards.unionByName(rare, allowMissingColumns=True)
+    mixers = shards.groupBy("owner").applyInArrow(train, "parameter long, value float")
     # Decimals sum to the same value in any order.
     mean = F.avg(F.col("value").cast("decimal(18, 9)")).cast("double").alias("value")
     means = mixers.groupBy("parameter").agg(mean).toArrow().sort_by("parameter")
     return Mixer.untrained().with_values(means["value"].to_numpy())
 
 
-def _train_online(
-    grams: np.ndarray, counts: np.ndarray, average: int, counters: np.ndarray
-) -> Mixer:
-    """One pass of AdaGrad over grams in scrambled order, in which a frequent one recurs."""
+def _train_online(grams: np.ndarray, counts: np.ndarray, average: int, seen: np.ndarray) -> Mixer:
+    """One pass of AdaGrad over grams in scrambled order, in which a frequent one recurs.
+
+    ``seen`` has the corpus's counts of 0 and of 1 by gram, bit and order.
+    """
     visits = np.minimum(-(-counts // average), _SHARD_GRAMS // _STEP_GRAMS)
     owners, numbers = enumerate_parts(visits)
     stream = owners[np.argsort(scramble(scramble(grams[owners]) + numbers.view(np.uint64)))]
@@ -187,7 +239,7 @@ def _train_online(
         bits = bits_of(grams[step])
         # A bit is predicted as if it had not been counted, as the bits of a new text have not.
         own = np.eye(2, dtype=np.float32)[bits][:, :, None]
-        others = counters.take(counter_slots(grams[step], len(counters)), axis=0) - own
+        others = seen[step] - own
         gradient = mixer.gradient(others, bits, counts[step] / visits[step] / average)
         squares += gradient**2
         mixer = mixer.with_values(mixer.flat() - _MIXER_RATE * gradient / np.sqrt(squares))

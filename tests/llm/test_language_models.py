@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 from math import log10
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tagweave.llm import context_counts, context_mixing
 from tagweave.llm.batches import Texts
-from tagweave.llm.bit_models import Mixer, OnlineMixer, grams_of
+from tagweave.llm.bit_models import ORDERS, Mixer, OnlineMixer, grams_of
 from tagweave.llm.context_mixing import MixingModel, fit_mixing_model, score_texts
 from tagweave.llm.rows import ROW_KEY, keyed
 from tagweave.llm.unigrams import unigram_scores
@@ -66,6 +68,61 @@ def test_a_score_depends_on_nothing_but_the_text_and_the_training_rows(spark, mo
         assert per_byte == pytest.approx(bits / (n_bytes + 1))
 
 
+def test_unseen_contexts_have_no_say_however_varied_the_corpus(spark):
+    # Both texts are random letters, made up so that nearly every gram is a new one.
+    rng = random.Random(14)
+    rows = [(i, "".join(rng.choices(ascii_lowercase, k=1000))) for i in range(150)]
+    unseen = grams_of(texts_of("".join(rng.choices(ascii_uppercase, k=500))))[1:]
+    votes = fit_mixing_model(doc_frame(spark, rows))._votes(unseen)
+    assert np.count_nonzero(votes.reshape(-1, 8, len(ORDERS) + 1)[:, :, :-1]) == 0
+
+
+def test_the_counts_of_each_bit_are_those_of_plain_counting(model):
+    def events(text):
+        data = b"\xff" * max(ORDERS) + text.encode() + b"\xff"
+        return [
+            (data[at - order : at], f"{data[at]:08b}"[: bit + 1])
+            for at in range(max(ORDERS), len(data))
+            for bit in range(8)
+            for order in ORDERS
+        ]
+
+    counts = Counter(event for _, text in training_rows(300) for event in events(text))
+    text = prose(random.Random(15), 40) + " skvor жира"
+    expected = [[counts[past, bits[:-1] + last] for last in "01"] for past, bits in events(text)]
+    found = model.counters.common.value.of_bits(grams_of(texts_of(text)))
+    assert found.reshape(-1, 2).tolist() == expected
+
+
+@pytest.mark.parametrize("broadcast", [0, 400])
+def test_joined_counters_give_the_scores_of_broadcast_ones(spark, any_size, monkeypatch, broadcast):
+    rows = training_rows(20) + odd_rows(long_words=1000)
+    docs, training = doc_frame(spark, rows), doc_frame(spark, rows[::2])
+
+    def scores(fitted):
+        found = score_texts(docs, fitted).orderBy("doc_id", "n_bytes").collect()
+        return [(row.doc_id, row.n_bytes) for row in found], [row.bits for row in found]
+
+    whole = fit_mixing_model(training, plain_words=bool(broadcast))
+    monkeypatch.setattr(context_counts, "COMMON_COUNTERS", broadcast)
+    split = fit_mixing_model(training, plain_words=bool(broadcast))
+    assert split.counters.rare.count and not whole.counters.rare
+    assert bool(broadcast) <= len(split.counters.common.value.keys) <= broadcast
+    assert split.mixer.flat() == pytest.approx(whole.mixer.flat())
+    texts, bits = scores(whole)
+    assert scores(split) == (texts, pytest.approx(bits, rel=1e-6))
+    with pytest.raises(ValueError, match="score_texts"):
+        split.bits(texts_of("la mi"))
+
+
+def test_remembered_votes_change_no_score(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_GRAMS", 100)
+    rng, reader = random.Random(16), context_mixing._Reader()
+    for size in (5, 300, 2, 300):
+        texts = texts_of(prose(rng, size), prose(rng, size, "north"))
+        assert reader.bits(texts, model._votes) == pytest.approx(model.bits(texts), rel=1e-6)
+
+
 def test_a_model_of_nothing_spends_eight_bits_a_byte(spark):
     blank = fit_mixing_model(doc_frame(spark, []))
     assert blank.bits(texts_of("abc", "")) == pytest.approx([32, 8])
