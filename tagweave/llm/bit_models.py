@@ -15,7 +15,7 @@ from tagweave.llm.batches import Texts, eight_bytes, low_bytes
 from tagweave.llm.neural import sigmoid
 
 # How many preceding bytes each predictor sees.
-ORDERS = (1, 2, 4)
+ORDERS = (1, 2, 3, 5)
 
 # No UTF-8 text has this byte, so it ends every text and fills the context at its start.
 BOUNDARY = 0xFF
@@ -117,12 +117,12 @@ class OnlineMixer:
         self._rates = self._RATE * own_bit
         self._half_weights = np.tile(own_bit / 2, (texts, 1, 1))
 
-    def read(self, votes: np.ndarray) -> np.ndarray:
-        """Twice the chance of each bit in the next block of each of the first texts.
+    def read(self, votes: np.ndarray, first: int = 0) -> np.ndarray:
+        """Twice the chance of each bit in the next block of some texts, from ``first`` on.
 
         ``votes`` is by text, byte and the votes of all eight bits, signed to favour the true bit.
         """
-        weights = self._half_weights[: len(votes)]
+        weights = self._half_weights[first : first + len(votes)]
         leaning = np.tanh(votes @ weights)
         weights += self._rates * (votes.transpose(0, 2, 1) @ (1 - leaning))
         return leaning * self._SUREST + 1

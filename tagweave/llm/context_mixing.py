@@ -16,7 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.batches import Texts, enumerate_parts, offsets_of, scramble, text_slices
+from tagweave.llm.batches import (
+    GOLDEN_RATIO,
+    Texts,
+    enumerate_parts,
+    offsets_of,
+    scramble,
+    text_slices,
+)
 from tagweave.llm.bit_models import ORDERS, Mixer, OnlineMixer, bits_of, distinct_grams, grams_of
 from tagweave.llm.context_counts import (
     WANTED_SCHEMA,
@@ -34,7 +41,9 @@ BLOCK_BYTES = 128
 _COUNTING_BYTES = 8 << 20
 _SCORING_BYTES = 2 << 20
 _GRAMS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 32
 _REMEMBERED_GRAMS = 1 << 19
+_INDEX_BITS = 22
 _SHARD_GRAMS = 1 << 16
 _STEP_GRAMS = 128
 _MIXER_RATE = 0.1
@@ -65,8 +74,10 @@ class _Reader:
     """Reads texts under one model, and remembers the votes of the first grams that it meets."""
 
     def __init__(self) -> None:
-        self._grams = np.zeros(0, np.uint64)
-        self._votes = np.zeros((0, 8 * (len(ORDERS) + 1)), np.float32)
+        # No gram has all 64 bits set, so the first row, where unused slots point, matches none.
+        self._grams = ~np.zeros(1, np.uint64)
+        self._votes = np.zeros((1, 8 * (len(ORDERS) + 1)), np.float32)
+        self._index = np.zeros(1 << _INDEX_BITS, np.int32)
 
     def bits(self, texts: Texts, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The bits of each text. All are read in step, a block at a time, the longest first."""
@@ -84,19 +95,40 @@ class _Reader:
             rows = self._rows_of(every_block[firsts[lanes] + starts], vote)
             rows[np.arange(BLOCK_BYTES) >= (sizes[lanes] - starts)[:, None]] = -1
             for block in np.split(rows, offsets_of(unfinished[steps])[1:-1]):
-                chances = online.read(self._votes.take(block, axis=0))
-                saved[order[: len(block)]] += _log2_products(chances)
+                # The votes of a few texts fit in the processor's cache.
+                for first in range(0, len(block), _TEXTS_AT_ONCE):
+                    votes = self._votes.take(block[first : first + _TEXTS_AT_ONCE], axis=0)
+                    chances = online.read(votes, first)
+                    saved[order[first : first + len(votes)]] += _log2_products(chances)
         return 8 * (texts.lengths + 1) - saved
 
     def _rows_of(self, grams: np.ndarray, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Each gram's row of votes, after adding the rows of those that are not remembered."""
-        known = len(self._grams)
-        distinct, rows = distinct_grams(np.append(self._grams, grams))
+        flat, known = grams.ravel(), len(self._grams)
+        slots = _slots(flat)
+        rows = self._index.take(slots)
+        missed = np.flatnonzero(self._grams.take(rows) != flat)
+        rows[missed] = self._index.take(slots[missed] ^ 1)
+        missed = missed[self._grams.take(rows[missed]) != flat[missed]]
+        distinct, places = distinct_grams(flat[missed])
+        # Sorted grams find their counters with fewer cache misses.
+        new, ranks = np.unique(distinct, return_inverse=True)
+        rows[missed] = (known + ranks).take(places)
         # No view of the votes is ever kept, so they can grow in place.
-        self._votes.resize((len(distinct) + 1, self._votes.shape[1]), refcheck=False)
-        self._votes[known:] = vote(distinct[known:])
-        self._grams = distinct[:_REMEMBERED_GRAMS]
-        return rows[known:].reshape(grams.shape)
+        self._votes.resize((known + len(new) + 1, self._votes.shape[1]), refcheck=False)
+        self._votes[known:] = vote(new)
+        self._remember(new[: _REMEMBERED_GRAMS - known])
+        return rows.reshape(grams.shape)
+
+    def _remember(self, grams: np.ndarray) -> None:
+        """Index the next rows. A gram whose two slots are both taken is worked out again later."""
+        rows, slots = len(self._grams) + np.arange(len(grams)), _slots(grams)
+        self._grams = np.append(self._grams, grams)
+        for _ in range(2):
+            free = self._index[slots] == 0
+            self._index[slots[free]] = rows[free]
+            left = self._index[slots] != rows
+            rows, slots = rows[left], slots[left] ^ 1
 
 
 def fit_mixing_model(docs: DataFrame, plain_words: bool = False) -> MixingModel:
@@ -174,6 +206,10 @@ def _votes(mixer: Mixer, tables: list[Counts], grams: np.ndarray) -> np.ndarray:
     return votes.reshape(len(votes), -1)
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams * GOLDEN_RATIO >> 64 - _INDEX_BITS).view(np.int64)
+
+
 def _log2_products(factors: np.ndarray) -> np.ndarray:
     """The binary logarithm of each row's product, taken four factors at a time."""
     first, second, third, fourth = factors.reshape(len(factors), 4, -1).transpose(1, 0, 2)

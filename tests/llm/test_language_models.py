@@ -34,9 +34,9 @@ def model(spark):
 
 
 def test_a_gram_is_a_byte_after_those_before_it():
-    grams = [gram.to_bytes(5) for gram in grams_of(texts_of("ab", None, "1234567")).tolist()]
+    grams = [gram.to_bytes(6) for gram in grams_of(texts_of("ab", None, "1234567")).tolist()]
     assert [gram.lstrip(b"\xff") for gram in grams[:5]] == [b"a", b"ab", b"ab\xff", b"", b"1"]
-    assert grams[-3:] == [b"23456", b"34567", b"4567\xff"] and len(grams) == 12
+    assert grams[-3:] == [b"123456", b"234567", b"34567\xff"] and len(grams) == 12
 
 
 def test_new_text_costs_little_more_than_its_entropy(model):
@@ -49,6 +49,16 @@ def test_new_text_costs_little_more_than_its_entropy(model):
     assert model.bits(familiar) < MixingModel(model.counters, Mixer.untrained()).bits(familiar)
 
 
+def test_a_byte_is_predicted_from_the_fifth_before_it(spark):
+    # Made-up words whose last letter repeats their first, which four bytes of context cannot see.
+    rng = random.Random(17)
+    words = [f"{letter}1234{letter}" for letter in ascii_lowercase]
+    rows = [(i, " ".join(rng.choices(words, k=200))) for i in range(50)]
+    fitted = fit_mixing_model(doc_frame(spark, rows))
+    usual, crossed = fitted.bits(texts_of("a1234a b1234b", "a1234b b1234a"))
+    assert usual + 8 < crossed
+
+
 def test_the_chances_of_the_next_byte_sum_to_one_also_after_adapting(model):
     online = OnlineMixer(1)
     history = model._votes(grams_of(texts_of("skvor dal " * 12)))[None]
@@ -116,11 +126,15 @@ def test_joined_counters_give_the_scores_of_broadcast_ones(spark, any_size, monk
 
 
 def test_remembered_votes_change_no_score(model, monkeypatch):
+    rng = random.Random(16)
+    slices = [texts_of(prose(rng, size), prose(rng, size, "north")) for size in (5, 300, 2, 300)]
+    expected = [model.bits(texts) for texts in slices]
     monkeypatch.setattr(context_mixing, "_REMEMBERED_GRAMS", 100)
-    rng, reader = random.Random(16), context_mixing._Reader()
-    for size in (5, 300, 2, 300):
-        texts = texts_of(prose(rng, size), prose(rng, size, "north"))
-        assert reader.bits(texts, model._votes) == pytest.approx(model.bits(texts), rel=1e-6)
+    monkeypatch.setattr(context_mixing, "_INDEX_BITS", 6)
+    monkeypatch.setattr(context_mixing, "_TEXTS_AT_ONCE", 1)
+    reader = context_mixing._Reader()
+    for texts, bits in zip(slices * 2, expected * 2):
+        assert reader.bits(texts, model._votes) == pytest.approx(bits, rel=1e-6)
 
 
 def test_a_model_of_nothing_spends_eight_bits_a_byte(spark):
