@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from tagweave.functions.binding import let
 from tagweave.llm.expressions import or_empty
 
-# A word between white space, or one character of a script that is written without spaces.
 _UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
-WORDS = rf"[^\s{_UNSPACED}]+|\S"
+_IN_WORD = rf"[^\s{_UNSPACED}]"
+_LONGEST_WORD = 32
+# A word between white space, or one character: of a script that is written without spaces, or of
+# a run that is too long for a word, such as a URL, base64 or minified code.
+WORDS = rf"(?<!{_IN_WORD}){_IN_WORD}{{1,{_LONGEST_WORD}}}+(?!{_IN_WORD})|\S"
 CHARACTERS = r"(?s)."
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from base64 import b64encode
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -10,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.llm.neighbours import Ring
+from tagweave.llm.queries import fingerprint_likeness
 from tagweave.llm.syncmers import (
     CHARACTERS,
+    WORDS,
     Syncmers,
     fingerprint_documents,
     likeness,
@@ -61,6 +64,29 @@ def test_a_shared_passage_has_the_same_anchors_wherever_it_lies(spark):
     assert moved[1] == tuple((place, place + 100) for place, _ in same[1])
 
 
+def test_only_runs_too_long_for_a_word_are_split_into_characters(spark):
+    snake = "\N{SNAKE}"
+    text = f"one {'a' * 32}\n{'b' * 33} ab一cd {snake * 32} {snake * 33}"
+    expected = ("one", "a" * 32, *"b" * 33, "ab", "一", "cd", snake * 32, *snake * 33)
+    symbols = F.regexp_extract_all("text", F.lit(WORDS), 0)
+    assert_rows(frame(spark, [(text,)], "text string").select(symbols), [(expected,)])
+
+
+def test_a_long_unspaced_text_is_nearer_to_its_edited_copy_than_to_the_next(spark, tmp_path):
+    # The base64, the JSON and the URLs are made up for the test from random bytes.
+    rng = random.Random(11)
+    texts = [b64encode(rng.randbytes(1500)).decode() for _ in range(2)]
+    for _ in range(2):
+        fields = (f'"{rng.randbytes(3).hex()}":{rng.randrange(10**6)}' for _ in range(125))
+        texts.append("{" + ",".join(fields) + "}")
+    texts += [f"see https://example.invalid/{rng.randbytes(1000).hex()} here" for _ in range(2)]
+    doc_frame(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(fingerprint_likeness(spark, str(tmp_path)).select("near_edited", "near_next"))
+    assert len(found) == len(texts)
+    for near_edited, near_next in found:
+        assert near_edited > 0.25 and near_next < 0.05
+
+
 def test_each_row_meets_the_next_in_the_ring(spark, any_size, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = [-(2**63), -4, 0, 1, 2, 3, 17, 18, 10**6, *range(2**40, 2**40 + 20), 2**63 - 1, None]
