@@ -13,12 +13,14 @@ from tagweave.llm.decontamination import find_contamination
 from tagweave.llm.expressions import or_empty
 from tagweave.llm.jaccard import JaccardJoin, Similarity
 from tagweave.llm.language import fit_language_model, identify_languages
+from tagweave.llm.minhash import Banding, minhash_groups
 from tagweave.llm.mixing import Mixture, plan_mixture
 from tagweave.llm.neighbours import Ring
 from tagweave.llm.packing import pack_documents, write_packed
 from tagweave.llm.quality import QualityModel, fit_quality_model, score_quality
 from tagweave.llm.repeats import remove_repeats
 from tagweave.llm.rows import ROW_KEY, keyed
+from tagweave.llm.search import index_documents, search
 from tagweave.llm.syncmers import Syncmers, fingerprint, likeness
 from tagweave.llm.token_counts import count_tokens
 from tagweave.llm.unigrams import unigram_scores
@@ -160,3 +162,14 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of words, and of tokens under greedy longest-match splitting."""
     return count_tokens(load_documents(spark, data_dir), read_word_pieces())
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity of five-word shingles."""
+    return minhash_groups(load_documents(spark, data_dir), Banding(shingle=5, threshold=0.85))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item."""
+    index = store(index_documents(load_documents(spark, data_dir)))
+    return search(index.rows, load_table(spark, data_dir, "benchmark"), size=20)

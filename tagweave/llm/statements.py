@@ -75,3 +75,40 @@ rests AS (
 SELECT doc_id, n_bytes, coalesce(size, 0)::BIGINT AS n_removed, coalesce(len(spans), 0) AS n_spans,
        sha256(unhex(coalesce(kept, ''))) AS kept_sha256, coalesce(spans, []) AS spans
 FROM coded LEFT JOIN covered USING (doc_id) LEFT JOIN rests USING (doc_id)"""
+
+MINHASH_DUPLICATES_SQL = rf"""
+WITH RECURSIVE
+split AS (SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+    FROM split),
+postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS src, b.doc_id AS dst FROM postings a JOIN postings b USING (shingle)
+    GROUP BY src, dst, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, dst FROM reached JOIN links ON src = other)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+_TERM = rf"unnest(regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH uses AS (SELECT doc_id, {_TERM} FROM documents),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM uses GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM uses GROUP BY ALL),
+factors AS (SELECT doc_id, 75 + (25 * n * count(*) OVER ()) // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, (SELECT count(*) AS n_docs FROM lengths) GROUP BY term, n_docs),
+scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERM} FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""

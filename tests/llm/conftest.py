@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagweave.llm import jaccard, neighbours, repeats, rows, unigrams
+from tagweave.llm import crowds, jaccard, neighbours, repeats, rows, search, unigrams
 
 
 @pytest.fixture(params=["small", "as_if_large"])
@@ -10,8 +10,11 @@ def any_size(request, monkeypatch):
     """Run a test as it is, and again without broadcasts and with tiny blocks and buckets."""
     if request.param == "as_if_large":
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(crowds, "BLOCK_LOAD", 5000)
         monkeypatch.setattr(jaccard, "BLOCK_NODES", 4)
         monkeypatch.setattr(neighbours, "STRETCH_ROWS", 2)
         monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", 40)
         monkeypatch.setattr(rows, "COPIES_PER_TASK", 2)
+        monkeypatch.setattr(search, "BLOCK_TERMS", 500)
+        monkeypatch.setattr(search, "SHARD_BYTES", 20_000)
         monkeypatch.setattr(unigrams, "COMMON_WORD_BYTES", 400)

@@ -18,6 +18,7 @@ from tests.support import assert_rows, frame, rows_of, side_by_side
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 PER_DOCUMENT = [
     queries.near_duplicate_groups,
+    queries.minhash_duplicates,
     queries.language_model_scores,
     queries.benchmark_contamination,
     queries.repeated_passages,
@@ -27,7 +28,7 @@ PER_DOCUMENT = [
     queries.fingerprint_likeness,
     queries.word_piece_counts,
 ]
-ALL = [corpus_pipeline.run, *PER_DOCUMENT, queries.packed_sequences]
+ALL = [corpus_pipeline.run, *PER_DOCUMENT, queries.packed_sequences, queries.benchmark_search]
 
 
 def run_all(spark, data_dir):
@@ -72,7 +73,14 @@ def documents(sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_groups", "benchmark_contamination", "repeated_passages"]
+    "name",
+    [
+        "near_duplicate_groups",
+        "minhash_duplicates",
+        "benchmark_contamination",
+        "benchmark_search",
+        "repeated_passages",
+    ],
 )
 def test_a_query_matches_its_statement(results, sample_dir, name):
     with duckdb.connect() as connection:
