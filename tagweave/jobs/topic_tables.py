@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tagweave.functions.times import utc_day
+from tagweave.operators.adjacency import Adjacency
 from tagweave.operators.graph import ENDS
 from tagweave.operators.mining.tag_topics import mine_topics
 from tagweave.operators.mining.topics import (
     DEFAULT_SETTINGS,
     MiningSettings,
+    Remainder,
     extract_topic,
-    minable_edges,
 )
 from tagweave.operators.network.hierarchy import Hierarchy, core_hierarchy
 from tagweave.operators.tag_stats import member_tag_stats
@@ -63,19 +64,23 @@ def mine_resumably(
     topics, but is refused if the graph or another setting has changed.
     """
     table = BatchTable(edges.sparkSession, path, "rank int, id string, degree bigint")
-    graph = store(edges.select(*ENDS), fingerprint=_fingerprint_sql(settings))
-    batches = [f"rank-{rank}-of-{graph.measures['fingerprint']}" for rank in range(settings.topics)]
+    saved = store(edges.select(*ENDS), fingerprint=_fingerprint_sql(settings))
+    batches = [f"rank-{rank}-of-{saved.measures['fingerprint']}" for rank in range(settings.topics)]
     finished = table.batches()
     if finished and finished[0] != batches[0]:
         raise ValueError(f"{path} holds topics of another graph or other settings")
 
+    graph = Adjacency(saved)
+    remainder = Remainder.of(graph)
+    taken = checkpoint(table.read().select("id")) if finished else None
     for rank in range(len(finished), settings.topics):
-        taken = checkpoint(table.read().select("id")) if rank else None
-        remaining = minable_edges(graph, taken)
-        if remaining.count == 0:
+        remainder = remainder.without(taken) if taken else remainder
+        vertices = remainder.minable()
+        if vertices.count == 0:
             break
-        members = extract_topic(remaining, settings).members()
-        table.apply(batches[rank], members.selectExpr(f"{rank} AS rank", "id", "degree"))
+        taken = extract_topic(graph, settings, vertices).taken()
+        table.apply(batches[rank], taken.rows.selectExpr(f"{rank} AS rank", "id", "degree"))
+    graph.release()
     return table.read().where(f"rank < {settings.topics}")
 
 

@@ -48,7 +48,7 @@ def salted_join(
 ) -> DataFrame:
     """``lookup_join`` for a table that grows with the rows, and so is always shuffled."""
     on = list(on)
-    pieces = _pieces(rows if keyed_like is None else keyed_like, on)
+    pieces = count_pieces(rows if keyed_like is None else keyed_like, on)
     if pieces is None:
         return rows.join(table, on, how)
     salted = rows.withColumn("_salt", F.pmod(_scatter(rows), pieces))
@@ -56,6 +56,20 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def count_pieces(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """An expression for the number of pieces of a key's bucket; None if no bucket is crowded."""
+    # Equal values of different types hash differently, so both sides hash the types of this one.
+    keys = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+    load = F.col(ROWS_PER_KEY) if ROWS_PER_KEY in rows.columns else F.lit(1)
+    counts = dict(rows.groupBy(bucket).agg(F.sum(load).cast("long")).collect())
+    piece_rows = max(4 * sum(counts.values()) // _BUCKETS, MIN_PIECE_ROWS)
+    pieces = [1 + counts.get(number, 0) // piece_rows for number in range(_BUCKETS)]
+    if max(pieces) == 1:
+        return None
+    return F.split(F.lit(" ".join(map(str, pieces))), " ").cast("array<int>")[bucket]
+
+
 def likely_in(rows: DataFrame, table: Saved, on: Sequence[str]) -> DataFrame:
     """All ``rows`` whose key is in a ``table`` of any size, and few others, without a shuffle.
 
@@ -84,18 +98,6 @@ def attach(rows: DataFrame, summary: Bounded | DataFrame, keys: Sequence[str] =
     return rows.select("*", values.alias("_summary")).select(*rows.columns, "_summary.*")
 
 
-def attach_now(rows: DataFrame, summary: Bounded, keys: Sequence[str] = ()) -> DataFrame:
-    """Like ``attach``, but a single row is computed at once and attached as constants.
-
-    Spark plans a subquery anew for every mention, so this suits columns that are used many times.
-    """
-    if keys:
-        return lookup_join(rows, summary, keys)
-    (values,) = summary.rows.collect()
-    fields = summary.rows.schema
-    return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in fields})
-
-
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose keys are not in a much larger ``history``; nulls are equal.
 
@@ -111,17 +113,3 @@ def _scatter(rows: DataFrame) -> Column:
     """A hash that is the same when a task is retried, but parts equal rows of different tasks."""
     simple = [rows[f.name] for f in rows.schema if isinstance(f.dataType, AtomicType)]
     return F.hash(F.spark_partition_id(), *simple)
-
-
-def _pieces(rows: DataFrame, on: list[str]) -> Column | None:
-    """An expression for the number of pieces of a key's bucket; None if no bucket is crowded."""
-    # Equal values of different types hash differently, so both sides hash the types of this one.
-    keys = [F.col(name).cast(rows.schema[name].dataType) for name in on]
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
-    load = F.col(ROWS_PER_KEY) if ROWS_PER_KEY in rows.columns else F.lit(1)
-    counts = dict(rows.groupBy(bucket).agg(F.sum(load).cast("long")).collect())
-    piece_rows = max(4 * sum(counts.values()) // _BUCKETS, MIN_PIECE_ROWS)
-    pieces = [1 + counts.get(number, 0) // piece_rows for number in range(_BUCKETS)]
-    if max(pieces) == 1:
-        return None
-    return F.split(F.lit(" ".join(map(str, pieces))), " ").cast("array<int>")[bucket]

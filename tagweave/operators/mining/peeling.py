@@ -5,52 +5,22 @@ density. The densest state on the way is within that factor of the optimum, and
 ``log(n) / log(1 + epsilon)`` steps (Bahmani, Kumar and Vassilvitskii, "Densest Subgraph in
 Streaming and MapReduce", 2012).
 
-A step is two semi-joins and an aggregation over what the previous step left. Separate graphs,
-told apart by ``keys``, take their steps together in the same Spark jobs.
+In a step, the vertices that leave send a loss along their edges, which stay where they are stored.
+Separate graphs, told apart by ``keys``, take their steps together in the same Spark jobs.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import density, edge_count, peel_factor
-from tagweave.operators.graph import ENDS, degrees, edges_among
+from tagweave.operators.adjacency import Adjacency, ShrinkingEdges
+from tagweave.operators.graph import ENDS
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
-
-# Scanning this many edges again takes less time than saving the few of them that are left.
-RESCAN_EDGES = 200_000
-
-
-class ShrinkingEdges:
-    """The edges that a loop scans, which are saved again as their vertices dwindle.
-
-    ``saved`` may still have edges of removed vertices. A copy is released when the next one has
-    been written, and the last one at the end of the ``with`` block.
-    """
-
-    def __init__(self, edges: Saved, keys: Sequence[str] = ()):
-        self.saved = self._given = edges
-        self._keys = keys
-
-    def __enter__(self) -> "ShrinkingEdges":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._replace(self._given)
-
-    def shrink_to(self, vertices: Bounded, m: int = 0) -> None:
-        """Keep only the edges among ``vertices``, if they, known to be ``m``, are worth saving."""
-        if self.saved.count > max(RESCAN_EDGES, 2 * m):
-            self._replace(self.saved.save_part(edges_among(self.saved.rows, vertices, self._keys)))
-
-    def _replace(self, edges: Saved) -> None:
-        if self.saved is not self._given:
-            self.saved.release()
-        self.saved = edges
+from tagweave.sources.scratch import Saved, checkpoint
 
 
 @dataclass(frozen=True)
@@ -69,11 +39,19 @@ class Peeling:
 
     def sizes(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated)`` for every state."""
-        return self.history().groupBy(*self.keys, "step").agg(
-            F.expr("count(1) AS n"),
-            edge_count().alias("m"),
-            F.expr("count_if(degree = 0) AS n_isolated"),
+        if self.keys:
+            return self.history().groupBy(*self.keys, "step").agg(
+                F.expr("count(1) AS n"),
+                edge_count().alias("m"),
+                F.expr("count_if(degree = 0) AS n_isolated"),
+            )
+        # A single graph was measured on the way.
+        measured = ", ".join(
+            f"({step}, {state.count}L, {state.measures['m']}L, {state.measures['n_isolated']}L)"
+            for step, state in enumerate(self.states, start=1)
         )
+        spark = self.states[0].rows.sparkSession
+        return spark.sql(f"VALUES {measured} AS sizes(step, n, m, n_isolated)").where("n > 0")
 
     def trace(self) -> DataFrame:
         """``sizes`` with each step's ``n_removed``. A single vertex is not peeled any further."""
@@ -115,69 +93,63 @@ class Peeling:
             chosen = lookup_join(self.history(), best, [*self.keys, "step"])
             chosen = chosen.where("degree > 0 OR is_last")
             return save_degrees(chosen.select(*self.keys, "id", "degree"))
-        # A single graph was measured on the way, so the same fold needs no further job.
         best = self.states[0]
         for state in self.states[1:]:
             n_connected = best.count - best.measures["n_isolated"]
             if state.measures["m"] / state.count >= best.measures["m"] / n_connected:
                 best = state
-        if best.measures["n_isolated"] and best is not self.states[-1]:
-            return save_degrees(best.rows.where("degree > 0"))
-        return best
+        return best if best is self.states[-1] else without_isolated(best)
 
 
 def densest_subgraph(edges: DataFrame, epsilon: float = 0.1, weighted: bool = False) -> DataFrame:
     """``(id, degree)`` of the approximately densest subgraph.
 
-    If ``weighted``, each edge counts as its positive ``weight`` in both degree and density.
+    If ``weighted``, each edge counts as its positive integer ``weight`` in degree and density.
     """
     factor = peel_factor(epsilon)
-    columns = [*ENDS, "weight"] if weighted else ENDS
-    return peel(store(edges.select(*columns)), factor, weighted=weighted).kept().rows
+    graph = Adjacency.of(edges, weighted=weighted)
+    kept = peel(graph, factor).kept()
+    graph.release()
+    return kept.rows
 
 
 def epsilon_sweep(edges: DataFrame, epsilons: Sequence[float]) -> DataFrame:
     """``(epsilon, rounds, best_round, n, m, density)``, peeling with all settings side by side."""
     factors = F.create_map(*(F.lit(x) for e in epsilons for x in (float(e), peel_factor(e))))
     copies = edges.select(F.explode(factors).alias("epsilon", "factor"), *ENDS)
-    peeling = peel(store(copies), F.col("factor"), ["epsilon", "factor"])
+    peeling = peel(Adjacency.of(copies, ["epsilon", "factor"]), F.col("factor"))
     lengths = peeling.sizes().where("n > 1").groupBy("epsilon").agg(F.max("step").alias("rounds"))
     return lengths.join(peeling.best(), "epsilon").selectExpr(
         "epsilon", "rounds", "step AS best_round", "n", "m", "m / n AS density"
     )
 
 
-def peel(
-    edges: Saved, factor: float | Column, keys: Sequence[str] = (), weighted: bool = False
-) -> Peeling:
+def peel(graph: Adjacency, factor: float | Column, start: Saved | None = None) -> Peeling:
     """Peel each graph to the end. With keys, ``factor`` may be an expression over them."""
-    return Peeling(list(peeling_states(edges, factor, keys, weighted)), keys)
+    return Peeling(list(peeling_states(graph, factor, start)), graph.keys)
 
 
 def peeling_states(
-    edges: Saved, factor: float | Column, keys: Sequence[str] = (), weighted: bool = False
+    graph: Adjacency, factor: float | Column, start: Saved | None = None
 ) -> Iterator[Saved]:
-    """Yield the ``save_degrees`` of each state, starting with the whole graph.
+    """Yield the ``save_degrees`` of each state, from ``start`` or else from the whole graph.
 
     Only vertices whose degree exceeds ``factor`` times the density go on to the next state. It
     ends when none would, or all.
     """
-    vertices = save_degrees(degrees(edges.rows, None, keys, weighted))
-    with ShrinkingEdges(edges, keys) as remaining:
+    vertices = start or save_degrees(graph.degrees())
+    with ShrinkingEdges(graph) as edges:
         while True:
             yield vertices
-            survivors = _survivors(vertices, factor, keys)
-            if survivors is None:
+            rated = _rate(vertices, factor, graph.keys)
+            if rated is None:
                 return
-            before, staying = remaining.saved, vertices.bounding(survivors)
-            remaining.shrink_to(staying)
-            alive = remaining.saved.rows
-            if remaining.saved is before:
-                alive = edges_among(alive, staying, keys)
-            following = save_degrees(degrees(alive, survivors, keys, weighted))
-            if following.count in (0, vertices.count):
+            edges.shrink_to(vertices, vertices.measures["m"])
+            staying, leaving = (rated.where(side).drop("stays") for side in ("stays", "NOT stays"))
+            after = save_degrees(edges.graph.degrees_without(staying, vertices.bounding(leaving)))
+            if after.count in (0, vertices.count):
                 return
-            vertices = following
+            vertices = after
 
 
 def save_degrees(vertex_degrees: DataFrame) -> Saved:
@@ -186,21 +158,30 @@ def save_degrees(vertex_degrees: DataFrame) -> Saved:
         vertex_degrees,
         m="coalesce(sum(degree), 0) DIV 2",
         n_isolated="count_if(degree = 0)",
-        lowest="min(degree)",
+        lowest_positive="min(nullif(degree, 0))",
         top="max(degree)",
     )
 
 
-def _survivors(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> DataFrame | None:
-    """The vertices above their graph's threshold; None if it's known that none are, or all."""
-    if vertices.count == 0:
+def without_isolated(vertices: Saved) -> Saved:
+    """The ``save_degrees`` of those ``vertices`` that have an edge. It takes no further job."""
+    count = vertices.count - vertices.measures["n_isolated"]
+    measures = {**vertices.measures, "n_isolated": 0}
+    return replace(vertices, rows=vertices.rows.where("degree > 0"), count=count, measures=measures)
+
+
+def _rate(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> DataFrame | None:
+    """The vertices, with whether each ``stays``; None if it's known that none do, or all."""
+    measures = vertices.measures
+    if measures["m"] == 0:
         return None
     if keys:
         threshold = F.lit(factor) * density(F.count("*"), edge_count())
         thresholds = vertices.rows.groupBy(*keys).agg(threshold.alias("threshold"))
         compared = lookup_join(vertices.rows, vertices.bounding(thresholds), keys)
-        return compared.where("degree > threshold").drop("threshold")
-    limit = int(factor * (vertices.measures["m"] / vertices.count))
-    if not vertices.measures["lowest"] <= limit < vertices.measures["top"]:
+        return compared.selectExpr(*keys, "id", "degree", "degree > threshold AS stays")
+    limit = int(factor * (measures["m"] / vertices.count))
+    lowest = 0 if measures["n_isolated"] else measures["lowest_positive"]
+    if not lowest <= limit < measures["top"]:
         return None
-    return vertices.rows.where(f"degree > {limit}")
+    return vertices.rows.selectExpr("*", f"degree > {limit} AS stays")

@@ -7,11 +7,12 @@ without lowering that density, and is not needed for the result of either.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, degrees, edges_among, with_end_values
-from tagweave.operators.joins import attach
+from tagweave.operators.adjacency import Adjacency
+from tagweave.operators.graph import degrees, edges_among, with_end_values
 from tagweave.operators.mining.peeling import peeling_states
-from tagweave.operators.mining.trimming import Trimming
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+from tagweave.operators.mining.stretches import Cutter
+from tagweave.operators.mining.trimming import state_sizes
+from tagweave.sources.scratch import Bounded, Saved, checkpoint
 
 # Pruning stops paying once a step keeps more than this share of the vertices.
 _SLOW_PRUNING = 0.95
@@ -21,14 +22,21 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     """``(id, degree)`` of the densest state met while removing only minimum-degree vertices.
 
     Of equally dense states, the later one wins. Its density is at least half the optimum.
+
+    The run is cut at its cores, and the shells between them are played side by side. The best
+    state's minimum degree exceeds its density, or the next state would win. So a shell is skipped
+    if no minimum degree in it exceeds the density of a core that has been found.
     """
-    vertices, core_edges = _prune(edges)
+    graph = Adjacency.of(edges)
+    vertices = _prune(graph)
+    if vertices.count == 0:
+        return vertices.rows
     # A state with no more vertices than the average degree is sparser than the first one.
-    average_degree = 2 * vertices.measures["m"] // max(vertices.count, 1)
-    trimming = Trimming(vertices, core_edges, max_nodes=max(average_degree, 1))
-    best = trimming.trace().agg(F.expr("max_by(step, struct(m / n, step)) AS best_step"))
-    kept = checkpoint(attach(trimming.exits.rows, best).where("step >= best_step").select("id"))
-    return degrees(edges_among(core_edges.rows, kept))
+    cutter = Cutter(graph, max_nodes=max(2 * vertices.measures["m"] // vertices.count, 1))
+    shells = cutter.cut_graphs(vertices, wanted="ceiling IS NULL OR ceiling - 1 > densest")
+    played = vertices.save_part(cutter.play(shells))
+    (best_n,) = state_sizes(played, graph).agg(F.expr("max_by(n, struct(m / n, -n))")).first()
+    return degrees(graph.among(played.where(f"n <= {best_n}")))
 
 
 def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
@@ -41,10 +49,12 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
     """
     if not 0 < ratio < 1:
         raise ValueError(f"ratio must lie between 0 and 1, not {ratio}")
-    vertices, core = _prune(edges)
+    graph = Adjacency.of(edges)
+    vertices = _prune(graph)
     if vertices.count == 0:
         return vertices.rows
-    core_edges = core.rows
+    core_edges = graph.edges.save_part(graph.among(vertices)).rows
+    graph.release()
     loads = _save_loads(vertices.rows.selectExpr("id", "0D AS appetite", "degree / 2 AS load"))
     while True:
         # Loads are banded finely enough that banding costs a small part of the allowed gap.
@@ -55,16 +65,14 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
         loads = _rebalance(core_edges, _rebalance(core_edges, loads))
 
 
-def _prune(edges: DataFrame) -> tuple[Saved, Saved]:
-    """The degrees and edges of a subgraph that holds everything dense."""
-    whole, previous = store(edges.select(*ENDS)), None
-    for vertices in peeling_states(whole, factor=1.0):
+def _prune(graph: Adjacency) -> Saved:
+    """The ``save_degrees`` of a subgraph that holds everything dense."""
+    previous = None
+    for vertices in peeling_states(graph, factor=1.0):
         if previous and vertices.count > _SLOW_PRUNING * previous:
             break
         previous = vertices.count
-    core = whole.save_part(edges_among(whole.rows, vertices))
-    whole.release()
-    return vertices, core
+    return vertices
 
 
 def _save_loads(loads: DataFrame) -> Saved:

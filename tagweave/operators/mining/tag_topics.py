@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.operators.adjacency import Adjacency
 from tagweave.operators.backbone import corroborated_edges
 from tagweave.operators.cooccurrence import tag_edges
 from tagweave.operators.graph import both_directions, edges_avoiding, group_edges
@@ -43,8 +44,8 @@ def topics_around_top_tags(
     seeds = F.broadcast(most_used.selectExpr("tag AS src"))
     edges = store(tag_edges(posts)).rows
     neighbours = both_directions(edges).join(seeds, "src").selectExpr("src AS seed", "dst AS id")
-    surroundings = store(group_edges(edges, neighbours, ["seed"]))
-    return extract_topic(surroundings, settings, ["seed"]).members().withColumnRenamed("id", "tag")
+    surroundings = Adjacency.of(group_edges(edges, neighbours, ["seed"]), ["seed"])
+    return extract_topic(surroundings, settings).members().withColumnRenamed("id", "tag")
 
 
 def dense_user_tag_block(posts: DataFrame, epsilon: float = 0.1) -> DataFrame:

@@ -3,6 +3,9 @@
 For each rank, the remaining graph is peeled to its densest part, that part is trimmed towards a
 readable size, and the resulting topic is deleted. Vertices that were trimmed away stay available
 to later ranks. A topic need not be connected, and a later one may be denser than an earlier one.
+
+The edges are stored once. What remains of a graph is only its vertices' degrees, and deleting a
+topic lowers those of its neighbours.
 """
 
 from collections.abc import Sequence
@@ -12,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.density import edge_count, peel_factor
-from tagweave.operators.graph import ENDS, edge_ends, edges_among, edges_avoiding
+from tagweave.operators.adjacency import Adjacency
+from tagweave.operators.graph import ENDS
 from tagweave.operators.joins import attach, lookup_join
-from tagweave.operators.mining.peeling import Peeling, peel
+from tagweave.operators.mining.peeling import Peeling, peel, save_degrees, without_isolated
 from tagweave.operators.mining.trimming import Trimming
 from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, bounded
 
 # A graph with fewer vertices than this, isolated ones included, yields no topic.
 MIN_GRAPH_VERTICES = 3
@@ -50,7 +54,6 @@ DEFAULT_SETTINGS = MiningSettings()
 class Extraction:
     """One topic of each graph, and how it was found."""
 
-    graph: Saved
     peeling: Peeling
     peeled: Saved
     trimming: Trimming | None
@@ -59,9 +62,21 @@ class Extraction:
         """``(*keys, id, degree)``, where the degree is that inside the topic."""
         return self.trimming.kept() if self.trimming else self.peeled.rows
 
-    def edges(self) -> DataFrame:
-        """``(*keys, src, dst)`` inside the topic."""
-        return edges_among(self.graph.rows, self.peeled.bounding(self.members()), self.peeling.keys)
+    def taken(self) -> Bounded:
+        """The ``members``, of which it is known whether they can be broadcast."""
+        return bounded(self.peeled.bounding(self.members()))
+
+    def effort(self) -> DataFrame:
+        """``(*keys, rounds, m)`` in several rows per graph, which add up to the number of steps
+        and to the edges that they began with. These were counted while the steps were taken.
+        """
+        keys = self.peeling.keys
+        rows = self.peeling.sizes().selectExpr(
+            *keys, "int(n > 1) AS rounds", "if(step = 1, m, 0) AS m"
+        )
+        if self.trimming:
+            rows = rows.union(self.trimming.lengths().selectExpr(*keys, "rounds", "0L"))
+        return rows
 
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed, phase)``; each phase counts from 1."""
@@ -85,7 +100,7 @@ class Extraction:
         )
         fates = {"peeled": peeled_off, "kept": self.members().selectExpr("*", "int(NULL) AS step")}
         if self.trimming:
-            fates["trimmed"] = self.trimming.exits.rows.where("NOT kept")
+            fates["trimmed"] = self.trimming.exits().where("NOT kept")
         return union_all(
             rows.selectExpr(*vertex, f"'{fate}' AS fate", "step", "degree")
             for fate, rows in fates.items()
@@ -96,8 +111,13 @@ class Extraction:
 class Topics:
     """The vertex-disjoint topics of one graph, or of one graph for each value of ``keys``."""
 
+    graph: Adjacency
     extractions: Sequence[Extraction]
-    keys: Sequence[str] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that tell the graphs apart."""
+        return self.graph.keys
 
     def members(self) -> DataFrame:
         """``(*keys, rank, id, degree)``, where the degree is that inside the topic."""
@@ -105,11 +125,15 @@ class Topics:
 
     def edges(self) -> DataFrame:
         """``(*keys, rank, src, dst)`` for the edges inside each topic."""
-        return _ranked([found.edges() for found in self.extractions], self.keys)
+        keys, size = self.keys, sum(found.peeled.size for found in self.extractions)
+        members = bounded(Bounded(self.members().select(*keys, "rank", "id"), size, loose=True))
+        arcs = self.graph.send(members.select("*", "id AS src")).where("src < id")
+        inner = lookup_join(arcs, members, [*keys, "rank", "id"], "left_semi")
+        return inner.selectExpr(*keys, "rank", "src", "id AS dst")
 
     def graph_edges(self) -> DataFrame:
-        """``(*keys, src, dst)`` for the whole of each graph that yielded a topic."""
-        return self.extractions[0].graph.rows
+        """``(*keys, src, dst)`` for the whole of each graph."""
+        return self.graph.edges.rows
 
     def trace(self) -> DataFrame:
         """``(*keys, rank, round, phase, n, m, n_isolated, n_removed)`` for every step.
@@ -132,8 +156,9 @@ class Topics:
         all_vertices = self.extractions[0].peeling.states[0].rows
         graph_sizes = all_vertices.groupBy(*keys).agg(F.count("*").alias("n_all"))
         sizes = self.members().groupBy(*topic).agg(F.count("*").alias("n"), edge_count().alias("m"))
-        effort = self.trace().groupBy(*topic).agg(
-            F.max("round").alias("rounds"), F.max("m").alias("m_before")
+        effort = _ranked([found.effort() for found in self.extractions], keys)
+        effort = effort.groupBy(*topic).agg(
+            F.expr("int(sum(rounds)) AS rounds"), F.expr("sum(m) AS m_before")
         )
         n_taken = F.sum("n").over(Window.partitionBy(*keys).orderBy("rank"))
         return (
@@ -152,67 +177,81 @@ class Topics:
         )
 
 
+@dataclass(frozen=True)
+class Remainder:
+    """What is left of a ``graph``: the ``save_degrees`` of its ``vertices``, isolated ones too."""
+
+    graph: Adjacency
+    vertices: Saved
+
+    @classmethod
+    def of(cls, graph: Adjacency) -> "Remainder":
+        """The whole graph."""
+        return cls(graph, save_degrees(graph.degrees()))
+
+    def without(self, taken: Bounded) -> "Remainder":
+        """What is left when some of the vertices are deleted. Only their edges are followed."""
+        staying = self.vertices.rows.join(taken.lookup, [*self.graph.keys, "id"], "left_anti")
+        return Remainder(self.graph, save_degrees(self.graph.degrees_without(staying, taken)))
+
+    def minable(self) -> Saved:
+        """The vertices that have an edge, in the graphs that have enough vertices for a topic."""
+        keys, vertices = self.graph.keys, self.vertices
+        if keys:
+            sizes = vertices.rows.groupBy(*keys).count()
+            enough = vertices.bounding(sizes.where(f"count >= {MIN_GRAPH_VERTICES}"))
+            vertices = save_degrees(lookup_join(vertices.rows, enough, keys, "left_semi"))
+        elif vertices.count < MIN_GRAPH_VERTICES:
+            vertices = save_degrees(vertices.rows.limit(0))
+        return without_isolated(vertices)
+
+
 def dense_subgraphs(
     edges: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS, keys: Sequence[str] = ()
 ) -> Topics:
     """Extract vertex-disjoint topics for as long as an edge and three vertices remain."""
-    graph = store(edges.select(*keys, *ENDS))
-    extractions = [extract_topic(minable_edges(graph, None, keys), settings, keys)]
+    graph = Adjacency.of(edges, keys)
+    remainder = Remainder.of(graph)
+    extractions = [extract_topic(graph, settings, remainder.minable())]
     while len(extractions) < settings.topics:
-        taken = Topics(extractions, keys).members()
-        size = sum(found.peeled.size for found in extractions)
-        remaining = minable_edges(graph, Bounded(taken, size, loose=True), keys)
-        if remaining.count == 0:
+        remainder = remainder.without(extractions[-1].taken())
+        vertices = remainder.minable()
+        if vertices.count == 0:
             break
-        extractions.append(extract_topic(remaining, settings, keys))
-    return Topics(extractions, keys)
+        extractions.append(extract_topic(graph, settings, vertices))
+    return Topics(graph, extractions)
 
 
 def overlapping_subgraphs(
     edges: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """``(rank, id, degree)`` for topics that share no edge, but may share vertices."""
-    graph = store(edges.select(*ENDS))
-    extractions = [extract_topic(graph, settings)]
-    while len(extractions) < settings.topics:
-        taken = graph.save_part(extractions[-1].edges())
-        if taken.count == graph.count:
+    graph = Adjacency.of(edges)
+    members = []
+    while True:
+        found = extract_topic(graph, settings)
+        members.append(found.members())
+        if len(members) == settings.topics:
             break
-        graph = graph.save_part(graph.rows.join(taken.lookup, ENDS, "left_anti"))
-        extractions.append(extract_topic(graph, settings))
-    return _ranked([found.members() for found in extractions], ())
-
-
-def minable_edges(graph: Saved, taken: Bounded | None, keys: Sequence[str] = ()) -> Saved:
-    """The edges left without the ``taken`` vertices, in the graphs that keep enough vertices."""
-    remaining = graph.save_part(edges_avoiding(graph.rows, taken, keys)) if taken else graph
-    # Any two edges have three ends between them, so vertices rarely need to be counted.
-    if not _has_lone_edge(remaining, keys):
-        return remaining
-    vertices = edge_ends(graph.rows, keys).distinct()
-    if taken:
-        vertices = lookup_join(vertices, taken, [*keys, "id"], "left_anti")
-    sizes = checkpoint(vertices.groupBy(*keys).agg(F.count("*").alias("n")))
-    large_enough = attach(remaining.rows, sizes, keys).where(f"n >= {MIN_GRAPH_VERTICES}")
-    return remaining.save_part(large_enough.drop("n"))
+        taken = graph.edges.save_part(graph.among(found.taken()))
+        if taken.count == graph.edges.count:
+            break
+        others = graph.edges.save_part(graph.edges.rows.join(taken.lookup, ENDS, "left_anti"))
+        graph.release()
+        graph = Adjacency(others)
+    return _ranked(members, ())
 
 
 def extract_topic(
-    graph: Saved, settings: MiningSettings = DEFAULT_SETTINGS, keys: Sequence[str] = ()
+    graph: Adjacency, settings: MiningSettings = DEFAULT_SETTINGS, vertices: Saved | None = None
 ) -> Extraction:
-    """Peel the saved edges of each graph, and trim the result."""
-    peeling = peel(graph, peel_factor(settings.epsilon), keys)
+    """Peel each graph, or the part of it whose ``save_degrees`` are given, and trim the result."""
+    peeling = peel(graph, peel_factor(settings.epsilon), vertices)
     peeled = peeling.kept()
     trimming = None
     if settings.max_nodes is not None and peeled.count > settings.max_nodes:
-        trimming = Trimming(peeled, graph, settings.max_nodes, keys)
-    return Extraction(graph, peeling, peeled, trimming)
-
-
-def _has_lone_edge(edges: Saved, keys: Sequence[str]) -> bool:
-    if keys:
-        return not edges.rows.groupBy(*keys).count().where("count = 1").isEmpty()
-    return edges.count == 1
+        trimming = Trimming(peeled, graph, settings.max_nodes)
+    return Extraction(peeling, peeled, trimming)
 
 
 def _ranked(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

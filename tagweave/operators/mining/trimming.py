@@ -3,239 +3,109 @@
 The cap is soft. Trimming goes on while there are more than ``max_nodes`` vertices, and refuses a
 step that would leave fewer than ``max_nodes - 1``, so ties can leave a graph of any size.
 
-A step may remove a single vertex, so one Spark job per step would be far too slow. Instead, every
-pass guesses many steps and then checks them:
-
-1. A task gets the *fringe* of a graph, a bounded part of lowest degree, and plays the steps that
-   follow if no vertex outside it ever drops to the minimum.
-2. Spark counts the edges that those steps take from every other vertex, finds the first step at
-   which one of them does drop that far, and applies the steps before it as changes of degree.
-
-When the vertices tied at the minimum are too many for a fringe, Spark takes that step itself. If
-only the outcome is wanted, it may also *sweep* away all vertices below a degree that the outcome
-is sure to exceed. The result is the same for any size of fringe.
+A step may remove a single vertex, so one Spark job per step would be far too slow. Instead the run
+is cut into ``stretches``. The outcome needs only the last one, so the search goes for the deepest
+core with more than ``max_nodes`` vertices and puts aside all that lies before it. If the steps are
+asked for too, those stretches are taken up again and played side by side.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, degrees, edges_among, to_neighbours, with_end_values
-from tagweave.operators.joins import attach, attach_now
-from tagweave.operators.mining.fringe import step_guesser
-from tagweave.operators.mining.peeling import ShrinkingEdges, save_degrees
-from tagweave.operators.relational import union_all
-from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
-
-# A fringe has at most this many vertices, and at most this many edges among them.
-FRINGE_VERTICES = 20_000
-FRINGE_EDGES = 500_000
-# Beyond this many vertices, a fringe also has no more than half of its graph's edge ends.
-SMALL_FRINGE = 128
+from tagweave.operators.adjacency import Adjacency
+from tagweave.operators.joins import lookup_join
+from tagweave.operators.mining.peeling import save_degrees
+from tagweave.operators.mining.stretches import Cutter
+from tagweave.sources.scratch import Bounded, Saved
 
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-
-@dataclass(frozen=True)
 class Trimming:
     """The trimming of graphs, given their ``save_degrees``. Edges to other vertices are ignored."""
 
-    vertices: Saved
-    edges: Saved
-    max_nodes: int
-    keys: Sequence[str] = ()
+    def __init__(self, vertices: Saved, graph: Adjacency, max_nodes: int):
+        self._vertices, self._graph, self._max_nodes = vertices, graph, max_nodes
+        self._cutter, self._keys = Cutter(graph, max_nodes), graph.keys
 
-    def __post_init__(self):
-        if self.max_nodes < 1:
-            raise ValueError(f"max_nodes must be at least 1, not {self.max_nodes}")
+    @property
+    def passes(self) -> int:
+        """How many passes it has taken so far to cut the runs."""
+        return self._cutter.passes
 
     def kept(self) -> DataFrame:
         """``(*keys, id, degree)`` for the vertices that remain."""
-        exits, _ = self._outcome
-        return exits.rows.where("kept").select(*self.keys, "id", "degree")
+        return self._ending.rows.where("kept").select(*self._keys, "id", "degree")
 
-    @cached_property
-    def exits(self) -> Bounded:
+    def exits(self) -> DataFrame:
         """``(*keys, id, step, degree, kept)`` for every vertex.
 
         These are the last state that held it, counting from 1, its degree in that state, and
         whether it stayed to the end.
         """
-        exits, swept = self._outcome
-        return self._run(may_sweep=False)[0] if swept else exits
+        return self._numbered(self._played.rows).select(*self._keys, "id", "step", "degree", "kept")
 
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed)`` for every step, a refused one included."""
-        keys = self.keys
-        edges = with_end_values(self.edges.rows, self.exits, "step", keys)
-        edge_exits = edges.selectExpr(*keys, "least(src_step, dst_step) AS step")
-        leaving = (
-            self.exits.rows.unionByName(edge_exits, allowMissingColumns=True)
-            .groupBy(*keys, "step")
-            .agg(
-                F.expr("count(id) AS n"),
-                F.expr("count_if(id IS NULL) AS m"),
-                F.expr("count_if(degree = 0) AS n_isolated"),
-                F.expr("count_if(NOT kept) AS n_removed"),
-            )
-        )
-        from_here_on = Window.partitionBy(*keys).orderBy(F.desc("step"))
-        present = leaving.withColumns({size: F.sum(size).over(from_here_on) for size in ("n", "m")})
-        return present.where(f"n > {self.max_nodes}")
+        steps = state_sizes(self._played, self._graph).where(f"n > {self._max_nodes}")
+        return self._numbered(steps).select(*self._keys, "step", "n", "m", "n_isolated", "n_removed")
 
-    @property
-    def _min_nodes(self) -> int:
-        return max(self.max_nodes - 1, 1)
+    def lengths(self) -> DataFrame:
+        """``(*keys, rest, rounds)``: how many steps each stretch has. No edge is read for this."""
+        rounds = F.expr(f"max(if(n > {self._max_nodes}, step, 0)) AS rounds")
+        return self._played.rows.groupBy(*self._keys, "rest").agg(rounds)
 
     @cached_property
-    def _outcome(self) -> tuple[Bounded, bool]:
-        return self._run(may_sweep=True)
-
-    def _run(self, may_sweep: bool) -> tuple[Bounded, bool]:
-        """All exits, and whether a sweep has made their steps and degrees meaningless."""
-        keys, exits, swept = self.keys, [], False
-        alive, m = self.vertices.select("*", "1 AS step"), self.vertices.measures["m"]
-        with ShrinkingEdges(self.edges, keys) as edges:
-            while m is not None:
-                edges.shrink_to(alive, m)
-                guesses = checkpoint(
-                    self._guess(alive, edges.saved.rows, may_sweep),
-                    swept="count_if(degree IS NULL)",
-                )
-                state = checkpoint(
-                    self._check(alive.rows, edges.saved.rows, guesses),
-                    m="sum(if(kept IS NULL, degree, NULL)) DIV 2",
-                )
-                swept = swept or guesses.measures["swept"] > 0
-                exits.append(state.rows.where("kept IS NOT NULL"))
-                alive = Bounded(state.rows.where("kept IS NULL").drop("kept"), state.size)
-                m = state.measures["m"]
-        return self.vertices.bounding(union_all(exits)), swept
-
-    def _guess(self, alive: Bounded, edges: DataFrame, may_sweep: bool) -> DataFrame:
-        """Exits for the next steps of every graph, of which at least the first step is right."""
-        keys = self.keys
-        placed = attach_now(alive.rows, alive.bounding(self._bounds(alive.rows, may_sweep)), keys)
-        is_direct = "stops OR lowest = outside OR sweep > outside"
-        fringe = placed.where(f"NOT ({is_direct}) AND degree < outside")
-        direct = placed.where(f"({is_direct}) AND (degree = lowest OR degree < sweep)").selectExpr(
-            *keys, "id", "step", "if(degree = lowest, degree, NULL) AS degree", "stops AS kept"
-        )
-        links = edges_among(edges, alive.bounding(fringe.select(*keys, "id")), keys)
-        guess = step_guesser(list(keys), self.max_nodes, self._min_nodes)
-        return (
-            fringe.select(*keys, "id", "step", "degree", "n")
-            .unionByName(links, allowMissingColumns=True)
-            .groupBy(*keys)
-            .applyInArrow(guess, direct.schema.toNullable())
-            .union(direct)
-        )
+    def _stretches(self) -> Bounded:
+        return self._cutter.cut_graphs(self._vertices, wanted="rest = 0")
 
-    def _bounds(self, alive: DataFrame, may_sweep: bool) -> DataFrame:
-        """Per graph: ``n``, the ``lowest`` degree, the lowest ``outside`` the fringe, whether
-        trimming ``stops``, and the degree below which a ``sweep`` is safe.
-
-        Vertices below that degree have too few edges to account for the graph. So more than
-        ``max_nodes`` keep it among themselves, and trimming reaches them last. The window runs over
-        distinct degrees, of which ``m`` edges allow about ``2 * sqrt(m)``.
-        """
-        graph = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        up_to_here = f"OVER ({graph} ORDER BY degree)"
-        whole = f"OVER ({graph} ORDER BY degree {_ALL_ROWS})"
-        is_outside = f"""below = n OR below > {FRINGE_VERTICES}
-            OR least(ends, double(below) * below) / 2 > {FRINGE_EDGES}
-            OR below > {SMALL_FRINGE} AND ends > m"""
-        most = self.max_nodes
-        sweep = f"max(try_divide(m - {most * (most - 1) // 2}, n - {most}))" if may_sweep else "0"
-        stops = f"max(n) <= {most} OR max(n) - min_by(size, degree) < {self._min_nodes}"
-        outside = f"min(if({is_outside}, degree, NULL))"
-        return (
-            alive.groupBy(*self.keys, "degree")
-            .agg(F.expr("count(1) AS size"))
-            .selectExpr(
-                "*",
-                f"sum(size) {up_to_here} AS below",
-                f"sum(size * degree) {up_to_here} AS ends",
-                f"sum(size) {whole} AS n",
-                f"sum(size * degree / 2) {whole} AS m",
-            )
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("max(n) AS n"),
-                F.expr("min(degree) AS lowest"),
-                F.expr(f"{outside} AS outside"),
-                F.expr(f"{stops} AS stops"),
-                F.expr(f"if(NOT ({stops}) AND {sweep} > {outside}, {sweep}, 0) AS sweep"),
-            )
-        )
-
-    def _check(self, alive: DataFrame, edges: DataFrame, guesses: Saved) -> DataFrame:
-        """Every vertex after the guessed steps that hold; ``kept`` is null while it goes on."""
-        keys = self.keys
-        removals = guesses.where("NOT kept").select(*keys, "id", "step + 1 AS step")
-        losses = to_neighbours(edges, removals, keys).groupBy(*keys, "id", "step")
-        rows = [
-            alive.selectExpr(*keys, "id", "step", "degree AS change", "NULL AS guess"),
-            losses.agg(F.expr("-count(1) AS change"), F.expr("NULL AS guess")),
-            guesses.rows.selectExpr(
-                *keys, "id", "step", "0L AS change", "struct(step, degree, kept) AS guess"
-            ),
-        ]
-        vertex = f"PARTITION BY {', '.join([*keys, 'id'])} ORDER BY step"
-        # A vertex's degree from each step on at which it changes, and the exit guessed for it.
-        # Edges also lead to vertices that are long gone, and those have nothing but losses.
-        courses = union_all(rows).selectExpr(
-            *keys,
-            "id",
-            "step",
-            f"sum(change) OVER ({vertex}) AS degree",
-            f"max(guess) OVER ({vertex} {_ALL_ROWS}) AS guess",
-            f"max(change) OVER ({vertex} {_ALL_ROWS}) >= 0 AS is_alive",
-        )
-        courses = courses.where("is_alive")
-        verdicts = guesses.bounding(self._verdicts(courses))
-        return (
-            attach(courses, verdicts, keys)
-            .where("step <= until")
-            .groupBy(*keys, "id", "guess", "until", "finished")
-            .agg(F.expr("min(degree) AS degree"))
-            .selectExpr(
-                *keys,
-                "id",
-                "least(guess.step, until) AS step",
-                "if(guess.step < until, guess.degree, degree) AS degree",
-                "CASE WHEN guess.step < until THEN false WHEN finished THEN true END AS kept",
-            )
-        )
+    @cached_property
+    def _ending(self) -> Saved:
+        return self._vertices.save_part(self._cutter.play(self._stretches.where("rest = 0")))
 
-    def _verdicts(self, courses: DataFrame) -> DataFrame:
-        """Per graph: the state ``until`` which the guess holds, and whether it is ``finished``."""
-        graph = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        steps = courses.groupBy(*self.keys, F.expr("coalesce(guess.step, step) AS step")).agg(
-            F.expr("min(guess.degree) AS lowest"),
-            F.expr("bool_or(guess.kept) AS stops"),
-            F.expr("min(if(guess IS NULL, degree, NULL)) AS other"),
-        )
-        # Another vertex at the minimum spoils a removal, but only one below it spoils a refusal.
-        is_wrong = f"min(other) OVER ({graph} ORDER BY step) <= lowest - int(stops) AS is_wrong"
-        last = "max(step + int(NOT stops))"
-        return (
-            steps.selectExpr("*", is_wrong)
-            .groupBy(*self.keys)
-            .agg(
-                F.expr(f"coalesce(min(if(is_wrong, step, NULL)), {last}) AS until"),
-                F.expr("bool_or(stops) AND count_if(is_wrong) = 0 AS finished"),
-            )
+    @cached_property
+    def _played(self) -> Bounded:
+        if self._ending.count == self._vertices.count:
+            return self._ending
+        stretches = self._cutter.cut(self._stretches.where("rest > 0"))
+        earlier = self._vertices.save_part(self._cutter.play(stretches))
+        return Bounded(earlier.rows.union(self._ending.rows), earlier.size + self._ending.size)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Let ``step`` count on from stretch to stretch."""
+        if self._played is self._ending:
+            return rows
+        earlier = Window.partitionBy(*self._keys).orderBy(F.desc("rest"))
+        offsets = self.lengths().withColumn("offset", F.sum("rounds").over(earlier) - F.col("rounds"))
+        placed = lookup_join(rows, self._played.bounding(offsets), [*self._keys, "rest"])
+        return placed.withColumn("step", F.expr("int(offset + step)"))
+
+
+def state_sizes(played: Bounded, graph: Adjacency) -> DataFrame:
+    """``(*keys, rest, step, n, m, n_isolated, n_removed)`` for the states of ``Cutter.play``."""
+    keys, vertex = graph.keys, [*graph.keys, "id"]
+    arcs = graph.send(played.select(*vertex, "id AS sender", "n AS sender_n")).where("sender < id")
+    edge_exits = lookup_join(arcs, played.select(*vertex, "n"), vertex).selectExpr(
+        *keys, "greatest(n, sender_n) AS n"
+    )
+    leaving = (
+        played.rows.unionByName(edge_exits, allowMissingColumns=True)
+        .groupBy(*keys, "n")
+        .agg(
+            F.expr("max(rest) AS rest"),
+            F.expr("max(step) AS step"),
+            F.expr("count_if(id IS NULL) AS m"),
+            F.expr("count_if(degree = 0) AS n_isolated"),
+            F.expr("count_if(NOT kept) AS n_removed"),
         )
+    )
+    return leaving.withColumn("m", F.sum("m").over(Window.partitionBy(*keys).orderBy("n")))
 
 
 def cap_subgraphs(
     vertices: DataFrame, edges: DataFrame, max_nodes: int = 15, keys: Sequence[str] = ()
 ) -> DataFrame:
     """``(*keys, id, degree)`` for the best-connected vertices of each graph."""
-    saved = store(edges.select(*keys, *ENDS))
-    start = save_degrees(degrees(saved.rows, vertices, keys))
-    return Trimming(start, saved, max_nodes, keys).kept()
+    graph = Adjacency.of(edges, keys)
+    return Trimming(save_degrees(graph.degrees(vertices)), graph, max_nodes).kept()

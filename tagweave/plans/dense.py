@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.functions.density import peel_factor
 from tagweave.jobs.topic_tables import mine_resumably
+from tagweave.operators.adjacency import Adjacency
 from tagweave.operators.graph import ENDS
 from tagweave.operators.mining import peeling, refinement, topics
 from tagweave.plans import inputs
-from tagweave.sources.scratch import new_folder, store
+from tagweave.sources.scratch import new_folder
 
 SWEEP_EPSILONS = (0.0, 0.05, 0.1, 0.5, 1.0)
 
@@ -19,8 +20,8 @@ def densest_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which state batch peeling keeps, with its size and density."""
-    edges = store(inputs.stored_edges(spark, data_dir).select(*ENDS))
-    best = peeling.peel(edges, peel_factor(topics.DEFAULT_SETTINGS.epsilon)).best()
+    graph = Adjacency.of(inputs.stored_edges(spark, data_dir))
+    best = peeling.peel(graph, peel_factor(topics.DEFAULT_SETTINGS.epsilon)).best()
     return best.selectExpr("step AS round", "n", "m", "m / n AS density")
 
 
@@ -54,7 +55,7 @@ def mine_stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removal_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vertex dropped out on the way to the first topic, to explain or animate it."""
-    return topics.extract_topic(store(inputs.stored_edges(spark, data_dir).select(*ENDS))).exits()
+    return topics.extract_topic(Adjacency.of(inputs.stored_edges(spark, data_dir))).exits()
 
 
 def mining_trace(spark: SparkSession, data_dir: str) -> DataFrame:

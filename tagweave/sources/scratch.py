@@ -5,7 +5,7 @@ measurements, and a saved table is broadcast only when its measured size allows
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -91,6 +91,28 @@ def store(rows: DataFrame, **measures: str) -> Saved:
     return _save(rows, measures, _write_parquet)
 
 
+def store_bucketed(rows: DataFrame, columns: Sequence[str], n_buckets: int) -> Saved:
+    """Like ``store``, but in buckets by ``columns``, so that a join on them shuffles no row of it.
+
+    There is a bucket for each core at least. Only a catalog can tell Spark about buckets, so the
+    table is listed in the session's for as long as it takes to write and open it.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(max(n_buckets, spark.sparkContext.defaultParallelism), most)
+
+    def write(observed: DataFrame, shared: str) -> tuple[DataFrame, OwnedFolder]:
+        folder, name = _scratch_folder(spark, shared), f"tagweave_{uuid.uuid4().hex}"
+        writer = observed.write.bucketBy(n_buckets, *columns).sortBy(*columns)
+        writer.saveAsTable(name, format="parquet", path=folder.path)
+        try:
+            return spark.table(name), folder
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    return _save(rows.repartition(n_buckets, *columns), {}, write)
+
+
 def bounded(table: Bounded | DataFrame) -> Bounded:
     """A table of which it is known whether it is small. Finding that out takes a checkpoint."""
     if isinstance(table, DataFrame):
@@ -140,11 +162,15 @@ def _write_checkpoint(rows: DataFrame, shared: str) -> tuple[DataFrame, OwnedFol
 
 def _write_parquet(rows: DataFrame, shared: str) -> tuple[DataFrame, OwnedFolder]:
     spark = rows.sparkSession
-    folder = Files(spark).owned_folder(_scope_folder.get() or f"{shared}/tagweave/scratch")
+    folder = _scratch_folder(spark, shared)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
+def _scratch_folder(spark: SparkSession, shared: str) -> OwnedFolder:
+    return Files(spark).owned_folder(_scope_folder.get() or f"{shared}/tagweave/scratch")
+
+
 def _size_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the approximate number of bytes that a value takes in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

@@ -170,6 +170,18 @@ def cap(graph, max_nodes=15):
     return graph, steps
 
 
+def cap_exits(graph, max_nodes):
+    """``(vertex, step, n, degree, kept)`` for the last state of a trimming that holds each one."""
+    kept, steps = cap(graph, max_nodes)
+    states = [*(state for state, n_removed in steps if n_removed), kept]
+    last = {
+        vertex: (vertex, step, len(state), degree, state is kept)
+        for step, state in enumerate(states, 1)
+        for vertex, degree in degrees(state).items()
+    }
+    return list(last.values())
+
+
 def step_sizes(state, n_removed):
     return len(state), size(state), len(state) - len(connected_part(state)), n_removed
 

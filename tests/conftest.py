@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tagweave.operators import joins, related
-from tagweave.operators.mining import peeling, trimming
+from tagweave.operators import adjacency, joins, related
+from tagweave.operators.mining import stretches
 from tagweave.session import build_session
 from tagweave.sources import scratch
 from tests import made_up_tables
@@ -99,10 +99,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, configure):
-    """Send small inputs down the paths of large ones: no broadcasts, salts and tiny fringes."""
+    """Send small inputs down the paths of large ones: no broadcasts, salts and tiny tasks."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 3)
     monkeypatch.setattr(related, "WIDE_POST_TAGS", 4)
-    monkeypatch.setattr(peeling, "RESCAN_EDGES", 0)
-    monkeypatch.setattr(trimming, "FRINGE_VERTICES", 20)
+    monkeypatch.setattr(adjacency, "RESCAN_EDGES", 0)
+    monkeypatch.setattr(stretches, "TASK_LOAD", 150)

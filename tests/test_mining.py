@@ -1,19 +1,16 @@
 """Peeling, trimming and topic extraction on small graphs."""
 
 import random
-from collections import Counter
 from functools import partial
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
-from tagweave.operators.graph import degrees, edge_ends
+from tagweave.operators.graph import edge_ends
 from tagweave.operators.mining import trimming
-from tagweave.operators.mining.peeling import densest_subgraph, epsilon_sweep, save_degrees
+from tagweave.operators.mining.peeling import densest_subgraph, epsilon_sweep
 from tagweave.operators.mining.refinement import densest_by_min_degree, near_optimal_densest
 from tagweave.operators.mining.topics import MiningSettings, dense_subgraphs, overlapping_subgraphs
-from tagweave.sources.scratch import store
 from tests import brute_force as brute
 from tests.support import (
     assert_rows,
@@ -113,6 +110,12 @@ def test_summary_of_many_graphs(topics, graphs):
     assert_rows(topics.summary(), per_graph(graphs, lambda g: brute.summary_rows(brute.mine(g))))
 
 
+def test_a_summary_reads_no_edge(topics):
+    edge_files = set(topics.graph_edges().inputFiles())
+    assert edge_files <= set(topics.trace().inputFiles())
+    assert edge_files.isdisjoint(topics.summary().inputFiles())
+
+
 def test_each_graph_on_its_own(spark, graphs):
     def check(name):
         members = dense_subgraphs(edge_frame(spark, graphs[name])).members()
@@ -151,52 +154,8 @@ def test_large_graphs_give_the_same_steps(spark, as_if_large):
     mine = partial(brute.mine, topics=1, max_nodes=8)
     assert_rows(topics.members(), per_graph(graphs, lambda graph: brute.member_rows(mine(graph))))
     assert_rows(topics.trace(), per_graph(graphs, lambda graph: brute.trace_rows(mine(graph))))
-
-
-def trimming_of(edges, max_nodes, keys=()):
-    return trimming.Trimming(save_degrees(degrees(edges, keys=keys)), store(edges), max_nodes, keys)
-
-
-def trace_rows(graph, max_nodes):
-    return [(i, *brute.step_sizes(*s)) for i, s in enumerate(brute.cap(graph, max_nodes)[1], 1)]
-
-
-@pytest.mark.parametrize("fringe", [0, 6])
-def test_trimming_does_not_depend_on_the_fringe_size(spark, monkeypatch, fringe):
-    monkeypatch.setattr(trimming, "FRINGE_VERTICES", fringe)
-    edges = random_edges(random.Random(3), 14, 50) + star(45)
-    outcome = trimming_of(edge_frame(spark, edges), max_nodes=7)
-    assert_rows(outcome.kept(), brute.degrees(brute.cap(brute.graph_of(edges), 7)[0]).items())
-    assert_rows(outcome.trace(), trace_rows(brute.graph_of(edges), 7))
-
-
-def test_a_sweep_changes_neither_the_outcome_nor_the_trace(spark, monkeypatch):
-    monkeypatch.setattr(trimming, "FRINGE_VERTICES", 2)
-    edges = clique(14) + [edge for size in range(1, 5) for edge in joined([f"x{size}"], size)]
-    outcome = trimming_of(edge_frame(spark, edges), max_nodes=3)
-    assert_rows(outcome.kept(), [(f"a{i}", 13) for i in range(1, 15)])
-    assert outcome._outcome[1]
-    assert_rows(outcome.trace(), trace_rows(brute.graph_of(edges), 3))
-
-
-def test_passes_grow_far_more_slowly_than_steps_and_never_see_a_whole_graph(spark, monkeypatch):
-    rng = random.Random(9)
-    graphs = {f"g{n}": random_edges(rng, n, n * n // 8) for n in (60, 400)}
-    passes, check = Counter(), trimming.Trimming._check
-
-    def counting(self, alive, edges, guesses):
-        sizes = dict(rows_of(alive.groupBy("graph").count()))
-        guessed = guesses.rows.groupBy("graph").agg(F.count("*"), F.count_distinct("step"))
-        for graph, size, steps in rows_of(guessed):
-            assert size < sizes[graph] or steps == 1
-            passes[graph] += 1
-        return check(self, alive, edges, guesses)
-
-    monkeypatch.setattr(trimming.Trimming, "_check", counting)
-    trace = rows_of(trimming_of(keyed_edge_frame(spark, graphs), 12, ["graph"]).trace())
-    assert_rows(trace, per_graph(graphs, lambda graph: trace_rows(graph, 12)))
-    steps = Counter(graph for graph, *_ in trace)
-    assert steps["g400"] - steps["g60"] >= 20 * (passes["g400"] - passes["g60"]) > 0
+    assert_rows(topics.summary(), per_graph(graphs, lambda graph: brute.summary_rows(mine(graph))))
+    assert topics.extractions[0].trimming.passes
 
 
 def test_cap_counts_and_removes_isolated_vertices(spark):
