@@ -15,7 +15,6 @@ from tagweave.operators.graph import ENDS, Vertices, both_directions
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_rows
-from tagweave.operators.tag_stats import reach_counts
 
 # One row pairs at most this many of a list's tags with the tags that follow them.
 _BLOCK = 128
@@ -74,9 +73,24 @@ def sum_weights(edges: DataFrame) -> DataFrame:
 
 
 def cooccurrence(posts: DataFrame) -> DataFrame:
-    """``(src, dst, weight, n_posts, n_users)`` for both orders of every pair."""
-    reach = tag_pairs(posts, ["post_id", "user_id"]).groupBy(*ENDS).agg(*reach_counts())
-    return both_directions(weighted_tag_edges(posts).join(reach, ENDS))
+    """``(src, dst, weight, n_posts, n_users)`` for both orders of every pair.
+
+    A row vouches for its pairs in three roles: as a list, as a post and as a user. All of them go
+    through one scan and one expansion, and no join is needed to bring their counts together.
+    """
+    roles = posts.where(F.size("tags") > 1).selectExpr(
+        "tags",
+        """stack(3, true, NULL, NULL, false, post_id, NULL, false, NULL, user_id)
+            AS (as_list, post_id, user_id)""",
+    )
+    role = ["as_list", "post_id", "user_id"]
+    vouched = _weighed_pairs(roles, role).groupBy(*ENDS, *role).agg(F.sum("weight").alias("weight"))
+    counts = vouched.groupBy(*ENDS).agg(
+        F.expr("sum(weight) FILTER (WHERE as_list) AS weight"),
+        F.count("post_id").alias("n_posts"),
+        F.count("user_id").alias("n_users"),
+    )
+    return both_directions(counts)
 
 
 def top_pairs(edges: DataFrame, limit: int = 30) -> DataFrame:
@@ -85,10 +99,13 @@ def top_pairs(edges: DataFrame, limit: int = 30) -> DataFrame:
 
 
 def _weigh(lists: DataFrame) -> DataFrame:
-    pairs = _expand(lists, tag_counts(F.col("tags")), ()).selectExpr(
-        "src.tag AS src", "dst.tag AS dst", "src.times * dst.times AS weight"
+    return sum_weights(_weighed_pairs(lists, ()))
+
+
+def _weighed_pairs(lists: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return _expand(lists, tag_counts(F.col("tags")), carried).selectExpr(
+        *carried, "src.tag AS src", "dst.tag AS dst", "src.times * dst.times AS weight"
     )
-    return sum_weights(pairs)
 
 
 def _expand(lists: DataFrame, items: Column, carried: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tagweave.operators.adjacency import Adjacency
 from tagweave.operators.audiences import audience_candidates
 from tagweave.operators.graph import degrees, edges_among, to_neighbours
 from tagweave.operators.joins import likely_in, lookup_join, unseen
 from tagweave.operators.mining.peeling import peeling_states
+from tagweave.operators.mining.topics import MiningSettings, dense_subgraphs
 from tagweave.operators.relational import top_per_group
 from tagweave.plans import (
     captures,
@@ -24,7 +26,16 @@ from tagweave.plans import (
 )
 from tagweave.session import shared_folder
 from tagweave.sources import scratch
-from tests.support import assert_rows, chain, edge_frame, final_plan, frame, rows_of, side_by_side
+from tests.support import (
+    assert_rows,
+    chain,
+    clique,
+    edge_frame,
+    final_plan,
+    frame,
+    rows_of,
+    side_by_side,
+)
 
 
 def test_only_the_needed_leaf_fields_are_read(spark, table_folders, configure):
@@ -137,10 +148,45 @@ def test_equal_rows_of_a_hot_key_are_spread(spark, as_if_large, configure):
 
 def test_mining_releases_the_edges_of_finished_rounds(spark, as_if_large):
     with scratch.scratch_scope(spark) as folder:
-        edges = scratch.store(edge_frame(spark, chain(12)))
-        live = [len(os.listdir(folder.removeprefix("file:"))) for _ in peeling_states(edges, 2.0)]
-        assert len(live) == 6 and max(live) == 2
+        graph = Adjacency.of(edge_frame(spark, chain(14)))
+        live = [len(os.listdir(folder.removeprefix("file:"))) for _ in peeling_states(graph, 2.0)]
+        # The edges, then their buckets, and both again when under a quarter of them are left.
+        assert live == [1, 2, 2, 2, 2, 2, 4]
+        assert len(os.listdir(folder.removeprefix("file:"))) == 2
+        graph.release()
+        assert not os.listdir(folder.removeprefix("file:"))
+    assert not spark.catalog.listTables(pattern="tagweave*")
+
+
+def test_a_round_shuffles_no_edge_and_spreads_a_hub(spark, as_if_large):
+    edges = spark.range(30_000).selectExpr(
+        "concat('a', id) AS src", "if(id % 3 = 0, 'hub', concat('z', id)) AS dst"
+    )
+    graph = Adjacency.of(edges)
+    vertices = scratch.checkpoint(graph.degrees())
+    after = graph.degrees_without(vertices.rows.where("degree = 1"), vertices.where("degree > 1"))
+    plan = final_plan(after)
+    assert "Broadcast" not in plan and "Bucketed: true" in plan
+    from_join_to_edges = plan[plan.index("ShuffledHashJoin") : plan.index("FileScan parquet")]
+    assert from_join_to_edges and not re.search("Exchange|Sort", from_join_to_edges)
+    assert_rows(after.groupBy("degree").count(), [(0, 10_000), (1, 40_000)])
+
+    loads = [n for _, n in rows_of(graph.send(vertices).groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 60_000 and max(loads) < 1.3 * sum(loads) / len(loads)
+
+
+def test_all_ranks_are_mined_from_one_copy_of_the_edges(spark):
+    edges = edge_frame(spark, clique(8) + clique(5, "b") + clique(3, "c"))
+    with scratch.scratch_scope(spark) as folder:
+        topics = dense_subgraphs(edges, MiningSettings(topics=3))
         assert len(os.listdir(folder.removeprefix("file:"))) == 1
+        starts = [found.peeling.states[0] for found in topics.extractions]
+    assert [(start.count, start.measures["m"]) for start in starts] == [(16, 41), (8, 13), (3, 3)]
+
+
+def test_cooccurrence_scans_once_and_joins_nothing(spark, table_folders):
+    plan = final_plan(posts.cooccurrence(spark, table_folders["awkward"]))
+    assert plan.count("FileScan") == 1 and not re.search("Join|Expand|Reused", plan)
 
 
 def test_busy_accounts_do_not_pair_up_their_tags(spark):
