@@ -53,8 +53,10 @@ class MergedGraph:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._vertices = BatchTable(spark, f"{folder}/vertices", _VERTEX_SCHEMA, _oldest_labels)
-        self._edges = BatchTable(spark, f"{folder}/edges", _EDGE_SCHEMA, _newest_weights)
+        self._vertices = BatchTable(
+            spark, f"{folder}/vertices", _VERTEX_SCHEMA, _oldest_labels, ["id"]
+        )
+        self._edges = BatchTable(spark, f"{folder}/edges", _EDGE_SCHEMA, _newest_weights, ENDS)
 
     def merge(self, batch: str, edges: DataFrame, listed: DataFrame | None = None) -> None:
         """Upsert edges, and add their ends and any ``listed`` vertices that are new."""
@@ -64,6 +66,11 @@ class MergedGraph:
         vertices = build_graph(self._edges.applied_in(batch), listed).vertices
         self._vertices.apply(batch, vertices.withColumn("first", _next_number(self._vertices)))
 
+    def compact(self) -> None:
+        """Fold all merges into the stored key ranges, which happens by itself now and then."""
+        self._edges.compact()
+        self._vertices.compact()
+
     def read(self) -> Graph:
         """The graph after the latest merge."""
         latest = len(self._edges.batches()) - 1

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tagweave.functions.times import DAY, period_number, period_start
 from tagweave.operators.cooccurrence import sum_weights, weighted_tag_edges
+from tagweave.operators.graph import ENDS
 from tagweave.operators.joins import lookup_join, unseen
 from tagweave.operators.tag_stats import count_sightings, sum_tag_counts, tag_sightings
 from tagweave.sources.batch_table import BatchTable
 from tagweave.sources.scratch import checkpoint
 
+_COUNT_SCHEMA = "tag string, n_posts bigint, n_users bigint"
 _POST_COLUMNS = ["post_id", "created_at", "user_id", "tags"]
 _POST_SCHEMA = "post_id bigint, created_at timestamp, user_id bigint, tags array<string>"
 _ARRIVAL_SCHEMA = f"received_at timestamp, arrival_id bigint, {_POST_SCHEMA}"
@@ -36,9 +38,7 @@ class TagCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._counted = BatchTable(spark, f"{folder}/counted", "tag string, kind string, id bigint")
-        self.table = BatchTable(
-            spark, f"{folder}/counts", "tag string, n_posts bigint, n_users bigint", sum_tag_counts
-        )
+        self.table = BatchTable(spark, f"{folder}/counts", _COUNT_SCHEMA, sum_tag_counts, ["tag"])
 
     def apply(self, batch: str, posts: DataFrame) -> None:
         """Add to ``table`` the posts and users that have not been counted for their tags yet."""
@@ -73,7 +73,9 @@ class PostArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._initial = BatchTable(spark, f"{folder}/initial", _POST_SCHEMA)
-        self._latest = BatchTable(spark, f"{folder}/latest", _ARRIVAL_SCHEMA, _latest_arrivals)
+        self._latest = BatchTable(
+            spark, f"{folder}/latest", _ARRIVAL_SCHEMA, _latest_arrivals, ["post_id"]
+        )
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _ARRIVAL_SCHEMA)
 
     def start(self, posts: DataFrame) -> None:
@@ -103,7 +105,7 @@ class PostArchive:
 
 def edge_table(spark: SparkSession, path: str) -> BatchTable:
     """A table of ``(src, dst, weight)`` in which each batch adds to the weights."""
-    return BatchTable(spark, path, "src string, dst string, weight bigint", sum_weights)
+    return BatchTable(spark, path, "src string, dst string, weight bigint", sum_weights, ENDS)
 
 
 def _new_to(table: BatchTable, rows: DataFrame) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagweave.sources.files import Files
+from tagweave.sources.key_ranges import KeyRange, read_ranges, write_version
 from tagweave.sources.tables import empty_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_RANGES = "ranges"
 
 
 class _Part(NamedTuple):
@@ -33,9 +35,9 @@ class BatchTable:
     is invisible and a finished one is never taken twice.
 
     Without ``merge``, batches are appended. With it they are upserted: ``merge`` reduces the rows
-    of each key to one, and must accept its own output. A batch then writes only the keys that it
-    changes, readers see the merged rows, and every ``max_parts`` batches the table is rewritten
-    as one snapshot.
+    that agree in ``keys`` to one at most, and must accept its own output. A batch then writes only
+    the keys that it changes, and readers see the merged rows. Every ``max_parts`` batches, those
+    changes are compacted into ``key_ranges``, and only the ranges that they fall in are rewritten.
     """
 
     def __init__(
@@ -44,13 +46,17 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] = (),
         max_parts: int = 16,
     ):
+        if merge and not keys:
+            raise ValueError("a table that merges its rows needs their keys")
         self.path = path
         self._spark = spark
         self._files = Files(spark)
         self._schema = schema
         self._merge = merge
+        self._keys = keys
         self._max_parts = max_parts
 
     def batches(self) -> list[str]:
@@ -65,14 +71,25 @@ class BatchTable:
         """Append or upsert a batch's rows, unless the table already holds that batch."""
         if self.holds(batch):
             return
-        self._commit(_CHANGES, batch, rows)
+        self._write(_CHANGES, batch, rows)
         if self._merge and len(_live(self._parts())) > self._max_parts:
-            self._commit(_SNAPSHOT, batch, self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the upserted batches into the key ranges now, so that readers need not."""
+        parts = _live(self._parts())
+        pending = [part for part in parts if part.kind != _RANGES]
+        if not (self._merge and pending):
+            return
+        before, changes = self._ranges(parts[0]), self._scan(pending)
+        version = self._new_part(_RANGES, parts[-1].batch)
+        write_version(self.path, version.name, before, changes, self._keys, self._merge)
+        self._commit(version)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless the table already holds that batch."""
         if not self.holds(batch):
-            self._commit(_SNAPSHOT, batch, rows)
+            self._write(_SNAPSHOT, batch, rows)
 
     def read(self) -> DataFrame:
         """The current rows. The frame does not change when later batches are applied."""
@@ -86,28 +103,44 @@ class BatchTable:
         return self._scan([p for p in self._parts() if (p.kind, p.batch) == (_CHANGES, batch)])
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced, and that only earlier ``read``s still use."""
-        parts = self._parts()
-        return [f"{self.path}/{part.name}" for part in parts[: len(parts) - len(_live(parts))]]
+        """The folders and files that were replaced, and that only earlier ``read``s still use."""
+        parts, unused = self._parts(), []
+        live = _live(parts)
+        in_use = {own.file for part in live for own in self._ranges(part)}
+        for part in parts[: len(parts) - len(live)]:
+            files = {own.file for own in self._ranges(part) if own.file.startswith(part.name)}
+            unused += sorted(files - in_use) if files & in_use else [part.name]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _parts(self) -> list[_Part]:
         return [_Part(*name.split("-", 3)) for name in self._files.names(f"{self.path}/_commits")]
 
+    def _ranges(self, part: _Part) -> list[KeyRange]:
+        return read_ranges(self._spark, self.path, part.name) if part.kind == _RANGES else []
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+        names = [own.file for part in parts for own in self._ranges(part)]
+        names += [part.name for part in parts if part.kind != _RANGES]
+        if not names:
             return empty_table(self._spark, self._schema)
-        folders = [f"{self.path}/{part.name}" for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        paths = [f"{self.path}/{name}" for name in names]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
+    def _write(self, kind: str, batch: str, rows: DataFrame) -> None:
+        part = self._new_part(kind, batch)
+        rows.write.parquet(f"{self.path}/{part.name}")
+        self._commit(part)
+
+    def _new_part(self, kind: str, batch: str) -> _Part:
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name has only letters, digits, _ and -, unlike {batch!r}")
-        part = _Part(f"{len(self._parts()):010d}", kind, uuid.uuid4().hex[:12], batch)
-        rows.write.parquet(f"{self.path}/{part.name}")
+        return _Part(f"{len(self._parts()):010d}", kind, uuid.uuid4().hex[:12], batch)
+
+    def _commit(self, part: _Part) -> None:
         self._files.create_marker(f"{self.path}/_commits/{part.name}")
 
 
 def _live(parts: list[_Part]) -> list[_Part]:
-    """The latest snapshot and the changes after it."""
-    start = max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
+    """The latest snapshot or ranges, and the changes after them."""
+    start = max((i for i, part in enumerate(parts) if part.kind != _CHANGES), default=0)
     return parts[start:]

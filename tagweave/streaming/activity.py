@@ -85,7 +85,7 @@ class LiveBursts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counted = BatchTable(spark, f"{folder}/counted", _SIGHTING_SCHEMA)
-        self._bursts = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _sum_bursts)
+        self._bursts = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _sum_bursts, _BURST)
 
     def bursts(self, min_posts: int = 3) -> DataFrame:
         """``(tag, started_at, ended_at, n_posts, n_users)``, including bursts that still go on."""

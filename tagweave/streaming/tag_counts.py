@@ -21,7 +21,7 @@ class LiveTagCounts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = BatchTable(spark, f"{folder}/counts", _SCHEMA, _combine)
+        self.counts = BatchTable(spark, f"{folder}/counts", _SCHEMA, _combine, ["tag"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         firsts = tag_sightings(feed).where("id IS NOT NULL").distinct().selectExpr(

@@ -63,6 +63,7 @@ class NewEdgeAlerts(StreamingJob):
             f"{folder}/alerts",
             "src string, dst string, received_at timestamp, arrival_id bigint, n_known_ends int",
             _earliest,
+            ENDS,
         )
 
     def set_history(self, posts: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Jobs that keep tables: reruns replace, repeats change nothing, and a stop loses nothing."""
 
-from datetime import UTC, date, datetime
+from collections import Counter
+from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from tagweave.operators.cooccurrence import weighted_tag_edges
 from tagweave.operators.edge_lists import edge_union
 from tagweave.operators.mining.topics import MiningSettings
 from tagweave.operators.tag_stats import tag_stats
+from tagweave.sources import key_ranges
 from tagweave.sources.batch_table import BatchTable
 from tests import brute_force as brute
 from tests.support import (
@@ -22,6 +25,7 @@ from tests.support import (
     assert_rows,
     clique,
     edge_frame,
+    final_plan,
     frame,
     post_frame,
     stopping_at_commit,
@@ -39,7 +43,7 @@ def test_a_batch_table_upserts_and_compacts(spark, tmp_path):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     schema = "key string, n bigint"
-    table = BatchTable(spark, str(tmp_path), schema, total, max_parts=2)
+    table = BatchTable(spark, str(tmp_path), schema, total, ["key"], max_parts=2)
     assert_rows(table.read(), [])
     for batch in ["b-1", "a", "b-1", "c", "a", "d"]:
         table.apply(batch, frame(spark, [("all", 1), (batch, 1)], schema))
@@ -53,6 +57,40 @@ def test_a_batch_table_upserts_and_compacts(spark, tmp_path):
         table.apply("../elsewhere", table.read())
 
 
+def test_compaction_rewrites_only_the_key_ranges_that_changed(spark, tmp_path, monkeypatch):
+    def total(rows):
+        return rows.groupBy("tag", "time").agg(F.sum("n").alias("n")).where("n <> 0")
+
+    def upsert(batch, changes):
+        table.apply(batch, frame(spark, [(*key, n) for key, n in changes.items()], schema))
+        expected.update(changes)
+
+    def compact():
+        table.compact()
+        assert_rows(table.read(), [(*key, n) for key, n in expected.items() if n])
+        return {path.rpartition(str(tmp_path))[2] for path in table.read().inputFiles()}
+
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 25)
+    schema, expected = "tag string, time timestamp, n bigint", Counter()
+    table = BatchTable(spark, str(tmp_path), schema, total, ["tag", "time"])
+    times = [at(1) + timedelta(microseconds=i) for i in range(50)]
+    upsert("all", dict.fromkeys(product([None, "", "hub", "\uff5e", "\U00020000"], times), 1))
+    first = compact()
+
+    upsert("few", {(None, None): 1, ("hub", times[30]): -1, ("\U00020001", None): 1})
+    with stopping_at_commit(1), pytest.raises(Stopped):
+        table.compact()
+    second = compact()
+    assert (len(first), len(first - second)) == (11, 3) and len(second - first) <= 5
+    superseded = {path.removeprefix(str(tmp_path)) for path in table.superseded()}
+    assert first - second < superseded and len(superseded) == 3 + 2
+
+    upsert("again", dict.fromkeys(expected, 2))
+    assert compact().isdisjoint(second)
+    upsert("gone", {key: -n for key, n in expected.items()})
+    assert not compact()
+
+
 def test_a_rerun_replaces_both_graph_tables(spark, tmp_path):
     write_tag_graph(post_frame(spark, SMALL_POSTS), str(tmp_path))
     write_tag_graph(post_frame(spark, [(1, 1, ["Y", "x"])]), str(tmp_path))
@@ -92,6 +130,9 @@ def test_a_small_merge_writes_only_its_own_keys(spark, tmp_path):
     written = [pq.read_table(*tmp_path.glob(f"{name}/*-small")) for name in ("edges", "vertices")]
     assert [len(table) for table in written] == [2, 3]
     assert_rows(graph.read().edges, edge_union(stored, fresh))
+    graph.compact()
+    assert_rows(graph.read().edges, edge_union(stored, fresh))
+    assert "Exchange" not in final_plan(graph.read().edges)
 
 
 def test_a_rerun_replaces_both_topic_tables(spark, tmp_path):
@@ -120,9 +161,9 @@ def test_a_stopped_extraction_goes_on_after_its_last_finished_rank(spark, tmp_pa
 
     mined_sizes, extract_topic = [], topic_tables.extract_topic
 
-    def recording(graph, settings):
-        mined_sizes.append(graph.count)
-        return extract_topic(graph, settings)
+    def recording(graph, settings, vertices):
+        mined_sizes.append(vertices.measures["m"])
+        return extract_topic(graph, settings, vertices)
 
     monkeypatch.setattr(topic_tables, "extract_topic", recording)
     members = topic_tables.mine_resumably(edge_rows, path)
