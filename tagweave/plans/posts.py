@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.jobs.graph_tables import write_tag_graph
+from tagweave.jobs.repost_tables import write_repost_links
 from tagweave.operators import audiences, backbone, coordination, itemsets, posts, related, trends
 from tagweave.operators import cooccurrence as pairing
 from tagweave.operators import tag_stats as stats
@@ -271,3 +272,34 @@ SELECT user_id, n_sets,
        (SELECT count(*) FROM links WHERE links.user_id = accounts.user_id) AS n_partners,
        group_id, count(*) OVER (PARTITION BY group_id) AS n_accounts
 FROM accounts JOIN grouped USING (user_id)"""
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each reposted post spread, after storing the link of every repost."""
+    written = inputs.posts(spark, data_dir, "text", "user.screen_name")
+    return write_repost_links(written, new_folder(spark, "repost-links"))
+
+
+REPOST_CASCADES_SQL = """
+WITH usable AS (
+    SELECT DISTINCT id, "user".id AS user_id, "user".screen_name AS author, text,
+           epoch_us(created_at) AS micros,
+           if(starts_with(text, 'RT @'), strpos(text, ': '), 0) AS colon
+    FROM posts WHERE id IS NOT NULL AND created_at IS NOT NULL AND text IS NOT NULL),
+reposts AS (
+    SELECT *, substr(text, 5, colon - 5) AS named, substr(text, colon + 2) AS body
+    FROM usable WHERE colon > 0),
+traced AS (
+    SELECT r.id, r.user_id, r.micros, first(o.id ORDER BY o.micros DESC, o.id) AS post_id
+    FROM reposts r JOIN usable o ON o.author = r.named AND o.text = r.body
+    WHERE o.colon = 0 AND o.id <> r.id AND o.micros <= r.micros
+    GROUP BY r.id, r.user_id, r.micros, r.text),
+hours AS (
+    SELECT post_id, count(DISTINCT later.id) AS n
+    FROM traced JOIN traced later USING (post_id)
+    WHERE later.micros - traced.micros BETWEEN 0 AND 3599999999
+    GROUP BY post_id, traced.micros)
+SELECT post_id, count(DISTINCT id) AS n_reposts, count(DISTINCT user_id) AS n_users,
+       make_timestamp(min(micros)) AS first_at, make_timestamp(max(micros)) AS last_at,
+       (SELECT max(n) FROM hours WHERE hours.post_id = traced.post_id) AS n_peak
+FROM traced GROUP BY post_id"""
