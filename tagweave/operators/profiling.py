@@ -1,9 +1,11 @@
 """What raw ``(dataset, line)`` captures hold, to be checked before they are mined."""
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +25,7 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[][{}])')
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -67,8 +70,8 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _typed_paths(decoder: json.JSONDecoder, line: str) -> frozenset[tuple[str, str]]:
     try:
-        root = decoder.decode(line)
-    except (ValueError, RecursionError):
+        root = _decode(decoder, line)
+    except ValueError:
         return frozenset()
     values = list(root.items()) if isinstance(root, dict) else []
     for path, value in values:
@@ -79,6 +82,36 @@ def _typed_paths(decoder: json.JSONDecoder, line: str) -> frozenset[tuple[str, s
     return frozenset([(path, _JSON_TYPES[type(value)]) for path, value in values])
 
 
+def _decode(decoder: json.JSONDecoder, line: str) -> Any:
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        return _decode_inside_out(decoder, line)
+
+
+def _decode_inside_out(decoder: json.JSONDecoder, line: str) -> Any:
+    """Decode JSON of any depth. A finished object or array stands in its parent as ``[NUMBER]``."""
+    finished, unclosed = [], [[]]
+
+    def resolve(value: Any) -> Any:
+        return finished[int(value[0])] if isinstance(value, list) else value
+
+    for part in _STRING_OR_BRACKET.split(line):
+        if part in ("{", "["):
+            unclosed.append([])
+        unclosed[-1].append(part)
+        if part in ("}", "]") and len(unclosed) > 1:
+            flat = decoder.decode("".join(unclosed.pop()))
+            unclosed[-1].append(f"[{len(finished)}]")
+            if isinstance(flat, dict):
+                finished.append({key: resolve(value) for key, value in flat.items()})
+            else:
+                finished.append([resolve(value) for value in flat])
+    if len(unclosed) > 1:
+        raise ValueError("a bracket is never closed")
+    return resolve(decoder.decode("".join(unclosed[0])))
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

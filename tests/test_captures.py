@@ -3,13 +3,23 @@
 import json
 from collections import defaultdict
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
 from tagweave.jobs.ingest import PostStore
-from tagweave.operators.profiling import infer_schema
+from tagweave.operators.profiling import _decode_inside_out, infer_schema
 from tagweave.plans.captures import infer_post_schema
 from tagweave.sources import captures
 from tests import brute_force as brute
 from tests.support import assert_rows, checks, frame, post_line
 
+JSON_TEXTS = st.text('a[]{}"\\', max_size=3)
+JSON_VALUES = st.recursive(
+    st.none() | st.integers(0, 3) | JSON_TEXTS,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(JSON_TEXTS, inner, max_size=3),
+    max_leaves=12,
+)
 KINDS = {
     "blank": ["", " \t "],
     "malformed": [
@@ -137,6 +147,29 @@ def test_schema_of_any_depth(spark):
     assert_rows(paths, [("a" + "[]" * depth, kind, 1, 1) for depth, kind in enumerate(kinds)])
 
 
+def test_a_line_too_deep_for_recursion_is_counted(spark):
+    # Made up for the test: no real post is nested like this. The second line is cut short.
+    line = '{"":' * 12_000 + '["]}", 1]' + "}" * 12_000
+    paths = infer_schema(lines_of(spark, x=[line, line[:-1]]))
+    depths = paths.groupBy("json_type").agg(F.max(F.length("path")), F.sum("n_lines"))
+    deepest = [("array", 11_999, 1), ("string", 12_001, 1), ("number", 12_001, 1)]
+    assert_rows(depths, [("object", 11_998, 11_999), *deepest])
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(value=JSON_VALUES, damage=st.integers(0, 60))
+def test_decoding_inside_out_accepts_just_what_the_usual_decoder_does(value, damage):
+    def outcome(decode, *arguments):
+        try:
+            return decode(*arguments)
+        except ValueError:
+            return ValueError
+
+    line = json.dumps(value)
+    for text in (line, line[:damage] + line[damage + 1 :], line + line[damage:]):
+        assert outcome(_decode_inside_out, json.JSONDecoder(), text) == outcome(json.loads, text)
+
+
 def test_schema_of_unusual_objects(spark):
     objects = ['{"a":1,"a":[[true],[]],"B":{}}', '{"a":[null,null,1e999]}']
     paths = infer_schema(lines_of(spark, x=[*objects, *KINDS["malformed"]], y=objects[:1]))
