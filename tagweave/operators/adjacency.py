@@ -53,7 +53,7 @@ class Adjacency:
         return sent.drop("id", "piece").withColumnRenamed("dst", "id")
 
     def degrees_without(self, staying: DataFrame, leaving: Bounded) -> DataFrame:
-        """The rows of ``staying``, with each ``degree`` lowered by the edges to ``leaving`` ones."""
+        """The ``staying`` rows, with each ``degree`` lowered by the edges to ``leaving`` ones."""
         vertex = self._vertex
         carried = [name for name in staying.columns if name not in (*vertex, "degree")]
         losses = self.send(leaving.select(*vertex)).selectExpr(

@@ -122,7 +122,7 @@ class Cutter:
         )
 
     def _survey(self, parts: DataFrame, wanted: str) -> DataFrame:
-        """Per stretch: ``size``, edge ``ends``, ``lowest`` degree, ``load``, ``fate``, ``threshold``.
+        """Per stretch: ``size``, ``ends``, ``lowest`` degree, ``load``, ``fate``, ``threshold``.
 
         The deepest core reaches half the mean degree at least, and seldom the mean.
         """

@@ -48,8 +48,9 @@ class Trimming:
 
     def trace(self) -> DataFrame:
         """``(*keys, step, n, m, n_isolated, n_removed)`` for every step, a refused one included."""
-        steps = state_sizes(self._played, self._graph).where(f"n > {self._max_nodes}")
-        return self._numbered(steps).select(*self._keys, "step", "n", "m", "n_isolated", "n_removed")
+        states = state_sizes(self._played, self._graph)
+        steps = self._numbered(states.where(f"n > {self._max_nodes}"))
+        return steps.select(*self._keys, "step", "n", "m", "n_isolated", "n_removed")
 
     def lengths(self) -> DataFrame:
         """``(*keys, rest, rounds)``: how many steps each stretch has. No edge is read for this."""
@@ -76,8 +77,8 @@ class Trimming:
         """Let ``step`` count on from stretch to stretch."""
         if self._played is self._ending:
             return rows
-        earlier = Window.partitionBy(*self._keys).orderBy(F.desc("rest"))
-        offsets = self.lengths().withColumn("offset", F.sum("rounds").over(earlier) - F.col("rounds"))
+        so_far = F.sum("rounds").over(Window.partitionBy(*self._keys).orderBy(F.desc("rest")))
+        offsets = self.lengths().withColumn("offset", so_far - F.col("rounds"))
         placed = lookup_join(rows, self._played.bounding(offsets), [*self._keys, "rest"])
         return placed.withColumn("step", F.expr("int(offset + step)"))
 
