@@ -10,11 +10,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.llm.batches import Texts, Windows, enumerate_parts, offsets_of, text_slices
-from tagweave.llm.expressions import spread_excerpts
 from tagweave.llm.neural import Weights, descend, random_layer, sigmoid
 from tagweave.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed, sample_by_label, without_rows
 from tagweave.operators.joins import lookup_join
@@ -40,12 +39,14 @@ _FEATURES = 256 + _KIND_COUNT**2 + 2
 class QualitySettings:
     """The network's shape, and the bounds of its training sample.
 
-    Training sees at most ``texts_per_label`` texts of each label, and at most
-    ``passages_per_text`` passages spread over each. Scoring reads every passage.
+    Training sees at most ``texts_per_label`` texts and ``bytes_per_label`` bytes of each label. A
+    text is either seen with all its passages or left out, as is one of over ``longest_text`` bytes.
+    Scoring reads every passage of every text.
     """
 
     texts_per_label: int = 1000
-    passages_per_text: int = 16
+    bytes_per_label: int = 6 << 20
+    longest_text: int = 256 << 10
     passage_bytes: int = 256
     encoding: int = 32
     attention: int = 16
@@ -60,6 +61,32 @@ class QualityModel:
     weights: Weights
     settings: QualitySettings
 
+    @classmethod
+    def trained(
+        cls, texts: Texts, labels: np.ndarray, good_share: float, settings: QualitySettings
+    ) -> "QualityModel":
+        """A model of whole ``texts``, sampled from rows of which ``good_share`` have label 1."""
+        rng = np.random.default_rng(settings.seed)
+        model = cls(_starting_weights(good_share, settings, rng), settings)
+        if len(set(labels)) < 2:
+            return model
+        sizes = np.maximum(-(-texts.lengths // settings.passage_bytes), 1)
+        firsts = offsets_of(sizes)
+        features = np.empty((firsts[-1], _FEATURES), np.float32)
+        for number, part in enumerate(texts.windows(settings.passage_bytes, _PASSAGES_AT_ONCE)):
+            features[number * _PASSAGES_AT_ONCE :][:_PASSAGES_AT_ONCE] = passage_features(part)
+        # Bags are drawn so that the labels are as common as among all labelled rows.
+        chances = np.array([1 - good_share, good_share])[labels] / np.bincount(labels)[labels]
+
+        def gradients() -> Weights:
+            chosen = rng.choice(len(labels), _BAGS_AT_ONCE, p=chances)
+            bag_of, numbers = enumerate_parts(sizes[chosen])
+            rows = features[firsts[chosen][bag_of] + numbers]
+            return model.gradients(rows, sizes[chosen], labels[chosen].astype(np.float32))
+
+        descend(model.weights, gradients, settings.steps, rate=0.01, decay=0.05)
+        return model
+
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is good. Only running sums are kept for a text."""
         weighted = np.zeros((len(texts), self.settings.encoding))
@@ -144,25 +171,10 @@ def fit_quality_model(
         lookup_join(keyed(docs, "doc_id"), verdicts, ["doc_id"]).select("text_hash", "label"),
         good_share="coalesce(avg(label), 1D)",
     )
-    good_share = labelled.measures["good_share"]
-
-    rng = np.random.default_rng(settings.seed)
-    prior = np.clip(good_share, 0.001, 0.999)
-    weights = {
-        "encoder": random_layer(rng, _FEATURES, settings.encoding),
-        "encoder_bias": np.zeros(settings.encoding, np.float32),
-        "content": random_layer(rng, settings.encoding, settings.attention),
-        "gate": random_layer(rng, settings.encoding, settings.attention),
-        "attention": random_layer(rng, settings.attention),
-        "output": np.zeros(settings.encoding, np.float32),
-        "bias": np.log([prior / (1 - prior)], dtype=np.float32),
-    }
-    model = QualityModel(weights, settings)
-    if 0 < good_share < 1:
-        sample = sample_by_label(docs, labelled.rows, settings.texts_per_label)
-        _train(model, sample, good_share, rng)
+    sample = _training_sample(docs, labelled.rows, settings)
     labelled.release()
-    return model
+    texts, labels = Texts.of(sample["text"]), sample["label"].to_numpy()
+    return QualityModel.trained(texts, labels, labelled.measures["good_share"], settings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -186,28 +198,30 @@ def _keyed_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     )
 
 
-def _train(
-    model: QualityModel, sample: DataFrame, good_share: float, rng: np.random.Generator
-) -> None:
-    settings = model.settings
-    excerpts = spread_excerpts("text", settings.passage_bytes, settings.passages_per_text)
-    table = sample.select("text_hash", "label", excerpts.alias("bag")).toArrow()
-    table = table.sort_by([("label", "ascending"), ("text_hash", "ascending")])
-    bags, labels = table["bag"].combine_chunks(), table["label"].to_numpy()
-    passages = Texts.of(bags.flatten()).windows(settings.passage_bytes, _PASSAGES_AT_ONCE)
-    features = np.concatenate([passage_features(part) for part in passages])
-    sizes = bags.value_lengths().to_numpy()
-    firsts = offsets_of(sizes)
-    # Bags are drawn so that the labels are as common as among all labelled rows.
-    chances = np.array([1 - good_share, good_share])[labels] / np.bincount(labels)[labels]
-
-    def gradients() -> Weights:
-        chosen = rng.choice(len(labels), _BAGS_AT_ONCE, p=chances)
-        bag_of, numbers = enumerate_parts(sizes[chosen])
-        rows = features[firsts[chosen][bag_of] + numbers]
-        return model.gradients(rows, sizes[chosen], labels[chosen].astype(np.float32))
-
-    descend(model.weights, gradients, settings.steps, rate=0.01, decay=0.05)
+def _training_sample(docs: DataFrame, labelled: DataFrame, settings: QualitySettings) -> pa.Table:
+    """``(label, text)`` for whole texts within the bounds, in an order that only they decide."""
+    size, order = F.coalesce(F.octet_length("text"), F.lit(0)), ["label", "text_hash"]
+    texts = sample_by_label(docs, labelled, settings.texts_per_label)
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("text_hash"))
+    sized = texts.where(size <= settings.longest_text).withColumn("so_far", so_far)
+    sample = sized.where(F.col("so_far") <= settings.bytes_per_label).select(*order, "text")
+    return sample.toArrow().sort_by([(name, "ascending") for name in order])
+
+
+def _starting_weights(
+    good_share: float, settings: QualitySettings, rng: np.random.Generator
+) -> Weights:
+    """Weights that give every text the share of good ones as its score."""
+    prior = np.clip(good_share, 0.001, 0.999)
+    return {
+        "encoder": random_layer(rng, _FEATURES, settings.encoding),
+        "encoder_bias": np.zeros(settings.encoding, np.float32),
+        "content": random_layer(rng, settings.encoding, settings.attention),
+        "gate": random_layer(rng, settings.encoding, settings.attention),
+        "attention": random_layer(rng, settings.attention),
+        "output": np.zeros(settings.encoding, np.float32),
+        "bias": np.log([prior / (1 - prior)], dtype=np.float32),
+    }
 
 
 def _root_shares(values: np.ndarray, inside: np.ndarray, kinds: int) -> np.ndarray:

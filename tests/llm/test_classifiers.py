@@ -1,15 +1,17 @@
 """The language and quality classifiers on texts that they were not trained on."""
 
 import random
+from dataclasses import replace
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tagweave.llm.batches import Texts
+from tagweave.llm.batches import Texts, Windows
 from tagweave.llm.language import LanguageSettings, fit_language_model, identify_languages
 from tagweave.llm.quality import (
+    QualityModel,
     QualitySettings,
     drop_low_quality,
     fit_quality_model,
@@ -29,17 +31,28 @@ def in_all_languages(seed, count):
     return [(i, prose(rng, rng.randint(4, 90), lang), lang) for i, lang in enumerate(languages)]
 
 
-def with_spoilt_passages(seed, count):
+def with_spoilt_passages(seed, count, sizes=(1, 12)):
     """Documents of which every third, the bad ones, has one passage of noise somewhere."""
     rng, rows = random.Random(seed), []
     for i in range(count):
-        passages = [prose(rng, 40) for _ in range(rng.randint(1, 12))]
+        passages = [prose(rng, 40) for _ in range(rng.randint(*sizes))]
         if i % 3 == 0:
             passages[rng.randrange(len(passages))] = prose(rng, 30).upper().replace(" ", "$$$ ")
         rows.append((i, "\n".join(passages)))
     return rows
 
 
+def texts_of(rows):
+    return Texts.of(pa.array([text for _, text, *_ in rows], pa.string()))
+
+
+def plain_windows(text, width):
+    """Each window's bytes, of which the last is moved back, and how many of them are new."""
+    for start in range(0, max(len(text), 1), width):
+        end = min(start + width, len(text))
+        yield text[max(end - width, 0) : end], end - start
+
+
 def assert_gradients(weights, gradients, loss):
     """Nudging the steepest weight of each layer changes the loss as its gradient says."""
     for name, gradient in gradients.items():
@@ -88,6 +101,69 @@ def test_a_model_of_no_language_or_of_one(spark, taught, answer):
     assert identify_languages(doc_frame(spark, []), model).count() == 0
 
 
+def test_languages_are_those_of_a_plain_forward_pass(language_model):
+    weights, settings = language_model.weights, language_model.settings
+    widths = np.repeat(settings.widths, settings.filters_per_width)
+
+    def probabilities(window):
+        embedded = weights["embedding"][list(window.ljust(settings.window + 3, b"\0"))]
+        responses = [
+            [embedded[at : at + width].ravel() @ taps[: width * 8] for at in range(settings.window)]
+            for taps, width in zip(weights["filters"].T, widths)
+        ]
+        odds = np.exp(np.max(responses, axis=1).clip(0) @ weights["output"] + weights["bias"])
+        return odds / odds.sum()
+
+    rows = [*in_all_languages(9, 6), (0, "La MI skvor dalhei жи")]
+    for (_, text, *_), found in zip(rows, language_model.probabilities(texts_of(rows))):
+        windows, fresh = zip(*plain_windows(text.encode().lower(), settings.window))
+        expected = np.average(list(map(probabilities, windows)), axis=0, weights=fresh)
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, language_model):
+    blind = {"output": language_model.weights["output"] * 0, "bias": np.log([1, 2, 2])}
+    tied = replace(language_model, weights=language_model.weights | blind)
+    assert_rows(identify_languages(doc_frame(spark, [(1, "la mi")]), tied), [(1, "north", 0.4)])
+
+
+def test_quality_is_that_of_a_plain_forward_pass(quality_model):
+    weights = {name: value.astype(float) for name, value in quality_model.weights.items()}
+
+    def encode(passage):
+        data, length = np.frombuffer(passage.ljust(256, b"\0"), np.uint8), np.array([len(passage)])
+        (features,) = passage_features(Windows(data[None], None, length, length))
+        code = np.maximum(features @ weights["encoder"] + weights["encoder_bias"], 0)
+        gated = np.tanh(code @ weights["content"]) / (1 + np.exp(-code @ weights["gate"]))
+        return code, np.exp(gated @ weights["attention"])
+
+    rows = with_spoilt_passages(10, 9) + odd_rows(long_words=15_000)
+    for (_, text), score in zip(rows, quality_model.scores(texts_of(rows))):
+        passages = plain_windows((text or "").encode(), 256)
+        codes, attention = zip(*(encode(passage) for passage, _ in passages))
+        logit = np.average(codes, axis=0, weights=attention) @ weights["output"] + weights["bias"]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit[0])))
+
+
+def test_one_bad_passage_in_two_hundred_is_learned():
+    taught, new = (with_spoilt_passages(seed, 60, sizes=(190, 210)) for seed in (11, 12))
+    labels = np.array([int(i % 3 > 0) for i in range(60)])
+    model = QualityModel.trained(texts_of(taught), labels, 2 / 3, QualitySettings())
+    assert ((model.scores(texts_of(new)) >= 0.7) == labels).sum() >= 58
+
+
+def test_the_sample_leaves_out_whole_texts_and_a_tie_of_labels_is_good(spark, monkeypatch):
+    def record(texts, labels, *_):
+        sample.extend(zip(labels.tolist(), texts.lengths.tolist()))
+
+    sample, rows = [], [(0, "long" * 2000), *((i, f"{i:5000}") for i in range(1, 7))]
+    labels = [(0, 1), (1, 1), *((i, 0) for i in range(1, 7))]
+    monkeypatch.setattr(QualityModel, "trained", record)
+    bounds = QualitySettings(bytes_per_label=17_000, longest_text=6000)
+    fit_quality_model(doc_frame(spark, rows), frame(spark, labels, LABEL_SCHEMA), bounds)
+    assert sample == [(0, 5000)] * 3 + [(1, 5000)]
+
+
 def test_attention_finds_the_one_bad_passage(spark, quality_model):
     scores = rows_of(score_quality(doc_frame(spark, with_spoilt_passages(5, 150)), quality_model))
     assert sum((score >= 0.7) == (i % 3 > 0) for i, score in scores) >= 147
