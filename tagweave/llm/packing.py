@@ -12,6 +12,7 @@ wastes about one sequence per shard, and it mixes the sources.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ SEQUENCE_SCHEMA = (
     "doc_offsets array<long>"
 )
 
-# The tokenizer is given at most this many characters at once, as its pattern matcher has a limit.
+# The tokenizer is given at most this many characters at once, as it is quadratic in one long run.
 _STRETCH = 50_000
 # The last place where a word ends before white space. No token reaches across such a place.
 _LAST_WORD_END = regex.compile(r"(?r)\S(?=[ \n])")
@@ -62,7 +63,12 @@ def pack_documents(
     from ``doc_offsets[i]`` on. Repeated rows are all packed, numbered by ``doc_copies``.
 
     Every document ends with the vocabulary's ``end_id``, which also pads the rows, so a null or
-    empty text is that one token.
+    empty text is that one token. Segments of equal size are placed in the order of their copy
+    numbers and then of their rows' hashes, and of equally tight gaps the newest is filled.
+
+    The ids are those that the tokenizer gives the whole text, with one exception. A single run of
+    over 50,000 letters, digits, signs or blanks, which its pattern does not split, is encoded in
+    parts of that length. The ids may then differ at the cuts, but still spell the same bytes.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -74,12 +80,12 @@ def pack_documents(
     keys.release()
     rows = single.drop("copies").withColumn("copy", F.lit(0)).unionByName(expand_copies(repeated))
     encoder = docs.sparkSession.sparkContext.broadcast(vocabulary.encoder())
-    end_id = vocabulary.end_id
+    end_id, pattern = vocabulary.end_id, vocabulary.pattern
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("copy", *ROW_KEY)])
         texts = shard["text"].fill_null("").to_pylist()
-        tokens = [_tokenize(text, encoder.value, end_id) for text in texts]
+        tokens = [_tokenize(text, encoder.value, pattern, end_id) for text in texts]
         return _pack_shard(shard, tokens, length, end_id)
 
     shard_number = F.pmod(F.xxhash64(*ROW_KEY, "copy"), F.lit(shards))
@@ -194,19 +200,27 @@ def _pack_shard(shard: pa.Table, tokens: list[np.ndarray], length: int, end_id:
     )
 
 
-def _tokenize(text: str, encoder: tiktoken.Encoding, end_id: int) -> np.ndarray:
-    parts = [encoder.encode_to_numpy(part, disallowed_special=()) for part in _stretches(text)]
+def _tokenize(text: str, encoder: tiktoken.Encoding, pattern: str, end_id: int) -> np.ndarray:
+    stretches = _stretches(text, pattern)
+    parts = [encoder.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches]
     return np.concatenate([*parts, [end_id]], dtype=_unsigned(end_id), casting="unsafe")
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """A text in parts, cut at the end of a word unless a whole stretch has none."""
+def _stretches(text: str, pattern: str) -> Iterator[str]:
+    """A text in parts, cut at the end of a word, or where there is none, as ``pattern`` splits."""
     start = 0
     while len(text) - start > _STRETCH:
-        word_end = _LAST_WORD_END.search(text, start, start + _STRETCH)
-        end = word_end.end() if word_end else start + _STRETCH
-        yield text[start:end]
-        start = end
+        limit = start + _STRETCH
+        if word_end := _LAST_WORD_END.search(text, start, limit):
+            ends = [word_end.end()]
+        else:
+            runs = regex.finditer(pattern, text, pos=start)
+            ends = chain((run.end() for run in runs), [len(text)])
+        for end in ends:
+            yield from (text[at : min(at + _STRETCH, end)] for at in range(start, end, _STRETCH))
+            start = end
+            if end >= limit:
+                break
     yield text[start:]
 
 

@@ -38,6 +38,8 @@ class ByteVocabulary:
 
 def read_byte_vocabulary(path: str | None = None) -> ByteVocabulary:
     """Read a ``.tiktoken`` file; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give a path, or set TOKENIZER_DIR to a folder with {DEFAULT_FILE}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     entries = (line.split() for line in file.read_bytes().splitlines() if line)
     return ByteVocabulary({base64.b64decode(piece): int(rank) for piece, rank in entries})

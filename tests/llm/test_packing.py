@@ -7,10 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+from tagweave.llm import packing
 from tagweave.llm.packing import best_fit, pack_documents, packed_matrices, write_packed
 from tagweave.llm.vocabulary import ByteVocabulary, read_byte_vocabulary
 from tests.llm.corpus import doc_frame, odd_rows, prose
@@ -73,6 +75,40 @@ def test_repeated_rows_are_spread_and_can_be_put_together_again(spark):
     assert Counter(texts) == Counter(rows)
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return vocabulary.encoder()
+
+
+@pytest.mark.parametrize("separator", [",", "\t", "\t\t", "'s", "7"])
+def test_a_long_text_without_spaces_gets_the_tokenizers_own_ids(vocabulary, encoder, separator):
+    text = prose(random.Random(7), 20_000).replace(" ", separator)
+    ids = packing._tokenize(text, encoder, vocabulary.pattern, vocabulary.end_id)
+    assert ids[:-1].tolist() == encoder.encode_ordinary(text)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(text=st.text("as'1,é \t\n", min_size=12, max_size=60))
+def test_stretches_are_cut_only_where_the_pattern_splits(vocabulary, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(packing, "_STRETCH", 6)
+        stretches = list(packing._stretches(text, vocabulary.pattern))
+    assert "".join(stretches) == text and max(map(len, stretches)) <= 6
+    runs = regex.findall(vocabulary.pattern, text)
+    assume(max(map(len, runs)) <= 6)
+    assert [run for part in stretches for run in regex.findall(vocabulary.pattern, part)] == runs
+
+
+def test_of_equally_tight_gaps_the_newest_is_filled():
+    assert best_fit([6, 6, 6, 4, 4], capacity=10) == [0, 1, 2, 2, 1]
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        read_byte_vocabulary()
+
+
 def test_an_empty_table_has_no_sequence(spark, vocabulary):
     assert pack_documents(doc_frame(spark, []), vocabulary).count() == 0
 
