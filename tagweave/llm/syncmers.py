@@ -1,9 +1,12 @@
 """Document fingerprints from closed syncmers. Uses built-in functions only.
 
-A text is read as a string of symbols, and a k-mer is ``k`` consecutive ones. It is a closed syncmer
-if, of all its substrings of ``s`` symbols, the first or the last has the smallest hash (Edgar,
-2021). That depends on the k-mer alone, so a passage has the same anchors wherever it occurs. About
-two in ``k - s + 1`` k-mers are anchors, and any ``k - s`` consecutive k-mers include one.
+A k-mer is ``k`` consecutive bytes of a text in UTF-8. It is a closed syncmer if, of all its
+substrings of ``s`` bytes, the first or the last has the smallest hash (Edgar, 2021). That depends
+on the k-mer alone, so a passage has the same anchors wherever it occurs. About two in ``k - s + 1``
+k-mers are anchors, and any ``k - s`` consecutive k-mers include one.
+
+Every text is padded with ``k - 1`` blank bytes at both ends. So each of its bytes lies in an
+anchor, and texts of any length, however short, can match by how they begin or end.
 """
 
 from collections.abc import Callable
@@ -15,59 +18,64 @@ from pyspark.sql import functions as F
 from tagweave.functions.binding import let
 from tagweave.llm.expressions import or_empty
 
-_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
-_IN_WORD = rf"[^\s{_UNSPACED}]"
-_LONGEST_WORD = 32
-# A word between white space, or one character: of a script that is written without spaces, or of
-# a run that is too long for a word, such as a URL, base64 or minified code.
-WORDS = rf"(?<!{_IN_WORD}){_IN_WORD}{{1,{_LONGEST_WORD}}}+(?!{_IN_WORD})|\S"
-CHARACTERS = r"(?s)."
+# No UTF-8 text has this byte.
+BLANK = b"\xff"
 
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of a k-mer and of its inner substrings, and the pattern of one symbol.
-
-    ``Syncmers(36, 6, CHARACTERS)`` also suits text without words, and takes three times as long.
-    """
+    """The lengths in bytes of a k-mer and of its inner substrings."""
 
-    k: int = 7
-    s: int = 2
-    symbol: str = WORDS
+    k: int = 36
+    s: int = 6
 
     def __post_init__(self) -> None:
         if not 0 < self.s < self.k:
             raise ValueError("s must be positive and less than k")
 
+    def rank(self, substring: Column) -> Column:
+        """The hash of an inner substring. A blank one has the greatest, which anchors both ends."""
+        greatest_for_blank = F.hash(F.lit(BLANK * self.s)).bitwiseXOR(2**31 - 1)
+        return F.hash(substring).bitwiseXOR(greatest_for_blank)
+
     def anchors(self, text: Column | str) -> Column:
-        """The ``position``, in symbols from 0, and 32-bit ``hash`` of a text's syncmers, in order.
+        """The ``position`` and 32-bit ``hash`` of a text's syncmers, in order. Null is empty.
 
-        A text without any, which is a short, empty or null one, is itself its only anchor.
+        The position is that of the k-mer's last byte, counted from the text's first one as 0.
         """
 
-        def of_symbols(symbols: Column) -> Column:
-            def at(starts: Column) -> Column:
-                found = F.transform(starts, lambda i: _anchor(i, F.slice(symbols, i + 1, self.k)))
-                whole = F.array(_anchor(F.lit(0), symbols))
-                return F.when(F.size(starts) > 0, found).otherwise(whole)
+        def of_bytes(data: Column) -> Column:
+            def anchor(start: Column) -> Column:
+                digest = F.shiftrightunsigned(F.xxhash64(F.substring(data, start + 1, self.k)), 32)
+                return F.struct(start.alias("position"), digest.alias("hash"))
 
-            ranks = F.transform(
-                F.sequence(F.lit(0), F.size(symbols) - self.s),
-                lambda i: F.hash(symbols[i], *(symbols[i + step] for step in range(1, self.s))),
-            )
-            return let(F.when(F.size(symbols) >= self.k, let(ranks, self._starts)), at)
+            places = F.sequence(F.lit(1), F.length(data) - (self.s - 1))
+            ranks = F.transform(places, lambda place: self.rank(F.substring(data, place, self.s)))
+            return F.transform(let(ranks, self._starts), anchor)
 
-        return let(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), of_symbols)
+        padding = F.lit(BLANK * (self.k - 1))
+        return let(F.concat(padding, or_empty(text).cast("binary"), padding), of_bytes)
 
     def _starts(self, ranks: Column) -> Column:
-        """Where syncmers start, given the hash of every inner substring."""
+        """Where syncmers start, given the hash of every inner substring.
+
+        Each k-mer covers a whole block of ranks. Few have an edge as low as that block's least,
+        and only those are searched in full.
+        """
         reach = self.k - self.s
+        shift = (reach // 2 + 1).bit_length() - 1
+        block = 1 << shift
+
+        def closed(lows: Column) -> Column:
+            def is_closed(start: Column) -> Column:
+                edge = F.least(ranks[start], ranks[start + reach])
+                is_low = edge <= lows[F.shiftright(start + (block - 1), shift)]
+                return is_low & (edge == F.array_min(F.slice(ranks, start + 1, reach + 1)))
 
-        def is_closed(start: Column) -> Column:
-            least = F.array_min(F.slice(ranks, start + 1, reach + 1))
-            return F.least(ranks[start], ranks[start + reach]) == least
+            return F.filter(F.sequence(F.lit(0), F.size(ranks) - (reach + 1)), is_closed)
 
-        return F.filter(F.sequence(F.lit(0), F.size(ranks) - (reach + 1)), is_closed)
+        blocks = F.sequence(F.lit(1), F.size(ranks), F.lit(block))
+        return let(F.transform(blocks, lambda at: F.array_min(F.slice(ranks, at, block))), closed)
 
 
 def fingerprint(anchors: Column | str) -> Column:
@@ -76,12 +84,6 @@ def fingerprint(anchors: Column | str) -> Column:
     return F.array_join(parts, " ")
 
 
-def likeness(anchors: Column, others: Column) -> Column:
-    """The share of their different anchors that two texts have in common, from 0 to 1."""
-    ours, theirs = anchors["hash"], others["hash"]
-    return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
-
-
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """``(doc_id, anchors, fingerprint)``. Equal texts, null and empty too, get equal results."""
     anchored = docs.select("doc_id", syncmers.anchors("text").alias("anchors"))
@@ -91,40 +93,61 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> D
 def matching_positions(anchors: Column, others: Column) -> Column:
     """``(position, other_position)`` of each anchor that the other text has too, in order.
 
-    An anchor that the other text repeats is matched with its first place there. A shared passage
-    shows as a run of matches with the same difference between the two positions.
+    The occurrences of a repeated anchor are paired in turn. A shared passage shows as a run of
+    matches with the same *shift*, the difference between the two positions.
     """
 
     def tagged(side: Column, number: int) -> Column:
-        return F.transform(
-            side, lambda a: F.struct(a["hash"], F.lit(number).alias("side"), a["position"])
-        )
+        """Each anchor as one number that sorts by hash, side and position."""
+        return F.transform(side, lambda a: F.shiftleft(a["hash"], 32) + (number << 31) + a.position)
 
     def match(both: Column) -> Column:
+        def hash_at(index: Column) -> Column:
+            return F.shiftright(F.get(both, index), 32)
+
         places = F.sequence(F.lit(0), F.size(both))
-        hash_at = _field_at(both, "hash")
         bounds = F.filter(places, lambda i: ~hash_at(i).eqNullSafe(hash_at(i - 1)))
         return let(bounds, lambda at: F.flatten(F.transform(at, _matches_of_run(both, at))))
 
-    return F.sort_array(let(F.sort_array(F.concat(tagged(others, 0), tagged(anchors, 1))), match))
+    both = F.sort_array(F.concat(tagged(anchors, 0), tagged(others, 1)))
+    related = F.arrays_overlap(anchors["hash"], others["hash"])
+    return F.when(related, F.sort_array(let(both, match))).otherwise(F.array())
 
 
-def _field_at(entries: Column, name: str) -> Callable[[Column], Column]:
-    return lambda index: F.get(entries, index)[name]
+def likeness(anchors: Column, others: Column) -> Column:
+    """The share of two texts' anchors that match in place, from 0 to 1.
+
+    A match is in place if its shift is 0, or that of a neighbouring match. So a moved passage
+    counts, and a phrase that both texts happen to use does not.
+    """
+
+    def share(shifts: Column) -> Column:
+        def in_place(shift: Column, i: Column) -> Column:
+            return shift.isin(F.lit(0), F.get(shifts, i - 1), F.get(shifts, i + 1))
+
+        total = F.size(anchors) + F.size(others)
+        return let(F.size(F.filter(shifts, in_place)), lambda common: common / (total - common))
+
+    matches = matching_positions(anchors, others)
+    return let(F.transform(matches, lambda m: m["other_position"] - m["position"]), share)
 
 
 def _matches_of_run(both: Column, bounds: Column) -> Callable[[Column, Column], Column]:
-    """Pair our entries in a run of equal hashes with the run's first one, if that is theirs."""
+    """Pair our entries with theirs in the run of equal hashes that begins at a bound."""
+
+    def pairs(run: Column) -> Column:
+        ours = F.filter(run, lambda entry: entry.bitwiseAND(1 << 31) == 0)
+        theirs = F.filter(run, lambda entry: entry.bitwiseAND(1 << 31) != 0)
+        return F.filter(F.zip_with(ours, theirs, _pair), F.isnotnull)
 
     def matches(first: Column, number: Column) -> Column:
-        run = F.slice(both, first + 1, F.coalesce(F.get(bounds, number + 1), first) - first)
-        ours = F.filter(run, lambda entry: entry["side"] > _field_at(both, "side")(first))
-        other = _field_at(both, "position")(first).alias("other_position")
-        return F.transform(ours, lambda entry: F.struct(entry["position"], other))
+        length = F.get(bounds, number + 1) - first
+        return F.when(length > 1, pairs(F.slice(both, first + 1, length))).otherwise(F.array())
 
     return matches
 
 
-def _anchor(position: Column, symbols: Column) -> Column:
-    digest = F.shiftrightunsigned(F.xxhash64(symbols), 32)
-    return F.struct(position.alias("position"), digest.alias("hash"))
+def _pair(ours: Column, theirs: Column) -> Column:
+    position, other = (entry.bitwiseAND(2**31 - 1).cast("int") for entry in (ours, theirs))
+    pair = F.struct(position.alias("position"), other.alias("other_position"))
+    return F.when(ours.isNotNull() & theirs.isNotNull(), pair)

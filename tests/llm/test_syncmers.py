@@ -1,9 +1,8 @@
 """Closed syncmers against their definition, and the ring that pairs documents up."""
 
 import random
-import re
 from base64 import b64encode
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
 
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from tagweave.llm.neighbours import Ring
 from tagweave.llm.queries import fingerprint_likeness
 from tagweave.llm.syncmers import (
-    CHARACTERS,
-    WORDS,
+    BLANK,
     Syncmers,
     fingerprint_documents,
     likeness,
@@ -29,29 +27,48 @@ def corpus():
     rng = random.Random(9)
     unspaced = (-1, "".join(chr(0x4E00 + rng.randrange(50)) for _ in range(90)))
     cut = [(size, prose(rng, 80)[:size]) for size in range(120)]
-    return [*cut, unspaced, *odd_rows(long_words=1000)]
+    phrases = [prose(rng, rng.randint(5, 20)) for _ in range(6)]
+    shuffled = [(i, " ".join(rng.choices(phrases, k=8))) for i in range(200, 220)]
+    return [*cut, *shuffled, unspaced, *odd_rows(long_words=1000)]
 
 
-@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(36, 6, CHARACTERS), Syncmers(2, 1)])
-def test_anchors_are_the_kmers_whose_least_substring_is_at_an_edge(spark, syncmers):
+def plain_anchors(spark, texts, syncmers):
+    """The ``(position, k-mer)`` of each text's anchors. Spark only supplies the hash function."""
     k, s = syncmers.k, syncmers.s
-    texts = [tuple(re.findall(syncmers.symbol, text or "", re.ASCII)) for _, text in corpus()]
-    inner = {(text[i : i + s],) for text in texts for i in range(len(text) - s + 1)}
-    rank = dict(rows_of(frame(spark, inner, "run array<string>").select("run", F.hash("run"))))
-    expected = []
-    for (doc_id, _), text in zip(corpus(), texts):
-        ranks = [rank[text[i : i + s]] for i in range(len(text) - s + 1)]
-        kmers = [ranks[i : i + k - s + 1] for i in range(len(text) - k + 1)]
-        starts = [i for i, own in enumerate(kmers) if min(own) in (own[0], own[-1])]
-        assert all(later - earlier <= k - s for earlier, later in pairwise(starts))
-        expected.append((doc_id, starts or [0]))
+    padded = [BLANK * (k - 1) + (text or "").encode() + BLANK * (k - 1) for text in texts]
+    inner = {(data[i : i + s],) for data in padded for i in range(len(data) - s + 1)}
+    ranked = frame(spark, inner, "run binary").select("run", syncmers.rank(F.col("run")))
+    rank = dict(rows_of(ranked))
+    for data in padded:
+        ranks = [rank[data[i : i + s]] for i in range(len(data) - s + 1)]
+        kmers = [ranks[i : i + k - s + 1] for i in range(len(data) - k + 1)]
+        yield [(i, data[i : i + k]) for i, own in enumerate(kmers) if min(own) in (own[0], own[-1])]
+
+
+def plain_likeness(ours, theirs):
+    unmatched = defaultdict(list)
+    for position, kmer in theirs:
+        unmatched[kmer].append(position)
+    shifts = [None, *(unmatched[kmer].pop(0) - at for at, kmer in ours if unmatched[kmer]), None]
+    common = sum(own in (0, a, b) for a, own, b in zip(shifts, shifts[1:], shifts[2:]))
+    return common / (len(ours) + len(theirs) - common)
+
+
+@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(12, 4), Syncmers(2, 1)])
+def test_anchors_are_the_kmers_whose_least_substring_is_at_an_edge(spark, syncmers):
+    ids, texts = zip(*corpus())
+    positions = [[at for at, _ in own] for own in plain_anchors(spark, texts, syncmers)]
+    for own, text in zip(positions, texts):
+        assert all(later - earlier <= syncmers.k - syncmers.s for earlier, later in pairwise(own))
+        assert (own[0], own[-1]) == (0, len((text or "").encode()) + syncmers.k - 2)
     result = fingerprint_documents(doc_frame(spark, corpus()), syncmers)
-    assert_rows(result.select("doc_id", "anchors.position"), expected)
+    assert_rows(result.select("doc_id", "anchors.position"), zip(ids, positions))
+    assert result.select("fingerprint").distinct().count() == len({text or "" for text in texts})
 
 
 def test_a_shared_passage_has_the_same_anchors_wherever_it_lies(spark):
     rng = random.Random(10)
-    passage, before, other = prose(rng, 200), prose(rng, 100), prose(rng, 200)
+    passage, before, other = prose(rng, 200), "x" * 99, prose(rng, 200, "north")
     rows = [(passage, passage), (passage, f"{before} {passage}"), (passage, other), (None, "")]
     ours, theirs = F.col("ours"), F.col("theirs")
     anchored = frame(spark, rows, "ours string, theirs string").withColumns(
@@ -60,16 +77,23 @@ def test_a_shared_passage_has_the_same_anchors_wherever_it_lies(spark):
     same, moved, unrelated, blank = rows_of(
         anchored.select(likeness(ours, theirs), matching_positions(ours, theirs))
     )
-    assert same[0] == blank[0] == 1 and 0.5 < moved[0] < 0.8 and unrelated == (0, ())
-    assert moved[1] == tuple((place, place + 100) for place, _ in same[1])
-
-
-def test_only_runs_too_long_for_a_word_are_split_into_characters(spark):
-    snake = "\N{SNAKE}"
-    text = f"one {'a' * 32}\n{'b' * 33} ab一cd {snake * 32} {snake * 33}"
-    expected = ("one", "a" * 32, *"b" * 33, "ab", "一", "cd", snake * 32, *snake * 33)
-    symbols = F.regexp_extract_all("text", F.lit(WORDS), 0)
-    assert_rows(frame(spark, [(text,)], "text string").select(symbols), [(expected,)])
+    assert same[0] == blank[0] == 1 and 0.4 < moved[0] < 0.8 and unrelated == (0, ())
+    assert moved[1] == tuple((place, place + 100) for place, _ in same[1] if place >= 35)
+
+
+def test_both_likenesses_are_those_of_plain_matching(spark, tmp_path):
+    texts = [text or "" for _, text in corpus()]
+    following = texts[1:] + texts[:1]
+    copies = [a[: (len(a) + 1) // 2] + b[: len(a) // 2] for a, b in zip(texts, following)]
+    anchors = dict(zip(texts + copies, plain_anchors(spark, texts + copies, Syncmers())))
+    expected = [
+        (i, *(plain_likeness(anchors[text], anchors[other]) for other in others))
+        for i, (text, *others) in enumerate(zip(texts, copies, following))
+    ]
+    doc_frame(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprint_likeness(spark, str(tmp_path))
+    assert_rows(found.select("doc_id", "near_edited", "near_next"), expected)
+    assert all(near_edited > 0 for _, near_edited, _ in expected), "however short a text is"
 
 
 def test_a_long_unspaced_text_is_nearer_to_its_edited_copy_than_to_the_next(spark, tmp_path):
