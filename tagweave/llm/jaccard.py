@@ -9,6 +9,10 @@
 Large tiles are cut into blocks. To find groups, every node first tries only its likeliest partner
 in its block, which joins a crowd of near copies in linear time. Then all pairs are examined that
 could still join two different groups, so no link is lost.
+
+Rarity is at first only estimated, so a passage that many unlike texts share may make a tile that
+stays crowded. The shingles of such tiles' nodes are then counted exactly, the frequent ones are
+moved to the end of the order, and the nodes that had one among their first few choose again.
 """
 
 from collections.abc import Iterator
@@ -24,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.batches import GOLDEN_RATIO, list_column, text_slices
+from tagweave.llm.batches import GOLDEN_RATIO, Texts, list_column, text_slices
 from tagweave.llm.counters import sum_counters
 from tagweave.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed, whole_row, without_rows
 from tagweave.llm.shingles import (
@@ -38,10 +42,12 @@ from tagweave.llm.shingles import (
 from tagweave.operators.graph import Graph, edge_ends, to_neighbours
 from tagweave.operators.joins import lookup_join, salted_join
 from tagweave.operators.network.components import connected_components
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Saved, bounded, checkpoint, store
 
 # A tile is cut into blocks of about this many nodes, and a task compares two blocks at a time.
 BLOCK_NODES = 200
+# A tile is crowded if more nodes than this lie outside its largest group.
+CROWDED_NODES = 1000
 
 # Shingles are counted in this many hashed counters, only to keep common ones from making tiles.
 _COUNTERS = 1 << 22
@@ -49,6 +55,8 @@ _COUNTERS = 1 << 22
 # this are sent wide ones, which also rule out the many near misses within a crowd.
 _FEW_NODES = 32
 _WIDE_BITS_PER_SHINGLE = 4
+# A tile is named by its shingle, with the bits flipped that stand for its band.
+_BAND_MASKS = (np.arange(32, dtype=np.uint64) * GOLDEN_RATIO).view(np.int64)
 _SKETCH_SCHEMA = (
     f"{ROW_KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, narrow binary, wide binary, "
     "tiles array<long>"
@@ -81,7 +89,8 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         self._docs, self._similarity = docs, similarity
-        sketch = partial(_sketch, similarity, _commonness(docs, similarity.shingle))
+        self._commonness = _commonness(docs, similarity.shingle)
+        sketch = partial(_sketch, similarity, self._commonness)
         texts = keyed(docs, F.col("doc_id").cast("long"), "text")
         sketches = texts.mapInArrow(sketch, _SKETCH_SCHEMA)
         self._sketches = store(sketches.withColumn("row", F.monotonically_increasing_id())).rows
@@ -150,7 +159,7 @@ class JaccardJoin:
 
     @cached_property
     def _links(self) -> Saved:
-        return self._verified(self._across(self._members.withColumn("group", F.col("node"))))
+        return self._verified(self._across(self._uncrowded_members(None)))
 
     def _rows(self) -> DataFrame:
         """Every row with its ``node``. A row without words is a node of its own."""
@@ -164,8 +173,7 @@ class JaccardJoin:
     def _grouped(self) -> DataFrame:
         """Every row with the id and key of its group's first row, as ``keeper``."""
         crowds = _components(self._verified(self._likeliest()))
-        members = _regroup(self._members.withColumn("group", F.col("node")), "group", crowds)
-        bridges = self._verified(self._across(members))
+        bridges = self._verified(self._across(self._uncrowded_members(crowds)))
         rows = _regroup(self._rows(), "node", crowds)
         if bridges.count:
             between = _regroup(_regroup(bridges.rows, "src", crowds), "dst", crowds)
@@ -175,6 +183,45 @@ class JaccardJoin:
         order = F.struct(F.isnull("doc_id").alias("last"), "doc_id", key)
         return lookup_join(rows, rows.groupBy("node").agg(F.min(order).alias("keeper")), ["node"])
 
+    def _uncrowded_members(self, crowds: Saved | None) -> DataFrame:
+        """The tiles' members, each with its ``group``, after crowded tiles have been broken up."""
+
+        def in_groups(members: DataFrame) -> DataFrame:
+            return _regroup(members.withColumn("group", F.col("node")), "group", crowds)
+
+        large = in_groups(self._members.where(f"tile_size > {CROWDED_NODES}"))
+        crowded = checkpoint(_mixed_tiles(large, strangers=CROWDED_NODES))
+        if not crowded.count:
+            return in_groups(self._members)
+        sets = self._shingles_of(lookup_join(large, crowded, ["tile"], "left_semi"))
+        counts = _shingle_uses(sets).groupBy("shingle").count()
+        frequent = store(counts.where(f"count > {BLOCK_NODES}"))
+        sets.release()
+        return in_groups(_tile_members(self._with_demoted(frequent)))
+
+    def _with_demoted(self, frequent: Saved) -> DataFrame:
+        """The nodes with their ``tiles`` in the order that ends with some ``(shingle, count)``."""
+        masked = frequent.rows.select("shingle", F.explode(F.lit(_BAND_MASKS)).alias("mask"))
+        demoted = store(masked.selectExpr("shingle ^ mask AS tile"))
+        entries = self._sets.select("node", F.explode("tiles").alias("tile"))
+        sets = self._shingles_of(lookup_join(entries, demoted, ["tile"], "left_semi"))
+        uses = lookup_join(_shingle_uses(sets), frequent, ["shingle"], "left").fillna(0)
+        lists = uses.groupBy("node").agg(F.collect_list(F.struct("shingle", "count")).alias("uses"))
+        retile = partial(_retile, self._similarity.fraction, self._commonness)
+        chosen = store(lists.mapInArrow(retile, "node long, chosen array<long>"))
+        for table in (demoted, sets, frequent):
+            table.release()
+        rechosen = self._sets.join(chosen.lookup, "node", "left")
+        return rechosen.withColumn("tiles", F.coalesce("chosen", "tiles"))
+
+    def _shingles_of(self, nodes: DataFrame) -> Saved:
+        """``(node, shingles)`` for the different values of ``node``, whose texts are read again."""
+        ends = self._nodes.bounding(nodes.select("node").distinct())
+        wanted = self._sets.join(bounded(ends).lookup, "node", "left_semi").select(*ROW_KEY, "node")
+        texts = lookup_join(keyed(self._docs, "text"), wanted, ROW_KEY).select("node", "text")
+        shingle = partial(_shingle, self._similarity.shingle)
+        return store(texts.distinct().mapInArrow(shingle, "node long, shingles binary"))
+
     def _likeliest(self) -> DataFrame:
         """Each node's most promising partner in each of its blocks.
 
@@ -192,9 +239,6 @@ class JaccardJoin:
 
         The blocks of a tile's largest group are not compared with each other.
         """
-        shares = members.groupBy("tile", "tile_size", "group").agg(F.count("*").alias("settled"))
-        top = F.max(F.struct("settled", "group")).alias("top")
-        mixed = shares.groupBy("tile", "tile_size").agg(top).where("top.settled < tile_size")
         open_blocks = F.ceil((F.col("tile_size") - F.col("top.settled")) / BLOCK_NODES)
         settled_blocks = F.ceil(F.col("top.settled") / BLOCK_NODES)
         is_whole, is_open = F.col("tile_size") <= BLOCK_NODES, F.col("group") != F.col("top.group")
@@ -208,7 +252,7 @@ class JaccardJoin:
             F.when(is_whole, 1).when(is_open, open_blocks + settled_blocks).otherwise(open_blocks)
         )
         placed = (
-            lookup_join(members, mixed.select("tile", "top"), ["tile"])
+            lookup_join(members, _mixed_tiles(members, strangers=0), ["tile"])
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumn("cell", F.sort_array(F.array("block", "partner")))
@@ -223,15 +267,11 @@ class JaccardJoin:
         return _ordered_pairs(cells.select("nodes").mapInArrow(screen, "src long, dst long"))
 
     def _verified(self, candidates: DataFrame) -> Saved:
-        """``(src, dst, jaccard)`` for the candidates that link, whose texts are read again."""
+        """``(src, dst, jaccard)`` for the candidates that link."""
         pairs = checkpoint(candidates.withColumn("jaccard", F.lit(None).cast("double")))
         if not pairs.count:
             return pairs
-        ends = pairs.bounding(edge_ends(pairs.rows).distinct()).select("id AS node")
-        wanted = self._sets.join(ends.lookup, "node", "left_semi").select(*ROW_KEY, "node")
-        texts = lookup_join(keyed(self._docs, "text"), wanted, ROW_KEY).select("node", "text")
-        shingle = partial(_shingle, self._similarity.shingle)
-        sets = store(texts.distinct().mapInArrow(shingle, "node long, shingles binary"))
+        sets = self._shingles_of(edge_ends(pairs.rows).withColumnRenamed("id", "node"))
         both = pairs.rows.select("src", "dst")
         for end in ("src", "dst"):
             side = sets.select(f"node AS {end}", f"shingles AS {end}_shingles")
@@ -266,7 +306,7 @@ def _sketch(
     narrow = float(8 * (1 - threshold) / (1 + threshold))
     for rows, texts in text_slices(batches):
         sets = shingle_sets(texts, similarity.shingle)
-        tiles = [_tiles(shingles, commonness.value, threshold) for shingles in sets]
+        tiles = [_tiles(own, commonness.value[_counters(own)], threshold) for own in sets]
         yield pa.record_batch(
             {
                 **{name: rows[name] for name in (*ROW_KEY, "doc_id")},
@@ -279,13 +319,44 @@ def _sketch(
         )
 
 
-def _tiles(shingles: np.ndarray, commonness: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """A set's rarest shingles, in its own size band and in those of its smaller partners."""
+def _tiles(shingles: np.ndarray, levels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """A sorted set's shingles of lowest level, in its size band and those of smaller partners."""
     least_overlap = ceil(threshold * len(shingles))
-    by_rarity = np.argsort(commonness[_counters(shingles)], kind="stable")
-    prefix = shingles[by_rarity[: len(shingles) - least_overlap + 1]]
-    bands = np.arange(size_band(least_overlap), size_band(len(shingles)) + 1, dtype=np.uint64)
-    return np.add.outer(bands * GOLDEN_RATIO, prefix).ravel().view(np.int64)
+    prefix = shingles[np.argsort(levels, kind="stable")[: len(shingles) - least_overlap + 1]]
+    masks = _BAND_MASKS[size_band(least_overlap) : size_band(len(shingles)) + 1]
+    return np.bitwise_xor.outer(masks, prefix.view(np.int64)).ravel()
+
+
+def _shingle_uses(sets: Saved) -> DataFrame:
+    """``(node, shingle)`` for every shingle of ``(node, shingles)``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = Texts.of(batch["shingles"])
+            nodes = np.repeat(batch["node"].to_numpy(), packed.lengths // 8)
+            yield pa.record_batch({"node": nodes, "shingle": packed.data.view(np.int64)})
+
+    return sets.rows.mapInArrow(unpack, "node long, shingle long")
+
+
+def _retile(
+    threshold: Fraction, commonness: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tiles = []
+        for uses in batch["uses"]:
+            shingles, counts = (field.to_numpy() for field in uses.values.flatten())
+            order = np.argsort(shingles.view(np.uint64))
+            levels = counts << 8 | commonness.value[_counters(shingles)]
+            tiles.append(_tiles(shingles[order], levels[order], threshold))
+        yield pa.record_batch({"node": batch["node"], "chosen": tiles})
+
+
+def _mixed_tiles(members: DataFrame, strangers: int) -> DataFrame:
+    """``(tile, top)`` for the tiles with more than so many nodes outside their ``top`` group."""
+    shares = members.groupBy("tile", "tile_size", "group").agg(F.count("*").alias("settled"))
+    tops = shares.groupBy("tile", "tile_size").agg(F.max(F.struct("settled", "group")).alias("top"))
+    return tops.where(f"tile_size - top.settled > {strangers}").select("tile", "top")
 
 
 def _tile_members(sets: DataFrame) -> DataFrame:

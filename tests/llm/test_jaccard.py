@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tagweave.llm import jaccard
 from tagweave.llm.jaccard import JaccardJoin, Similarity
 from tagweave.llm.shingles import bitmap, overlap, overlap_bounds, stack_bitmaps
 from tests.llm.corpus import doc_frame, edited, odd_rows, prose
-from tests.support import assert_rows, rows_of, side_by_side
+from tests.support import assert_rows, frame, rows_of, side_by_side
 
 
 def shingles_of(text, width):
@@ -76,8 +77,8 @@ def test_links_between_classes_are_complete(spark):
     join = JaccardJoin(doc_frame(spark, rows), similarity)
     assert_rows(join.classes(), [(i, len(own), sets.index(own)) for i, own in enumerate(sets)])
     between = [(i, j) for i, j in links if (sets.index(sets[i]), sets.index(sets[j])) == (i, j)]
-    jaccard = [len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in between]
-    assert_rows(join.links(), [(*pair, value) for pair, value in zip(between, jaccard)])
+    values = [len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in between]
+    assert_rows(join.links(), [(*pair, value) for pair, value in zip(between, values)])
 
 
 def test_link_counts_are_those_of_all_pairs(spark):
@@ -113,6 +114,30 @@ def test_a_crowd_of_near_copies_is_joined_without_its_pairs(spark, monkeypatch):
     assert sum(verified) < 40 * len(rows)
 
 
+def test_a_passage_that_passes_as_rare_does_not_pair_up_its_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    # Long words sort first, so the passage makes the tiles unless it is known to be common.
+    passage = " ".join(f"boilerplate{i}" for i in range(20))
+    unlike = [" ".join([passage, *(f"{i}-{j}" for j in range(12))]) for i in range(3000)]
+    alike = [passage, f"{passage} more", unlike[0], unlike[0][:-5], edited(rng, unlike[0], 1)]
+    alike += [passage.partition(" ")[2], *(text for _, text in families())]
+    rows = list(enumerate(alike + unlike[1:]))
+    screened, across = [], JaccardJoin._across
+
+    def counting(join, members):
+        screened.extend(rows_of(members.selectExpr("sum(tile_size - 1) / 2"))[0])
+        return across(join, members)
+
+    monkeypatch.setattr(jaccard, "_COUNTERS", 1)
+    monkeypatch.setattr(JaccardJoin, "_across", counting)
+    # Without the first guesses, every link has to come from the tiles that were chosen again.
+    monkeypatch.setattr(JaccardJoin, "_likeliest", lambda _: frame(spark, [], "src long, dst long"))
+    join = JaccardJoin(doc_frame(spark, rows))
+    alone = [(i, 28, i) for i, _ in rows[len(alike) :]]
+    assert_rows(join.groups(), expected_groups(rows[: len(alike)], Similarity()) + alone)
+    assert join._members.where("tile_size >= 3000").count() and screened[0] < 5 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["empty", "blank"])
 def test_a_corpus_without_words(spark, rows):
     join = JaccardJoin(doc_frame(spark, rows))
