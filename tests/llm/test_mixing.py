@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagweave.llm.mixing import Mixture, mix_documents, plan_mixture
 from tests.llm.corpus import doc_frame, odd_rows, prose
@@ -70,6 +71,23 @@ def test_documents_are_drawn_with_their_own_chances(spark):
         assert sum(row.copies for row in own) / len(own) == pytest.approx(chance, abs=0.03)
 
 
+def test_the_sample_is_that_of_a_full_sort_by_pareto_rank(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, rng.randint(1, 60)), rng.choice("aaabbc")) for i in range(900)]
+    docs, mixture = doc_frame(spark, rows, SCHEMA), Mixture((1, 2, 3), total=0.8, seed=5)
+    hashes = dict(rows_of(docs.select("doc_id", F.xxhash64(F.lit(5), "doc_id", "text"))))
+
+    def ratio_of_odds(row):
+        draw = hashes[row.doc_id] % 2**64 / 2**64
+        return (draw / (1 - draw)) / (row.inclusion / (1 - row.inclusion))
+
+    sampled = Counter()
+    for row in sorted(plan_mixture(docs, mixture).collect(), key=ratio_of_odds):
+        (certain, wanted), source = divmod(row.target, row.source_size), rows[row.doc_id][2]
+        assert row.copies == certain + (sampled[source] + row.size / 2 <= wanted)
+        sampled[source] += row.size
+
+
 def test_the_mix_follows_the_plan_however_the_rows_are_dealt(spark):
     rows = [(*row, ["a", "b", None][len(row[1] or "") % 3]) for row in odd_rows(long_words=300)]
     mixture = Mixture((1, 2, 3), total=1.5)
