@@ -61,11 +61,23 @@ class Counts:
         return self.totals.take(self.keys.searchsorted(keys))
 
 
+@dataclass(frozen=True)
+class SharedCounts:
+    """``Counts`` that are broadcast as plain arrays, which need no package to be unpickled."""
+
+    arrays: Broadcast
+
+    @property
+    def value(self) -> Counts:
+        """The counts themselves."""
+        return Counts(*self.arrays.value)
+
+
 @dataclass(frozen=True)
 class ContextCounts:
     """The broadcast ``Counts`` of common contexts, and ``(context, counters)`` of any others."""
 
-    common: Broadcast
+    common: SharedCounts
     rare: Saved | None
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -91,7 +103,8 @@ def count_contexts(grams: DataFrame) -> ContextCounts:
     others = contexts.rows.where(~is_common).drop("digits")
     rare = store(others) if len(fitting) < len(sizes) else None
     contexts.release()
-    return ContextCounts(grams.sparkSession.sparkContext.broadcast(common), rare)
+    arrays = grams.sparkSession.sparkContext.broadcast((common.keys, common.totals))
+    return ContextCounts(SharedCounts(arrays), rare)
 
 
 def wanted_contexts(common: Counts, owners: np.ndarray, grams: np.ndarray) -> list[pa.RecordBatch]:

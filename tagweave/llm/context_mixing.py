@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +37,16 @@ from tagweave.sources.scratch import Saved, store
 # A text's own weights are updated after every so many bytes.
 BLOCK_BYTES = 128
 
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 1 << 20
+_COUNTED_GRAMS = 1 << 19
 _SCORING_BYTES = 2 << 20
+_ROUND_GRAMS = 1 << 18
 _GRAMS_AT_ONCE = 4096
 _TEXTS_AT_ONCE = 32
 _REMEMBERED_GRAMS = 1 << 19
 _INDEX_BITS = 22
+# Votes are log odds, and are kept as 16-bit multiples of this.
+_VOTE_UNIT = np.float32(2**-10)
 _SHARD_GRAMS = 1 << 16
 _STEP_GRAMS = 128
 _MIXER_RATE = 0.1
@@ -71,12 +74,17 @@ class MixingModel:
 
 
 class _Reader:
-    """Reads texts under one model, and remembers the votes of the first grams that it meets."""
+    """Reads texts under one model, and remembers the votes of the first grams that it meets.
+
+    Its table of votes has a fixed size: a first row of zeros, the remembered rows, and room for the
+    other grams of one round of reading.
+    """
 
     def __init__(self) -> None:
         # No gram has all 64 bits set, so the first row, where unused slots point, matches none.
         self._grams = ~np.zeros(1, np.uint64)
-        self._votes = np.zeros((1, 8 * (len(ORDERS) + 1)), np.float32)
+        n_rows = _REMEMBERED_GRAMS + _ROUND_GRAMS + _TEXTS_AT_ONCE * BLOCK_BYTES
+        self._votes = np.zeros((n_rows, 8 * (len(ORDERS) + 1)), np.int16)
         self._index = np.zeros(1 << _INDEX_BITS, np.int32)
 
     def bits(self, texts: Texts, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -88,36 +96,36 @@ class _Reader:
         every_block = np.lib.stride_tricks.sliding_window_view(padded, BLOCK_BYTES)
         unfinished = np.searchsorted(-sizes, -np.arange(0, sizes[0], BLOCK_BYTES))
         online, saved = OnlineMixer(len(texts)), np.zeros(len(texts))
-        rounds = offsets_of(unfinished)[:-1] * BLOCK_BYTES // (3 * _SCORING_BYTES // 2)
-        for steps in np.split(np.arange(len(rounds)), np.flatnonzero(np.diff(rounds)) + 1):
-            step_of, lanes = enumerate_parts(unfinished[steps])
-            starts = steps[step_of] * BLOCK_BYTES
-            rows = self._rows_of(every_block[firsts[lanes] + starts], vote)
-            rows[np.arange(BLOCK_BYTES) >= (sizes[lanes] - starts)[:, None]] = -1
-            for block in np.split(rows, offsets_of(unfinished[steps])[1:-1]):
-                # The votes of a few texts fit in the processor's cache.
-                for first in range(0, len(block), _TEXTS_AT_ONCE):
-                    votes = self._votes.take(block[first : first + _TEXTS_AT_ONCE], axis=0)
-                    chances = online.read(votes, first)
-                    saved[order[first : first + len(votes)]] += _log2_products(chances)
+        steps, lanes = enumerate_parts(unfinished)
+        # A turn has one block each of a few texts, whose votes fit in the processor's cache.
+        turns = np.flatnonzero(lanes % _TEXTS_AT_ONCE == 0)
+        rounds = turns[np.flatnonzero(np.diff(turns * BLOCK_BYTES // _ROUND_GRAMS)) + 1]
+        for starts, own in zip(np.split(steps * BLOCK_BYTES, rounds), np.split(lanes, rounds)):
+            rows = self._rows_of(every_block[firsts[own] + starts], vote)
+            rows[np.arange(BLOCK_BYTES) >= (sizes[own] - starts)[:, None]] = 0
+            cuts = np.flatnonzero(own % _TEXTS_AT_ONCE == 0).tolist()
+            for first, start, end in zip(own[cuts].tolist(), cuts, [*cuts[1:], len(own)]):
+                votes = self._votes.take(rows[start:end], axis=0).astype(np.float32)
+                votes *= _VOTE_UNIT
+                saved[order[own[start:end]]] += _log2_products(online.read(votes, first))
         return 8 * (texts.lengths + 1) - saved
 
     def _rows_of(self, grams: np.ndarray, vote: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Each gram's row of votes, after adding the rows of those that are not remembered."""
+        """Each gram's row of votes, after filling in the rows of those that are not remembered."""
         flat, known = grams.ravel(), len(self._grams)
         slots = _slots(flat)
         rows = self._index.take(slots)
         missed = np.flatnonzero(self._grams.take(rows) != flat)
         rows[missed] = self._index.take(slots[missed] ^ 1)
         missed = missed[self._grams.take(rows[missed]) != flat[missed]]
-        distinct, places = distinct_grams(flat[missed])
         # Sorted grams find their counters with fewer cache misses.
-        new, ranks = np.unique(distinct, return_inverse=True)
-        rows[missed] = (known + ranks).take(places)
-        # No view of the votes is ever kept, so they can grow in place.
-        self._votes.resize((known + len(new) + 1, self._votes.shape[1]), refcheck=False)
-        self._votes[known:] = vote(new)
-        self._remember(new[: _REMEMBERED_GRAMS - known])
+        new, places = np.unique(flat[missed], return_inverse=True)
+        rows[missed] = known + places
+        for first in range(0, len(new), _GRAMS_AT_ONCE):
+            units = np.rint(vote(new[first : first + _GRAMS_AT_ONCE]) / _VOTE_UNIT)
+            self._votes[known + first : known + first + len(units)] = units.clip(-32_767, 32_767)
+        if known < _REMEMBERED_GRAMS:
+            self._remember(new[: _REMEMBERED_GRAMS - known])
         return rows.reshape(grams.shape)
 
     def _remember(self, grams: np.ndarray) -> None:
@@ -156,6 +164,9 @@ def score_texts(docs: DataFrame, model: MixingModel, keep: tuple[str, ...] = ())
 
     ``bits`` is minus the binary logarithm of the text's probability. The text's end is coded too,
     and counts as a byte in ``bits_per_byte``, so a null or empty text has finite scores.
+
+    Besides its counters, a task takes about 130 MB however varied its texts are. A single text of
+    more than 2 MB adds about twenty times its own size.
     """
     common, mixer, plain_words = model.counters.common, model.mixer, model.plain_words
 
@@ -184,7 +195,9 @@ def _with_rare_counters(rows: DataFrame, counters: ContextCounts, plain_words: b
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _read(batches, _SCORING_BYTES, plain_words):
             owners = np.repeat(part["_owner"].to_numpy(), texts.lengths + 1)
-            yield from wanted_contexts(common.value, owners, grams_of(texts))
+            cuts = range(_ROUND_GRAMS, len(owners), _ROUND_GRAMS)
+            for asking in zip(np.split(owners, cuts), np.split(grams_of(texts), cuts)):
+                yield from wanted_contexts(common.value, *asking)
 
     # Texts whose hashes agree only get each other's counters as well, which changes no score.
     owned = rows.withColumn("_owner", F.xxhash64("text"))
@@ -196,14 +209,10 @@ def _with_rare_counters(rows: DataFrame, counters: ContextCounts, plain_words: b
 
 
 def _votes(mixer: Mixer, tables: list[Counts], grams: np.ndarray) -> np.ndarray:
-    """One row of votes for the true bits of each gram, and a last row of zeros."""
-    votes = np.zeros((len(grams) + 1, 8, len(ORDERS) + 1), np.float32)
-    for first in range(0, len(grams), _GRAMS_AT_ONCE):
-        part = grams[first : first + _GRAMS_AT_ONCE]
-        counts = sum(table.of_bits(part) for table in tables)
-        signs = bits_of(part) * np.float32(2) - 1
-        votes[first : first + len(part)] = mixer.votes(counts) * signs[:, :, None]
-    return votes.reshape(len(votes), -1)
+    """One row of votes for the true bits of each gram."""
+    counts = sum(table.of_bits(grams) for table in tables)
+    signs = bits_of(grams) * np.float32(2) - 1
+    return (mixer.votes(counts) * signs[:, :, None]).reshape(len(grams), -1)
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -224,11 +233,19 @@ def _read(
 
 
 def _count_grams(plain_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the counts of small slices, and hand them on whenever the grams become too many."""
+    grams = counts = nothing = np.zeros(0, np.int64)
     for _, texts in _read(batches, _COUNTING_BYTES, plain_words):
-        grams = grams_of(texts).view(np.int64)
-        grams.sort()
-        lasts = np.flatnonzero(np.append(grams[1:] != grams[:-1], True))
-        yield pa.record_batch({"gram": grams[lasts], "count": np.diff(lasts, prepend=-1)})
+        new, times = np.unique(grams_of(texts).view(np.int64), return_counts=True)
+        grams, counts = np.append(grams, new), np.append(counts, times)
+        order = np.argsort(grams, kind="stable")
+        grams, counts = grams[order], counts[order]
+        firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        grams, counts = grams[firsts], np.add.reduceat(counts, firsts)
+        if len(grams) > _COUNTED_GRAMS:
+            yield pa.record_batch({"gram": grams, "count": counts})
+            grams = counts = nothing
+    yield pa.record_batch({"gram": grams, "count": counts})
 
 
 def _fit_mixer(grams: Saved, counters: ContextCounts) -> Mixer:

@@ -75,33 +75,44 @@ def _common_words(vocabulary: DataFrame) -> Broadcast:
     return vocabulary.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
 
-def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """All tokens and how many each text has. The end is the empty string, which no word is."""
-    words, counts = texts.lower_ascii().words()
-    ends = offsets_of(counts)[1:]
-    offsets = np.insert(words.offsets, ends, words.offsets[ends])
-    return Texts(words.data, offsets).to_arrow(), counts + 1
+def _tokens(rows: pa.RecordBatch) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All tokens and how many each text has. The end is the empty string, which no word is.
+
+    Splitting takes many times the memory of its result, so it is done in small slices.
+    """
+    tokens, n_tokens = [], []
+    for _, texts in text_slices([rows]):
+        words, counts = texts.lower_ascii().words()
+        ends = offsets_of(counts)[1:]
+        offsets = np.insert(words.offsets, ends, words.offsets[ends])
+        tokens.append(Texts(words.data, offsets).to_arrow())
+        n_tokens.append(counts + 1)
+    return pa.chunked_array(tokens), np.concatenate(n_tokens)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, _SLICE_BYTES):
-        tokens, _ = _tokens(texts)
+    for rows, _ in text_slices(batches, _SLICE_BYTES):
+        tokens, _ = _tokens(rows)
         yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
+    # A worker goes on to other tasks, and Arrow would keep the memory of its hash tables.
+    pa.default_memory_pool().release_unused()
 
 
 def _score_common(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.append(common.value["count"].to_numpy(), 0)
     logs = np.rint(np.log10(counts + 1) / _UNIT).astype(np.int64)
-    for rows, texts in text_slices(batches, _SLICE_BYTES):
-        tokens, n_tokens = _tokens(texts)
+    for rows, _ in text_slices(batches, _SLICE_BYTES):
+        tokens, n_tokens = _tokens(rows)
         places = pc.index_in(tokens, common.value["token"]).fill_null(-1).to_numpy()
         n_known = sum_runs((places >= 0).astype(np.int64), n_tokens)
+        rare = tokens.filter(places < 0).combine_chunks()
         yield pa.record_batch(
             {
                 **{name: rows[name] for name in ROW_KEY},
                 "n_tokens": n_tokens,
                 "n_known": n_known,
                 "logs": sum_runs(logs[places], n_tokens),
-                "rare": list_column(tokens.filter(places < 0), n_tokens - n_known),
+                "rare": list_column(rare, n_tokens - n_known),
             }
         )
+    pa.default_memory_pool().release_unused()

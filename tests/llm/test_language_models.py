@@ -1,8 +1,10 @@
 """The context-mixing model on held-out texts, and the unigram baseline against plain counting."""
 
 import random
-from collections import Counter
-from math import log10
+import tracemalloc
+from base64 import b64encode
+from collections import Counter, deque
+from math import exp, log, log2, log10
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -65,7 +67,7 @@ def test_the_chances_of_the_next_byte_sum_to_one_also_after_adapting(model):
     first, second = np.log(online.read(history)).sum(), np.log(online.read(history)).sum()
     assert second > first
     every_next = np.uint64(int.from_bytes(b"a mi\0")) + np.arange(256, dtype=np.uint64)
-    chances = online.read(model._votes(every_next)[None, :-1]) / 2
+    chances = online.read(model._votes(every_next)[None]) / 2
     assert chances.prod(axis=2).sum() == pytest.approx(1, rel=1e-4)
 
 
@@ -87,21 +89,62 @@ def test_unseen_contexts_have_no_say_however_varied_the_corpus(spark):
     assert np.count_nonzero(votes.reshape(-1, 8, len(ORDERS) + 1)[:, :, :-1]) == 0
 
 
-def test_the_counts_of_each_bit_are_those_of_plain_counting(model):
-    def events(text):
-        data = b"\xff" * max(ORDERS) + text.encode() + b"\xff"
-        return [
-            (data[at - order : at], f"{data[at]:08b}"[: bit + 1])
-            for at in range(max(ORDERS), len(data))
-            for bit in range(8)
-            for order in ORDERS
-        ]
+def bit_events(text):
+    """By byte, bit and order: the bytes before, and the byte's bits up to and with that one."""
+    data = b"\xff" * max(ORDERS) + text.encode() + b"\xff"
+    return [
+        (data[at - order : at], f"{data[at]:08b}"[: bit + 1])
+        for at in range(max(ORDERS), len(data))
+        for bit in range(8)
+        for order in ORDERS
+    ]
 
-    counts = Counter(event for _, text in training_rows(300) for event in events(text))
+
+@pytest.fixture(scope="module")
+def plain_counts():
+    counts = Counter(event for _, text in training_rows(300) for event in bit_events(text))
+    return lambda events: [[counts[past, bits[:-1] + b] for b in "01"] for past, bits in events]
+
+
+def test_the_counts_of_each_bit_are_those_of_plain_counting(model, plain_counts):
     text = prose(random.Random(15), 40) + " skvor жира"
-    expected = [[counts[past, bits[:-1] + last] for last in "01"] for past, bits in events(text)]
     found = model.counters.common.value.of_bits(grams_of(texts_of(text)))
-    assert found.reshape(-1, 2).tolist() == expected
+    assert found.reshape(-1, 2).tolist() == plain_counts(bit_events(text))
+
+
+def test_a_score_is_that_of_coding_bit_by_bit(model, plain_counts):
+    rng = random.Random(18)
+    text = f"{prose(rng, 60)} {prose(rng, 50, 'north')} {prose(rng, 60)}"
+    events, total = bit_events(text), 0
+    weights, steps = np.ones((8, 5)), np.zeros((8, 5))
+    for number in range(len(events) // 4):
+        own, bit = events[4 * number : 4 * number + 4], number % 8
+        if number % (8 * context_mixing.BLOCK_BYTES) == 0:
+            weights, steps = weights + steps, np.zeros((8, 5))
+        counts = plain_counts(own)
+        longest, second = (min((sum(seen).bit_length() + 1) // 2, 7) for seen in counts[:1:-1])
+        odds = [log((ones + 0.25) / (zeros + 0.25)) for zeros, ones in counts]
+        terms = model.mixer.weights[8 * longest + second] * odds
+        correction = model.mixer.corrections[24 * bit + int(min(max(sum(terms) + 12, 0), 23))]
+        votes = np.append(terms, correction) * (1 if own[0][1][-1] == "1" else -1)
+        chance = 1 / (1 + exp(-votes @ weights[bit]))
+        steps[bit] += 0.006 * (1 - chance) * votes
+        total -= log2(0.5 + (chance - 0.5) * (1 - 2**-19))
+    assert model.bits(texts_of(text))[0] == pytest.approx(total, rel=1e-3)
+
+
+def test_a_task_takes_bounded_memory_however_varied_its_texts(model):
+    # Made up for the test from random bytes, so that nearly every gram is a new one.
+    rng = random.Random(19)
+    batch = pa.record_batch({"text": [b64encode(rng.randbytes(1500)) for _ in range(1000)]})
+    tracemalloc.start()
+    try:
+        deque(context_mixing._count_grams(False, [batch]), maxlen=0)
+        model.bits(Texts.of(batch["text"]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 130 << 20
 
 
 @pytest.mark.parametrize("broadcast", [0, 400])

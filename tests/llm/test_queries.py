@@ -1,9 +1,15 @@
 """The ready-made corpus queries and the pipeline, on sample, odd and empty tables."""
 
 import hashlib
+import os
 import random
+import re
+import subprocess
+import sys
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
+from textwrap import dedent
 
 import duckdb
 import numpy as np
@@ -106,7 +112,37 @@ def test_held_out_quality(results, sample_dir):
 def test_held_out_texts_are_compressed(results):
     rows = held_out(results[queries.language_model_scores], 7, 2)
     bits = -sum(row["score"] for row in rows) / np.log10(2)
-    assert 1 < bits / sum(row["n_bytes"] for row in rows) < 2.7
+    assert 1 < bits / sum(row["n_bytes"] for row in rows) < 2.2
+    assert sum(row["score"] for row in rows) > sum(row["base_score"] for row in rows)
+
+
+def test_the_digests_of_items_are_those_of_a_plain_search(results, documents, sample_dir):
+    def windows(text):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+        return [tuple(words[start : start + 10]) for start in range(len(words) - 9)]
+
+    owners = defaultdict(set)
+    for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist():
+        for window in windows(item["text"]):
+            owners[window].add(str(item["item_id"]))
+    for doc_id, row in by_id(results[queries.benchmark_contamination]).items():
+        items = {item for own in windows(documents[doc_id]["text"]) for item in owners.get(own, ())}
+        assert row["items_sha256"] == hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+
+
+def test_the_digests_of_kept_bytes_are_those_of_a_plain_search(results, documents):
+    texts = {doc_id: row["text"].encode() for doc_id, row in documents.items()}
+    strings = {
+        doc_id: [hash(text[start : start + 200]) for start in range(len(text) - 199)]
+        for doc_id, text in texts.items()
+    }
+    counts = Counter(string for own in strings.values() for string in own)
+    for doc_id, row in by_id(results[queries.repeated_passages]).items():
+        stays = np.ones(len(texts[doc_id]), bool)
+        for start in (at for at, string in enumerate(strings[doc_id]) if counts[string] > 1):
+            stays[start : start + 200] = False
+        kept = np.frombuffer(texts[doc_id], np.uint8)[stays]
+        assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
 def test_fingerprints_tell_an_edited_copy_from_the_next_document(results, documents):
@@ -132,6 +168,32 @@ def test_every_row_has_a_result(spark, tmp_path, rows):
     assert all(bool(found[query].num_rows) == bool(rows) for query in ALL)
 
 
+def test_executors_need_not_have_the_package(spark, tmp_path):
+    rng = random.Random(15)
+    texts = [prose(rng, 80, language) for language in ("north", "south") * 5]
+    texts += [f"{texts[0]} la", f"{texts[0]} mi", edited(rng, texts[0], 3)]
+    documents = [(i, text, "ab"[i % 2], "web") for i, text in enumerate(texts)]
+    labels = [(i, i % 2) for i in range(9)]
+    folder = write_tables(spark, tmp_path, documents, labels, [(1, texts[1])])
+    # Only this script's own path has the package. Its workers start in another folder.
+    script = dedent(f"""
+        import sys
+        from importlib.util import find_spec
+        sys.path.insert(0, {str(Path(__file__).parents[2])!r})
+        from tagweave.session import build_session
+        from tests.llm.test_queries import ALL, side_by_side
+        spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
+        if spark.sparkContext.range(1).map(lambda _: bool(find_spec("tagweave"))).first():
+            sys.exit(3)
+        side_by_side(lambda query: query(spark, {folder!r}).toArrow(), ALL[1:])
+    """)
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, timeout=900)
+    if run.returncode == 3:
+        pytest.skip("the package is installed, so every worker has it")
+    assert run.returncode == 0
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     rng = random.Random(14)
     clean, item = [prose(rng, 150) for _ in range(60)], prose(rng, 20)
