@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, both_directions, degrees, to_neighbours
+from tagweave.operators.graph import ENDS, both_directions, degrees
 from tagweave.operators.joins import count_pieces, lookup_join
 from tagweave.sources.scratch import Bounded, Saved, bounded, store, store_bucketed
 
@@ -31,6 +31,7 @@ class Adjacency:
         self.edges, self.keys = edges, list(keys)
         self._vertex = [*keys, "id"]
         self._weighted = "weight" in edges.rows.columns
+        self._arcs = both_directions(edges.rows).withColumnRenamed("src", "id")
         self._buckets: tuple[Saved, Column] | None = None
 
     @classmethod
@@ -46,10 +47,11 @@ class Adjacency:
         """Each row once for every edge of its vertex, with ``id`` naming the neighbour instead."""
         messages = bounded(messages)
         if messages.is_small:
-            return to_neighbours(self.edges.rows, messages, self.keys)
-        arcs, pieces = self._bucketed()
-        copies = messages.rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        sent = arcs.rows.join(copies.hint("shuffle_hash"), [*self._vertex, "piece"])
+            sent = self._arcs.join(messages.lookup, self._vertex)
+        else:
+            arcs, pieces = self._bucketed()
+            copies = messages.rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            sent = arcs.rows.join(copies.hint("shuffle_hash"), [*self._vertex, "piece"])
         return sent.drop("id", "piece").withColumnRenamed("dst", "id")
 
     def degrees_without(self, staying: DataFrame, leaving: Bounded) -> DataFrame:
@@ -88,10 +90,9 @@ class Adjacency:
         A hub has many pieces, so that it does not crowd one bucket.
         """
         if not self._buckets:
-            arcs = both_directions(self.edges.rows).withColumnRenamed("src", "id")
-            pieces = count_pieces(arcs, self._vertex)
+            pieces = count_pieces(self._arcs, self._vertex)
             pieces = F.lit(1) if pieces is None else pieces
-            placed = arcs.withColumn("piece", F.pmod(F.hash("dst"), pieces))
+            placed = self._arcs.withColumn("piece", F.pmod(F.hash("dst"), pieces))
             n_buckets = ceil(2 * self.edges.size / BUCKET_BYTES)
             self._buckets = store_bucketed(placed, [*self._vertex, "piece"], n_buckets), pieces
         return self._buckets

@@ -14,9 +14,6 @@ from tagweave.operators.mining.stretches import Cutter
 from tagweave.operators.mining.trimming import state_sizes
 from tagweave.sources.scratch import Bounded, Saved, checkpoint
 
-# Pruning stops paying once a step keeps more than this share of the vertices.
-_SLOW_PRUNING = 0.95
-
 
 def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     """``(id, degree)`` of the densest state met while removing only minimum-degree vertices.
@@ -28,13 +25,18 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     if no minimum degree in it exceeds the density of a core that has been found.
     """
     graph = Adjacency.of(edges)
-    vertices = _prune(graph)
+    # Cutting follows whole cascades, so it soon gains more than a step of pruning does.
+    vertices = _prune(graph, slow=0.5)
     if vertices.count == 0:
         return vertices.rows
     # A state with no more vertices than the average degree is sparser than the first one.
-    cutter = Cutter(graph, max_nodes=max(2 * vertices.measures["m"] // vertices.count, 1))
-    shells = cutter.cut_graphs(vertices, wanted="ceiling IS NULL OR ceiling - 1 > densest")
-    played = vertices.save_part(cutter.play(shells))
+    cutter = Cutter(vertices, graph, max(2 * vertices.measures["m"] // vertices.count, 1))
+    shells = cutter.cut(cutter.whole, wanted="ceiling IS NULL OR ceiling - 1 > densest")
+    ending = cutter.finish(shells)
+    earlier = cutter.unfinished(shells, ending)
+    # Without a cut, all that is unfinished is one step or is ruled out.
+    exits = cutter.play(earlier) if cutter.passes else cutter.in_one_step(earlier.rows)
+    played = vertices.save_part(exits.union(ending.rows))
     (best_n,) = state_sizes(played, graph).agg(F.expr("max_by(n, struct(m / n, -n))")).first()
     return degrees(graph.among(played.where(f"n <= {best_n}")))
 
@@ -50,7 +52,7 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
     if not 0 < ratio < 1:
         raise ValueError(f"ratio must lie between 0 and 1, not {ratio}")
     graph = Adjacency.of(edges)
-    vertices = _prune(graph)
+    vertices = _prune(graph, slow=0.95)
     if vertices.count == 0:
         return vertices.rows
     core_edges = graph.edges.save_part(graph.among(vertices)).rows
@@ -65,11 +67,14 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
         loads = _rebalance(core_edges, _rebalance(core_edges, loads))
 
 
-def _prune(graph: Adjacency) -> Saved:
-    """The ``save_degrees`` of a subgraph that holds everything dense."""
+def _prune(graph: Adjacency, slow: float) -> Saved:
+    """The ``save_degrees`` of a subgraph that holds everything dense.
+
+    Pruning ends once a step keeps more than the share ``slow`` of the vertices.
+    """
     previous = None
     for vertices in peeling_states(graph, factor=1.0):
-        if previous and vertices.count > _SLOW_PRUNING * previous:
+        if previous and vertices.count > slow * previous:
             break
         previous = vertices.count
     return vertices

@@ -2,6 +2,7 @@
 
 A part comes as one table. It has a row with ``id`` and ``degree`` for each of its own vertices, and
 one more for each edge of those, with that vertex as the ``sender`` and the neighbour as the ``id``.
+A degree that is null is that within the part.
 """
 
 import sys
@@ -24,23 +25,40 @@ def min_nodes(max_nodes: int) -> int:
     return max(max_nodes - 1, 1)
 
 
-def stretch_player(keys: list[str], max_nodes: int) -> Task:
-    """From a whole stretch to ``(*keys, rest, id, step, n, degree, kept)`` for its vertices."""
+def player(keys: list[str], max_nodes: int) -> Task:
+    """From a part to ``(*keys, rest, id, step, n, degree, kept)`` for the stretch in it.
+
+    The stretch begins at the part's core of degree ``low``, which for 0 is the part itself, and
+    ends at that of degree ``high``. A core counts only if it has more than ``max_nodes`` vertices.
+    """
 
     def play(table: pa.Table) -> pa.Table:
         part = _Part(table)
         exit_step, exit_n = np.zeros(part.size, np.int32), np.zeros(part.size, np.int64)
-        n = part.value("rest") + part.size
-        for step, (_, leaving) in enumerate(part.steps(), start=1):
-            stops = _stops(n, len(leaving), max_nodes)
-            ending = exit_step == 0 if stops else leaving
-            exit_step[ending], exit_n[ending] = step, n
-            if stops:
+        low, high = part.value("low"), part.value("high")
+        n, step = part.value("rest") + part.size, 0
+        for lowest, leaving in part.steps():
+            has_no_core = low > 0 and step == 0 and n <= max_nodes
+            if has_no_core or (lowest >= high and n > max_nodes):
                 break
+            if step or lowest >= low:
+                step, stops = step + 1, _stops(n, len(leaving), max_nodes)
+                ending = np.logical_not(part.gone) if stops else leaving
+                exit_step[ending], exit_n[ending] = step, n
+                if stops:
+                    n = 0
+                    break
             n -= len(leaving)
-        named, kept = part.own.select([*keys, "rest", "id"]), np.logical_not(part.gone)
-        added = {"step": exit_step, "n": exit_n, "degree": part.degree, "kept": kept}
-        return pa.table([*named, *added.values()], [*named.column_names, *added])
+        columns = {
+            **{key: part.own[key] for key in keys},
+            "rest": np.full(part.size, n),
+            "id": part.own["id"],
+            "step": exit_step,
+            "n": exit_n,
+            "degree": part.degree,
+            "kept": np.logical_not(part.gone),
+        }
+        return pa.table(columns).filter(exit_step > 0)
 
     return play
 
@@ -91,12 +109,13 @@ class _Part:
         mentions = pa.concat_tables([self.own, arcs])
         ids = mentions["id"].unique()
         numbers = pc.index_in(mentions["id"], ids).to_numpy()
-        degree = np.zeros(len(ids), np.int64)
-        degree[numbers] = mentions["degree"].to_numpy()
         senders = pc.index_in(arcs["sender"], ids).to_numpy()
-        self.degree, self.gone = degree.tolist(), [False] * len(ids)
+        degree = np.bincount(senders, minlength=len(ids))
         self._neighbours = numbers[self.size :][np.argsort(senders)]
-        self._starts = [0, *np.cumsum(np.bincount(senders, minlength=len(ids))).tolist()]
+        self._starts = [0, *np.cumsum(degree).tolist()]
+        if not mentions["degree"].null_count:
+            degree[numbers] = mentions["degree"].to_numpy()
+        self.degree, self.gone = degree.tolist(), [False] * len(ids)
 
     def value(self, column: str) -> int:
         """What all own vertices have in a column."""

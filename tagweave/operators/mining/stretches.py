@@ -14,10 +14,15 @@ that come after it. A whole graph is the stretch with rest 0, and there are two
 Both are made of *passes*. In a pass, a task follows the removals through the stretch's *fringe*, as
 many vertices of lowest degree as it may hold, and Spark then lowers the degrees of all the others.
 So a sparse graph, where removals come in avalanches, is cut by a few sweeps, and a dense one, where
-the order of degrees hardly changes, by a few advances. The steps are the same for any size of task.
+the order of degrees hardly changes, by a few advances.
+
+Once the last stretch is small enough, the search for its deepest core tries all further thresholds
+at once. A core lies among the vertices of at least its degree, so each threshold's task gets only
+those, and plays the *band* of shells from its own core to the next. No task ever has a whole graph,
+and the steps are the same for any size of task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.adjacency import Adjacency, ShrinkingEdges
@@ -30,38 +35,37 @@ from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 TASK_LOAD = 1_000_000
 
 _VERTEX_COLUMNS = ["rest", "id", "degree", "ceiling"]
+_NEVER = 2**63 - 1
 
 
 class Cutter:
-    """Cuts and plays the runs that trim graphs towards ``max_nodes``, and counts its ``passes``.
+    """Cuts and plays the runs of graphs, given their ``save_degrees``, and counts ``passes``.
 
-    Stretches are tables of ``(*keys, rest, id, degree, ceiling, size, fate)``. The fate of a
-    stretch is ``played`` if it fits in a task, ``tied`` if it leaves in one step, ``kept`` if
-    trimming stops at its start, or ``skipped`` if it was not wanted. Only a played one may lack its
-    ``size``.
+    Stretches are tables of ``(*keys, rest, id, degree, ceiling)`` with the figures of their survey.
+    The ``fate`` of a stretch is ``played`` if it fits in a task, ``tied`` if it leaves in one step,
+    ``kept`` if trimming stops at its start, or ``skipped`` if it was not wanted.
     """
 
-    def __init__(self, graph: Adjacency, max_nodes: int):
+    def __init__(self, vertices: Saved, graph: Adjacency, max_nodes: int):
         if max_nodes < 1:
             raise ValueError(f"max_nodes must be at least 1, not {max_nodes}")
         self.passes = self._densest = 0
+        # A literal 0 would be folded out of the joins on it, and leave them without a key.
+        self.whole = vertices.select("*", "0 * degree AS rest", "bigint(NULL) AS ceiling")
+        self._load = vertices.count + 2 * vertices.measures["m"]
         self._graph, self._max_nodes, self._keys = graph, max_nodes, graph.keys
         self._stretch, self._vertex = [*graph.keys, "rest"], [*graph.keys, "id"]
 
-    def cut_graphs(self, vertices: Saved, wanted: str = "true") -> Bounded:
-        """``cut`` for whole graphs, given their ``save_degrees``."""
-        unknown = (f"bigint(NULL) AS {name}" for name in ("ceiling", "size"))
-        whole = vertices.select("*", "0L AS rest", *unknown, "'played' AS fate")
-        load = vertices.count + 2 * vertices.measures["m"]
-        return whole if load <= TASK_LOAD else self.cut(whole, wanted)
-
     def cut(self, stretches: Bounded, wanted: str = "true") -> Bounded:
         """Cut until every stretch has a fate.
 
         ``wanted`` is SQL over a stretch's ``rest`` and ``ceiling``, and over ``densest``: the
         greatest density, rounded down, that any graph has had at a cut so far.
         """
-        finished = []
+        start, finished = stretches.rows.select(*self._keys, *_VERTEX_COLUMNS), []
+        if self._load <= TASK_LOAD:
+            survey = stretches.bounding(self._survey(start, wanted))
+            return stretches.bounding(lookup_join(start, survey, self._stretch))
         with ShrinkingEdges(self._graph) as edges:
 
             def sort_out(parts: DataFrame, *used: Saved) -> Saved:
@@ -72,7 +76,7 @@ class Cutter:
                     edges.shrink_to(front, front.measures["m"])
                 return front
 
-            front = sort_out(stretches.rows)
+            front = sort_out(start)
             while front.count:
                 load, passes = front.measures["load"], self.passes
                 while front.measures["n_searching"]:
@@ -86,7 +90,47 @@ class Cutter:
                     front = sort_out(self._split(front, staying, swept=False), front, staying)
                     if not front.count or load - front.measures["load"] < pace:
                         break
-        return stretches.bounding(union_all(finished or [stretches.rows]))
+        return stretches.bounding(union_all(finished))
+
+    def finish(self, stretches: Bounded) -> Saved:
+        """Save the ``play`` of each graph's last stretch in bands, but for its first few shells.
+
+        The first threshold is one that the edge count proves to have a large enough core, and at
+        most just above the density. If no vertex lies below that, the first band begins after the
+        first step. Each further band is twice as wide as the one before.
+        """
+        last, most = stretches.where("rest = 0"), self._max_nodes
+        spare = f"ends DIV 2 - {most * (most - 1) // 2}L"
+        proven = f"({spare} + size - {most} - 1) DIV greatest(size - {most}, 1)"
+        first = f"greatest(least({proven}, ends DIV (2 * size) + 1), lowest + 1)"
+        n_bands = "length(bin(greatest(degree - first, 0) DIV width + 1))"
+        bands = last.bounding(
+            last.rows.selectExpr("*", f"{first} AS first", "(first + 3) DIV 4 AS width")
+            .where("fate = 'played' AND degree >= first")
+            .selectExpr("*", f"explode(sequence(0, {n_bands} - 1)) AS band")
+            .selectExpr(
+                *self._stretch,
+                "band",
+                "id",
+                "bigint(NULL) AS degree",
+                "nvl(nullif(first + width * ((1L << band) - 1), lowest + 1), 0) AS low",
+                "first + width * ((2L << band) - 1) AS high",
+            )
+        )
+        parts = self._parts(bands, bands, self._graph, "band")
+        return self.whole.save_part(self._play(parts, last))
+
+    def unfinished(self, stretches: Bounded, ending: Saved) -> Bounded:
+        """The stretches without what ``finish`` played. The remains of the last are skipped."""
+        counts = ending.rows.groupBy(*self._keys, F.expr("0 * rest AS rest")).count()
+        others = stretches.rows.join(ending.select(*self._vertex).lookup, self._vertex, "left_anti")
+        changed = {
+            "rest": F.expr("coalesce(count, rest)"),
+            "size": F.expr("size - coalesce(count, 0)"),
+            "fate": F.expr("if(count IS NULL, fate, 'skipped')"),
+        }
+        counted = lookup_join(others, ending.bounding(counts), self._stretch, "left")
+        return stretches.bounding(counted.withColumns(changed))
 
     def play(self, stretches: Bounded) -> DataFrame:
         """``(*keys, rest, id, step, n, degree, kept)``: the last state that holds each vertex.
@@ -94,16 +138,24 @@ class Cutter:
         That is the ``step``-th state of its stretch, and has ``n`` vertices. A skipped stretch is
         taken as one step.
         """
-        at_once = stretches.rows.where("fate <> 'played'").selectExpr(
+        played = stretches.where("fate = 'played'").select(
+            *self._stretch, "id", "degree", "0L AS low", f"{_NEVER} AS high"
+        )
+        return self._play(self._parts(played, played, self._graph), stretches)
+
+    def in_one_step(self, stretches: DataFrame) -> DataFrame:
+        """What ``play`` gives for stretches that need no task."""
+        return stretches.selectExpr(
             *self._stretch, "id", "1 AS step", "rest + size AS n", "degree", "fate = 'kept' AS kept"
         )
-        played = stretches.where("fate = 'played'").select(*self._stretch, "id", "degree")
-        task = replay.stretch_player(self._keys, self._max_nodes)
-        return self._in_tasks(task, played, played, self._graph, at_once).union(at_once)
+
+    def _play(self, parts: GroupedData, stretches: Bounded) -> DataFrame:
+        others = self.in_one_step(stretches.rows.where("fate <> 'played'"))
+        task = replay.player(self._keys, self._max_nodes)
+        return self._in_tasks(task, parts, others).union(others)
 
     def _sort_out(self, parts: DataFrame, wanted: str, finished: list[DataFrame]) -> Saved:
         """Add the stretches that have a fate to ``finished``, and save the others as a *front*."""
-        parts = parts.select(*self._keys, *_VERTEX_COLUMNS)
         survey = checkpoint(
             self._survey(parts, wanted),
             n_finished="count(fate)",
@@ -111,11 +163,10 @@ class Cutter:
         )
         self._densest = survey.measures["densest"]
         described = lookup_join(parts, survey, self._stretch)
-        if survey.measures["n_finished"]:
-            done = described.where("fate IS NOT NULL")
-            finished.append(store(done.select(*parts.columns, "size", "fate")).rows)
+        if survey.measures["n_finished"] or not survey.count:
+            finished.append(store(described.where("fate IS NOT NULL")).rows)
         return store(
-            described.where("fate IS NULL").drop("fate", "ends"),
+            described.where("fate IS NULL"),
             m="sum(degree) DIV 2",
             load="coalesce(max(load), 0)",
             n_searching="count(threshold)",
@@ -185,7 +236,8 @@ class Cutter:
         self.passes += 1
         fringe = store(self._fringe(alive))
         due = alive.rows.where("degree < threshold").select(*self._vertex)
-        followers = self._in_tasks(task, fringe, alive if sees_neighbours else fringe, graph, due)
+        seen = alive if sees_neighbours else fringe
+        followers = self._in_tasks(task, self._parts(fringe, seen, graph), due)
         leaving = store(due.union(followers) if fringe.count else due)
         staying = alive.rows.join(leaving.lookup, self._vertex, "left_anti")
         after = store(graph.degrees_without(staying, leaving), n_due="count_if(degree < threshold)")
@@ -202,14 +254,14 @@ class Cutter:
         limited = lookup_join(alive.rows, alive.bounding(limits), self._stretch)
         return limited.where("degree < outside")
 
-    def _in_tasks(
-        self, task: replay.Task, own: Bounded, seen: Bounded, graph: Adjacency, like: DataFrame
-    ) -> DataFrame:
-        """Give a task each stretch's ``own`` vertices, and their edges to its ``seen`` ones."""
-        place = [*self._stretch, "id"]
-        arcs = graph.send(own.select(*place, "id AS sender"))
-        heard = arcs.join(seen.select(*place, "degree").lookup, place)
-        parts = own.rows.unionByName(heard, allowMissingColumns=True).groupBy(*self._stretch)
+    def _parts(self, own: Bounded, seen: Bounded, graph: Adjacency, *finer: str) -> GroupedData:
+        """Each stretch's ``own`` vertices, and their edges to its ``seen`` ones."""
+        part = [*self._stretch, *finer]
+        arcs = graph.send(own.select(*part, "id", "id AS sender"))
+        heard = arcs.join(seen.select(*part, "id", "degree").lookup, [*part, "id"])
+        return own.rows.unionByName(heard, allowMissingColumns=True).groupBy(*part)
+
+    def _in_tasks(self, task: replay.Task, parts: GroupedData, like: DataFrame) -> DataFrame:
         return parts.applyInArrow(task, like.schema.toNullable())
 
     def _split(self, front: Saved, staying: Saved, swept: bool) -> DataFrame:

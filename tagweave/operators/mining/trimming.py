@@ -27,7 +27,7 @@ class Trimming:
 
     def __init__(self, vertices: Saved, graph: Adjacency, max_nodes: int):
         self._vertices, self._graph, self._max_nodes = vertices, graph, max_nodes
-        self._cutter, self._keys = Cutter(graph, max_nodes), graph.keys
+        self._cutter, self._keys = Cutter(vertices, graph, max_nodes), graph.keys
 
     @property
     def passes(self) -> int:
@@ -59,24 +59,24 @@ class Trimming:
 
     @cached_property
     def _stretches(self) -> Bounded:
-        return self._cutter.cut_graphs(self._vertices, wanted="rest = 0")
+        return self._cutter.cut(self._cutter.whole, wanted="rest = 0")
 
     @cached_property
     def _ending(self) -> Saved:
-        return self._vertices.save_part(self._cutter.play(self._stretches.where("rest = 0")))
+        return self._cutter.finish(self._stretches)
 
     @cached_property
     def _played(self) -> Bounded:
         if self._ending.count == self._vertices.count:
             return self._ending
-        stretches = self._cutter.cut(self._stretches.where("rest > 0"))
-        earlier = self._vertices.save_part(self._cutter.play(stretches))
+        cutter, save = self._cutter, self._vertices.save_part
+        skipped = save(cutter.unfinished(self._stretches, self._ending).rows)
+        earlier = save(cutter.play(cutter.cut(skipped)))
+        skipped.release()
         return Bounded(earlier.rows.union(self._ending.rows), earlier.size + self._ending.size)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Let ``step`` count on from stretch to stretch."""
-        if self._played is self._ending:
-            return rows
         so_far = F.sum("rounds").over(Window.partitionBy(*self._keys).orderBy(F.desc("rest")))
         offsets = self.lengths().withColumn("offset", so_far - F.col("rounds"))
         placed = lookup_join(rows, self._played.bounding(offsets), [*self._keys, "rest"])

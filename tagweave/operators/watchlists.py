@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_hour
-from tagweave.operators.cooccurrence import weighted_member_edges
+from tagweave.operators.cooccurrence import member_lists, tag_edges, weighted_member_edges
 from tagweave.operators.graph import group_edges
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.mining.trimming import cap_subgraphs
@@ -38,9 +38,10 @@ def watchlist_report_entries(members: DataFrame, posts: DataFrame) -> DataFrame:
 
 def cap_watchlists(members: DataFrame, posts: DataFrame, max_nodes: int = 15) -> DataFrame:
     """``(list_id, tag, degree)`` for the best-connected tags of each watchlist."""
-    in_use = member_tag_stats(members, posts).selectExpr("list_id", "tag AS id")
-    edges = watchlist_edges(members, posts)
-    return cap_subgraphs(in_use, edges, max_nodes, ["list_id"]).withColumnRenamed("id", "tag")
+    ids = checkpoint(members.withColumnRenamed("tag", "id"))
+    uses = lookup_join(explode_tags(posts).selectExpr("tag AS id"), ids, ["id"])
+    edges = group_edges(tag_edges(member_lists(posts, ids)), ids, ["list_id"])
+    return cap_subgraphs(uses, edges, max_nodes, ["list_id"]).withColumnRenamed("id", "tag")
 
 
 def watchlist_top_users(members: DataFrame, posts: DataFrame, limit: int = 10) -> DataFrame:
