@@ -32,13 +32,15 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     # A state with no more vertices than the average degree is sparser than the first one.
     cutter = Cutter(vertices, graph, max(2 * vertices.measures["m"] // vertices.count, 1))
     shells = cutter.cut(cutter.whole, wanted="ceiling IS NULL OR ceiling - 1 > densest")
-    ending = cutter.finish(shells)
-    earlier = cutter.unfinished(shells, ending)
-    # Without a cut, all that is unfinished is one step or is ruled out.
-    exits = cutter.play(earlier) if cutter.passes else cutter.in_one_step(earlier.rows)
-    played = vertices.save_part(exits.union(ending.rows))
-    (best_n,) = state_sizes(played, graph).agg(F.expr("max_by(n, struct(m / n, -n))")).first()
-    return degrees(graph.among(played.where(f"n <= {best_n}")))
+    played = cutter.finish(shells)
+    # Without a cut, the only unfinished state that is not ruled out is the first.
+    if cutter.passes:
+        earlier = cutter.play(cutter.unfinished(shells, played))
+        played = vertices.save_part(earlier.union(played.rows))
+    best = state_sizes(played, graph).orderBy(F.expr("-m / n"), "n").first()
+    if best.m / best.n < vertices.measures["m"] / vertices.count:
+        return vertices.rows
+    return degrees(graph.among(played.where(f"n <= {best.n}")))
 
 
 def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:

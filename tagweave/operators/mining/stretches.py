@@ -64,8 +64,7 @@ class Cutter:
         """
         start, finished = stretches.rows.select(*self._keys, *_VERTEX_COLUMNS), []
         if self._load <= TASK_LOAD:
-            survey = stretches.bounding(self._survey(start, wanted))
-            return stretches.bounding(lookup_join(start, survey, self._stretch))
+            return stretches.bounding(self._surveyed(start, wanted))
         with ShrinkingEdges(self._graph) as edges:
 
             def sort_out(parts: DataFrame, *used: Saved) -> Saved:
@@ -143,17 +142,21 @@ class Cutter:
         )
         return self._play(self._parts(played, played, self._graph), stretches)
 
-    def in_one_step(self, stretches: DataFrame) -> DataFrame:
-        """What ``play`` gives for stretches that need no task."""
-        return stretches.selectExpr(
+    def _play(self, parts: GroupedData, stretches: Bounded) -> DataFrame:
+        others = stretches.rows.where("fate <> 'played'").selectExpr(
             *self._stretch, "id", "1 AS step", "rest + size AS n", "degree", "fate = 'kept' AS kept"
         )
-
-    def _play(self, parts: GroupedData, stretches: Bounded) -> DataFrame:
-        others = self.in_one_step(stretches.rows.where("fate <> 'played'"))
         task = replay.player(self._keys, self._max_nodes)
         return self._in_tasks(task, parts, others).union(others)
 
+    def _surveyed(self, parts: DataFrame, wanted: str) -> DataFrame:
+        """Stretches that need no cut, with their figures. Those of a lone graph are constants."""
+        survey = self._survey(parts, wanted)
+        if self._keys or len(found := survey.collect()) != 1:
+            return lookup_join(parts, survey, self._stretch)
+        figures = {f.name: F.lit(found[0][f.name]).cast(f.dataType) for f in survey.schema[1:]}
+        return parts.withColumns(figures)
+
     def _sort_out(self, parts: DataFrame, wanted: str, finished: list[DataFrame]) -> Saved:
         """Add the stretches that have a fate to ``finished``, and save the others as a *front*."""
         survey = checkpoint(
