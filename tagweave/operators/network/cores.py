@@ -3,15 +3,21 @@
 Every vertex starts from its degree, and then takes the greatest ``h`` such that ``h`` of its
 neighbours have an estimate of at least ``h``. Estimates only fall, and settle at the core numbers
 (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013). All cores are
-found together, so the number of passes does not grow with the greatest core number.
+found together, so the number of passes does not grow with the greatest core number. A fall
+crosses one edge in a pass, so long chains with a loose end are lowered as a whole.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, Graph, degrees, with_end_values
+from tagweave.operators.graph import ENDS, Graph, degrees, edges_among, with_end_values
+from tagweave.operators.joins import lookup_join
+from tagweave.operators.network.components import connected_components
 from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
+# Chains are sought after this many passes with a fall to 1, which cost about as much as a search.
+CHAIN_PASSES = 8
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, degree, core)`` for every vertex."""
@@ -26,8 +32,10 @@ def save_core_numbers(edges: DataFrame, vertices: DataFrame | None = None) -> Sa
     estimates = checkpoint(degrees(edges, vertices).selectExpr("*", "degree AS core"))
     # A fall drags no other estimate below the value that it falls to. So the estimates at or below
     # the deepest possible fall are final, and no longer matter to the others.
-    settled = 1
+    settled, slow_passes = 1, 0
     while settled is not None:
+        if settled == 1 and (slow_passes := slow_passes + 1) % CHAIN_PASSES == 0:
+            estimates = _lower_loose_chains(edges, estimates)
         bounds = estimates.bounding(_h_index_bounds(edges, estimates.where(f"core > {settled}")))
         lowered = f"least(core, greatest(at_most, {settled}))"
         may_reach = f"if({lowered} < core, greatest(at_least, {settled}), NULL)"
@@ -39,6 +47,18 @@ def save_core_numbers(edges: DataFrame, vertices: DataFrame | None = None) -> Sa
     return estimates
 
 
+def _lower_loose_chains(edges: DataFrame, estimates: Saved) -> Saved:
+    """Give core number 1 to each chain of higher estimates that is not held at both ends."""
+    higher = estimates.where("core > 1")
+    links = checkpoint(degrees(edges_among(edges, higher), higher.rows).where("degree <= 2"))
+    chains = connected_components(Graph(links.rows.select("id"), edges_among(edges, links)))
+    members = checkpoint(chains.select("id", "component"))
+    loose = members.rows.join(links.where("degree < 2").lookup, "id").select("component").distinct()
+    falling = lookup_join(members.rows, members.bounding(loose), ["component"])
+    marked = estimates.rows.join(members.bounding(falling).lookup, "id", "left")
+    return checkpoint(marked.selectExpr("id", "degree", "if(component IS NULL, core, 1) AS core"))
+
+
 def _h_index_bounds(edges: DataFrame, estimates: Bounded) -> DataFrame:
     """``(id, at_least, at_most)`` around each vertex's ``h``.
 

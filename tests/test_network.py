@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from tagweave.operators.graph import build_graph
+from tagweave.operators.network import betweenness as brokerage
+from tagweave.operators.network import cores
 from tagweave.operators.network.betweenness import betweenness
 from tagweave.operators.network.communities import communities
 from tagweave.operators.network.components import connected_components
@@ -31,6 +33,13 @@ from tests.support import (
 TANGLE = random_edges(random.Random(5), 40, 260) + star(30) + chain(6) + [("c1", "v9")]
 
 
+def count_calls(monkeypatch, module, name):
+    """A list that grows with every call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: calls.append(given) or function(*given))
+    return calls
+
+
 def component_rows(graph):
     sized = ((c, min(c), brute.size(brute.induced(graph, c))) for c in brute.components(graph))
     return [(vertex, name, len(members), m) for members, name, m in sized for vertex in members]
@@ -95,6 +104,15 @@ def test_core_numbers_where_degrees_are_far_above_them(spark):
     assert_rows(result, core_rows(brute.graph_of(edges)))
 
 
+def test_long_chains_take_few_passes(spark, monkeypatch):
+    edges = clique(4) + clique(3, "b") + [edge for name in "pqrs" for edge in chain(200, name)]
+    edges += [("a1", "p1"), ("p90", "twig"), ("a2", "q1"), ("b1", "q200"), ("r1", "r200")]
+    passes = count_calls(monkeypatch, cores, "_h_index_bounds")
+    result = core_numbers(build_graph(edge_frame(spark, edges)))
+    assert_rows(result, core_rows(brute.graph_of(edges)))
+    assert len(passes) <= cores.CHAIN_PASSES + 2
+
+
 @checks(network.truss_edges)
 def test_truss_edges(result, data_dir):
     expected = brute.truss(brute.read_stored_graph(data_dir), 3)
@@ -146,6 +164,15 @@ def test_exact_betweenness(spark):
     assert scores == pytest.approx(brute.betweenness(brute.graph_of(edges)))
 
 
+def test_origins_are_searched_in_bounded_batches(spark, monkeypatch):
+    edges = clique(6) + clique(6, "b") + [("a1", "b1")]
+    monkeypatch.setattr(brokerage, "BATCH_CROSSINGS", 4 * len(edges))
+    batches = count_calls(monkeypatch, brokerage, "_dependency_sums")
+    scores = betweenness(edge_frame(spark, edges), tolerance=0).select("id", "betweenness")
+    assert dict(rows_of(scores)) == pytest.approx(brute.betweenness(brute.graph_of(edges)))
+    assert len(batches) == 3
+
+
 def test_estimated_betweenness_meets_its_bound_and_finds_the_bridge_of_each_island(spark):
     edges = [e for p in "abcd" for e in [*clique(20, p), *(("bridge", f"{p}{i}") for i in (1, 2))]]
     edges += [("knot", end) for end in "wxyz"] + [("w", "x"), ("y", "z")]
