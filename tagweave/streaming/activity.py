@@ -75,7 +75,7 @@ class LiveWindowPairs(StreamingJob):
 
 
 class LiveBursts(StreamingJob):
-    """Keeps the ``tag_bursts`` of timely posts, at a cost that follows each batch's size.
+    """Keeps the ``tag_bursts`` of timely posts. A batch scans both tables and adds its changes.
 
     A burst is known by its tag and the time at which it was ``opened_at``. ``counted`` has the
     posts and users of every burst, so a batch adds only those that are new to it. When a delayed
