@@ -141,11 +141,12 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     ring, syncmers = Ring(load_documents(spark, data_dir)), Syncmers()
     text, n_chars = or_empty("text"), F.col("n_chars")
     half = F.floor(n_chars / 2)
-    edited = F.concat(F.left(text, n_chars - half), F.left(ring.following(text), half))
+    parts = {"head": F.left(text, n_chars - half), "tail": F.left(ring.following(text), half)}
+    spliced = syncmers.spliced(*map(F.col, ("head", "anchors", "tail", "next_anchors")))
     rows = (
         ring.rows.withColumns({"n_chars": F.length(text), "anchors": syncmers.anchors(text)})
-        .withColumns({"edited": edited, "next_anchors": ring.following("anchors")})
-        .withColumn("edited_anchors", syncmers.anchors("edited"))
+        .withColumns({**parts, "next_anchors": ring.following("anchors")})
+        .withColumns({"edited": F.concat("head", "tail"), "edited_anchors": spliced})
     )
     return ring.finish(
         rows,

@@ -43,18 +43,53 @@ class Syncmers:
 
         The position is that of the k-mer's last byte, counted from the text's first one as 0.
         """
+        return self._anchors_in(self._padded(or_empty(text).cast("binary")), F.lit(0))
+
+    def spliced(self, head: Column, anchors: Column, tail: Column, others: Column) -> Column:
+        """The ``anchors`` of ``head`` followed by ``tail``, with only the seam and the end read.
+
+        ``head`` begins a text that has ``anchors``, and ``tail`` begins one that has ``others``.
+        """
+
+        def of_parts(parts: Column) -> Column:
+            seam, end = parts["seam"], parts["end"]
+
+            def read_at(position: Column) -> Column:
+                data = F.substring(parts["data"], position + 1, 2 * (self.k - 1))
+                return self._anchors_in(data, position)
+
+            def between(found: Column, first: Column | int, last: Column) -> Column:
+                return F.filter(found, lambda a: (a["position"] < last) & (a["position"] >= first))
+
+            inner = between(others, self.k - 1, end - seam)
+            return F.concat(
+                between(anchors, 0, seam),
+                between(read_at(seam), seam, end),
+                F.transform(inner, lambda a: _anchor(a["position"] + seam, a["hash"])),
+                read_at(end),
+            )
+
+        whole = F.concat(head, tail).cast("binary")
+        sizes = F.octet_length(head).alias("seam"), F.length(whole).alias("end")
+        return let(F.struct(self._padded(whole).alias("data"), *sizes), of_parts)
+
+    def _padded(self, data: Column) -> Column:
+        padding = F.lit(BLANK * (self.k - 1))
+        return F.concat(padding, data, padding)
+
+    def _anchors_in(self, padded: Column, first: Column) -> Column:
+        """The anchors among some bytes, whose first k-mer has the position ``first``."""
 
         def of_bytes(data: Column) -> Column:
             def anchor(start: Column) -> Column:
                 digest = F.shiftrightunsigned(F.xxhash64(F.substring(data, start + 1, self.k)), 32)
-                return F.struct(start.alias("position"), digest.alias("hash"))
+                return _anchor(first + start, digest)
 
             places = F.sequence(F.lit(1), F.length(data) - (self.s - 1))
             ranks = F.transform(places, lambda place: self.rank(F.substring(data, place, self.s)))
             return F.transform(let(ranks, self._starts), anchor)
 
-        padding = F.lit(BLANK * (self.k - 1))
-        return let(F.concat(padding, or_empty(text).cast("binary"), padding), of_bytes)
+        return let(padded, of_bytes)
 
     def _starts(self, ranks: Column) -> Column:
         """Where syncmers start, given the hash of every inner substring.
@@ -132,6 +167,10 @@ def likeness(anchors: Column, others: Column) -> Column:
     return let(F.transform(matches, lambda m: m["other_position"] - m["position"]), share)
 
 
+def _anchor(position: Column, digest: Column) -> Column:
+    return F.struct(position.alias("position"), digest.alias("hash"))
+
+
 def _matches_of_run(both: Column, bounds: Column) -> Callable[[Column, Column], Column]:
     """Pair our entries with theirs in the run of equal hashes that begins at a bound."""
 

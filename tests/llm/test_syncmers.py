@@ -93,6 +93,8 @@ def test_both_likenesses_are_those_of_plain_matching(spark, tmp_path):
     doc_frame(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     found = fingerprint_likeness(spark, str(tmp_path))
     assert_rows(found.select("doc_id", "near_edited", "near_next"), expected)
+    afresh = fingerprint_documents(doc_frame(spark, list(enumerate(copies)))).drop("anchors")
+    assert_rows(found.select("doc_id", "edited_fingerprint"), afresh)
     assert all(near_edited > 0 for _, near_edited, _ in expected), "however short a text is"
 
 
