@@ -113,7 +113,14 @@ def test_held_out_texts_are_compressed(results):
     rows = held_out(results[queries.language_model_scores], 7, 2)
     bits = -sum(row["score"] for row in rows) / np.log10(2)
     assert 1 < bits / sum(row["n_bytes"] for row in rows) < 2.2
-    assert sum(row["score"] for row in rows) > sum(row["base_score"] for row in rows)
+    # In a corpus this small many words are new, and the baseline need not spell those.
+    assert sum(row["score"] for row in rows) > 1.01 * sum(row["base_score"] for row in rows)
+
+
+def test_with_more_text_context_mixing_beats_the_unigram_baseline(spark, sample_dir):
+    scores = queries.language_model_scores(spark, str(Path(sample_dir).with_name("sf0.1")))
+    rows = held_out(scores.toArrow(), 7, 2)
+    assert sum(row["score"] for row in rows) > 0.97 * sum(row["base_score"] for row in rows)
 
 
 def test_the_digests_of_items_are_those_of_a_plain_search(results, documents, sample_dir):
