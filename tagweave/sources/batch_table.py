@@ -1,11 +1,12 @@
-"""A Parquet table that takes each named batch exactly once."""
+"""Parquet tables that take each named batch exactly once."""
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagweave.sources.files import Files
@@ -28,11 +29,40 @@ class _Part(NamedTuple):
         return "-".join(self)
 
 
-class BatchTable:
-    """A table made of one folder per batch, for one writer at a time.
+class _Commits:
+    """The finished batches of a table, which has one writer at a time.
 
-    A folder counts only once its marker in ``_commits`` exists, so a batch that was stopped midway
-    is invisible and a finished one is never taken twice.
+    A batch's files count only once its marker in ``_commits`` exists, so a batch that was stopped
+    midway is invisible and a finished one is never taken twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._files = Files(spark)
+
+    def batches(self) -> list[str]:
+        """The names of the finished batches, oldest first."""
+        return list(dict.fromkeys(part.batch for part in self._parts()))
+
+    def holds(self, batch: str) -> bool:
+        """Whether a batch of this name has been finished."""
+        return batch in self.batches()
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*name.split("-", 3)) for name in self._files.names(f"{self.path}/_commits")]
+
+    def _new_part(self, kind: str, batch: str) -> _Part:
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"a batch name has only letters, digits, _ and -, unlike {batch!r}")
+        return _Part(f"{len(self._parts()):010d}", kind, uuid.uuid4().hex[:12], batch)
+
+    def _commit(self, part: _Part) -> None:
+        self._files.create_marker(f"{self.path}/_commits/{part.name}")
+
+
+class BatchTable(_Commits):
+    """A table made of one folder per batch, which is either finished or invisible.
 
     Without ``merge``, batches are appended. With it they are upserted: ``merge`` reduces the rows
     that agree in ``keys`` to one at most, and must accept its own output. A batch then writes only
@@ -51,22 +81,12 @@ class BatchTable:
     ):
         if merge and not keys:
             raise ValueError("a table that merges its rows needs their keys")
-        self.path = path
-        self._spark = spark
-        self._files = Files(spark)
+        super().__init__(spark, path)
         self._schema = schema
         self._merge = merge
         self._keys = keys
         self._max_parts = max_parts
 
-    def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return list(dict.fromkeys(part.batch for part in self._parts()))
-
-    def holds(self, batch: str) -> bool:
-        """Whether a batch of this name has been finished."""
-        return batch in self.batches()
-
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Append or upsert a batch's rows, unless the table already holds that batch."""
         if self.holds(batch):
@@ -91,12 +111,17 @@ class BatchTable:
         if not self.holds(batch):
             self._write(_SNAPSHOT, batch, rows)
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame does not change when later batches are applied."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows. The frame does not change when later batches are applied.
+
+        The SQL condition ``where`` comes before the merge, so that it reaches the files. It must
+        pass all stored rows that a wanted key's merged row depends on, and none of other keys.
+        """
         parts = _live(self._parts())
+        rows = self._scan(parts).where(where)
         if self._merge and any(part.kind == _CHANGES for part in parts):
-            return self._merge(self._scan(parts))
-        return self._scan(parts)
+            return self._merge(rows)
+        return rows
 
     def applied_in(self, batch: str) -> DataFrame:
         """The rows that were given to ``apply`` for one batch."""
@@ -112,9 +137,6 @@ class BatchTable:
             unused += sorted(files - in_use) if files & in_use else [part.name]
         return [f"{self.path}/{name}" for name in unused]
 
-    def _parts(self) -> list[_Part]:
-        return [_Part(*name.split("-", 3)) for name in self._files.names(f"{self.path}/_commits")]
-
     def _ranges(self, part: _Part) -> list[KeyRange]:
         return read_ranges(self._spark, self.path, part.name) if part.kind == _RANGES else []
 
@@ -131,13 +153,47 @@ class BatchTable:
         rows.write.parquet(f"{self.path}/{part.name}")
         self._commit(part)
 
-    def _new_part(self, kind: str, batch: str) -> _Part:
-        if not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"a batch name has only letters, digits, _ and -, unlike {batch!r}")
-        return _Part(f"{len(self._parts()):010d}", kind, uuid.uuid4().hex[:12], batch)
 
-    def _commit(self, part: _Part) -> None:
-        self._files.create_marker(f"{self.path}/_commits/{part.name}")
+class PartitionedBatchTable(_Commits):
+    """An appended table, in folders by a non-null integer ``column`` and by batch within those.
+
+    A reader that names its ``partitions`` neither opens nor lists the files of any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path)
+        self._schema = schema
+        self._column = column
+        self._root = f"{path}/rows"
+
+    def apply(self, batch: str, rows: DataFrame) -> None:
+        """Append a batch's rows, unless the table already holds that batch."""
+        if self.holds(batch):
+            return
+        part = self._new_part(_CHANGES, batch)
+        named = rows.hint("rebalance", self._column).withColumn("_part", F.lit(part.name))
+        named.write.mode("append").partitionBy(self._column, "_part").parquet(self._root)
+        self._commit(part)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows. The frame does not change when later batches are applied."""
+        return self._scan(self._parts(), partitions)
+
+    def applied_in(self, batch: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows that were given to ``apply`` for one batch."""
+        return self._scan([part for part in self._parts() if part.batch == batch], partitions)
+
+    def _scan(self, parts: list[_Part], partitions: Collection[int] | None) -> DataFrame:
+        paths = [self._root]
+        if partitions is not None:
+            paths = [f"{self._root}/{self._column}={value}" for value in set(partitions)]
+        paths = [path for path in paths if self._files.exists(path)]
+        if not (parts and paths):
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, _part string")
+        rows = reader.option("basePath", self._root).parquet(*paths)
+        finished = rows.where(F.col("_part").isin([part.name for part in parts]))
+        return finished.select(*StructType.fromDDL(self._schema).names)
 
 
 def _live(parts: list[_Part]) -> list[_Part]:

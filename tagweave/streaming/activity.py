@@ -5,6 +5,8 @@ received more than an hour after it was written. That depends on the post alone,
 would let one post that is dated in the future push out all that follow it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tagweave.operators.activity import (
 )
 from tagweave.operators.joins import lookup_join, unseen
 from tagweave.operators.posts import explode_tags
-from tagweave.sources.batch_table import BatchTable
+from tagweave.sources.batch_table import BatchTable, PartitionedBatchTable
 from tagweave.sources.scratch import Saved, checkpoint
 from tagweave.sources.tables import append_to_partitions, read_table, replace_partitions
 from tagweave.streaming.job import StreamingJob
@@ -29,10 +31,11 @@ _LATE_SCHEMA = """received_at timestamp, created_at timestamp,
     post_id bigint, user_id bigint, tags array<string>"""
 _TIMELY_SCHEMA = "post_id bigint, created_at timestamp, tags array<string>, hour bigint"
 _COUNT_SCHEMA = "window_start timestamp, src string, dst string, n_posts bigint"
-_BURST = ["tag", "opened_at"]
-_SIGHTING_SCHEMA = "tag string, opened_at timestamp, kind string, id bigint"
+_BURST = ["opened_at", "tag"]
+_SIGHTING_SCHEMA = "tag string, opened_at timestamp, kind string, id bigint, hour bigint"
+# The end is also kept as a number, because Spark's default form of timestamps has no statistics.
 _BURST_SCHEMA = """tag string, opened_at timestamp, started_at timestamp, ended_at timestamp,
-    n_posts bigint, n_users bigint, absorbed boolean"""
+    n_posts bigint, n_users bigint, absorbed boolean, last_slot bigint"""
 
 
 class LiveWindowPairs(StreamingJob):
@@ -75,69 +78,96 @@ class LiveWindowPairs(StreamingJob):
 
 
 class LiveBursts(StreamingJob):
-    """Keeps the ``tag_bursts`` of timely posts. A batch scans both tables and adds its changes.
+    """Keeps the ``tag_bursts`` of timely posts. A batch skips the history that it cannot change.
 
     A burst is known by its tag and the time at which it was ``opened_at``. ``counted`` has the
     posts and users of every burst, so a batch adds only those that are new to it. When a delayed
     post joins bursts, the largest absorbs the others, and only theirs are counted again.
+
+    ``counted`` is partitioned by the hour of opening, and a batch reads the hours of the bursts
+    that it touches. So the ids of a burst are read for as long as it goes on. The bursts themselves
+    are kept in order of opening, where Parquet's statistics pass over those that have ended.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counted = BatchTable(spark, f"{folder}/counted", _SIGHTING_SCHEMA)
-        self._bursts = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _sum_bursts, _BURST)
+        self.counted = PartitionedBatchTable(spark, f"{folder}/counted", _SIGHTING_SCHEMA, "hour")
+        self.states = BatchTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _latest_states, _BURST)
 
     def bursts(self, min_posts: int = 3) -> DataFrame:
         """``(tag, started_at, ended_at, n_posts, n_users)``, including bursts that still go on."""
-        current = self._bursts.read().drop("opened_at", "absorbed")
+        current = self.states.read().select("tag", "started_at", "ended_at", "n_posts", "n_users")
         return current.where(F.col("n_posts") >= min_posts)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return explode_tags(_timely(feed)).select("tag", "created_at", "post_id", "user_id")
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        if self._bursts.holds(batch):
+        if self.states.holds(batch):
             return
         spans = self._place_spans(changes)
-        fresh, absorbed = spans.where("opened_at IS NULL"), spans.where("opened_at <> target")
         if not self.counted.holds(batch):
-            slots = fresh.select("tag", "slot", "target")
-            sightings = lookup_join(with_slots(changes), slots, ["tag", "slot"]).selectExpr(
-                "tag", "target", "stack(2, 'post', post_id, 'user', user_id) AS (kind, id)"
-            )
-            if spans.measures["absorbed"]:
-                moved = lookup_join(self.counted.read(), absorbed.select(*_BURST, "target"), _BURST)
-                sightings = sightings.unionByName(moved.drop("opened_at"))
-            sightings = sightings.where("id IS NOT NULL").withColumnRenamed("target", "opened_at")
-            new = unseen(sightings.distinct(), self.counted.read(), sightings.columns)
-            self.counted.apply(batch, new)
-
-        gains = self.counted.applied_in(batch).selectExpr(
+            self.counted.apply(batch, self._new_sightings(changes, spans))
+
+        gains = self.counted.applied_in(batch, spans.measures["hours"]).selectExpr(
             *_BURST, "bigint(kind = 'post') AS n_posts", "bigint(kind = 'user') AS n_users"
         )
-        times = fresh.rows.union(absorbed.rows).selectExpr(
-            "tag", "target AS opened_at", "started_at", "ended_at", "false AS absorbed"
+        before = spans.rows.selectExpr(
+            "tag",
+            "started_at",
+            "ended_at",
+            *(f"if(opened_at = target, {name}, 0) AS {name}" for name in ("n_posts", "n_users")),
+            "target AS opened_at",
+            "false AS absorbed",
         )
-        grown = _sum_bursts(times.unionByName(gains, allowMissingColumns=True))
-        gone = absorbed.rows.selectExpr(*_BURST, "true AS absorbed")
-        self._bursts.apply(batch, grown.unionByName(gone, allowMissingColumns=True))
+        grown = _combine(before.unionByName(gains, allowMissingColumns=True), F.sum)
+        gone = spans.rows.where("absorbed").select(*grown.columns)
+        self.states.apply(batch, grown.union(gone))
 
     def _place_spans(self, changes: DataFrame) -> Saved:
-        """The batch's spans and the bursts near them, each with the ``target`` that it joins."""
-        fresh = checkpoint(slot_spans(changes))
-        earliest = fresh.bounding(fresh.rows.groupBy("tag").agg(F.min("started_at").alias("since")))
-        near = lookup_join(self._bursts.read(), earliest, ["tag"]).where(
-            ~more_than_apart("ended_at", "since", BURST_GAP)
-        )
+        """The batch's spans and the bursts that they touch, each with the ``target`` that it joins.
+
+        The ``hours`` in which the targets were opened are measured, as are the ``absorbed_hours``.
+        """
+        fresh = checkpoint(slot_spans(changes), first_slot="coalesce(min(slot), 1L << 62)")
+        recent = self.states.read(where=f"last_slot >= {fresh.measures['first_slot'] - 1}")
+        tags = fresh.bounding(fresh.rows.select("tag").distinct())
+        near = lookup_join(recent, tags, ["tag"], "left_semi")
         spans = number_bursts(fresh.rows.unionByName(near, allowMissingColumns=True))
         joined = Window.partitionBy("tag", "burst")
         largest = F.max(F.struct("n_posts", "opened_at")).over(joined)["opened_at"]
-        target = F.coalesce(largest, F.min("started_at").over(joined)).alias("target")
+        placed = spans.select(
+            "*",
+            F.coalesce(largest, F.min("started_at").over(joined)).alias("target"),
+            F.count("slot").over(joined).alias("n_fresh"),
+        )
+        touched = placed.where("n_fresh > 0").withColumns(
+            {
+                "absorbed": F.expr("opened_at <> target"),
+                "hour": period_number(F.coalesce("opened_at", "target"), HOUR),
+            }
+        )
         return checkpoint(
-            spans.select(*_BURST, "slot", "started_at", "ended_at", target),
-            absorbed="count_if(opened_at <> target)",
+            touched.drop("burst", "n_fresh"),
+            hours="collect_set(if(absorbed, NULL, hour))",
+            absorbed_hours="collect_set(if(absorbed, hour, NULL))",
         )
 
+    def _new_sightings(self, changes: DataFrame, spans: Saved) -> DataFrame:
+        """The posts and users, of the batch or of absorbed bursts, that their targets lack."""
+        slots = spans.where("slot IS NOT NULL").select("tag", "slot", "target")
+        sightings = lookup_join(with_slots(changes), slots, ["tag", "slot"]).selectExpr(
+            "tag", "target", "stack(2, 'post', post_id, 'user', user_id) AS (kind, id)"
+        )
+        if hours := spans.measures["absorbed_hours"]:
+            absorbed = spans.where("absorbed").select(*_BURST, "target")
+            moved = lookup_join(self.counted.read(hours), absorbed, _BURST)
+            sightings = sightings.union(moved.select(*sightings.columns))
+        sightings = sightings.where("id IS NOT NULL").withColumnRenamed("target", "opened_at")
+        known = self.counted.read(spans.measures["hours"])
+        new = unseen(sightings.distinct(), known, sightings.columns)
+        return new.withColumn("hour", period_number("opened_at", HOUR))
+
 
 def _is_late() -> Column:
     return more_than_apart("created_at", "received_at", ALLOWED_DELAY)
@@ -147,13 +177,21 @@ def _timely(posts: DataFrame) -> DataFrame:
     return posts.where("post_id IS NOT NULL AND created_at IS NOT NULL").where(~_is_late())
 
 
-def _sum_bursts(changes: DataFrame) -> DataFrame:
-    """Each burst with all its changes, unless another has absorbed it."""
-    summed = changes.groupBy(*_BURST).agg(
+def _latest_states(states: DataFrame) -> DataFrame:
+    """Each burst as it is now, unless another has absorbed it.
+
+    A burst only grows, so its latest state is also its largest and the last to end.
+    """
+    return _combine(states, F.max).where("NOT absorbed")
+
+
+def _combine(parts: DataFrame, total: Callable[[str], Column]) -> DataFrame:
+    """One state for each burst, which spans its ``parts`` and has the ``total`` of their counts."""
+    return parts.groupBy("tag", "opened_at").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        F.sum("n_posts").alias("n_posts"),
-        F.sum("n_users").alias("n_users"),
+        total("n_posts").alias("n_posts"),
+        total("n_users").alias("n_users"),
         F.bool_or("absorbed").alias("absorbed"),
+        period_number(F.max("ended_at"), BURST_GAP).alias("last_slot"),
     )
-    return summed.where("NOT absorbed")

@@ -16,7 +16,7 @@ from tagweave.operators.edge_lists import edge_union
 from tagweave.operators.mining.topics import MiningSettings
 from tagweave.operators.tag_stats import tag_stats
 from tagweave.sources import key_ranges
-from tagweave.sources.batch_table import BatchTable
+from tagweave.sources.batch_table import BatchTable, PartitionedBatchTable
 from tests import brute_force as brute
 from tests.support import (
     ARRIVAL_SCHEMA,
@@ -209,3 +209,17 @@ def test_an_older_arrival_never_overwrites_a_newer_one(spark, tmp_path):
     changed = [(2, None, [], "replaced"), (3, 7, ["new"], "inserted")]
     assert_rows(archive.read().drop("created_at"), kept + changed)
     assert_rows(archive.quarantine.read().select("tags"), [(["lost"],), (["lost too"],)])
+
+
+def test_a_partitioned_table_shows_only_finished_batches(spark, tmp_path):
+    schema = "hour bigint, tag string"
+    table = PartitionedBatchTable(spark, str(tmp_path), schema, "hour")
+    assert_rows(table.read(), [])
+    table.apply("first", frame(spark, [(-1, "a"), (2, None)], schema))
+    with stopping_at_commit(1), pytest.raises(Stopped):
+        table.apply("second", frame(spark, [(2, "lost"), (3, "lost")], schema))
+    for _ in range(2):
+        table.apply("second", frame(spark, [(2, "b")], schema))
+    assert_rows(table.read(), [(-1, "a"), (2, None), (2, "b")])
+    assert_rows(table.read([2, 3, 4]), [(2, None), (2, "b")])
+    assert_rows(table.applied_in("first", [-1]), [(-1, "a")])
