@@ -10,8 +10,8 @@ from tagweave.operators.cooccurrence import sum_weights, tag_pairs
 from tagweave.operators.graph import ENDS, group_edges, with_end_values
 from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.posts import explode_tags
-from tagweave.operators.relational import top_per_group
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.operators.relational import set_digest, top_per_group
+from tagweave.sources.scratch import Saved, checkpoint, store
 
 # An id that is reused for many rows can have any number of tags. Beyond this many, they are
 # neither gathered into a list nor all paired.
@@ -28,8 +28,9 @@ def related_tags(posts: DataFrame, limit: int = 5, min_shared: int = 2) -> DataF
     post_tags = store(explode_tags(identified).distinct().toDF("post_id", "id")).rows
     totals = post_tags.agg(F.count_distinct("post_id").alias("n_all"))
     # A tag in fewer posts than min_shared cannot share that many, so it need not be paired.
-    sizes = checkpoint(_tags_in_enough_posts(post_tags, min_shared))
-    shared = _shared_posts(lookup_join(post_tags, sizes, ["id"], "left_semi"), min_shared)
+    sizes = checkpoint(post_tags.groupBy("id").count().where(F.col("count") >= min_shared))
+    sized = lookup_join(post_tags, sizes.select("id", "count AS n_posts"), ["id"])
+    shared = _shared_posts(sized, limit, min_shared)
 
     scored = with_end_values(store(shared).rows, sizes, "count").selectExpr(
         "stack(2, src, dst, src_count, dst, src, dst_count) AS (tag, related, n_tag)",
@@ -49,31 +50,36 @@ def related_tags(posts: DataFrame, limit: int = 5, min_shared: int = 2) -> DataF
     )
 
 
-def _tags_in_enough_posts(post_tags: DataFrame, min_shared: int) -> DataFrame:
-    return post_tags.groupBy("id").count().where(F.col("count") >= min_shared)
-
-
-def _shared_posts(post_tags: DataFrame, min_shared: int) -> DataFrame:
-    """``(src, dst, weight)`` for the pairs whose weight, the posts with both, is high enough."""
+def _shared_posts(post_tags: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """``(src, dst, weight)``, the posts with both, for each tag's closest partners at least."""
     wide_ids = checkpoint(post_tags.groupBy("post_id").count().where(f"count > {WIDE_POST_TAGS}"))
     narrow = lookup_join(post_tags, wide_ids, ["post_id"], "left_anti")
     lists = narrow.groupBy("post_id").agg(F.collect_list("id").alias("tags"))
     pairs = tag_pairs(lists, ["post_id"]).selectExpr(*ENDS, "1L AS weight")
     if wide_ids.count:
-        wide = lookup_join(post_tags, wide_ids, ["post_id"], "left_semi")
-        pairs = _add_wide_posts(pairs, wide, min_shared)
+        wide = store(lookup_join(post_tags, wide_ids, ["post_id"], "left_semi"))
+        candidates = store(sum_weights(pairs.union(_wide_contenders(wide, limit, min_shared)))).rows
+        pairs = candidates.union(group_edges(candidates, wide, ["post_id"]).selectExpr(*ENDS, "1L"))
     return sum_weights(pairs).where(F.col("weight") >= min_shared)
 
 
-def _add_wide_posts(pairs: DataFrame, post_tags: DataFrame, min_shared: int) -> DataFrame:
-    """Add a row for each wide post that holds a pair which might qualify.
+def _wide_contenders(wide: Saved, limit: int, min_shared: int) -> DataFrame:
+    """With weight 0, the pairs that could be among a tag's closest through wide posts alone.
 
-    Such a pair is in a narrow post too, or else both its tags are in ``min_shared`` wide ones.
+    Tags that are in the same wide posts share as many of them with any other, so the rarest of them
+    are the closest to it. Only those are offered as partners: ``limit``, and one to stand in for
+    the tag itself. A narrow post can only move an offered tag up, and brings its own pairs.
     """
-    wide = store(post_tags)
-    recurring = _tags_in_enough_posts(wide.rows, min_shared)
-    held = store(lookup_join(wide.rows, recurring, ["id"], "left_semi"))
-    together = lookup_join(held.rows, held.select("post_id", "id AS dst"), ["post_id"])
-    only_wide = together.where("id < dst").selectExpr("id AS src", "dst", "0L AS weight")
-    candidates = store(sum_weights(pairs.union(only_wide))).rows
-    return candidates.union(group_edges(candidates, wide, ["post_id"]).selectExpr(*ENDS, "1L"))
+    profiles = wide.rows.groupBy("id", "n_posts").agg(
+        F.count("*").alias("n_wide"), set_digest("post_id").alias("profile")
+    )
+    recurring = checkpoint(profiles.where(F.col("n_wide") >= min_shared))
+    rarest = top_per_group(recurring.rows, ["profile"], ["n_posts", "id"], limit + 1)
+    held, offered = (
+        lookup_join(wide.rows, tags.select("id"), ["id"], "left_semi")
+        for tags in (recurring, recurring.bounding(rarest))
+    )
+    together = lookup_join(held, store(offered.selectExpr("post_id", "id AS other")), ["post_id"])
+    return together.where("id <> other").selectExpr(
+        "least(id, other) AS src", "greatest(id, other) AS dst", "0L AS weight"
+    )

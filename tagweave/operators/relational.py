@@ -1,4 +1,4 @@
-"""Unions, and rankings that stay balanced when one group holds much of the data."""
+"""Unions, digests, and rankings that stay balanced when one group holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def set_digest(*columns: str) -> Column:
+    """An aggregate of 128 bits that stands for a group's distinct rows, however many they are."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"half{seed}") for seed in (1, 2))
+    return F.struct(*halves)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

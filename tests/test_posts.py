@@ -1,10 +1,11 @@
 """Tags, pairs and simple graph operators on rows whose answers were worked out by hand."""
 
+import random
 from itertools import combinations
 
 import pytest
 
-from tagweave.operators import graph_stats
+from tagweave.operators import graph_stats, related
 from tagweave.operators.audiences import similar_audience_tags
 from tagweave.operators.cooccurrence import cooccurrence, tag_pairs, top_pairs, weighted_tag_edges
 from tagweave.operators.graph import (
@@ -109,6 +110,32 @@ def test_related_tags_when_one_id_has_a_huge_number_of_tags(spark):
     assert_rows(partners, [(1, 2, 1.0, 200_000)])
 
 
+def test_related_tags_when_two_ids_share_a_huge_number_of_tags(spark):
+    posts = spark.range(30_000).selectExpr(
+        "explode(array(1L, 2L)) AS post_id", "array(format_string('t%05d', id)) AS tags"
+    )
+    partners = related_tags(posts, limit=2).groupBy("related", "n_shared", "jaccard").count()
+    counts = {"t00000": 29_999, "t00001": 29_999, "t00002": 2}
+    assert_rows(partners, [(tag, 2, 1.0, count) for tag, count in counts.items()])
+
+
+def test_wide_posts_lose_no_close_partner(spark, monkeypatch):
+    monkeypatch.setattr(related, "WIDE_POST_TAGS", 4)
+    rng, tags = random.Random(3), [f"t{number}" for number in range(90)]
+    lists = [rng.sample(tags, size) for size in [70, 60, 50, *rng.choices([1, 2, 3], k=70)]]
+    held = {tag: {n for n, own in enumerate(lists) if tag in own} for tag in tags}
+    expected = []
+    for tag, own in held.items():
+        partners = sorted(
+            (-len(own & theirs) / len(own | theirs), -len(own & theirs), other)
+            for other, theirs in held.items()
+            if other != tag and len(own & theirs) > 1
+        )
+        expected += [(tag, n, other, -s, -j) for n, (j, s, other) in enumerate(partners[:3], 1)]
+    found = related_tags(post_frame(spark, [(n, 1, own) for n, own in enumerate(lists)]), limit=3)
+    assert_rows(found.select("tag", "position", "related", "n_shared", "jaccard"), expected)
+
+
 def test_frequent_sets_count_users_and_all_posts(spark):
     rows = [(i, i, ["a", "B", "c", "d", f"own{i}"]) for i in (1, 2)]
     rows += [(3, 3, ["c", "b", "a"]), (4, None, ["a", "b", "c"]), (None, 3, ["a", "b", "c"])]
