@@ -1,7 +1,7 @@
 """Accounts that repeatedly post the same sets of tags at nearly the same time.
 
 Two accounts *match* on a set if they post it at most a window apart, and are *linked* if they match
-on two different sets. Pairing all who post a viral set would be quadratic, so three steps come
+on two different sets. Pairing all who post a viral set would be quadratic, so four steps come
 first, none of which loses a link:
 
 1. Time is cut into slots of one window. An account's posts of one set in one slot become a *span*,
@@ -9,8 +9,14 @@ first, none of which loses a link:
 2. Accounts whose spans meet the same others, as those of a bot farm do, are merged into one.
 3. Each account leaves out its most popular set. A linked pair still meets on another one, and only
    the pairs that do are looked up in the set that was left out.
+4. Accounts also leave out all *crowded* sets. The links on two of those are put off to a further
+   *level*, which sees only the crowded sets. Accounts that differ in nothing else merge there.
+
+So a crowd is paired only as far as its accounts differ in which crowded sets they post, and when.
 """
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -21,7 +27,12 @@ from tagweave.operators.graph import ENDS, Graph, to_neighbours
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.network.components import connected_components
 from tagweave.operators.posts import with_tag_sets
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.operators.relational import set_digest, union_all
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+
+# A set is crowded if a slot has more spans of it than this. The limit grows from level to level.
+CROWD_SPANS = 200
+_CROWD_GROWTH = 8
 
 _CELL = ["tag_set", "slot"]
 _SPAN = [*_CELL, "first", "last"]
@@ -29,6 +40,14 @@ _SPAN = [*_CELL, "first", "last"]
 _SPANS_MATCH = "shift = 0 OR if(shift > 0, dst_first <= last, first <= dst_last)"
 
 
+@dataclass(frozen=True)
+class _Level:
+    """Accounts as ``_with_twins`` merged them, and the links found between the merged ones."""
+
+    accounts: Saved
+    links: Saved
+
+
 def coordinated_accounts(
     posts: DataFrame, window: timedelta = HOUR, min_tags: int = 3
 ) -> DataFrame:
@@ -40,23 +59,15 @@ def coordinated_accounts(
     """
     if window <= timedelta(0):
         raise ValueError(f"window must be positive, not {window}")
-    spans = matched_spans(posts, window, min_tags)
-    accounts = _with_twins(spans.rows)
-    leaders = accounts.where("user_id = id AND n_sets > 1").select("id", "n_twins")
-    own_spans = spans.rows.withColumnRenamed("user_id", "id")
-    links = _links(spans.save_part(lookup_join(own_spans, leaders, ["id"], "left_semi")))
-    spans.release()
-
-    neighbours = to_neighbours(links.rows, leaders).groupBy("id")
-    partners = accounts.bounding(neighbours.agg(F.sum("n_twins").alias("n_others")))
-    islands = connected_components(Graph(leaders.rows, links.rows)).select("id", "component")
-    placed = lookup_join(accounts.rows, accounts.bounding(islands), ["id"], "left")
+    levels = list(_levels(matched_spans(posts, window, min_tags)))
+    accounts, ties = levels[0].accounts, [level.links.rows for level in levels]
+    for level in levels[1:]:
+        ties.append(level.accounts.rows.where("id <> user_id").select("id", "user_id").toDF(*ENDS))
+    graph = Graph(_leaders(accounts).rows, union_all(ties))
+    islands = accounts.bounding(connected_components(graph).select("id", "component"))
     grouped = checkpoint(
-        lookup_join(placed, partners, ["id"], "left").selectExpr(
-            "user_id",
-            "n_sets",
-            "if(n_sets > 1, n_twins - 1 + coalesce(n_others, 0), 0) AS n_partners",
-            "coalesce(component, user_id) AS group_id",
+        lookup_join(_with_partners(levels), islands, ["id"], "left").selectExpr(
+            "user_id", "n_sets", "n_partners", "coalesce(component, user_id) AS group_id"
         )
     )
     sizes = grouped.rows.groupBy("group_id").agg(F.count("*").alias("n_accounts"))
@@ -130,54 +141,108 @@ def _in_nearby_slots(rows: DataFrame) -> DataFrame:
     return shifted.withColumn("slot", F.expr("slot + shift"))
 
 
+def _levels(spans: Saved) -> Iterator[_Level]:
+    """Merge and link accounts until none is put off. Each link is found at exactly one level.
+
+    An account's ``weight`` is the number of those that it stands for. The spans are released.
+    """
+    rows, crowd = spans.rows.selectExpr("*", "1L AS weight"), CROWD_SPANS
+    while True:
+        accounts = _with_twins(rows)
+        own = lookup_join(rows.selectExpr("user_id AS id", *_SPAN), _leaders(accounts), ["id"])
+        merged = spans.save_part(own)
+        spans.release()
+        spans = _with_left_out(merged, crowd)
+        merged.release()
+        yield _Level(accounts, _links(spans))
+        if not spans.measures["n_put_off"]:
+            spans.release()
+            return
+        crowded = spans.rows.where("put_off AND left_out")
+        rows = crowded.selectExpr("id AS user_id", *_SPAN, "n_twins AS weight")
+        crowd *= _CROWD_GROWTH
+
+
 def _with_twins(spans: DataFrame) -> Saved:
-    """``(user_id, n_sets, id, n_twins)``: the least and the number of accounts with equal spans."""
-    digest = ", ".join(f"bit_xor(xxhash64({seed}, {', '.join(_SPAN)}))" for seed in (1, 2))
+    """``(user_id, weight, n_sets, id, n_twins)`` by equal spans: their least id and weight."""
     accounts = checkpoint(
-        spans.groupBy("user_id").agg(
-            F.expr("count(DISTINCT tag_set) AS n_sets"), F.expr(f"struct({digest}) AS digest")
+        spans.groupBy("user_id", "weight").agg(
+            F.expr("count(DISTINCT tag_set) AS n_sets"), set_digest(*_SPAN).alias("digest")
         )
     )
     twins = accounts.rows.groupBy("digest").agg(
-        F.min("user_id").alias("id"), F.count("*").alias("n_twins")
+        F.min("user_id").alias("id"), F.sum("weight").alias("n_twins")
     )
     merged = lookup_join(accounts.rows, accounts.bounding(twins), ["digest"])
     return checkpoint(merged.drop("digest"))
 
 
-def _links(spans: Saved) -> Saved:
-    """``(src, dst)`` for the ids whose spans match on two sets. The spans are released."""
-    ranked = _with_top_sets(spans)
-    spans.release()
-    ours = ranked.select("id AS src", *_SPAN, "top")
-    theirs = ranked.select(
-        "id AS dst", *_CELL, "first AS dst_first", "last AS dst_last", "top AS dst_top"
+def _leaders(accounts: Saved) -> Bounded:
+    """``(id, n_twins)`` for the merged accounts that have enough sets for a link."""
+    return accounts.where("user_id = id AND n_sets > 1").select("id", "n_twins")
+
+
+def _with_left_out(spans: Saved, crowd: int) -> Saved:
+    """Say whether each span is ``left_out``, and whether its id is ``put_off``.
+
+    Of two ids, the one with the lower ``cut`` leaves out each common set that the other does. If
+    both have crowded sets, it is the one with fewer spans of them.
+    """
+    peaks = spans.rows.groupBy(*_CELL).count().groupBy("tag_set").agg(F.max("count").alias("peak"))
+    rated = lookup_join(spans.rows, spans.bounding(peaks), ["tag_set"]).selectExpr(
+        "*", f"if(peak > {crowd}, tag_set, NULL) AS crowded"
+    )
+    height = f"if(count(crowded) > 0, {crowd} + count(crowded), max(peak))"
+    cuts = rated.groupBy("id").agg(
+        F.expr(f"struct({height} AS height, max(struct(peak, tag_set)).tag_set AS top, id) AS cut"),
+        F.expr("NOT (min(crowded) <=> max(crowded)) AS put_off"),
     )
+    marked = lookup_join(rated, spans.bounding(cuts), ["id"]).selectExpr(
+        *spans.rows.columns,
+        "cut",
+        "put_off",
+        "crowded IS NOT NULL OR tag_set = cut.top AS left_out",
+    )
+    return store(marked, n_put_off="count_if(put_off)")
+
+
+def _links(spans: Saved) -> Saved:
+    """``(src, dst)`` for the ids whose spans match on two sets, but not on two crowded ones."""
+    ours = spans.select("id AS src", *_SPAN, "cut", "put_off", "left_out")
+    as_theirs = ["id AS dst", *_CELL, "first AS dst_first", "last AS dst_last"]
     met = lookup_join(
-        _in_nearby_slots(ours.rows.where("tag_set <> top.tag_set")),
-        theirs.where("tag_set <> dst_top.tag_set"),
+        _in_nearby_slots(ours.rows.where("NOT left_out")),
+        spans.where("NOT left_out").select(*as_theirs, "cut AS dst_cut"),
         _CELL,
     )
-    # Of the two sets that a pair left out, only the less popular one can belong to both.
     candidates = store(
-        met.where("src < dst")
+        met.where("cut < dst_cut")
         .where(_SPANS_MATCH)
-        .groupBy(*ENDS, F.expr("least(top, dst_top).tag_set AS left_out"))
+        .groupBy(*ENDS, "put_off")
         .agg(F.expr("min(tag_set) <> max(tag_set) AS is_linked"))
     )
-    unsure = candidates.rows.where("NOT is_linked").selectExpr(*ENDS, "left_out AS tag_set")
-    probes = _in_nearby_slots(lookup_join(unsure, ours, ["src", "tag_set"]))
-    confirmed = lookup_join(probes, theirs, ["dst", *_CELL]).where(_SPANS_MATCH)
-    certain = candidates.rows.where("is_linked")
-    links = checkpoint(confirmed.select(*ENDS).distinct().union(certain.select(*ENDS)))
-    ranked.release()
+    unsure = candidates.rows.where("put_off OR NOT is_linked").select(*ENDS)
+    probes = lookup_join(unsure, ours.where("left_out").select("src", *_SPAN), ["src"])
+    looked_up = lookup_join(_in_nearby_slots(probes), spans.select(*as_theirs), ["dst", *_CELL])
+    confirmed = looked_up.where(_SPANS_MATCH).selectExpr(*ENDS, "true AS is_linked", "tag_set")
+    links = checkpoint(
+        candidates.rows.unionByName(confirmed, allowMissingColumns=True)
+        .groupBy(*ENDS)
+        .agg(F.expr("bool_or(is_linked) AND min(tag_set) <=> max(tag_set) AS is_due"))
+        .where("is_due")
+        .select(*ENDS)
+    )
     candidates.release()
     return links
 
 
-def _with_top_sets(spans: Saved) -> Saved:
-    """Give each span the ``top`` of its id: its most popular set, as ``(count, tag_set)``."""
-    popularity = spans.bounding(spans.rows.groupBy("tag_set").count())
-    rated = lookup_join(spans.rows, popularity, ["tag_set"])
-    tops = rated.groupBy("id").agg(F.max(F.struct("count", "tag_set")).alias("top"))
-    return store(lookup_join(spans.rows, spans.bounding(tops), ["id"]))
+def _with_partners(levels: Sequence[_Level]) -> DataFrame:
+    """The accounts of the first level, with their ``n_partners`` at all levels."""
+    level, *further = levels
+    linked = to_neighbours(level.links.rows, _leaders(level.accounts)).select("id", "n_twins")
+    if further:
+        linked = linked.union(_with_partners(further).select("user_id", "n_partners"))
+    others = level.accounts.bounding(linked.groupBy("id").agg(F.sum("n_twins").alias("n_others")))
+    return lookup_join(level.accounts.rows, others, ["id"], "left").withColumn(
+        "n_partners", F.expr("if(n_sets > 1, n_twins - weight + coalesce(n_others, 0), 0)")
+    )

@@ -76,23 +76,61 @@ def test_the_same_accounts_without_broadcasts(spark, as_if_large):
     assert_rows(coordinated_accounts(timed_posts(spark, rows)), by_all_pairs(rows))
 
 
-def test_neither_a_bot_farm_nor_a_viral_set_is_paired(spark, monkeypatch):
-    farm, crowd, counts, store = range(5000), range(5000, 10_000), [], coordination.store
-    # The farm's bursts straddle the boundary between two slots.
-    rows = [(bot, 3000 + bot % 1200, tags) for bot in farm for tags in (FIRST, SECOND)]
-    rows += [(user, user % 3000, THIRD) for user in crowd]
-    rows += [(user, 0, ["a", "b", f"couple{user // 2}"]) for user in crowd]
+def test_the_same_accounts_when_links_are_put_off(spark, monkeypatch):
+    monkeypatch.setattr(coordination, "CROWD_SPANS", 4)
+    monkeypatch.setattr(coordination, "_CROWD_GROWTH", 3)
+    depths, levels = [], coordination._levels
+
+    def counted_levels(spans):
+        found = list(levels(spans))
+        depths.append(len(found))
+        return found
+
+    def check(seed):
+        rng = random.Random(seed)
+        sets = rng.choices(range(14), [12, 12, 4, 4, *[1] * 10], k=260)
+        rows = [(rng.randrange(60), 1500 * rng.randrange(9), ["a", "b", f"c{n}"]) for n in sets]
+        rows += [(100 + user, time, tags) for user, time, tags in rows if user < 10]
+        assert_rows(coordinated_accounts(timed_posts(spark, rows)), by_all_pairs(rows))
+
+    monkeypatch.setattr(coordination, "_levels", counted_levels)
+    side_by_side(check, range(3))
+    assert max(depths) == 3
+
+
+@pytest.fixture
+def stored_counts(monkeypatch):
+    """The number of rows in each table that is stored on the way."""
+    counts, store = [], coordination.store
 
-    def counting_store(table):
-        saved = store(table)
+    def counting_store(table, **measures):
+        saved = store(table, **measures)
         counts.append(saved.count)
         return saved
 
     monkeypatch.setattr(coordination, "store", counting_store)
+    return counts
+
+
+def test_neither_a_bot_farm_nor_a_viral_set_is_paired(spark, stored_counts):
+    farm, crowd = range(5000), range(5000, 10_000)
+    # The farm's bursts straddle the boundary between two slots.
+    rows = [(bot, 3000 + bot % 1200, tags) for bot in farm for tags in (FIRST, SECOND)]
+    rows += [(user, user % 3000, THIRD) for user in crowd]
+    rows += [(user, 0, ["a", "b", f"couple{user // 2}"]) for user in crowd]
     expected = [(bot, 2, 4999, 0, 5000) for bot in farm]
     expected += [(user, 2, 1, user - user % 2, 2) for user in crowd]
     assert_rows(coordinated_accounts(timed_posts(spark, rows)), expected)
-    assert max(counts) <= len(rows)
+    assert max(stored_counts) <= len(rows)
+
+
+def test_unlike_accounts_that_share_two_viral_sets_are_not_paired(spark, stored_counts):
+    crowd = range(6000)
+    rows = [(user, 3000 + user % 1200, tags) for user in crowd for tags in (FIRST, SECOND)]
+    rows += [(user, 0, ["a", "b", f"couple{user // 2}"]) for user in crowd]
+    expected = [(user, 3, 5999, 0, 6000) for user in crowd]
+    assert_rows(coordinated_accounts(timed_posts(spark, rows)), expected)
+    assert max(stored_counts) <= len(rows)
 
 
 def test_the_window_must_be_positive(spark):
