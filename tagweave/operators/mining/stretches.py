@@ -55,15 +55,19 @@ class Cutter:
         self._load = vertices.count + 2 * vertices.measures["m"]
         self._graph, self._max_nodes, self._keys = graph, max_nodes, graph.keys
         self._stretch, self._vertex = [*graph.keys, "rest"], [*graph.keys, "id"]
+        self._known = None if graph.keys else _known_figures(vertices, max_nodes)
 
     def cut(self, stretches: Bounded, wanted: str = "true") -> Bounded:
         """Cut until every stretch has a fate.
 
         ``wanted`` is SQL over a stretch's ``rest`` and ``ceiling``, and over ``densest``: the
-        greatest density, rounded down, that any graph has had at a cut so far.
+        greatest density, rounded down, that any graph has had at a cut so far. It must be true of
+        a whole graph.
         """
         start, finished = stretches.rows.select(*self._keys, *_VERTEX_COLUMNS), []
         if self._load <= TASK_LOAD:
+            if stretches is self.whole and self._known:
+                return stretches.select("*", *self._known)
             return stretches.bounding(self._surveyed(start, wanted))
         with ShrinkingEdges(self._graph) as edges:
 
@@ -281,3 +285,20 @@ class Cutter:
             f"if({stays}, later_degree, degree) AS degree",
             f"if({stays} OR NOT {swept}, ceiling, least(ceiling, threshold)) AS ceiling",
         )
+
+
+def _known_figures(vertices: Saved, max_nodes: int) -> list[str] | None:
+    """SQL for the figures of a lone graph, if its measures settle its fate without a survey.
+
+    Each vertex that outlasts the first step adds from 1 to ``top - lowest`` to the surplus.
+    """
+    size, ends, top = vertices.count, 2 * vertices.measures["m"], vertices.measures["top"]
+    lowest = 0 if vertices.measures["n_isolated"] else vertices.measures["lowest_positive"] or 0
+    surplus, least = ends - size * lowest, replay.min_nodes(max_nodes)
+    if size <= max_nodes or surplus < least:
+        fate = "kept"
+    elif surplus > (least - 1) * (top - lowest):
+        fate = "played"
+    else:
+        return None
+    return [f"{size}L AS size", f"{ends}L AS ends", f"{lowest}L AS lowest", f"'{fate}' AS fate"]
