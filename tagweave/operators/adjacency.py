@@ -6,6 +6,7 @@ buckets. Either way a round moves only the vertices that change and what their n
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, both_directions, degrees
 from tagweave.operators.joins import count_pieces, lookup_join
-from tagweave.sources.scratch import Bounded, Saved, bounded, store, store_bucketed
+from tagweave.sources.scratch import Bounded, Saved, bounded, checkpoint, store, store_bucketed
 
 # A bucket has about this many bytes of edges, before compression.
 BUCKET_BYTES = 128 << 20
@@ -45,21 +46,14 @@ class Adjacency:
 
     def send(self, messages: Bounded) -> DataFrame:
         """Each row once for every edge of its vertex, with ``id`` naming the neighbour instead."""
-        messages = bounded(messages)
-        if messages.is_small:
-            sent = self._arcs.join(messages.lookup, self._vertex)
-        else:
-            arcs, pieces = self._bucketed()
-            copies = messages.rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-            sent = arcs.rows.join(copies.hint("shuffle_hash"), [*self._vertex, "piece"])
-        return sent.drop("id", "piece").withColumnRenamed("dst", "id")
+        return self._join(self._arcs, messages).drop("id", "piece").withColumnRenamed("dst", "id")
 
     def degrees_without(self, staying: DataFrame, leaving: Bounded) -> DataFrame:
         """The ``staying`` rows, with each ``degree`` lowered by the edges to ``leaving`` ones."""
         vertex = self._vertex
         carried = [name for name in staying.columns if name not in (*vertex, "degree")]
-        losses = self.send(leaving.select(*vertex)).selectExpr(
-            *vertex, "weight AS lost" if self._weighted else "1L AS lost"
+        losses = self._join(self._round_arcs, leaving.select(*vertex)).selectExpr(
+            *self.keys, "dst AS id", "weight AS lost" if self._weighted else "1L AS lost"
         )
         return (
             staying.unionByName(losses, allowMissingColumns=True)
@@ -84,6 +78,20 @@ class Adjacency:
         if self._buckets:
             self._buckets[0].release()
 
+    @cached_property
+    def _round_arcs(self) -> DataFrame:
+        """The arcs that every round scans. A few are read sooner than a Parquet scan is planned."""
+        return checkpoint(self._arcs).rows if self.edges.is_small else self._arcs
+
+    def _join(self, arcs: DataFrame, messages: Bounded) -> DataFrame:
+        """Join few messages to the ``arcs`` from their vertices, and many to the buckets."""
+        messages = bounded(messages)
+        if messages.is_small:
+            return arcs.join(messages.lookup, self._vertex)
+        buckets, pieces = self._bucketed()
+        copies = messages.rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return buckets.rows.join(copies.hint("shuffle_hash"), [*self._vertex, "piece"])
+
     def _bucketed(self) -> tuple[Saved, Column]:
         """``(*keys, id, piece, dst)`` by bucket, and into how many pieces a vertex's edges go.
 

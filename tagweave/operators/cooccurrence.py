@@ -40,16 +40,19 @@ def weighted_tag_edges(posts: DataFrame) -> DataFrame:
     return _weigh(posts.where(F.size("tags") > 1).select("tags"))
 
 
-def member_lists(posts: DataFrame, members: Vertices, carried: Sequence[str] = ()) -> DataFrame:
+def member_lists(
+    posts: DataFrame, members: Vertices, carried: Sequence[str] = (), least: int = 2
+) -> DataFrame:
     """``(*carried, typed, tags)``: each distinct list as typed, and the members among its tags.
 
-    All other tags, and the lists without a member, are dropped before anything is shuffled.
+    A list needs members in ``least`` places. All other tags, and the lists without a member, are
+    dropped before anything is shuffled.
     """
-    lists = posts.where(F.size("tags") > 1)
+    lists = posts.where(F.size("tags") >= least)
     uses = lists.selectExpr(*carried, "tags AS typed", "posexplode(tags) AS (place, id)")
     wanted = lookup_join(uses.withColumn("id", F.lower("id")), members, ["id"], "left_semi")
     tags = F.collect_set(F.struct("place", "id"))["id"].alias("tags")
-    return wanted.groupBy(*carried, "typed").agg(tags).where(F.size("tags") > 1)
+    return wanted.groupBy(*carried, "typed").agg(tags).where(F.size("tags") >= least)
 
 
 def weighted_member_edges(posts: DataFrame, members: Vertices) -> DataFrame:

@@ -141,11 +141,11 @@ def peeling_states(
     with ShrinkingEdges(graph) as edges:
         while True:
             yield vertices
-            rated = _rate(vertices, factor, graph.keys)
-            if rated is None:
+            sides = _split(vertices, factor, graph.keys)
+            if not sides:
                 return
             edges.shrink_to(vertices, vertices.measures["m"])
-            staying, leaving = (rated.where(side).drop("stays") for side in ("stays", "NOT stays"))
+            staying, leaving = sides
             after = save_degrees(edges.graph.degrees_without(staying, vertices.bounding(leaving)))
             if after.count in (0, vertices.count):
                 return
@@ -170,18 +170,18 @@ def without_isolated(vertices: Saved) -> Saved:
     return replace(vertices, rows=vertices.rows.where("degree > 0"), count=count, measures=measures)
 
 
-def _rate(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> DataFrame | None:
-    """The vertices, with whether each ``stays``; None if it's known that none do, or all."""
-    measures = vertices.measures
+def _split(vertices: Saved, factor: float | Column, keys: Sequence[str]) -> list[DataFrame]:
+    """The vertices that stay and those that leave; neither if it's known that none stay, or all."""
+    measures, comparisons = vertices.measures, (">", "<=")
     if measures["m"] == 0:
-        return None
+        return []
     if keys:
         threshold = F.lit(factor) * density(F.count("*"), edge_count())
         thresholds = vertices.rows.groupBy(*keys).agg(threshold.alias("threshold"))
         compared = lookup_join(vertices.rows, vertices.bounding(thresholds), keys)
-        return compared.selectExpr(*keys, "id", "degree", "degree > threshold AS stays")
+        return [compared.where(f"degree {by} threshold").drop("threshold") for by in comparisons]
     limit = int(factor * (measures["m"] / vertices.count))
     lowest = 0 if measures["n_isolated"] else measures["lowest_positive"]
     if not lowest <= limit < measures["top"]:
-        return None
-    return vertices.rows.selectExpr("*", f"degree > {limit} AS stays")
+        return []
+    return [vertices.rows.where(f"degree {by} {limit}") for by in comparisons]

@@ -37,10 +37,14 @@ def watchlist_report_entries(members: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def cap_watchlists(members: DataFrame, posts: DataFrame, max_nodes: int = 15) -> DataFrame:
-    """``(list_id, tag, degree)`` for the best-connected tags of each watchlist."""
+    """``(list_id, tag, degree)`` for the best-connected tags of each watchlist.
+
+    Posts are read once: the members in their lists give both the vertices and the edges.
+    """
     ids = checkpoint(members.withColumnRenamed("tag", "id"))
-    uses = lookup_join(explode_tags(posts).selectExpr("tag AS id"), ids, ["id"])
-    edges = group_edges(tag_edges(member_lists(posts, ids)), ids, ["list_id"])
+    lists = checkpoint(member_lists(posts, ids, least=1).select("tags")).rows
+    uses = lookup_join(lists.selectExpr("explode(tags) AS id"), ids, ["id"])
+    edges = group_edges(tag_edges(lists), ids, ["list_id"])
     return cap_subgraphs(uses, edges, max_nodes, ["list_id"]).withColumnRenamed("id", "tag")
 
 

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down loops noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of a loop generates more classes than the default 100; keep them for the next pass.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -14,6 +14,7 @@ from tagweave.operators.joins import likely_in, lookup_join, unseen
 from tagweave.operators.mining.peeling import peeling_states
 from tagweave.operators.mining.topics import MiningSettings, dense_subgraphs
 from tagweave.operators.relational import top_per_group
+from tagweave.operators.watchlists import cap_watchlists
 from tagweave.plans import (
     captures,
     estimates,
@@ -33,6 +34,7 @@ from tests.support import (
     edge_frame,
     final_plan,
     frame,
+    post_frame,
     rows_of,
     side_by_side,
 )
@@ -184,6 +186,32 @@ def test_all_ranks_are_mined_from_one_copy_of_the_edges(spark):
     assert [(start.count, start.measures["m"]) for start in starts] == [(16, 41), (8, 13), (3, 3)]
 
 
+def test_the_rounds_of_a_small_graph_open_no_table(spark):
+    graph = Adjacency.of(edge_frame(spark, chain(5)))
+    vertices = scratch.checkpoint(graph.degrees())
+    after = graph.degrees_without(vertices.rows.where("degree > 1"), vertices.where("degree = 1"))
+    assert "FileScan" not in final_plan(after)
+    assert_rows(after, [("c2", 1), ("c3", 2), ("c4", 1)])
+
+
+def test_capping_watchlists_reads_each_post_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lists = [["A", "b", "other"], ["alone"], ["Twice", "twice"], ["apart", "other"], []]
+    tagged = post_frame(spark, [(i, i, tags) for i, tags in enumerate(lists)])
+    followed = [(1, tag) for tag in ("a", "b", "alone", "twice", "apart", "unused")] + [(2, "a")]
+    members = frame(spark, followed, "list_id bigint, tag string")
+    kept = cap_watchlists(members, tagged.mapInArrow(counted, tagged.schema))
+    isolated = [(1, "alone", 0), (1, "twice", 0), (1, "apart", 0), (2, "a", 0)]
+    assert_rows(kept, [(1, "a", 1), (1, "b", 1), *isolated])
+    assert reads.value == len(lists)
+
+
 def test_cooccurrence_scans_once_and_joins_nothing(spark, table_folders):
     plan = final_plan(posts.cooccurrence(spark, table_folders["awkward"]))
     assert plan.count("FileScan") == 1 and not re.search("Join|Expand|Reused", plan)
