@@ -13,6 +13,7 @@ from tagweave.operators.graph import degrees, edges_among, to_neighbours
 from tagweave.operators.joins import likely_in, lookup_join, unseen
 from tagweave.operators.mining.peeling import peeling_states
 from tagweave.operators.mining.topics import MiningSettings, dense_subgraphs
+from tagweave.operators.network.paths import cross_edges
 from tagweave.operators.relational import top_per_group
 from tagweave.operators.watchlists import cap_watchlists
 from tagweave.plans import (
@@ -212,6 +213,25 @@ def test_capping_watchlists_reads_each_post_once(spark):
     assert reads.value == len(lists)
 
 
+def test_searches_over_few_edges_fill_all_tasks_and_shuffle_no_crossing(spark, request):
+    edges = scratch.store(edge_frame(spark, clique(6)))
+    layer = scratch.checkpoint(
+        spark.range(400).selectExpr("id DIV 2 AS origin", "concat('a', id % 2 + 1) AS id")
+    )
+
+    def reach():
+        return cross_edges(edges, layer, ["origin"]).groupBy("origin", "id").count()
+
+    reached = reach()
+    assert "Exchange" not in final_plan(reached).split("BroadcastHashJoin")[0]
+    assert reached.select(F.spark_partition_id()).distinct().count() == 8
+    expected = [(origin, f"a{i}", 1 + (i > 2)) for origin in range(200) for i in range(1, 7)]
+    assert_rows(reached, expected)
+    request.getfixturevalue("as_if_large")
+    assert "Broadcast" not in final_plan(reach())
+    assert_rows(reach(), expected)
+
+
 def test_cooccurrence_scans_once_and_joins_nothing(spark, table_folders):
     plan = final_plan(posts.cooccurrence(spark, table_folders["awkward"]))
     assert plan.count("FileScan") == 1 and not re.search("Join|Expand|Reused", plan)
