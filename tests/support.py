@@ -70,6 +70,18 @@ def side_by_side(check, cases):
     return [run.result() for _, run in runs]
 
 
+def count_calls(monkeypatch, module, name):
+    """A list that grows with every call of a module's function."""
+    calls, function = [], getattr(module, name)
+
+    def counted(*given, **named):
+        calls.append(given)
+        return function(*given, **named)
+
+    monkeypatch.setattr(module, name, counted)
+    return calls
+
+
 def frame(spark, rows, schema):
     """A frame from tuples. Going through Arrow keeps Python workers out of its scans."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -23,6 +23,7 @@ from tests.support import (
     chain,
     checks,
     clique,
+    count_calls,
     edge_frame,
     frame,
     random_edges,
@@ -33,13 +34,6 @@ from tests.support import (
 TANGLE = random_edges(random.Random(5), 40, 260) + star(30) + chain(6) + [("c1", "v9")]
 
 
-def count_calls(monkeypatch, module, name):
-    """A list that grows with every call of a module's function."""
-    calls, function = [], getattr(module, name)
-    monkeypatch.setattr(module, name, lambda *given: calls.append(given) or function(*given))
-    return calls
-
-
 def component_rows(graph):
     sized = ((c, min(c), brute.size(brute.induced(graph, c))) for c in brute.components(graph))
     return [(vertex, name, len(members), m) for members, name, m in sized for vertex in members]
