@@ -6,35 +6,35 @@ Embeddings via Very Sparse Random Projection", 2019). Hubs are weighted down, or
 drift towards theirs.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.vectors import element_total, hashed_fraction_sql, vector
-from tagweave.operators.graph import ENDS, degrees, to_neighbours
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.functions.vectors import hashed_fraction_sql, vector
+from tagweave.operators.blocks import EdgeBlocks
 
 
 def embed_vertices(edges: DataFrame, width: int = 32, passes: int = 4) -> DataFrame:
     """``(id, degree, embedding)``, where the embedding has ``width`` numbers and length 1."""
-    saved = store(edges.select(*ENDS)).rows
+    graph = embed_in_blocks(edges.withColumn("weight", F.lit(1)), width, passes)
+    return graph.finish().rows.selectExpr("id", "degree", f"slice(vector, 1, {width}) AS embedding")
+
+
+def embed_in_blocks(edges: DataFrame, width: int, passes: int) -> EdgeBlocks:
+    """The graph with each vertex's embedding, followed by its degree. Weights are only carried."""
+
+    def damped(state):
+        return state[:width] * (1 / np.sqrt(state[width]))
+
+    def normalised(state, embedding):
+        return np.vstack([embedding / np.sqrt((embedding * embedding).sum(0)), state[width]])
+
     random = vector(width, lambda i: f"{hashed_fraction_sql('id', i)} - 0.5")
-    state = checkpoint(_normalised(degrees(saved).withColumn("embedding", random), width))
+    graph = EdgeBlocks(edges, width, F.concat(random, F.expr("array(double(degree))")))
+    graph.transform(lambda state: normalised(state, state[:width]))
     for _ in range(passes):
-        sums = (
-            to_neighbours(saved, state)
-            .unionByName(state.rows)
-            .withColumn("damping", F.expr("1 / sqrt(degree)"))
-            .groupBy("id")
-            .agg(
-                F.expr("count(1) - 1 AS degree"),
-                vector(width, lambda i: f"sum(embedding[{i}] * damping)").alias("embedding"),
-            )
+        graph.step(
+            lambda src, dst, _: (damped(dst), damped(src)),
+            lambda state, sums: normalised(state, sums + damped(state)),
         )
-        state = checkpoint(_normalised(sums, width))
-    return state.rows
-
-
-def _normalised(vertices: DataFrame, width: int) -> DataFrame:
-    squares = element_total(width, lambda i: f"embedding[{i}] * embedding[{i}]")
-    unit = vector(width, lambda i: f"embedding[{i}] / length").alias("embedding")
-    return vertices.withColumn("length", F.sqrt(squares)).select("id", "degree", unit)
+    return graph

@@ -2,20 +2,22 @@
 
 Each account is a document and its tags are the words. One pass of expectation maximisation shares
 every use of a tag out among the topics, and adds up the shares by tag and by account. Both sets of
-sums live in one table, so neither the vocabulary nor a busy account has to fit in one place.
+sums are spread over blocks, so neither the vocabulary nor a busy account has to fit in one place.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.vectors import element_total, vector
-from tagweave.operators.graph import edge_ends, with_end_values
-from tagweave.operators.learning.embeddings import embed_vertices
+from tagweave.functions.vectors import element_total
+from tagweave.operators.blocks import EdgeBlocks
+from tagweave.operators.learning.embeddings import embed_in_blocks
 from tagweave.operators.usage import describe_vertices, usage_edges
-from tagweave.sources.scratch import Saved, checkpoint, store
 
 # Added to every sum, so that no tag or account is ever ruled out of a topic.
-_SMOOTHING = "0.001D"
+_SMOOTHING = 0.001
+# Sums are shuffled in each of dozens of passes. This many bytes hold eleven digits of them.
+_SUM_BYTES = 6
 
 
 def soft_topic_model(posts: DataFrame, n_topics: int = 8, tolerance: float = 0.002) -> DataFrame:
@@ -28,19 +30,20 @@ def soft_topic_model(posts: DataFrame, n_topics: int = 8, tolerance: float = 0.0
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
-    usage = store(usage_edges(posts).withColumn("weight", F.expr("1 + ln(weight)"))).rows
+    usage = usage_edges(posts).withColumn("weight", F.expr("1 + ln(weight)"))
     # Starting from embeddings, in which neighbours already agree, saves many passes over chance.
-    start = vector(n_topics, lambda k: f"exp(embedding[{k}])").alias("mass")
-    embedded = embed_vertices(usage, n_topics, passes=5)
-    sums = _save(embedded.select("id", start, F.lit(0.0).alias("fit")), n_topics)
+    graph = embed_in_blocks(usage, n_topics, passes=5)
+    graph.transform(lambda embedded: np.exp(embedded[:n_topics]))
+    totals = _topic_totals(graph.measure(lambda mass: mass.sum(1)), n_topics)
     # The first pass measures the starting values, whose scale is arbitrary.
     fits = []
     while len(fits) < 3 or fits[-1] - fits[-2] >= tolerance:
-        sums = _save(_reestimate(usage, sums, n_topics), n_topics)
-        fits.append(sums.measures["fit"] / sum(sums.measures["totals"]))
+        totals = _reestimate(graph, totals)
+        fits.append(graph.tally / totals.sum())
+    sums = graph.finish().select("id", "vector AS mass")
 
     user_total = element_total(n_topics, lambda k: f"mass[{k}]")
-    topic_total = F.lit(sums.measures["totals"])[F.col("topic")]
+    topic_total = F.lit(totals.tolist())[F.col("topic")]
     total = F.when(F.col("kind") == "tag", topic_total).otherwise(user_total)
     return (
         describe_vertices(sums.rows)
@@ -49,24 +52,20 @@ def soft_topic_model(posts: DataFrame, n_topics: int = 8, tolerance: float = 0.0
     )
 
 
-def _save(sums: DataFrame, n_topics: int) -> Saved:
-    """Save ``(id, mass, fit)``. Every use was added to both a tag and a user, hence the halving."""
-    totals = ", ".join(f"coalesce(sum(mass[{k}]) / 2, 1)" for k in range(n_topics))
-    return checkpoint(sums, totals=f"array({totals})", fit="coalesce(sum(fit) / 2, 0)")
+def _topic_totals(by_block: list[np.ndarray], n_topics: int) -> np.ndarray:
+    """Each topic's mass. Every use was added to both a tag and a user, hence the halving."""
+    return sum(by_block) / 2 if by_block else np.ones(n_topics)
 
 
-def _reestimate(usage: DataFrame, sums: Saved, n_topics: int) -> DataFrame:
-    totals = sums.measures["totals"]
-    odds = vector(
-        n_topics,
-        lambda k: f"(src_mass[{k}] + {_SMOOTHING}) * (dst_mass[{k}] + {_SMOOTHING}) / {totals[k]}D",
-    )
-    shared = (
-        with_end_values(usage, sums, "mass")
-        .withColumn("odds", odds)
-        .withColumn("scale", F.col("weight") / element_total(n_topics, lambda k: f"odds[{k}]"))
-    )
-    mass = vector(n_topics, lambda k: f"sum(odds[{k}] * scale)").alias("mass")
-    # The log-likelihood under the old sums, but for a constant.
-    fit = F.expr("sum(weight * ln(weight / scale)) AS fit")
-    return edge_ends(shared, ["odds", "scale", "weight"]).groupBy("id").agg(mass, fit)
+def _reestimate(graph: EdgeBlocks, totals: np.ndarray) -> np.ndarray:
+    """Take one pass, and return the new totals."""
+
+    def shares(tag, user, weight):
+        odds = (tag + _SMOOTHING) * (user + _SMOOTHING) / totals[:, None]
+        likelihood = odds.sum(0)
+        mass = odds * (weight / likelihood)
+        # The tally is the log-likelihood under the old sums, but for a constant.
+        return mass, mass, (weight * np.log(likelihood)).sum()
+
+    by_block = graph.step(shares, lambda _, sums: sums, lambda mass: mass.sum(1), _SUM_BYTES)
+    return _topic_totals(by_block, len(totals))
