@@ -5,12 +5,16 @@ each result with the one before last cuts the error by 0.56 per pass rather than
 """
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import ENDS, degrees, to_neighbours
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.operators.blocks import EdgeBlocks
+
+# A vertex holds its weighted degree, its last two scores, and the last before acceleration.
+_DEGREE, _SCORE, _PREVIOUS, _PLAIN = range(4)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -22,35 +26,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, not {damping} and {tolerance}")
-    saved = store(edges.select(*ENDS, "weight")).rows
+
+    def flows(src, dst, weight):
+        return [[sender[_SCORE] / sender[_DEGREE] * weight] for sender in (dst, src)]
+
+    def update(boost, state, inflow):
+        plain = 1 - damping + damping * inflow[0]
+        score = state[_PREVIOUS] + boost * (plain - state[_PREVIOUS])
+        return np.stack([state[_DEGREE], score, state[_SCORE], plain])
+
+    def survey(share, state):
+        residuals = abs(state[_PLAIN] - state[_PREVIOUS]) / (1 + state[_DEGREE] * share)
+        return (state[_SCORE] / state[_DEGREE]).min(), residuals.max()
+
     # Scores are kept n times too large until the end, so that they start at 1.
-    start = degrees(saved, weighted=True).selectExpr("*", "1D AS score", "1D AS previous")
-    least_share = "greatest(min(score / degree), 0)"
-    state = checkpoint(start, least_share=least_share)
-    gather = [
-        F.expr(f"sum({column}) AS {column}") for column in ("inflow", "degree", "score", "previous")
-    ]
+    graph = EdgeBlocks(edges, 4, F.expr("array(weight, 1D, 1D, 1D)"))
+    surveys = graph.measure(partial(survey, 0))
     for boost in _chebyshev_weights(damping):
-        shares = to_neighbours(saved, state.select("id", "score / degree AS share"))
-        inflows = shares.selectExpr("id", "share * weight AS inflow")
-        updated = (
-            inflows.unionByName(state.rows, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(*gather)
-            .selectExpr("*", f"{1 - damping}D + {damping}D * inflow AS plain")
-            .selectExpr(
-                "id",
-                "degree",
-                f"previous + {boost}D * (plain - previous) AS score",
-                "score AS previous",
-                "plain",
-            )
-        )
-        residual = f"abs(plain - previous) / (1 + degree * {state.measures['least_share']}D)"
-        state = checkpoint(updated, least_share=least_share, worst=f"coalesce(max({residual}), 0)")
-        if state.measures["worst"] <= (1 - damping) * tolerance / (2 + tolerance):
+        least_share = max(min((share for share, _ in surveys), default=0), 0)
+        surveys = graph.step(flows, partial(update, boost), partial(survey, least_share))
+        if all(worst <= (1 - damping) * tolerance / (2 + tolerance) for _, worst in surveys):
             break
-    return state.rows.selectExpr("id", f"try_divide(plain, {state.count}) AS score")
+    scores = graph.finish()
+    return scores.rows.selectExpr("id", f"try_divide(vector[{_PLAIN}], {scores.count}) AS score")
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
