@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.adjacency import Adjacency
 from tagweave.operators.graph import degrees, edges_among, with_end_values
+from tagweave.operators.mining import stretches
 from tagweave.operators.mining.peeling import peeling_states
 from tagweave.operators.mining.stretches import Cutter
 from tagweave.operators.mining.trimming import state_sizes
-from tagweave.sources.scratch import Bounded, Saved, checkpoint
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
+
+# A first bound on the density is taken from this many vertices of highest degree.
+_PROBED_VERTICES = 10_000
 
 
 def densest_by_min_degree(edges: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def densest_by_min_degree(edges: DataFrame) -> DataFrame:
     state's minimum degree exceeds its density, or the next state would win. So a shell is skipped
     if no minimum degree in it exceeds the density of a core that has been found.
     """
-    graph = Adjacency.of(edges)
+    graph = _dense_part(Adjacency.of(edges))
     # Cutting follows whole cascades, so it soon gains more than a step of pruning does.
     vertices = _prune(graph, slow=0.5)
     if vertices.count == 0:
@@ -69,6 +73,25 @@ def near_optimal_densest(edges: DataFrame, ratio: float = 0.9) -> DataFrame:
         loads = _rebalance(core_edges, _rebalance(core_edges, loads))
 
 
+def _dense_part(graph: Adjacency) -> Adjacency:
+    """A large graph without the vertices that its best-connected ones show to be too weak.
+
+    If any subgraph has density ``d``, the run passes through a core of degree ``d``. So the best
+    state has at least half that density, and all its degrees are higher still.
+    """
+    if 2 * graph.edges.count <= stretches.TASK_LOAD:
+        return graph
+    vertices = checkpoint(graph.degrees())
+    leaders = vertices.rows.orderBy(F.desc("degree"), "id").limit(_PROBED_VERTICES)
+    bands = checkpoint(leaders.selectExpr("id", "floor(2 * log2(degree)) AS band"))
+    too_weak = int(_densest_top_bands(graph.edges.rows, bands)["density"] / 2)
+    if too_weak <= graph.edges.count // vertices.count:
+        return graph
+    part = Adjacency(store(graph.among(vertices.where(f"degree > {too_weak}"))))
+    graph.release()
+    return part
+
+
 def _prune(graph: Adjacency, slow: float) -> Saved:
     """The ``save_degrees`` of a subgraph that holds everything dense.
 

@@ -244,10 +244,12 @@ class Cutter:
         fringe = store(self._fringe(alive))
         due = alive.rows.where("degree < threshold").select(*self._vertex)
         seen = alive if sees_neighbours else fringe
-        followers = self._in_tasks(task, self._parts(fringe, seen, graph), due)
+        parts = self._parts(fringe.in_each_pass(), seen.in_each_pass(), graph)
+        followers = self._in_tasks(task, parts, due)
         leaving = store(due.union(followers) if fringe.count else due)
-        staying = alive.rows.join(leaving.lookup, self._vertex, "left_anti")
-        after = store(graph.degrees_without(staying, leaving), n_due="count_if(degree < threshold)")
+        gone = leaving.in_each_pass()
+        staying = alive.rows.join(gone.lookup, self._vertex, "left_anti")
+        after = store(graph.degrees_without(staying, gone), n_due="count_if(degree < threshold)")
         fringe.release()
         leaving.release()
         return after
@@ -276,7 +278,7 @@ class Cutter:
         counts = staying.rows.groupBy(*self._stretch).agg(F.expr("count(1) AS n_staying"))
         if swept:
             counts = counts.where(f"rest + n_staying > {self._max_nodes}")
-        later = staying.select(*self._vertex, "degree AS later_degree")
+        later = staying.in_each_pass().select(*self._vertex, "degree AS later_degree")
         both = front.rows.join(later.lookup, self._vertex, "left")
         stays = "n_staying IS NOT NULL AND later_degree IS NOT NULL"
         return lookup_join(both, staying.bounding(counts), self._stretch, "left").selectExpr(

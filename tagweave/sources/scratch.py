@@ -19,6 +19,8 @@ from tagweave.session import shared_folder
 from tagweave.sources.files import Files, OwnedFolder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+# A table that is made anew in each of many passes may take one part in so many of that.
+_RECURRING_PARTS = 32
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -27,22 +29,31 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 class Bounded:
     """Rows that are known to take no more than about ``size`` bytes.
 
-    The bound is ``loose`` if it was only inherited from a table that may be much larger.
+    The bound is ``loose`` if it was only inherited from a table that may be much larger. A
+    ``recurring`` table is one of a long series, whose broadcasts would add up in the driver.
     """
 
     rows: DataFrame
     size: int
     loose: bool = field(default=False, kw_only=True)
+    recurring: bool = field(default=False, kw_only=True)
 
     @property
     def is_small(self) -> bool:
         """Whether the rows are small enough to broadcast."""
-        return self.size <= BROADCAST_BYTES
+        return self.size * (_RECURRING_PARTS if self.recurring else 1) <= BROADCAST_BYTES
 
     @property
     def lookup(self) -> DataFrame:
         """The rows as the looked-up side of a join: broadcast if small, shuffled otherwise."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        if self.is_small:
+            return F.broadcast(self.rows)
+        # Without a hint, Spark would broadcast up to its own threshold.
+        return self.rows.hint("merge") if self.recurring else self.rows
+
+    def in_each_pass(self) -> "Bounded":
+        """The same rows as a ``recurring`` table."""
+        return Bounded(self.rows, self.size, loose=self.loose, recurring=True)
 
     def bounding(self, rows: DataFrame) -> "Bounded":
         """Pass the bound on to a frame with no more rows than these, and hardly wider ones."""
@@ -54,7 +65,8 @@ class Bounded:
 
     def select(self, *expressions: str) -> "Bounded":
         """The rows reduced to some SQL expressions."""
-        return Bounded(self.rows.selectExpr(*expressions), self.size, loose=self.loose)
+        rows = self.rows.selectExpr(*expressions)
+        return Bounded(rows, self.size, loose=self.loose, recurring=self.recurring)
 
     def save_part(self, rows: DataFrame, **measures: str) -> "Saved":
         """Save a frame that is no larger than these rows, in the way that suits that size."""
