@@ -1,22 +1,29 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.times import utc_day
 from tagweave.operators.cooccurrence import pairs_of_every_row
-from tagweave.operators.graph import ENDS, both_directions, degrees, to_neighbours
+from tagweave.operators.graph import ENDS, both_directions, degrees
+from tagweave.operators.joins import lookup_join
 from tagweave.operators.posts import explode_tags
-from tagweave.sources.scratch import checkpoint, store
+from tagweave.sources.scratch import Saved, checkpoint, store
 
 # A HyperLogLog sketch of 2 ** 13 registers takes at most 4 KB, has a standard error of 1.2%, and
 # is practically exact for small sets.
 _REGISTER_BITS = 13
 # Frequency sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 64
+# A task gets about this many bytes of sketches and edges, to hand the former out along the latter.
+BLOCK_BYTES = 64 << 20
+# About this many sketches are merged in one row. A vertex with more neighbours has several rows.
+_PIECE_SKETCHES = 256
 
 
 def approx_tag_stats(posts: DataFrame) -> DataFrame:
@@ -49,20 +56,66 @@ def approx_watchlist_reach(members: DataFrame, audiences: DataFrame) -> DataFram
 def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     """``(id, degree, reach)``, where reach estimates the other vertices within two edges.
 
-    Each vertex sends a sketch of its neighbours along its edges, so a hub costs one sketch per
-    edge rather than the square of its degree.
+    Each vertex sends a sketch of its neighbours along its edges. It is shuffled only once to each
+    task that has some of them, and what a vertex gets is merged and counted within that task.
     """
     saved = store(edges.select(*ENDS)).rows
     # Ids are hashed because the sketch would ignore the empty string, which is a valid tag.
     circles = both_directions(saved).selectExpr(
         "src AS id", "explode(array(xxhash64(src), xxhash64(dst))) AS member"
     )
-    sketches = checkpoint(circles.groupBy("id").agg(_sketch("member").alias("circle")))
-    others = F.hll_sketch_estimate(F.hll_union_agg("circle")) - 1
+    sketches = circles.groupBy("id").agg(
+        _sketch("member").alias("circle"), F.expr("count(1) DIV 2 AS degree")
+    )
+    merged = "aggregate(slice(circles, 2, size(circles)), circles[0], (a, b) -> hll_union(a, b))"
+    pieces = _circles_of_neighbours(saved, checkpoint(sketches)).selectExpr(
+        "id",
+        "size(circles) AS degree",
+        f"if(piece IS NULL, hll_sketch_estimate({merged}), NULL) AS counted",
+        f"if(piece IS NULL, NULL, {merged}) AS circle",
+    )
+    others = F.coalesce(F.max("counted"), F.hll_sketch_estimate(F.hll_union_agg("circle"))) - 1
+    return pieces.groupBy("id").agg(
+        F.sum("degree").alias("degree"), F.greatest(others, F.sum("degree")).alias("reach")
+    )
+
+
+def _circles_of_neighbours(edges: DataFrame, sketches: Saved) -> DataFrame:
+    """``(id, piece, circles)``: the neighbours' sketches, smallest first. Only hubs have pieces."""
+    n_blocks = edges.sparkSession.sparkContext.defaultParallelism
+    load = "coalesce(sum(length(circle) * least(degree, {}) + 32 * degree), 0)"
+    while sketches.rows.selectExpr(load.format(n_blocks)).first()[0] > n_blocks * BLOCK_BYTES:
+        n_blocks *= 2
+
+    def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        columns = pa.Table.from_batches(batches).sort_by("degree").columns
+        circles, takers = (column.combine_chunks() for column in columns[:2])
+        arcs = pa.Table.from_struct_array(takers.flatten())
+        arcs = arcs.append_column("sender", takers.value_parent_indices())
+        gathered = arcs.group_by(["id", "piece"], use_threads=False).aggregate([("sender", "list")])
+        for batch in gathered.to_batches():
+            ends = np.cumsum(batch["sender_list"].value_lengths().to_numpy())
+            starts = [0, *(np.flatnonzero(np.diff(ends // (8 * _PIECE_SKETCHES))) + 1), len(ends)]
+            for start, stop in zip(starts, starts[1:]):
+                rows = batch.slice(start, stop - start)
+                senders = rows["sender_list"]
+                offsets = senders.offsets.to_numpy() - senders.offsets[0].as_py()
+                got = pa.ListArray.from_arrays(offsets, circles.take(senders.flatten()))
+                yield rows.select(["id", "piece"]).append_column("circles", got)
+
+    hubs = sketches.where(f"degree > {_PIECE_SKETCHES}").select("id AS dst", "degree")
     return (
-        to_neighbours(saved, sketches)
-        .groupBy("id")
-        .agg(F.count("*").alias("degree"), F.greatest(others, F.count("*")).alias("reach"))
+        lookup_join(both_directions(edges), hubs, ["dst"], "left")
+        .withColumn("piece", F.expr(f"pmod(hash(src), ceil(degree / {_PIECE_SKETCHES}))"))
+        .withColumn("block", F.expr(f"pmod(hash(dst, piece), {n_blocks})"))
+        .groupBy(F.col("src").alias("id"), "block")
+        .agg(F.expr("collect_list(struct(dst AS id, piece)) AS takers"))
+        .join(sketches.rows, "id")
+        .repartitionById(n_blocks, "block")
+        .select("circle", "takers", "degree")
+        .mapInArrow(hand_out, f"id {edges.dtypes[0][1]}, piece bigint, circles array<binary>")
     )
 
 

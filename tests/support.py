@@ -155,6 +155,24 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(result, metric):
+    """A metric of each shuffle in a fresh run of a frame."""
+
+    def below(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = [node.metrics().apply(metric).value()] if name == "ShuffleExchangeExec" else []
+        children = node.children()
+        return own + [value for i in range(children.size()) for value in below(children.apply(i))]
+
+    fresh = result.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def _plain(value, digits):
     if isinstance(value, dict):
         value = list(value.values())
