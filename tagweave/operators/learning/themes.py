@@ -5,14 +5,21 @@ linear, so the evidence of each fold travels separately in one run, and a labell
 ignores what came from its own fold. Comparing the two theme columns is thus a cross-validation.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagweave.operators.blocks import EdgeBlocks
 from tagweave.operators.graph import ENDS, degrees, to_neighbours, with_end_values
 from tagweave.operators.joins import attach, lookup_join
 from tagweave.operators.relational import union_all
 from tagweave.sources.scratch import Saved, checkpoint, store
 
+# A front is narrow if it was reached by no more scores than this share of the number of edges.
+_NARROW_SHARE = 0.25
+
 
 def classify_tags(
     edges: DataFrame, labels: DataFrame, passes: int = 3, decay: float = 0.8
@@ -35,17 +42,7 @@ def classify_tags(
         labelled.selectExpr("id", "own_fold AS fold", "given_theme AS theme", "1D AS score")
     )
 
-    evidence = seeds
-    for _ in range(passes):
-        evidence = checkpoint(_totals(_spread(conductances, evidence).unionByName(seeds.rows)))
-    layers = [evidence]
-    while layers[-1].count:
-        beyond = _spread(conductances, layers[-1])
-        for reached in layers[-2:]:
-            beyond = lookup_join(beyond, reached, ["id", "fold"], "left_anti")
-        layers.append(checkpoint(_totals(beyond)))
-
-    everywhere = union_all(layer.rows for layer in layers)
+    everywhere = _evidence(conductances, seeds, passes) if seeds.count else seeds.rows
     own_folds = seeds.select("id", "fold AS own_fold")
     nearby = _best_theme(everywhere.join(own_folds.lookup, "id", "left"), "id")
     fallback = _commonest_themes(vertices.rows, seeds.rows)
@@ -56,6 +53,79 @@ def classify_tags(
     )
 
 
+def _evidence(conductances: DataFrame, seeds: Saved, passes: int) -> DataFrame:
+    """``(id, fold, theme, score)`` for all the evidence that reaches each vertex.
+
+    Once its front is narrow, as along a chain, joining just that is cheaper than a whole pass.
+    """
+    scores, last = _broad_evidence(conductances, seeds, passes)
+    behind = scores.where(f"arrival = {last - 1}").select("id", "fold").distinct()
+    layers = [checkpoint(behind), checkpoint(scores.where(f"arrival = {last}").drop("arrival"))]
+    while layers[-1].count:
+        beyond = _spread(conductances, layers[-1])
+        for reached in layers[-2:]:
+            beyond = lookup_join(beyond, reached, ["id", "fold"], "left_anti")
+        layers.append(checkpoint(_totals(beyond)))
+    return union_all([scores.drop("arrival"), *(layer.rows for layer in layers[2:])])
+
+
+def _broad_evidence(conductances: DataFrame, seeds: Saved, passes: int) -> tuple[DataFrame, int]:
+    """The evidence until its front is narrow, with the outward step of its ``arrival``; the last.
+
+    A vertex holds a score for each label, that is each fold and theme. Then come its *kind*, the
+    number of the set of labels that it was given, and the arrival of each fold.
+    """
+    given = seeds.rows.selectExpr("id", "struct(fold, theme) AS label")
+    numbers = {
+        "place": F.row_number().over(Window.orderBy("label")) - 1,
+        "fold_place": F.dense_rank().over(Window.orderBy("label.fold")) - 1,
+    }
+    labels = checkpoint(given.select("label").distinct().withColumns(numbers))
+    places = F.expr("sort_array(collect_list(place)) AS places")
+    owned = checkpoint(given.join(labels.lookup, "label").groupBy("id").agg(places))
+    kinds = [row.places for row in owned.rows.select("places").distinct().collect()]
+    folds = sorted(labels.rows.groupBy("fold_place").agg(F.min("place"), F.count("*")).collect())
+    width, spans = labels.count, [slice(first, first + count) for _, first, count in folds]
+
+    def with_seeds(state, scores):
+        for vertex in np.flatnonzero(state[width]):
+            np.add.at(scores[:, vertex], kinds[int(state[width, vertex]) - 1], 1)
+        return np.vstack([scores, state[width:]])
+
+    def spread(src, dst, conductance):
+        # However faint it gets, evidence is never rounded to none.
+        faintest = np.finfo(float).tiny
+        senders = dst[:width], src[:width]
+        return [np.maximum(scores * conductance, faintest * (scores > 0)) for scores in senders]
+
+    def outwards(src, dst, conductance):
+        flows = spread(src, dst, conductance)
+        for flow, receiver in zip(flows, (src, dst)):
+            for fold in spans:
+                flow[fold] *= ~receiver[fold].any(0)
+        return *flows, sum(map(np.count_nonzero, flows))
+
+    def with_news(step, state, scores):
+        state[:width] += scores
+        state[width + 1 :] += [step * scores[fold].any(0) for fold in spans]
+        return state
+
+    kind = F.coalesce(F.array_position(F.lit(kinds), F.col("places")), F.lit(0)).cast("double")
+    start = F.array_insert(F.array_repeat(F.lit(0.0), width + len(folds)), width + 1, kind)
+    graph = EdgeBlocks(conductances.withColumnRenamed("conductance", "weight"), width, start, owned)
+    graph.transform(lambda state: with_seeds(state, state[:width]))
+    for _ in range(passes):
+        graph.step(spread, with_seeds)
+    last = 0
+    while last == 0 or graph.tally > _NARROW_SHARE * graph.n_edges:
+        last += 1
+        graph.step(outwards, partial(with_news, last))
+    arrivals = f"slice(vector, {width + 2}, {len(folds)}) AS arrivals"
+    scores = graph.finish().rows.selectExpr("id", arrivals, "posexplode(vector) AS (place, score)")
+    labelled = scores.where("score > 0").join(labels.lookup, "place")
+    return labelled.selectExpr("id", "label.*", "score", "arrivals[fold_place] AS arrival"), last
+
+
 def _spread(conductances: DataFrame, evidence: Saved) -> DataFrame:
     return to_neighbours(conductances, evidence).selectExpr(
         "id", "fold", "theme", "score * conductance AS score"
