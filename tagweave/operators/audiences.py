@@ -2,19 +2,25 @@
 
 Tags with equal audiences are first merged into one class. Classes are candidates if they agree on
 a whole band of MinHash values (Broder, 1997), which busy accounts that are shared by chance almost
-never bring about. Candidates are then counted exactly. No audience is ever gathered in one place.
+never bring about. Candidates are then counted exactly. No large audience is gathered in one place.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.joins import lookup_join
 from tagweave.operators.usage import tag_usage
-from tagweave.sources.scratch import store
+from tagweave.sources.scratch import checkpoint, store
 
 _HASHES_PER_BAND = 4
+# An audience of up to this many users is hashed in one task, and a larger one in such pieces.
+PIECE_USERS = 10_000
+# A task hashes about this many users times bands.
+_TASK_HASHINGS = 1 << 23
+# In a bucket of more tags than this, only those are paired that also share a rarer user.
+CROWD_TAGS = 32
 
 
 def similar_audience_tags(
@@ -51,12 +57,14 @@ def audience_candidates(users: DataFrame, threshold: float, recall: float) -> Da
     """``(one, other, both_sizes)`` for the tags of ``(tag, user_id, size)`` that share a band."""
     miss = 1 - threshold**_HASHES_PER_BAND
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
-    minima = [F.min(F.xxhash64("user_id", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
-    banded = users.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    buckets = store(banded.groupBy("tag", "size", "band").agg(F.xxhash64(*minima).alias("bucket")))
-    crowded = buckets.rows.groupBy("bucket").count().where("count > 1")
-    met = buckets.save_part(lookup_join(buckets.rows, crowded, ["bucket"], "left_semi"))
+    buckets = store(_band_buckets(users, bands))
+    shared = buckets.rows.groupBy("bucket").count().where("count > 1")
+    shared = checkpoint(shared, n_crowds=f"count_if(count > {CROWD_TAGS})")
+    met = buckets.save_part(lookup_join(buckets.rows, shared, ["bucket"]))
     buckets.release()
+    if shared.measures["n_crowds"]:
+        crowds = _split_crowds(met.rows.where(f"count > {CROWD_TAGS}"), users, threshold)
+        met = met.save_part(met.rows.where(f"count <= {CROWD_TAGS}").unionByName(crowds))
     others = met.select("bucket", "tag AS other", "size AS other_size")
     return (
         lookup_join(met.rows, others, ["bucket"])
@@ -67,6 +75,44 @@ def audience_candidates(users: DataFrame, threshold: float, recall: float) -> Da
     )
 
 
+def _band_buckets(users: DataFrame, bands: int) -> DataFrame:
+    """``(tag, size, band, bucket)``. Users are shuffled before they are multiplied by the bands."""
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(users.count() * bands / _TASK_HASHINGS), cores)
+    minima = [F.min(F.xxhash64("user_id", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
+    piece = F.expr(f"pmod(hash(user_id), ceil(size / {PIECE_USERS}))")
+    small, large = (
+        dealt.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("tag", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        for dealt in (
+            users.where(f"size <= {PIECE_USERS}").repartition(n_tasks, "tag"),
+            users.where(f"size > {PIECE_USERS}").repartition(n_tasks, "tag", piece),
+        )
+    )
+    return small.union(large)
+
+
+def _split_crowds(crowds: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
+    """Give each row a finer ``bucket`` for each of its tag's rarest users. No similar pair is lost.
+
+    One very busy account can hold all the minima of many small audiences. But similar audiences
+    share so many users that the first of those, in any common order, comes early in both.
+    """
+    members = store(lookup_join(users, crowds.select("tag").distinct(), ["tag"], "left_semi")).rows
+    counted = lookup_join(members, members.groupBy("user_id").count(), ["user_id"])
+    rank = F.row_number().over(Window.partitionBy("tag").orderBy("count", "user_id"))
+    rarest = (
+        counted.where(f"size <= {PIECE_USERS}")
+        .withColumn("rank", rank)
+        .where(f"rank <= size - ceil({threshold}D * size - 1e-6) + 1")
+        .select("tag", "user_id")
+        .union(members.where(f"size > {PIECE_USERS}").select("tag", "user_id"))
+    )
+    finer = lookup_join(rarest, crowds, ["tag"])
+    return finer.withColumn("bucket", F.xxhash64("bucket", "user_id")).drop("user_id")
+
+
 def _similarities(users: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(one, other, jaccard)``."""
     return (
