@@ -5,6 +5,8 @@ tags that go with it. The list of ``ANY_TAG`` ranks all tags by popularity; its
 negative, so it only fills places that no other list does.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ _POPULARITY_POWER = 0.25
 # Lists are first read to this multiple of the number of suggestions, then this much deeper again.
 _FIRST_DEPTH = 3
 _DEEPENING = 16
+# In the first reading, a task merges up to about this many offers of a tag to a subject.
+TASK_OFFERS = 2_000_000
 
 
 def learn_associations(posts: DataFrame) -> DataFrame:
@@ -51,9 +55,10 @@ def suggest(model: DataFrame, known: DataFrame, limit: int) -> DataFrame:
 
     A hub's list is far too long to join to all its users, and need not be: the best products come
     from the heads of the lists. A subject is settled when no list's unread part could enter its
-    top. Lists are read deeper for the others until all are, so the result is exact.
+    top. Lists are read deeper for the others until all are, so the result is exact. The last score
+    of a subject's top so far is its ``floor``, below which a deeper reading offers it nothing.
     """
-    pending = store(known)
+    pending = store(known.select("subject", "tag", "affinity"))
     settled = []
     depth = _FIRST_DEPTH * limit
     while True:
@@ -61,34 +66,90 @@ def suggest(model: DataFrame, known: DataFrame, limit: int) -> DataFrame:
         if not leaders.measures["n_unread"]:
             settled.append(leaders.rows)
             return union_all(settled).select("subject", "position", "tag", "score")
-        undecided = checkpoint(leaders.rows.where("unread").select("subject").distinct())
+        undecided = checkpoint(leaders.rows.where("unread").select("subject", "floor").distinct())
         settled.append(leaders.rows.join(undecided.lookup, "subject", "left_anti"))
-        pending = store(lookup_join(pending.rows, undecided, ["subject"], "left_semi"))
+        pending = store(lookup_join(pending.rows.drop("floor"), undecided, ["subject"]))
         depth *= _DEEPENING
 
 
 def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFrame:
     """Each subject's top from the heads of its lists. An ``unread`` row stands for the rest."""
-    routes = (
-        known.rows.where("affinity IS NOT NULL")
-        .selectExpr("subject", "tag AS via", "double(affinity) AS affinity")
-        .union(known.rows.select("subject").distinct().selectExpr("*", f"'{ANY_TAG}'", "1D"))
-    )
+    routes = _routes(known.rows).where("affinity IS NOT NULL")
     in_use = known.bounding(routes.select("via").distinct())
-    lists = lookup_join(model, in_use, ["via"], "left_semi")
-    offers = lookup_join(routes, _heads(lists, depth), ["via"]).selectExpr(
-        "subject", "tag", "unread", "affinity * strength AS score"
+    heads = checkpoint(_heads(lookup_join(model, in_use, ["via"], "left_semi"), depth))
+    if "floor" in known.rows.columns:
+        offers = _offers(known.rows, heads).where("coalesce(score >= floor, true)")
+        return _best(offers, ["subject"], limit)
+    if depth + 1 >= MAP_SIDE_TOP_LIMIT:
+        return _best(_offers(known.rows, heads), ["subject"], limit)
+
+    cores = model.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(ceil(known.count * (depth + 1) / TASK_OFFERS), cores)
+    sizes = known.rows.groupBy("subject").count()
+    busy = checkpoint(sizes.where(f"count > {TASK_OFFERS // 2 // (depth + 1)}").select("subject"))
+    ordinary = lookup_join(known.rows, busy, ["subject"], "left_anti") if busy.count else known.rows
+    leaders = _best(_offers_in_blocks(ordinary, heads, n_tasks), ["block", "subject"], limit)
+    if not busy.count:
+        return leaders
+    # A subject that would fill a block on its own has its offers spread by tag.
+    offers = _offers(lookup_join(known.rows, busy, ["subject"], "left_semi"), heads)
+    return leaders.union(_best(offers.repartition(n_tasks, "subject", "tag"), ["subject"], limit))
+
+
+def _routes(known: DataFrame) -> DataFrame:
+    """The known rows with the tag as ``via``, and one via ``ANY_TAG`` for each subject."""
+    subjects = known.drop("tag", "affinity").distinct()
+    own = known.selectExpr(*subjects.columns, "tag AS via", "double(affinity) AS affinity")
+    return own.union(subjects.selectExpr("*", f"'{ANY_TAG}'", "1D"))
+
+
+def _offers(known: DataFrame, heads: Saved) -> DataFrame:
+    """``(subject, tag, unread, score)``, with any ``floor``, for the heads of each subject's lists.
+
+    A known tag takes part without a score, so that one aggregation both merges and rules out.
+    """
+    carried = known.drop("tag", "affinity").columns
+    offers = lookup_join(_routes(known).where("affinity IS NOT NULL"), heads, ["via"])
+    return offers.selectExpr(*carried, "tag", "unread", "affinity * strength AS score").union(
+        known.selectExpr(*carried, "tag", "false", "double(NULL)")
     )
-    # A known tag takes part without a score, so that one shuffle both merges and rules out.
-    vetoes = known.rows.selectExpr("subject", "tag", "false", "double(NULL)")
+
+
+def _offers_in_blocks(known: DataFrame, heads: Saved, n_blocks: int) -> DataFrame:
+    """The ``_offers``, each made in the task of its subject's ``block`` and so never shuffled.
+
+    A head travels once to each block that has subjects who read it.
+    """
+    readers = (
+        _routes(known)
+        .groupBy("via", F.expr(f"pmod(hash(subject), {n_blocks}) AS block"))
+        .agg(F.expr("collect_list(struct(subject, affinity)) AS readers"))
+    )
+    head = F.expr("collect_list(struct(tag, unread, double(strength) AS strength)) AS head")
+    veto = "array(struct(via AS tag, false AS unread, double(NULL) AS strength))"
+    return (
+        readers.join(heads.rows.groupBy("via").agg(head), "via", "left")
+        .repartitionById(n_blocks, "block")
+        .selectExpr("block", "readers", f"inline(concat(coalesce(head, array()), {veto}))")
+        .selectExpr("block", "tag", "unread", "strength", "inline(readers)")
+        .where("affinity IS NOT NULL OR strength IS NULL")
+        .selectExpr("block", "subject", "tag", "unread", "affinity * strength AS score")
+    )
+
+
+def _best(offers: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """``(subject, position, tag, unread, score, floor)`` for the top of each subject's offers."""
     candidates = (
-        offers.union(vetoes)
-        .groupBy("subject", "tag", "unread")
+        offers.groupBy(*keys, "tag", "unread")
         .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS vetoed"))
         .where("NOT vetoed")
     )
     order = [F.desc("score"), "tag", "unread"]
-    return top_per_group(candidates.drop("vetoed"), ["subject"], order, limit)
+    apart = top_per_group(candidates.drop("vetoed"), [*keys, "unread"], order, limit)
+    last = F.expr(f"max(if(position = {limit} AND NOT unread, score, NULL))")
+    floored = apart.withColumn("floor", last.over(Window.partitionBy(*keys)))
+    best = top_per_group(floored.drop("position"), keys, order, limit)
+    return best.select("subject", "position", "tag", "unread", "score", "floor")
 
 
 def _heads(lists: DataFrame, depth: int) -> DataFrame:
