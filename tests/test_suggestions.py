@@ -23,3 +23,15 @@ def test_offers_that_cannot_win_are_not_shuffled(spark, monkeypatch):
     first, deeper = (rows for (rows,) in saved if "position" in rows.columns)
     assert max(shuffles(first, "shuffleRecordsWritten")) < 2000
     assert max(shuffles(deeper, "shuffleRecordsWritten")) < 25_000
+
+
+def test_more_offers_take_more_tasks_and_a_busy_subject_is_spread(spark, monkeypatch):
+    model, known = readers_of_shared_lists(spark, n_known=0)
+    busy = spark.range(200).selectExpr("0", "concat('t', id + 50)", "1D")
+    usual = rows_of(associations.suggest(model, known.union(busy), limit=3))
+    monkeypatch.setattr(associations, "TASK_OFFERS", 1000)
+    merged = count_calls(monkeypatch, associations, "_best")
+    assert_rows(associations.suggest(model, known.union(busy), limit=3), usual)
+    for (offers, *_), most in zip(merged, (2000, 100), strict=True):
+        loads = offers.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(count for _, count in rows_of(loads)) <= most
