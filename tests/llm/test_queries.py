@@ -194,7 +194,10 @@ def test_executors_need_not_have_the_package(spark, tmp_path):
             sys.exit(3)
         side_by_side(lambda query: query(spark, {folder!r}).toArrow(), ALL[1:])
     """)
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    # The dependencies may come from PYTHONPATH, so only the folders with the package leave it.
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    others = [os.path.abspath(p) for p in paths if p and not Path(p, "tagweave").exists()]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(others)}
     run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, timeout=900)
     if run.returncode == 3:
         pytest.skip("the package is installed, so every worker has it")
