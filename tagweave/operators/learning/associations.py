@@ -84,8 +84,9 @@ def _leaders(model: DataFrame, known: Saved, depth: int, limit: int) -> DataFram
         return _best(_offers(known.rows, heads), ["subject"], limit)
 
     cores = model.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(ceil(known.count * (depth + 1) / TASK_OFFERS), cores)
     sizes = known.rows.groupBy("subject").count()
+    # Each subject also reads the list of ANY_TAG, and each list adds a row that vetoes its own tag.
+    n_tasks = max(ceil((known.count + sizes.count()) * (depth + 2) / TASK_OFFERS), cores)
     busy = checkpoint(sizes.where(f"count > {TASK_OFFERS // 2 // (depth + 1)}").select("subject"))
     ordinary = lookup_join(known.rows, busy, ["subject"], "left_anti") if busy.count else known.rows
     leaders = _best(_offers_in_blocks(ordinary, heads, n_tasks), ["block", "subject"], limit)
