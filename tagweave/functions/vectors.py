@@ -10,16 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector(width: int, element: Callable[[int], str]) -> Column:
-    """A vector whose elements are the SQL expressions ``element(0)``, ``element(1)`` and so on."""
-    return F.expr(f"array({', '.join(element(i) for i in range(width))})")
-
-
 def element_total(width: int, element: Callable[[int], str]) -> Column:
     """The sum of the SQL expressions ``element(0)``, ``element(1)`` and so on."""
     return F.expr(" + ".join(element(i) for i in range(width)))
-
-
-def hashed_fraction_sql(column: str, draw: int) -> str:
-    """SQL for a number between 0 and 1 that looks random but depends only on a value and a draw."""
-    return f"((pmod(xxhash64({column}, {draw}), 1000000) + 0.5D) / 1000000)"

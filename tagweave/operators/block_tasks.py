@@ -47,7 +47,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "homes": _by_peer(away, home[away]),
             "copies": _by_peer(copies.value_parent_indices().to_numpy(), copies.flatten()),
         },
-        "vectors": vectors.flatten().to_numpy().reshape(len(ids), -1).T.copy(),
+        "vectors": _encode(vectors.flatten().to_numpy().reshape(len(ids), -1).T, 8),
     }
     for name, part in parts.items():
         yield pa.record_batch({"block": [number], "name": [name], "part": [pickle.dumps(part)]})
@@ -66,7 +66,8 @@ def on_block(task: Callable[..., Iterable], *given: Any) -> Callable[[int, Itera
 
 def open_part(number: int, block: Block, name: str) -> Iterator[Record]:
     """One of the parts that ``pack`` made."""
-    yield number, (name, pickle.loads(block[name]))
+    part = pickle.loads(block[name])
+    yield number, (name, _decode(part) if name == "vectors" else part)
 
 
 def add_up(number: int, block: Block, flows: Callable) -> Iterator[Record]:

@@ -3,7 +3,8 @@
 The edges are dealt out once to blocks of bounded size, and each block holds a copy of its edges'
 ends (a vertex cut; Gonzalez et al., "PowerGraph", 2012). In a pass every block adds up its own
 edges. Only the sums of the vertices that blocks share are shuffled: to the vertex's *home* block,
-and from there back to the others. So a hub costs two vectors per block, not one per edge.
+and from there back to the others. So a hub costs two vectors per block, not one per edge. Small
+groups of linked vertices are kept together, and then cost nothing however many blocks there are.
 
 The blocks are RDDs with one partitioner, which Spark brings together without a shuffle.
 """
@@ -25,8 +26,8 @@ from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 BLOCK_NUMBERS = 1 << 24
 # To give every core a block, blocks may be as small as this.
 _MIN_BLOCK_EDGES = 20_000
-# The edges of a vertex of higher degree than this are always spread.
-_HUB_DEGREE = 1_000
+# A vertex of up to this degree may draw its neighbours' edges to its block: at most the square.
+_LEADER_DEGREE = 100
 # The vectors are checkpointed after so many passes. Those in between are only cached.
 _CHECKPOINT_PASSES = 8
 
@@ -128,20 +129,19 @@ class EdgeBlocks:
 
 
 def _place(edges: DataFrame, n_blocks: int) -> DataFrame:
-    """Add each edge's ``block``: that of the end whose edges would cost more copies if scattered.
+    """Add each edge's ``block``, such that a small group of linked vertices tends to share one.
 
-    A leaf has one copy anyway, and a hub has one in every block. Of two hubs, it is the smaller.
+    An edge goes with its end of lower degree, so that only hubs are copied widely, and no vertex
+    takes along more than the square root of twice the number of edges. That end in turn follows its
+    best-connected neighbour among those that may lead, as the rest of its group will.
     """
-
-    def cost(end: str) -> str:
-        degree = f"{end}_degree"
-        copies = f"{n_blocks} * (1 - pow({1 - 1 / n_blocks}D, {degree}))"
-        return f"if({degree} > {_HUB_DEGREE}, -{degree}, ({copies} - 1) / {degree})"
-
-    owner = f"if({cost('src')} >= {cost('dst')}, src, dst)"
-    return with_end_values(edges, checkpoint(degrees(edges)), "degree").selectExpr(
-        *ENDS, "weight", f"int(pmod(xxhash64({owner}), {n_blocks})) AS block"
+    ranks = ", ".join(f"shiftleft({end}_degree, 32) + hash({end})" for end in ENDS)
+    may_lead = f"greatest(src_degree, dst_degree) <= {_LEADER_DEGREE}"
+    owned = with_end_values(edges, checkpoint(degrees(edges)), "degree").selectExpr(
+        *ENDS, "weight", f"least({ranks}) AS owner", f"if({may_lead}, greatest({ranks}), 0) AS lead"
     )
+    leader = "greatest(owner, max(lead) OVER (PARTITION BY owner))"
+    return owned.selectExpr(*ENDS, "weight", f"int(pmod(xxhash64({leader}), {n_blocks})) AS block")
 
 
 def _copies(placed: DataFrame, given: Bounded | None) -> DataFrame:

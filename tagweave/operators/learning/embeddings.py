@@ -10,9 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.vectors import hashed_fraction_sql, vector
 from tagweave.operators.blocks import EdgeBlocks
 
+# A starting number has one of so many values. It is shuffled as a whole number, which packs well.
+_LEVELS = 1_000_000
+
 
 def embed_vertices(edges: DataFrame, width: int = 32, passes: int = 4) -> DataFrame:
     """``(id, degree, embedding)``, where the embedding has ``width`` numbers and length 1."""
@@ -29,9 +31,9 @@ def embed_in_blocks(edges: DataFrame, width: int, passes: int) -> EdgeBlocks:
     def normalised(state, embedding):
         return np.vstack([embedding / np.sqrt((embedding * embedding).sum(0)), state[width]])
 
-    random = vector(width, lambda i: f"{hashed_fraction_sql('id', i)} - 0.5")
-    graph = EdgeBlocks(edges, width, F.concat(random, F.expr("array(double(degree))")))
-    graph.transform(lambda state: normalised(state, state[:width]))
+    draws = f"transform(sequence(0, {width - 1}), i -> double(pmod(xxhash64(id, i), {_LEVELS})))"
+    graph = EdgeBlocks(edges, width, F.expr(f"array_append({draws}, double(degree))"))
+    graph.transform(lambda state: normalised(state, (state[:width] + 0.5) / _LEVELS - 0.5))
     for _ in range(passes):
         graph.step(
             lambda src, dst, _: (damped(dst), damped(src)),

@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from tagweave.operators import graph
-from tagweave.operators.learning.embeddings import embed_vertices
-from tests.support import count_calls, edge_frame, random_edges, rows_of
+from tagweave.operators import blocks, graph
+from tagweave.operators.learning.embeddings import embed_in_blocks, embed_vertices
+from tests.support import chain, clique, count_calls, edge_frame, random_edges, rows_of
 
 
 def test_embeddings_equal_plain_averaging_and_join_their_edges_once(spark, monkeypatch):
@@ -26,3 +28,31 @@ def test_embeddings_equal_plain_averaging_and_join_their_edges_once(spark, monke
     assert sorted(row[:2] for row in rows) == sorted((v, len(near[v]) - 1) for v in near)
     assert all(np.allclose(found, expected[v], rtol=0, atol=1e-12) for v, _, found in rows)
     assert len(joins) == 2
+
+
+@pytest.mark.parametrize("n_blocks", [4, 32])
+def test_small_groups_around_a_hub_stay_whole_however_many_blocks_there_are(spark, n_blocks):
+    pairs = [pair for group in range(600) for pair in clique(5, f"g{group}-")]
+    members = sorted({end for pair in pairs for end in pair})
+    pairs += [("hub", member) for member in members]
+    placed = blocks._place(edge_frame(spark, pairs).selectExpr("*", "1D AS weight"), n_blocks)
+    held, loads = defaultdict(set), np.zeros(n_blocks)
+    for src, dst, _, block in rows_of(placed):
+        loads[block] += 1
+        for end in (src, dst):
+            held[end].add(block)
+    assert {len(held[member]) for member in members} == {1}
+    assert loads.sum() == len(pairs) and loads.max() < 2 * loads.mean()
+
+
+def test_starting_vectors_follow_from_the_ids_and_pack_to_under_half(spark):
+    edges = edge_frame(spark, chain(3000))
+    started = embed_in_blocks(edges.selectExpr("*", "1 AS weight"), 32, passes=0)
+    parts = [part for _, (name, part) in started._packed.collect() if name == "vectors"]
+    assert sum(len(pa.compress(part, "lz4")) for part in parts) < sum(map(len, parts)) / 2
+
+    draws = ", ".join(f"(pmod(xxhash64(id, {i}), 1000000) + 0.5D) / 1e6 - 0.5" for i in range(32))
+    rows = rows_of(started.finish().rows.selectExpr("slice(vector, 1, 32)", f"array({draws})"))
+    found, expected = map(np.array, zip(*rows))
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    assert len(found) == 3000 and np.allclose(found, expected, rtol=0, atol=1e-15)
