@@ -5,9 +5,10 @@ tags that go with it. The list of ``ANY_TAG`` ranks all tags by popularity; its
 negative, so it only fills places that no other list does.
 """
 
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.operators.cooccurrence import tag_pairs
@@ -29,6 +30,8 @@ _FIRST_DEPTH = 3
 _DEEPENING = 16
 # In the first reading, a task merges up to about this many offers of a tag to a subject.
 TASK_OFFERS = 2_000_000
+# Subjects are hashed into this many buckets for each task, and tasks are filled bucket by bucket.
+_TASK_BUCKETS = 16
 
 
 def learn_associations(posts: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def _offers_in_blocks(known: DataFrame, heads: Saved, n_blocks: int) -> DataFram
     """
     readers = (
         _routes(known)
-        .groupBy("via", F.expr(f"pmod(hash(subject), {n_blocks}) AS block"))
+        .groupBy("via", _even_blocks(known, n_blocks).alias("block"))
         .agg(F.expr("collect_list(struct(subject, affinity)) AS readers"))
     )
     head = F.expr("collect_list(struct(tag, unread, double(strength) AS strength)) AS head")
@@ -138,6 +141,16 @@ def _offers_in_blocks(known: DataFrame, heads: Saved, n_blocks: int) -> DataFram
     )
 
 
+def _even_blocks(known: DataFrame, n_blocks: int) -> Column:
+    """An expression for a subject's block, such that all blocks read about as many lists."""
+    n_buckets = n_blocks * _TASK_BUCKETS
+    bucket = F.pmod(F.hash("subject"), F.lit(n_buckets))
+    counts = dict(_routes(known).groupBy(bucket).count().collect())
+    *before, total = accumulate((counts.get(number, 0) for number in range(n_buckets)), initial=0)
+    blocks = " ".join(str(load * n_blocks // (total + 1)) for load in before)
+    return F.split(F.lit(blocks), " ").cast("array<int>")[bucket]
+
+
 def _best(offers: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """``(subject, position, tag, unread, score, floor)`` for the top of each subject's offers."""
     candidates = (
