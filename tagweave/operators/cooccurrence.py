@@ -5,20 +5,23 @@ tag or a busy account causes no skew. Copies of a list are merged before it is e
 within it become a multiplier, and an unusually long list is shared out among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions.tags import tag_counts
 from tagweave.operators.graph import ENDS, Vertices, both_directions
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import count_pieces, lookup_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_rows
 
 # One row pairs at most this many of a list's tags with the tags that follow them.
 _BLOCK = 128
 
+# Merges the copies among blocks of lists, in one shuffle.
+_Merge = Callable[[DataFrame], DataFrame]
+
 
 def tag_pairs(posts: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``(*carried, src, dst)`` with ``src < dst``, for each distinct tag set and carried values."""
@@ -78,19 +81,25 @@ def sum_weights(edges: DataFrame) -> DataFrame:
 def cooccurrence(posts: DataFrame) -> DataFrame:
     """``(src, dst, weight, n_posts, n_users)`` for both orders of every pair.
 
-    A row vouches for its pairs in three roles: as a list, as a post and as a user. All of them go
-    through one scan and one expansion, and no join is needed to bring their counts together.
+    A row vouches for its pairs in two roles: as a list, and as a user's post. Both go through one
+    scan of the lists and one expansion, and no join is needed to bring their counts together. The
+    post ids alone are read beforehand, to find any that very many rows share.
     """
     roles = posts.where(F.size("tags") > 1).selectExpr(
-        "tags",
-        """stack(3, true, NULL, NULL, false, post_id, NULL, false, NULL, user_id)
-            AS (as_list, post_id, user_id)""",
+        "tags", "stack(2, true, NULL, NULL, false, post_id, user_id) AS (as_list, post_id, user_id)"
+    )
+    pieces = count_pieces(posts.select("post_id").where("post_id IS NOT NULL"), ["post_id"])
+    crowded = F.lit(False) if pieces is None else pieces > 1
+    ids = ["post_id", "user_id"]
+    pairs = _weighed_pairs(
+        roles, ["as_list", "is_sole", *ids], lambda blocks: _merge_posts(blocks, crowded)
+    )
+    vouched = pairs.groupBy(*ENDS, *ids).agg(
+        F.expr("sum(if(as_list, weight, 0)) AS weight"), F.count_if("is_sole").alias("n_sole")
     )
-    role = ["as_list", "post_id", "user_id"]
-    vouched = _weighed_pairs(roles, role).groupBy(*ENDS, *role).agg(F.sum("weight").alias("weight"))
     counts = vouched.groupBy(*ENDS).agg(
-        F.expr("sum(weight) FILTER (WHERE as_list) AS weight"),
-        F.count("post_id").alias("n_posts"),
+        F.sum("weight").alias("weight"),
+        F.expr("sum(n_sole + int(post_id IS NOT NULL)) AS n_posts"),
         F.count("user_id").alias("n_users"),
     )
     return both_directions(counts)
@@ -105,18 +114,46 @@ def _weigh(lists: DataFrame) -> DataFrame:
     return sum_weights(_weighed_pairs(lists, ()))
 
 
-def _weighed_pairs(lists: DataFrame, carried: Sequence[str]) -> DataFrame:
-    return _expand(lists, tag_counts(F.col("tags")), carried).selectExpr(
+def _merge_posts(blocks: DataFrame, crowded: Column) -> DataFrame:
+    """Merge copies, and leave each block with at most one of ``post_id`` and ``user_id``.
+
+    A post that has one version ``is_sole``: it cannot hold a pair twice, so it is counted along
+    with its user and needs no id. Any other post gets blocks of its own. The versions of a
+    ``crowded`` id and the blocks of a long list stay scattered, so those are never taken for sole.
+    """
+    piece = F.when(F.col("post_id").isNull() | crowded, F.hash("tags", "user_id")).alias("piece")
+    merged = blocks.groupBy("as_list", "post_id", "start", piece).agg(
+        F.collect_set(F.struct("tags", "user_id")).alias("versions")
+    )
+    is_sole = f"piece IS NULL AND size(versions) = 1 AND size(versions[0].tags) <= {_BLOCK}"
+    versions = merged.withColumn("is_sole", F.expr(is_sole)).selectExpr(
+        "as_list", "is_sole", "post_id", "start", "inline(versions)"
+    )
+    by_post = F.expr("explode(if(is_sole OR post_id IS NULL, array(false), array(false, true)))")
+    return versions.withColumn("by_post", by_post).withColumns(
+        {
+            "post_id": F.expr("if(by_post, post_id, NULL)"),
+            "user_id": F.expr("if(by_post, NULL, user_id)"),
+        }
+    )
+
+
+def _weighed_pairs(
+    lists: DataFrame, carried: Sequence[str], merge: _Merge = DataFrame.distinct
+) -> DataFrame:
+    return _expand(lists, tag_counts(F.col("tags")), carried, merge).selectExpr(
         *carried, "src.tag AS src", "dst.tag AS dst", "src.times * dst.times AS weight"
     )
 
 
-def _expand(lists: DataFrame, items: Column, carried: Sequence[str]) -> DataFrame:
+def _expand(
+    lists: DataFrame, items: Column, carried: Sequence[str], merge: _Merge = DataFrame.distinct
+) -> DataFrame:
     """Pair each of a distinct row's sorted ``items``, as ``src``, with every later one, as ``dst``.
 
     The shuffle that merges copies of a row also scatters the blocks of a long one.
     """
-    blocks = lists.withColumn("start", F.explode(_block_starts())).distinct()
+    blocks = merge(lists.withColumn("start", F.explode(_block_starts())))
     return _pairs_of_blocks(blocks, items, carried)
 
 

@@ -4,12 +4,15 @@ All posts with the same tags form one *basket*, so a widely copied list is worke
 grow one tag at a time. A set can be frequent only if its subsets are, so within a basket a frequent
 prefix is extended only by tags that were frequent with it. A long list of rarely combined tags
 therefore dies out at once instead of being enumerated.
+
+Tags are wide, so hashes stand for sets while they are pruned, and numbers while they are counted.
+Pruning may spare a rare set, but never loses a frequent one; the exact count has the last word.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.joins import lookup_join
+from tagweave.operators.joins import lookup_join, salted_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_per_group, union_all
 from tagweave.sources.scratch import Saved, store
@@ -25,27 +28,36 @@ def frequent_tag_sets(
     if not (1 <= min_size <= max_size and min_users >= 1):
         raise ValueError("need min_users >= 1 and 1 <= min_size <= max_size")
     sets = with_tag_sets(posts.where(F.size("tags") >= min_size))
-    holders = sets.selectExpr("tags", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)")
-    holders = store(holders.distinct()).rows
+    sets = store(sets.select("tags", "user_id", "post_id")).rows
 
-    baskets = _baskets(holders.where("kind = 'user'"), min_users)
+    baskets = _baskets(sets.selectExpr("tags", "user_id AS id").distinct(), min_users)
     growing = baskets.rows.selectExpr(
         "basket", "witnesses", "CAST(array() AS array<string>) AS prefix", "tags AS extensions"
     )
     levels = []
-    for _ in range(max_size):
+    for _ in range(max_size - 1):
         levels.append(_frequent_extensions(growing, min_users))
         growing = _next_prefixes(levels[-1].rows)
-    held = union_all(level.rows.select("basket", "tags") for level in levels[min_size - 1 :])
+        growing = growing.where(F.size("prefix") + F.size("extensions") >= min_size)
+    # Nothing grows from the largest sets, so pruning them would only count their users twice.
+    levels.append(_extensions(growing))
+    held = union_all(level.rows for level in levels[min_size - 1 :])
 
     # The many subsets of a long list mostly have the same baskets, and so are counted together.
-    families = store(held.groupBy("tags").agg(F.expr(f"{_FINGERPRINT} AS family"))).rows
-    examples = families.groupBy("family").agg(F.min("tags").alias("tags"))
-    family_baskets = lookup_join(held, examples, ["tags"]).drop("tags")
-    known = holders.where("id IS NOT NULL")
-    basket_holders = lookup_join(known, baskets.select("tags", "basket"), ["tags"]).drop("tags")
-    counts = _count_holders(store(basket_holders), store(family_baskets))
-    return lookup_join(families, counts, ["family"]).selectExpr(
+    fingerprints = _fingerprints(held, min_users)
+    examples = fingerprints.groupBy("fingerprint").agg(F.min("tags").alias("tags"))
+    families = store(examples.withColumn("family", F.monotonically_increasing_id())).rows
+    family_baskets = lookup_join(
+        held.select("basket", "tags"), families.select("tags", "family"), ["tags"]
+    ).drop("tags")
+
+    holders = lookup_join(sets, baskets.select("tags", "basket"), ["tags"]).selectExpr(
+        "basket", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)"
+    )
+    known = holders.where("id IS NOT NULL").distinct()
+    counts = _count_holders(store(known), store(family_baskets))
+    frequent = counts.where(F.col("n_users") >= min_users).join(families.drop("tags"), "family")
+    return lookup_join(fingerprints, frequent.drop("family"), ["fingerprint"]).selectExpr(
         "tags", "size(tags) AS n_tags", "n_users", "n_posts"
     )
 
@@ -61,24 +73,30 @@ def _baskets(users: DataFrame, min_users: int) -> Saved:
     return store(baskets.withColumn("basket", F.monotonically_increasing_id()))
 
 
-def _frequent_extensions(growing: DataFrame, min_users: int) -> Saved:
-    """Add each extension to its prefix, and keep the frequent ``(tags, basket, witnesses)``."""
-    candidates = growing.selectExpr("*", "explode(extensions) AS last").selectExpr(
-        "array_append(prefix, last) AS tags", "basket", "witnesses"
+def _extensions(growing: DataFrame) -> Saved:
+    """Add each extension to its prefix: ``(tags, basket, witnesses, has_siblings)``."""
+    extended = growing.selectExpr("*", "size(extensions) > 1 AS has_siblings")
+    candidates = extended.selectExpr("*", "explode(extensions) AS last").selectExpr(
+        "array_append(prefix, last) AS tags", "basket", "witnesses", "has_siblings"
     )
-    candidates = store(candidates)
-    witnessed = candidates.rows.selectExpr("tags", "explode(witnesses) AS id").groupBy("tags")
+    return store(candidates)
+
+
+def _frequent_extensions(growing: DataFrame, min_users: int) -> Saved:
+    """The frequent ``_extensions``. Sets with the same hash pool their users, so none is lost."""
+    candidates = _extensions(growing)
+    hashed = candidates.rows.withColumn("key", F.xxhash64("tags"))
+    witnessed = hashed.selectExpr("key", "explode(witnesses) AS id").groupBy("key")
     frequent = witnessed.agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_users)
-    kept = lookup_join(candidates.rows, frequent.select("tags"), ["tags"], "left_semi")
-    return candidates.save_part(kept)
+    kept = lookup_join(hashed, frequent.select("key"), ["key"], "left_semi")
+    return candidates.save_part(kept.drop("key"))
 
 
 def _next_prefixes(held: DataFrame) -> DataFrame:
     """Make each set a prefix, to be extended by the last tags of its later siblings in a basket."""
     prefix = F.expr("slice(tags, 1, size(tags) - 1)").alias("prefix")
-    siblings = held.groupBy("basket", "witnesses", prefix).agg(
-        F.expr("sort_array(collect_list(element_at(tags, -1))) AS lasts")
-    )
+    lasts = F.expr("sort_array(collect_list(element_at(tags, -1))) AS lasts")
+    siblings = held.where("has_siblings").groupBy("basket", "witnesses", prefix).agg(lasts)
     return siblings.selectExpr("*", "posexplode(lasts) AS (offset, last)").selectExpr(
         "basket",
         "witnesses",
@@ -87,6 +105,14 @@ def _next_prefixes(held: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprints(held: DataFrame, min_users: int) -> DataFrame:
+    """``(tags, fingerprint)`` for the sets that have enough witnesses to be worth counting."""
+    sets = held.groupBy("tags").agg(
+        F.expr(f"{_FINGERPRINT} AS fingerprint"), F.sum(F.size("witnesses")).alias("n")
+    )
+    return store(sets.where(F.col("n") >= min_users).drop("n")).rows
+
+
 def _count_holders(holders: Saved, family_baskets: Saved) -> DataFrame:
     """``(family, n_users, n_posts)``, from the ``(basket, kind, id)`` of each family's baskets.
 
@@ -100,7 +126,7 @@ def _count_holders(holders: Saved, family_baskets: Saved) -> DataFrame:
         .count()
     )
     per_id = (
-        lookup_join(holders.save_part(groups).rows, family_baskets, ["basket"])
+        salted_join(holders.save_part(groups).rows, family_baskets.rows, ["basket"])
         .groupBy("family", "kind", "shared_id")
         .agg(F.expr("if(shared_id IS NULL, sum(count), 1) AS n"))
     )

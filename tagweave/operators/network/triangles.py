@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from tagweave.operators.graph import ENDS, both_directions, degrees, with_end_values
 from tagweave.operators.joins import lookup_join
-from tagweave.sources.scratch import Saved, checkpoint, store
+from tagweave.sources.scratch import Bounded, Saved, checkpoint, store
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """``(id, degree, n_triangles, clustering)``; clustering is null for a degree of 1."""
+    """``(id, degree, n_triangles, clustering)``; clustering is null for a degree of 1.
+
+    Once the edges are pointed, vertices go by numbers, which are much narrower than their names.
+    """
     saved = store(edges.select(*ENDS)).rows
-    vertices = checkpoint(degrees(saved))
-    triangles = _triangles(_pointed(saved, vertices, min_degree=2))
-    corners = triangles.selectExpr("explode(corners) AS id").groupBy("id").count()
-    return vertices.rows.join(corners, "id", "left").selectExpr(
+    vertices = checkpoint(degrees(saved).withColumn("number", F.monotonically_increasing_id()))
+    ranked = vertices.select("id", "degree", "struct(degree, number) AS rank")
+    pointed = _pointed(saved, ranked, min_degree=2, by="rank")
+    triangles = _triangles(pointed.selectExpr("low.number AS tail", "high.number AS head"))
+    corners = triangles.selectExpr("explode(corners) AS number").groupBy("number").count()
+    return vertices.rows.join(corners, "number", "left").selectExpr(
         "id",
         "degree",
         "coalesce(count, 0) AS n_triangles",
@@ -37,7 +42,8 @@ def truss_edges(edges: DataFrame, min_support: int = 3) -> DataFrame:
         raise ValueError(f"min_support must be at least 1, not {min_support}")
     weak = f"support < {min_support}"
     saved = store(edges.select(*ENDS)).rows
-    pointed = store(_pointed(saved, checkpoint(degrees(saved)), min_support + 1)).rows
+    pointed = _pointed(saved, checkpoint(degrees(saved)), min_support + 1)
+    pointed = store(pointed.drop("low", "high")).rows
     supported = pointed.join(_per_edge(_triangles(pointed), "support"), ENDS)
     while True:
         backbone = checkpoint(supported, n_weak=f"count_if({weak})")
@@ -52,13 +58,18 @@ def truss_edges(edges: DataFrame, min_support: int = 3) -> DataFrame:
         )
 
 
-def _pointed(edges: DataFrame, vertices: Saved, min_degree: int) -> DataFrame:
-    """``(src, dst, tail, head)`` for the edges between vertices of at least ``min_degree``."""
+def _pointed(edges: DataFrame, vertices: Bounded, min_degree: int, by: str = "degree") -> DataFrame:
+    """``(src, dst, tail, head, low, high)`` for the edges among vertices of ``min_degree`` or more.
+
+    An edge points from the ``low`` to the ``high`` value of its ends' column ``by``.
+    """
     eligible = vertices.where(f"degree >= {min_degree}")
-    return with_end_values(edges, eligible, "degree").selectExpr(
+    return with_end_values(edges, eligible, by).selectExpr(
         *ENDS,
-        "if(src_degree <= dst_degree, src, dst) AS tail",
-        "if(src_degree <= dst_degree, dst, src) AS head",
+        f"if(src_{by} <= dst_{by}, src, dst) AS tail",
+        f"if(src_{by} <= dst_{by}, dst, src) AS head",
+        f"least(src_{by}, dst_{by}) AS low",
+        f"greatest(src_{by}, dst_{by}) AS high",
     )
 
 
