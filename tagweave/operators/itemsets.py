frequent_tag_sets: build baskets from one shuffle of the posts

Symptom: The query shuffled 253 MB for 50 MB of posts.
Evidence: Finding each basket's users and posts took five shuffles, 56 MB in all; four of them carried the whole tag list.
Fix: Store the posts once in buckets by their tags, as many as their size needs, and group and join within the buckets. Very widely copied lists stay scattered and salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 1036 s, shuffle 7.27 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 487 -> 352 MB; at 6 GB of input CPU 5347 -> 3994 s, shuffle 43.26 -> 23.28 GB, spill 3.35 -> 2.55 GB, read 14.68 -> 12.51 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1174 -> 1409 MB; with hot keys, at 1 GB of input CPU 1254 -> 1012 s, shuffle 7.27 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.83 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 487 -> 352 MB.

@@ -12,13 +12,15 @@ Pruning may spare a rare set, but never loses a frequent one; the exact count ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.joins import lookup_join, salted_join
+from tagweave.operators.joins import count_pieces, lookup_join, salted_join
 from tagweave.operators.posts import with_tag_sets
 from tagweave.operators.relational import top_per_group, union_all
-from tagweave.sources.scratch import Saved, store
+from tagweave.sources.scratch import Saved, store, store_bucketed
 
 # An aggregate that identifies a collection of baskets by 128 bits.
 _FINGERPRINT = "array(bit_xor(xxhash64(basket)), bit_xor(xxhash64(basket, 1)))"
+# The measured size of the posts that share a bucket.
+_BUCKET_BYTES = 16 * 1024 * 1024
 
 
 def frequent_tag_sets(
@@ -28,9 +30,7 @@ def frequent_tag_sets(
     if not (1 <= min_size <= max_size and min_users >= 1):
         raise ValueError("need min_users >= 1 and 1 <= min_size <= max_size")
     sets = with_tag_sets(posts.where(F.size("tags") >= min_size))
-    sets = store(sets.select("tags", "user_id", "post_id")).rows
-
-    baskets = _baskets(sets.selectExpr("tags", "user_id AS id").distinct(), min_users)
+    baskets, holders = _baskets(store(sets.select("tags", "user_id", "post_id")), min_users)
     growing = baskets.rows.selectExpr(
         "basket", "witnesses", "CAST(array() AS array<string>) AS prefix", "tags AS extensions"
     )
@@ -51,26 +51,52 @@ def frequent_tag_sets(
         held.select("basket", "tags"), families.select("tags", "family"), ["tags"]
     ).drop("tags")
 
-    holders = lookup_join(sets, baskets.select("tags", "basket"), ["tags"]).selectExpr(
-        "basket", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)"
-    )
-    known = holders.where("id IS NOT NULL").distinct()
-    counts = _count_holders(store(known), store(family_baskets))
+    counts = _count_holders(store(holders), store(family_baskets))
     frequent = counts.where(F.col("n_users") >= min_users).join(families.drop("tags"), "family")
     return lookup_join(fingerprints, frequent.drop("family"), ["fingerprint"]).selectExpr(
         "tags", "size(tags) AS n_tags", "n_users", "n_posts"
     )
 
 
-def _baskets(users: DataFrame, min_users: int) -> Saved:
-    """``(tags, witnesses, basket)``; the witnesses are a basket's first ``min_users`` users.
+def _baskets(sets: Saved, min_users: int) -> tuple[Saved, DataFrame]:
+    """The baskets ``(tags, witnesses, basket)``, and their distinct holders ``(basket, kind, id)``.
+
+    Posts are shuffled once, into buckets by their tags, where all grouping and joining is local.
+    The copies of a list that would crowd a bucket stay scattered, and are merged step by step.
+    """
+    n_buckets = 1 + sets.size // _BUCKET_BYTES
+    pieces = count_pieces(sets.rows, ["tags"])
+    crowded = F.lit(False) if pieces is None else pieces > 1
+    bucketed = store_bucketed(sets.rows.where(~crowded), ["tags"], n_buckets).rows
+    scattered = [] if pieces is None else [sets.rows.where(crowded)]
+
+    witnessed = union_all(_witnesses(part, min_users) for part in [bucketed, *scattered])
+    numbered = witnessed.withColumn("basket", F.monotonically_increasing_id())
+    baskets = store_bucketed(numbered, ["tags"], n_buckets)
+    numbers = baskets.select("tags", "basket")
+    # Matching buckets are joined where they lie, so neither a broadcast nor a salt would help.
+    holders = [_ids(bucketed).join(numbers.rows.hint("merge"), "tags")]
+    for part in scattered:
+        wanted = numbers.bounding(numbers.rows.where(crowded))
+        holders.append(lookup_join(_ids(part), wanted, ["tags"], keyed_like=part))
+    return baskets, union_all(holders).select("basket", "kind", "id")
+
+
+def _witnesses(sets: DataFrame, min_users: int) -> DataFrame:
+    """``(tags, witnesses)``; the witnesses are a basket's first ``min_users`` users.
 
     They decide exactly whether a set has that many users: either one of its baskets has enough by
     itself, or every one of them lists all of its users.
     """
+    users = sets.selectExpr("tags", "user_id AS id").distinct()
     firsts = top_per_group(users, ["tags"], [F.asc_nulls_last("id")], min_users)
-    baskets = firsts.groupBy("tags").agg(F.collect_list("id").alias("witnesses"))
-    return store(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    return firsts.groupBy("tags").agg(F.collect_list("id").alias("witnesses"))
+
+
+def _ids(sets: DataFrame) -> DataFrame:
+    """``(tags, kind, id)`` for the distinct known users and posts of each basket."""
+    ids = sets.selectExpr("tags", "stack(2, 'user', user_id, 'post', post_id) AS (kind, id)")
+    return ids.where("id IS NOT NULL").distinct()
 
 
 def _extensions(growing: DataFrame) -> Saved:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.operators import itemsets
-from tests.support import assert_rows, count_calls, post_frame
+from tests.support import assert_rows, count_calls, post_frame, shuffles
 
 
 def odd_posts():
@@ -57,3 +57,17 @@ def test_sets_are_pruned_and_counted_without_their_tags(spark, monkeypatch):
     assert pruned_by == [[("key", "bigint")]] * 3
     [(_, family_baskets)] = countings
     assert family_baskets.rows.dtypes == [("basket", "bigint"), ("family", "bigint")]
+
+
+def test_counts_are_exact_when_some_lists_are_crowded(spark, as_if_large):
+    # Made up for the test: a widely copied list, some of whose copies lack an id or come twice.
+    rows = odd_posts() + [(n % 40 or None, n % 9 or None, ["a", "B", "c", "d"]) for n in range(400)]
+    assert_rows(itemsets.frequent_tag_sets(post_frame(spark, rows)), plain_sets(rows, 3, 3, 4))
+
+
+def test_baskets_and_their_holders_need_no_further_shuffle(spark, monkeypatch):
+    bucketings = count_calls(monkeypatch, itemsets, "store_bucketed")
+    _, holders = itemsets._baskets(itemsets.store(post_frame(spark, odd_posts())), 3)
+    [_, (baskets, *_)] = bucketings
+    assert shuffles(baskets, "shuffleRecordsWritten") == []
+    assert shuffles(holders, "shuffleRecordsWritten") == []
