cooccurrence: count a list and its posts in the same pair rows

Symptom: The query shuffled 177 MB for 50 MB of posts.
Evidence: Every pair was generated once for its list's weight and again for its post and user, so the two pair shuffles held 2.5 and 1.4 million rows, 121 MB in all.
Fix: Group posts by list and let one of them carry the weight. Only posts with several versions, a crowded id or a very long list make further pair rows. One more scan of the tags finds very widely copied lists, which stay scattered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 379 s, shuffle 2.82 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 638 -> 285 MB; at 6 GB of input CPU 1607 -> 1240 s, shuffle 17.48 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 399 -> 352 s, shuffle 2.82 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 285 MB.

@@ -81,25 +81,23 @@ def sum_weights(edges: DataFrame) -> DataFrame:
 def cooccurrence(posts: DataFrame) -> DataFrame:
     """``(src, dst, weight, n_posts, n_users)`` for both orders of every pair.
 
-    A row vouches for its pairs in two roles: as a list, and as a user's post. Both go through one
-    scan of the lists and one expansion, and no join is needed to bring their counts together. The
-    post ids alone are read beforehand, to find any that very many rows share.
+    A list's weight and its posts are counted along with its users, so a pair is mostly generated
+    once for a row. All go through one expansion, and no join is needed to bring the counts
+    together. Post ids and lists are counted beforehand, to find any that very many rows share.
     """
-    roles = posts.where(F.size("tags") > 1).selectExpr(
-        "tags", "stack(2, true, NULL, NULL, false, post_id, user_id) AS (as_list, post_id, user_id)"
-    )
-    pieces = count_pieces(posts.select("post_id").where("post_id IS NOT NULL"), ["post_id"])
-    crowded = F.lit(False) if pieces is None else pieces > 1
     ids = ["post_id", "user_id"]
-    pairs = _weighed_pairs(
-        roles, ["as_list", "is_sole", *ids], lambda blocks: _merge_posts(blocks, crowded)
-    )
+    lists = posts.where(F.size("tags") > 1).select("tags", *ids)
+    crowds = {
+        "crowded_list": _is_crowded(lists, "tags"),
+        "crowded_id": _is_crowded(posts.where("post_id IS NOT NULL"), "post_id"),
+    }
+    pairs = _weighed_pairs(lists.withColumns(crowds), ["as_list", "n_versions", *ids], _merge_posts)
     vouched = pairs.groupBy(*ENDS, *ids).agg(
-        F.expr("sum(if(as_list, weight, 0)) AS weight"), F.count_if("is_sole").alias("n_sole")
+        F.expr("sum(if(as_list, weight, 0)) AS weight"), F.sum("n_versions").alias("n_versions")
     )
     counts = vouched.groupBy(*ENDS).agg(
         F.sum("weight").alias("weight"),
-        F.expr("sum(n_sole + int(post_id IS NOT NULL)) AS n_posts"),
+        F.expr("sum(n_versions + int(post_id IS NOT NULL)) AS n_posts"),
         F.count("user_id").alias("n_users"),
     )
     return both_directions(counts)
@@ -114,27 +112,46 @@ def _weigh(lists: DataFrame) -> DataFrame:
     return sum_weights(_weighed_pairs(lists, ()))
 
 
-def _merge_posts(blocks: DataFrame, crowded: Column) -> DataFrame:
+def _is_crowded(rows: DataFrame, column: str) -> Column:
+    pieces = count_pieces(rows.select(column), [column])
+    return F.lit(False) if pieces is None else pieces > 1
+
+
+def _merge_posts(blocks: DataFrame) -> DataFrame:
     """Merge copies, and leave each block with at most one of ``post_id`` and ``user_id``.
 
-    A post that has one version ``is_sole``: it cannot hold a pair twice, so it is counted along
-    with its user and needs no id. Any other post gets blocks of its own. The versions of a
-    ``crowded`` id and the blocks of a long list stay scattered, so those are never taken for sole.
+    One shuffle groups the rows both by list and by post. By list, each distinct row keeps its user
+    and counts 1 in ``n_versions`` if it has a post id; the first also counts ``as_list``. That is
+    all for a post with a sole version. Any other post could hold a pair twice, so its versions
+    count -1 again and keep the post id instead.
+
+    The rows of a crowded list stay scattered, and a row without ids stands for the list. The
+    versions of a crowded id and the blocks of a long list stay scattered too, so are never sole.
     """
-    piece = F.when(F.col("post_id").isNull() | crowded, F.hash("tags", "user_id")).alias("piece")
-    merged = blocks.groupBy("as_list", "post_id", "start", piece).agg(
-        F.collect_set(F.struct("tags", "user_id")).alias("versions")
+    roles = blocks.selectExpr(
+        "start",
+        """stack(3,
+            true, tags, NULL, if(crowded_list, hash(post_id, user_id), NULL),
+                NULL, post_id, user_id,
+            crowded_list, tags, NULL, NULL,
+                NULL, NULL, NULL,
+            post_id IS NOT NULL, NULL, post_id, if(crowded_id, hash(tags, user_id), NULL),
+                tags, NULL, user_id
+        ) AS (applies, by_list, by_post, piece, tags, post_id, user_id)""",
+    ).where("applies")
+    # Sorted, so that a retried task takes the same row for the first.
+    merged = roles.groupBy("by_list", "by_post", "start", "piece").agg(
+        F.sort_array(F.collect_set(F.struct("tags", "post_id", "user_id"))).alias("versions")
     )
     is_sole = f"piece IS NULL AND size(versions) = 1 AND size(versions[0].tags) <= {_BLOCK}"
-    versions = merged.withColumn("is_sole", F.expr(is_sole)).selectExpr(
-        "as_list", "is_sole", "post_id", "start", "inline(versions)"
-    )
-    by_post = F.expr("explode(if(is_sole OR post_id IS NULL, array(false), array(false, true)))")
-    return versions.withColumn("by_post", by_post).withColumns(
-        {
-            "post_id": F.expr("if(by_post, post_id, NULL)"),
-            "user_id": F.expr("if(by_post, NULL, user_id)"),
-        }
+    needed = merged.where(f"by_post IS NULL OR NOT ({is_sole})")
+    return needed.selectExpr("*", "posexplode(versions) AS (place, version)").selectExpr(
+        "coalesce(by_list, version.tags) AS tags",
+        "start",
+        "by_post IS NULL AND piece IS NULL AND place = 0 AS as_list",
+        "if(by_post IS NULL, int(version.post_id IS NOT NULL), -1) AS n_versions",
+        "by_post AS post_id",
+        "if(by_post IS NULL, version.user_id, NULL) AS user_id",
     )
 
 

@@ -60,3 +60,20 @@ def test_the_lists_of_a_crowded_post_id_are_not_gathered(spark):
     )
     *_, merged = shuffles(cooccurrence(posts), "shuffleRecordsWritten")
     assert merged > 15_000
+
+
+def test_a_list_and_its_post_share_one_row_for_each_pair(spark):
+    posts = spark.range(0, 500, numPartitions=2).selectExpr(
+        "id AS post_id", "id AS user_id", "transform(sequence(1, 5), i -> concat(id, '-', i)) tags"
+    )
+    counted, paired, _ = shuffles(cooccurrence(posts), "shuffleRecordsWritten")
+    assert counted == paired == 500 * 10
+
+
+def test_the_posts_of_a_crowded_list_are_not_gathered(spark):
+    posts = spark.range(0, 8000, numPartitions=2).selectExpr(
+        "id AS post_id", "id % 7 AS user_id", "array('a', 'b', 'A') AS tags"
+    )
+    *_, merged = shuffles(cooccurrence(posts), "shuffleRecordsWritten")
+    assert merged > 15_000
+    assert_rows(cooccurrence(posts), [("a", "b", 2, 8000, 7), ("b", "a", 2, 8000, 7)])
